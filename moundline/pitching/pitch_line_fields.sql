@@ -1,0 +1,7 @@
+-- Every line of the pitch deliveries with its fields, or null if its quoting is broken.
+SELECT *,
+       CASE WHEN regexp_full_match(line_text || ',', '(("([^"]|"")*"|[^",]*),)*') THEN [
+           nullif(CASE WHEN field LIKE '"%' THEN replace(field[2:-2], '""', '"') ELSE field END, '')
+           FOR field IN regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|[^",]*),', 1)
+       ] END AS fields
+FROM pitch_lines
