@@ -2,6 +2,8 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,11 +13,18 @@ from moundline.pitching import queries as pitching
 from moundline.plans import queries as plans
 from moundline.streaming import queries as streaming
 
-Query = Callable[[SparkSession, str], DataFrame]
+type Query = Callable[[SparkSession, str], DataFrame]
 
-QUERIES: dict[str, Query] = {
-    name: function
-    for module in (plans, games, pitching, models, streaming)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
-}
+
+def public_functions(*modules: ModuleType) -> dict[str, Callable[..., Any]]:
+    """The public functions that the modules define themselves, in the order they stand there."""
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__
+        if not name.startswith("_")
+    }
+
+
+QUERIES: dict[str, Query] = public_functions(plans, games, pitching, models, streaming)

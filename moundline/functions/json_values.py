@@ -39,7 +39,7 @@ def is_object(value: Column, path: str = "$") -> Column:
 
 def is_integer(value: Column, path: str) -> Column:
     """Whether there is a JSON integer at `path`; quoted digits and `12.0` are none."""
-    return F.schema_of_variant(F.try_variant_get(value, path, "variant")).isin(*_INTEGER_TYPES)
+    return _type_at(value, path).isin(*_INTEGER_TYPES)
 
 
 def elements(value: Column, path: str) -> Column:
@@ -51,5 +51,9 @@ def typed_field(value: Column, path: str, kind: DataType) -> Column:
     """The value at `path` as `kind`, or null if it does not fit; any JSON value fits a string."""
     converted = F.try_variant_get(value, path, kind.simpleString())
     if isinstance(kind, IntegralType):
-        return F.when(is_integer(value, path), converted)
+        return F.when(_type_at(value, path) == "BIGINT", converted)
     return converted
+
+
+def _type_at(value: Column, path: str) -> Column:
+    return F.schema_of_variant(F.try_variant_get(value, path, "variant"))

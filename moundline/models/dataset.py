@@ -6,10 +6,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moundline.operators.frames import spread
 from moundline.operators.materialize import materialize
-from moundline.pitching.features import FEATURES, is_usable, with_features_and_target
+from moundline.pitching.features import (
+    FEATURES,
+    baselines_of,
+    is_usable,
+    usable_pitches,
+    with_features,
+)
 from moundline.pitching.pitches import PITCHER_SEASON
+from moundline.pitching.targets import with_target
 
 logger = logging.getLogger(__name__)
 
@@ -35,11 +41,17 @@ def side(seed: int = SEED, train_share: float = TRAIN_SHARE) -> Column:
     return F.when(draw < train_share * _DRAW_RANGE, "train").otherwise("test").alias("side")
 
 
+def sides(pitches: DataFrame, run_values: DataFrame, seed: int = SEED) -> DataFrame:
+    """Each usable pitch with its number of `copies` and its `side`."""
+    usable = with_target(pitches, run_values).filter(is_usable())
+    return usable.groupBy("pitch_id").agg(F.count("*").alias("copies")).select("*", side(seed))
+
+
 def feature_vectors(pitches: DataFrame, run_values: DataFrame) -> DataFrame:
     """Each usable pitch's features as one array, with its target; logs how many are rejected."""
-    featured = with_features_and_target(pitches, run_values)
-    _log_rejected(*featured.agg(F.count_if(~is_usable()), F.count("*")).first())
-    return featured.filter(is_usable()).select(
+    valued = with_target(pitches, run_values)
+    _log_rejected(*valued.agg(F.count_if(~is_usable()), F.count("*")).first())
+    return with_features(valued.filter(is_usable()), baselines_of(pitches)).select(
         *IDENTITY, F.array(*FEATURES).alias("features"), "target"
     )
 
@@ -71,13 +83,12 @@ class ModelRows:
 
 def model_rows(pitches: DataFrame, run_values: DataFrame) -> ModelRows:
     """Derive and checkpoint the model's rows, since training and scoring read them many times."""
-    usable = with_features_and_target(pitches, run_values).filter(is_usable())
     stored = materialize(
-        usable.select(*IDENTITY, *FEATURES, "target", side()),
+        usable_pitches(pitches, run_values).select(*IDENTITY, *FEATURES, "target", side()),
         train_rows=F.count_if(F.col("side") == "train"),
         test_rows=F.count_if(F.col("side") == "test"),
     )
-    rows = ModelRows(spread(stored.frame), pitches.count(), **stored.figures)
+    rows = ModelRows(stored.frame, pitches.count(), **stored.figures)
     _log_rejected(rows.rejected, rows.pitches_read)
     return rows
 

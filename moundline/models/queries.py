@@ -1,10 +1,9 @@
 """The model's inputs, evaluations and companions, each run over the tables of a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from moundline.models import evaluation, feature_stats, selection
-from moundline.models.dataset import feature_vectors, model_rows, side
+from moundline.models.dataset import feature_vectors, model_rows, sides
 from moundline.models.explanations import explain
 from moundline.models.pitch_types import predicted_types
 from moundline.models.run_value import DEFAULT_BOOSTING, Boosting, fit
@@ -28,8 +27,7 @@ def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each usable pitch with its number of copies and its side of the 80/20 split."""
-    pitches = _usable(spark, data_dir).groupBy("pitch_id").agg(F.count("*").alias("copies"))
-    return pitches.select("*", side())
+    return sides(*read_pitches_and_run_values(spark, data_dir))
 
 
 def naive_forecast_rmse(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Small helpers for shaping frames."""
 
+import math
 from collections.abc import Iterable, Sequence
 from itertools import accumulate
 from typing import Any
@@ -12,6 +13,9 @@ from pyspark.sql.types import StructType
 
 from moundline.operators.materialize import checkpointed
 
+_FEW_ROWS_PER_TASK = 20_000
+_MOST_ROWS_PER_TASK = 2_000_000
+
 
 def literal_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], ddl: str) -> DataFrame:
     """A frame of a few known rows, such as a job's figures, that needs no Python worker."""
@@ -26,15 +30,15 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*nulls).filter(F.lit(False))
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal a scan over all cores before costly work per row, if it has too few splits for them.
+def evenly_spread(rows: DataFrame, row_count: int, cores: int | None = None) -> DataFrame:
+    """Deal rows into equal partitions for work that passes over them many times.
 
-    Large inputs have splits to spare and pass through unshuffled, and so do streams.
+    Each pass waits for its slowest task and pays for starting every one. So there is a task per
+    core, fewer if they would be tiny, and more only if they would be too large to cache.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.isStreaming or scan.rdd.getNumPartitions() >= cores:
-        return scan
-    return scan.repartition(cores)
+    cores = cores or rows.sparkSession.sparkContext.defaultParallelism
+    worth_starting = min(cores, math.ceil(row_count / _FEW_ROWS_PER_TASK))
+    return rows.repartition(max(1, worth_starting, math.ceil(row_count / _MOST_ROWS_PER_TASK)))
 
 
 def newest(order: Sequence[str], columns: Sequence[str]) -> Column:
@@ -49,15 +53,18 @@ def newest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return winners.select(*keys, "_newest.*").select(*rows.columns)
 
 
+def stamp_rows(rows: DataFrame, name: str, first: int = 0) -> DataFrame:
+    """Give the rows different numbers from `first` up, with gaps, at no cost."""
+    return rows.withColumn(name, F.monotonically_increasing_id() + first)
+
+
 def number_rows(rows: DataFrame, name: str, first: int = 0) -> DataFrame:
     """Number the rows without gaps from `first`, in no particular order and without a shuffle.
 
     The rows are checkpointed with their place in their partition, so that a task that is run again
     cannot hand out other numbers. One figure per partition is collected and broadcast.
     """
-    stamped = checkpointed(
-        rows.withColumns({"_part": F.spark_partition_id(), name: F.monotonically_increasing_id()})
-    )
+    stamped = checkpointed(stamp_rows(rows, name).withColumn("_part", F.spark_partition_id()))
     parts = stamped.groupBy("_part").agg(F.min(name), F.count("*")).collect()
     parts.sort()
     starts = accumulate((size for _, _, size in parts), initial=first)

@@ -14,7 +14,9 @@ from moundline.pitching.baselines import (
 from moundline.pitching.pitches import PITCHER_SEASON, all_present, mirrored
 from moundline.pitching.targets import with_target
 
-DIFFERENCES = ("speed_diff", "az_diff", "ax_diff")
+# Each difference from the fastball with the measure that it is taken of. A pitch counts towards
+# its own fallback baseline, so a difference is null exactly when its measure is.
+DIFFERENCES = {"speed_diff": "start_speed", "az_diff": "az", "ax_diff": "ax"}
 
 FEATURE_TABLE_COLUMNS = ("pitch_id", *PITCHER_SEASON, "ax", "x0", *BASELINE_MEASURES, *DIFFERENCES)
 
@@ -42,13 +44,18 @@ def _differences() -> dict[str, Column]:
     }
 
 
+def baselines_of(pitches: DataFrame) -> Materialized:
+    """The `season_baselines` of these pitches, computed once and measured for joining."""
+    return materialize(season_baselines(pitches).select(*PITCHER_SEASON, *BASELINE_MEASURES))
+
+
 def with_features(pitches: DataFrame, baselines: Materialized | None = None) -> DataFrame:
     """Mirror the pitches and add their season's baselines and the differences from them.
 
-    `baselines` are stored `season_baselines`; by default they come from `pitches` themselves.
+    By default the baselines come from `pitches` themselves. Given apart, they let a caller filter
+    and narrow the pitches before the join.
     """
-    if baselines is None:
-        baselines = materialize(season_baselines(pitches))
+    baselines = baselines or baselines_of(pitches)
     return attach(mirrored(pitches), baselines, PITCHER_SEASON).withColumns(_differences())
 
 
@@ -78,19 +85,15 @@ def with_point_in_time_features(pitches: DataFrame) -> DataFrame:
 
 def with_features_and_target(pitches: DataFrame, run_values: DataFrame) -> DataFrame:
     """Every pitch with its features and its run value, whether or not they are complete."""
-    return with_target(with_features(pitches), run_values)
-
-
-def has_features() -> Column:
-    """Whether a pitch can be scored."""
-    return all_present(*FEATURES)
+    return with_features(with_target(pitches, run_values), baselines_of(pitches))
 
 
 def is_usable() -> Column:
-    """Whether a pitch can be learned from."""
-    return all_present(*FEATURES, "target")
+    """Whether a pitch `with_target` can be learned from; this is known without any baseline."""
+    return all_present(*(name for name in FEATURES if name not in DIFFERENCES), "target")
 
 
 def usable_pitches(pitches: DataFrame, run_values: DataFrame) -> DataFrame:
     """The pitches with all features and a target. Baselines still come from all pitches."""
-    return with_features_and_target(pitches, run_values).filter(is_usable())
+    usable = with_target(pitches, run_values).filter(is_usable())
+    return with_features(usable, baselines_of(pitches))

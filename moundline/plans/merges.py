@@ -61,7 +61,9 @@ class PitchTable:
         self._table = StoredTable(spark, path, ["pitch_id"])
 
     def create(self, pitches: DataFrame) -> None:
-        """Start the table from the delivered pitches, with copies collapsed."""
+        """Start the table, unless it exists, from the delivered pitches with copies collapsed."""
+        if self._table.exists():
+            return
         unrevised = {
             "revision_id": F.lit(None).cast("long"),
             "revised_at": F.lit(None).cast("timestamp"),
@@ -88,8 +90,9 @@ class FeatureTable:
         self._table = StoredTable(spark, path, ["pitch_id"])
 
     def create(self, pitches: PitchTable) -> None:
-        """Compute the features of all pitches."""
-        self._table.replace(with_features(pitches.read()).select(*FEATURE_TABLE_COLUMNS))
+        """Start the table, unless it exists, with the features of all pitches."""
+        if not self._table.exists():
+            self._table.replace(with_features(pitches.read()).select(*FEATURE_TABLE_COLUMNS))
 
     def refresh(self, pitches: PitchTable, revisions: DataFrame) -> None:
         """Recompute the pitchers touched by `revisions`, which `pitches` has taken in already.
@@ -112,3 +115,15 @@ class FeatureTable:
     def read(self) -> DataFrame:
         """The stored features."""
         return self._table.read()
+
+
+def apply_revisions(delivered: DataFrame, revisions: DataFrame, output_path: str) -> FeatureTable:
+    """Take revisions into `pitches` and `features`, which the first run builds from `delivered`."""
+    spark = revisions.sparkSession
+    pitches = PitchTable(spark, f"{output_path}/pitches")
+    features = FeatureTable(spark, f"{output_path}/features")
+    pitches.create(delivered)
+    features.create(pitches)
+    pitches.merge(revisions)
+    features.refresh(pitches, revisions)
+    return features

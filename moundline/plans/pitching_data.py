@@ -6,9 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moundline.operators.frames import number_rows
-from moundline.operators.materialize import checkpointed, materialize
-from moundline.pitching.features import DIFFERENCES, with_features
+from moundline.operators.frames import number_rows, stamp_rows
+from moundline.operators.materialize import Materialized, checkpointed, materialize
+from moundline.pitching.features import DIFFERENCES, baselines_of, with_features
 from moundline.pitching.pitches import all_present
 from moundline.pitching.targets import with_target
 from moundline.sources.database import Database, DatabaseTable
@@ -48,38 +48,48 @@ class PitchingData:
         self, spark: SparkSession, output_path: str, database: Database | None = None
     ) -> None:
         self.quarantine = StoredTable(spark, f"{output_path}/quarantine")
-        self.table = (
-            StoredTable(spark, f"{output_path}/{TABLE_NAME}", ["pitch_id"])
-            if database is None
-            else DatabaseTable(spark, database, TABLE_NAME, ["pitch_id"])
-        )
+        self.table: StoredTable | DatabaseTable
+        if database is None:
+            self.table = StoredTable(spark, f"{output_path}/{TABLE_NAME}", ["pitch_id"])
+            self._with_ids = stamp_rows
+        else:
+            # A database's ids may have only 32 bits, and a retried task must send the same ones.
+            self.table = DatabaseTable(spark, database, TABLE_NAME, ["pitch_id"])
+            self._with_ids = number_rows
 
     def load(self, pitches: DataFrame, run_values: DataFrame) -> None:
         """Make the complete rows of `pitches` the table's content; a retry adds nothing."""
-        accepted = self._accepted(_inputs(pitches, run_values)).drop("pitch_id")
-        self.table.replace(number_rows(accepted, "id", 1).select("id", *TABLE_MEASURES))
+        accepted = self._accepted(_inputs(pitches, run_values), baselines_of(pitches))
+        self.table.replace(self._with_ids(accepted, "id", 1).select("id", *TABLE_MEASURES))
 
     def upsert(self, pitches: DataFrame, run_values: DataFrame, load_no: int) -> UpsertReport:
         """Bring the table in line with all pitches known by now, writing only what differs."""
-        accepted = self._accepted(checkpointed(_inputs(pitches, run_values).distinct()))
+        once = checkpointed(_inputs(pitches, run_values).distinct())
+        accepted = self._accepted(once, baselines_of(once))
         if self.table.exists():
             report = self._merge(accepted, load_no)
         else:
-            self.table.replace(_as_new_rows(accepted, load_no, first_id=1))
+            self.table.replace(self._as_new_rows(accepted, load_no, first_id=1))
             report = UpsertReport(inserted=self.table.read().count())
         logger.info("Load %d of %s: %s", load_no, TABLE_NAME, report)
         return report
 
-    def _accepted(self, inputs: DataFrame) -> DataFrame:
+    def _accepted(self, inputs: DataFrame, baselines: Materialized) -> DataFrame:
         """The rows with all measures; the others replace the quarantine, with what they lack."""
-        measured, complete = with_features(inputs), all_present(*TABLE_MEASURES)
-        missing = F.array(*(F.when(F.col(name).isNull(), name) for name in TABLE_MEASURES))
+        source_of = {name: DIFFERENCES.get(name, name) for name in TABLE_MEASURES}
+        complete = all_present(*source_of.values())
+        missing = (F.when(F.col(source).isNull(), name) for name, source in source_of.items())
         self.quarantine.replace(
-            measured.filter(~complete).select(
-                "pitch_id", F.array_compact(missing).alias("missing_columns")
+            inputs.filter(~complete).select(
+                "pitch_id", F.array_compact(F.array(*missing)).alias("missing_columns")
             )
         )
-        return measured.filter(complete).select("pitch_id", *TABLE_MEASURES)
+        return with_features(inputs.filter(complete), baselines).select("pitch_id", *TABLE_MEASURES)
+
+    def _as_new_rows(self, measures: DataFrame, load_no: int, first_id: int) -> DataFrame:
+        numbered = self._with_ids(measures.select("pitch_id", *TABLE_MEASURES), "id", first_id)
+        first_load = F.lit(load_no).alias("first_load")
+        return numbered.select("pitch_id", "id", first_load, *TABLE_MEASURES)
 
     def _merge(self, accepted: DataFrame, load_no: int) -> UpsertReport:
         stored = self.table.read()
@@ -95,7 +105,7 @@ class PitchingData:
             deleted=F.count_if(is_gone),
         )
         stored_rows, last_id = stored.agg(F.count("*"), F.max("id")).first()
-        new_rows = _as_new_rows(changes.frame.filter(is_new), load_no, (last_id or 0) + 1)
+        new_rows = self._as_new_rows(changes.frame.filter(is_new), load_no, (last_id or 0) + 1)
         self.table.merge(
             new_rows.unionByName(changes.frame.filter(~is_new)).withColumn(DELETED, is_gone)
         )
@@ -114,8 +124,3 @@ def _inputs(pitches: DataFrame, run_values: DataFrame) -> DataFrame:
         *_TRACKED,
         F.col("target").alias("delta_run_value"),
     )
-
-
-def _as_new_rows(measures: DataFrame, load_no: int, first_id: int) -> DataFrame:
-    numbered = number_rows(measures.select("pitch_id", *TABLE_MEASURES), "id", first_id)
-    return numbered.select("pitch_id", "id", F.lit(load_no).alias("first_load"), *TABLE_MEASURES)

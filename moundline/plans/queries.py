@@ -25,7 +25,7 @@ from moundline.pitching.features import DIFFERENCES
 from moundline.plans import csv_ingest, pitch_archive
 from moundline.plans.backfill import backfill
 from moundline.plans.ingest import STORED_COLUMNS, game_folders, ingest_week
-from moundline.plans.merges import FeatureTable, GamesTable, PitchTable
+from moundline.plans.merges import GamesTable, PitchTable, apply_revisions
 from moundline.plans.model_job import prediction_folders, train_and_store
 from moundline.plans.pitching_data import PitchingData
 from moundline.plans.publish import publish_week
@@ -210,14 +210,11 @@ def pitch_revisions_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pitch_features_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store pitch features, refresh the pitchers that revisions touch, and return the features."""
-    output = new_workspace(spark, "features")
-    revisions = read_table(spark, data_dir, "pitch_revisions")
-    pitches = PitchTable(spark, f"{output}/pitches")
-    features = FeatureTable(spark, f"{output}/features")
-    pitches.create(read_pitches(spark, data_dir))
-    features.create(pitches)
-    pitches.merge(revisions)
-    features.refresh(pitches, revisions)
+    features = apply_revisions(
+        read_pitches(spark, data_dir),
+        read_table(spark, data_dir, "pitch_revisions"),
+        new_workspace(spark, "features"),
+    )
     return features.read().select(
         "pitch_id", "pitcher_id", "year", "avg_fastball_speed", *DIFFERENCES
     )

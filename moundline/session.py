@@ -61,7 +61,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if folder is None:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="moundline-")
     if context.getCheckpointDir() is None:

@@ -50,6 +50,11 @@ def responses_at(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.schema(schemas.SCHEDULE_RESPONSE).parquet(location)
 
 
+def revisions_at(spark: SparkSession, location: str) -> DataFrame:
+    """The provider's revisions of pitches at a location, which are always Parquet."""
+    return spark.read.schema(schemas.PITCH_REVISION).parquet(location)
+
+
 def _holds_csv(spark: SparkSession, location: str) -> bool:
     return bool(_CSV_NAME.search(location)) or Folder(spark, location).holds("*.csv*")
 

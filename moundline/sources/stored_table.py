@@ -35,7 +35,7 @@ class StoredTable:
 
     def has_load(self, load: str) -> bool:
         """Whether the load with this name has been stored."""
-        return any(version.load == load for version in self._versions.finished())
+        return self._versions.has_load(load)
 
     def read(self) -> DataFrame:
         """The table as it is now; later writes do not affect the returned frame."""

@@ -39,6 +39,10 @@ class Versions:
             versions.append(Version(int(number), kind, load, f"{self._root}/{name}"))
         return versions
 
+    def has_load(self, load: str) -> bool:
+        """Whether a write for the load with this name has finished."""
+        return self._markers.holds(f"*-*-*-{load}")
+
     @contextmanager
     def add(self, kind: str, load: str = "") -> Iterator[str]:
         """Give the path to write to, and mark it as finished if the block ends without an error."""
