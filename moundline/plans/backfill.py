@@ -27,7 +27,7 @@ logger = logging.getLogger(__name__)
 DEFAULT_WEEKS_PER_STEP = 156
 
 
-def backfill(
+def catch_up(
     responses: DataFrame,
     log: MessageLog,
     topic: str,
@@ -48,13 +48,13 @@ def backfill(
     if finished.exists():
         done = {Week(day) for (day,) in finished.read().select(EXECUTION_DATE).collect()}
     for step in batched((week for week in weeks if week not in done), weeks_per_step):
-        finished.append(_catch_up(responses, log, topic, step, output_path))
+        finished.append(_run_weeks(responses, log, topic, step, output_path))
         logger.info("Caught up on %d runs, through %s", len(step), step[-1].execution_date)
     span = (weeks[0].execution_date, weeks[-1].execution_date)
     return finished.read().filter(F.col(EXECUTION_DATE).between(*span))
 
 
-def _catch_up(
+def _run_weeks(
     responses: DataFrame, log: MessageLog, topic: str, weeks: Sequence[Week], output_path: str
 ) -> DataFrame:
     spark, run = responses.sparkSession, F.col(EXECUTION_DATE)

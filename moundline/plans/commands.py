@@ -64,7 +64,8 @@ def publish(
     resend: bool = False,
 ) -> None:
     """Send the games of the week before the execution date to the message log."""
-    publish_week(responses_at(spark, responses), open_log(spark, log), topic, execution_date, resend)
+    landed = responses_at(spark, responses)
+    publish_week(landed, open_log(spark, log), topic, execution_date, resend)
 
 
 def ingest(

@@ -23,7 +23,7 @@ from moundline.models.run_value import DEFAULT_BOOSTING, Boosting, fit
 from moundline.models.store import ModelStore
 from moundline.pitching.features import DIFFERENCES
 from moundline.plans import csv_ingest, pitch_archive
-from moundline.plans.backfill import backfill
+from moundline.plans.backfill import catch_up
 from moundline.plans.ingest import STORED_COLUMNS, game_folders, ingest_week
 from moundline.plans.merges import GamesTable, PitchTable, apply_revisions
 from moundline.plans.model_job import prediction_folders, train_and_store
@@ -138,7 +138,7 @@ def weekly_backfill(
     output = new_workspace(spark, "backfill")
     responses = read_table(spark, data_dir, "schedule_responses")
     log = open_log(spark, f"{output}/log")
-    return backfill(responses, log, GAME_TOPIC, first_date, last_date, output)
+    return catch_up(responses, log, GAME_TOPIC, first_date, last_date, output)
 
 
 def pitch_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

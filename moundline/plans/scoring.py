@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from moundline.models.run_value import score
 from moundline.models.store import ModelStore
+from moundline.pitching.baselines import season_baselines
 from moundline.pitching.features import with_features_and_target
 from moundline.sources.stored_table import StoredTable
 
@@ -18,3 +19,8 @@ def score_pitches(
     table = StoredTable(spark, output_path)
     table.replace(scored.select("pitch_id", "target", "scored", "prediction"))
     return table
+
+
+def store_baselines(pitches: DataFrame, output_path: str) -> None:
+    """Store the baselines of these pitches, against which later ones are measured and scored."""
+    StoredTable(pitches.sparkSession, output_path).replace(season_baselines(pitches))

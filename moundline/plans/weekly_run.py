@@ -24,6 +24,8 @@ from moundline.sources.stored_table import StoredTable
 
 logger = logging.getLogger(__name__)
 
+RETRY_DELAY_SECONDS = 300.0
+
 _SUMMARY = (
     "execution_date date, window_start date, window_end date, messages_sent bigint, "
     "games_ingested bigint, pitches_read bigint, pitches_rejected bigint, train_rows bigint, "
@@ -42,7 +44,7 @@ class WeeklyRun:
     log_location: str
     output_path: str
     topic: str = GAME_TOPIC
-    retry_delay_seconds: float = 300.0
+    retry_delay_seconds: float = RETRY_DELAY_SECONDS
     boosting: Boosting = DEFAULT_BOOSTING
 
 

@@ -10,10 +10,9 @@ from moundline.games.messages import GAME_TOPIC
 from moundline.models.dataset import model_rows
 from moundline.models.run_value import DEFAULT_BOOSTING, Boosting, fit
 from moundline.models.store import ModelStore
-from moundline.pitching.baselines import season_baselines
+from moundline.plans.scoring import store_baselines
 from moundline.session import new_workspace
 from moundline.sources.message_log import open_log
-from moundline.sources.stored_table import StoredTable
 from moundline.sources.tables import read_pitches_and_run_values, read_table, stream_table
 from moundline.streaming import games, pitches
 from moundline.streaming.pitch_game_join import pitch_game_matches
@@ -78,6 +77,6 @@ def stream_pitch_scoring(
     model_path, baselines_path = f"{output}/model", f"{output}/baselines"
     history, run_values = read_pitches_and_run_values(spark, data_dir)
     ModelStore(spark, model_path).save(fit(model_rows(history, run_values).train, boosting))
-    StoredTable(spark, baselines_path).replace(season_baselines(history))
+    store_baselines(history, baselines_path)
     stream = stream_table(spark, data_dir, "pitches")
     return pitches.pitch_scoring(stream, model_path, baselines_path, output).catch_up()

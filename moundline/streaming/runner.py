@@ -50,9 +50,13 @@ class StreamJob:
             for key in unset:
                 conf.unset(key)
 
+    def run(self, every: str | None = None) -> None:
+        """Like `start`, but return only once the stream has ended, and raise if it failed."""
+        self.start(every).awaitTermination()
+
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived since the last stop, and return the result so far."""
-        self.start().awaitTermination()
+        self.run()
         return self.result()
 
 
