@@ -2,11 +2,12 @@
 
 A feature that is left out is averaged over as the training rows were split (Lundberg et al., 2020).
 What a leaf then credits to the features on its path depends only on which of the path's conditions
-a pitch meets. So each leaf gets a small table ahead of time, and explaining a pitch is a lookup.
+a pitch meets. So neighbouring leaves get a small table ahead of time, and explaining a pitch takes
+one lookup in each table.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,6 +19,12 @@ from moundline.models.run_value import ensemble, feature_order, score
 from moundline.models.store import ModelStore
 from moundline.session import ship_with_tasks
 
+# A feature's position and a threshold on it.
+Split = tuple[int, float]
+
+# Leaves share a table while their paths have no more splits than this between them.
+_SPLITS_PER_TABLE = 6
+
 
 @dataclass(frozen=True)
 class Condition:
@@ -35,23 +42,74 @@ class Leaf:
     value: float
     conditions: dict[int, Condition]
 
+    def splits(self) -> set[Split]:
+        """The splits that decide whether a pitch gets here."""
+        return {
+            (feature, bound)
+            for feature, condition in self.conditions.items()
+            for bound in (condition.above, condition.up_to)
+            if math.isfinite(bound)
+        }
+
     def expected_value(self) -> float:
         """What the leaf adds to a prediction when no feature is known."""
         return self.value * math.prod(condition.share for condition in self.conditions.values())
 
-    def credit_table(self) -> np.ndarray:
-        """For each condition, its feature's Shapley value under every bit pattern of met ones."""
-        count = len(self.conditions)
+    def credits(self, exceeds: dict[Split, np.ndarray]) -> np.ndarray:
+        """Each condition's Shapley value, for cases given by whether they exceed each split."""
         shares = np.array([[condition.share] for condition in self.conditions.values()])
-        met = (np.arange(2**count) >> np.arange(count)[:, None]) & 1
+        met = np.array(
+            [
+                exceeds.get((feature, c.above), 1) * (1 - exceeds.get((feature, c.up_to), 0))
+                for feature, c in self.conditions.items()
+            ]
+        )
         # A Shapley value is the mean gain from a feature while each other one is known with a
         # chance running from 0 to 1. That gain is a polynomial, which quadrature averages exactly.
-        nodes, weights = np.polynomial.legendre.leggauss(count)
-        table = np.zeros(met.shape)
+        nodes, weights = np.polynomial.legendre.leggauss(len(met))
+        gains = np.zeros(met.shape)
         for chance, weight in zip((nodes + 1) / 2, weights / 2, strict=True):
             passing = chance * met + (1 - chance) * shares
-            table += weight * (met - shares) * passing.prod(axis=0) / passing
-        return self.value * table
+            gains += weight * (met - shares) * passing.prod(axis=0) / passing
+        return self.value * gains
+
+
+@dataclass(frozen=True)
+class CreditTable:
+    """What some leaves credit to each feature, with a row per bit pattern of exceeded splits."""
+
+    splits: list[Split]
+    credits: np.ndarray
+
+    @classmethod
+    def of(cls, leaves: Sequence[Leaf], feature_count: int) -> "CreditTable":
+        """The table of these leaves together."""
+        splits = sorted(set().union(*(leaf.splits() for leaf in leaves)))
+        patterns = np.arange(2 ** len(splits))
+        exceeds = {split: (patterns >> bit) & 1 for bit, split in enumerate(reversed(splits))}
+        credits = np.zeros((len(patterns), feature_count))
+        for leaf in leaves:
+            credits[:, list(leaf.conditions)] += leaf.credits(exceeds).T
+        return cls(splits, credits)
+
+    def look_up(self, columns: np.ndarray) -> np.ndarray:
+        """A row of credits per pitch, given a row of values per feature."""
+        pattern = np.zeros(columns.shape[1], dtype=np.min_scalar_type(len(self.credits)))
+        for feature, threshold in self.splits:
+            pattern += pattern + (columns[feature] > threshold)
+        return self.credits.take(pattern, axis=0)
+
+
+def credit_tables(leaves: Sequence[Leaf], feature_count: int) -> list[CreditTable]:
+    """Tables that between them hold every leaf which has a condition."""
+    groups, splits = [], set()
+    for leaf in (leaf for leaf in leaves if leaf.conditions):
+        splits |= leaf.splits()
+        if not groups or len(splits) > _SPLITS_PER_TABLE:
+            groups.append([])
+            splits = leaf.splits()
+        groups[-1].append(leaf)
+    return [CreditTable.of(group, feature_count) for group in groups]
 
 
 def _leaves(
@@ -90,21 +148,15 @@ def explain(store: ModelStore, pitches: DataFrame) -> DataFrame:
     model = store.load()
     features = feature_order(model)
     leaves = saved_leaves(store, ensemble(model).treeWeights)
-    tables = [(leaf.conditions, leaf.credit_table()) for leaf in leaves if leaf.conditions]
+    tables = credit_tables(leaves, len(features))
     ship_with_tasks(__name__)
 
     @F.pandas_udf("array<double>")
     def contributions(batch: pd.DataFrame) -> pd.Series:
-        values = np.ascontiguousarray(batch.to_numpy().T)
-        totals = np.zeros_like(values)
-        for conditions, table in tables:
-            pattern = np.zeros(len(batch), dtype=np.intp)
-            for bit, (feature, condition) in enumerate(conditions.items()):
-                is_met = (values[feature] > condition.above) & (values[feature] <= condition.up_to)
-                pattern |= is_met.astype(np.intp) << bit
-            for feature, credit in zip(conditions, table, strict=True):
-                totals[feature] += credit.take(pattern)
-        return pd.Series(list(totals.T))
+        columns, totals = np.ascontiguousarray(batch.to_numpy().T), np.zeros(batch.shape)
+        for table in tables:
+            totals += table.look_up(columns)
+        return pd.Series(list(totals))
 
     parts = {name: F.col("parts")[position] for position, name in enumerate(features)}
     sizes = (F.struct(F.abs(part), F.lit(name).alias("name")) for name, part in parts.items())

@@ -2,14 +2,14 @@
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
-from itertools import combinations, combinations_with_replacement
+from itertools import combinations
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moundline.operators.frames import literal_frame
+from moundline.operators.moments import moments
 from moundline.pitching.features import FEATURES
 from moundline.pitching.pitches import all_present
 
@@ -80,32 +80,10 @@ def yearly_drift(rows: DataFrame) -> DataFrame:
     )
 
 
-@dataclass(frozen=True)
-class _Moments:
-    """The means of the features and the target, and the sums of their centred products."""
-
-    row_count: int
-    means: np.ndarray
-    products: np.ndarray
-
-
-def _moments(rows: DataFrame) -> _Moments:
-    """Two passes, because centring first keeps the precision and makes a constant exactly 0."""
-    centres = (f"if(min({v}) < max({v}), avg({v}), coalesce(min({v}), 0D))" for v in _VARIABLES)
-    row_count, *means = rows.selectExpr("count(*)", *centres).first()
-    centred = rows.withColumns({v: F.col(v) - m for v, m in zip(_VARIABLES, means, strict=True)})
-    pairs = combinations_with_replacement(_VARIABLES, 2)
-    sums = centred.selectExpr(*(f"coalesce(sum({a} * {b}), 0D)" for a, b in pairs)).first()
-    products = np.zeros((len(_VARIABLES), len(_VARIABLES)))
-    upper = np.triu_indices_from(products)
-    products[upper] = products.T[upper] = list(sums)
-    return _Moments(row_count, np.array(means), products)
-
-
 def correlations(rows: DataFrame) -> DataFrame:
     """The sample covariance and Pearson correlation of every pair among features and target."""
-    moments = _moments(rows)
-    count, products = moments.row_count, moments.products
+    summed = moments(rows, _VARIABLES)
+    count, products = summed.row_count, summed.products
     results = []
     for (i, first), (j, second) in combinations(enumerate(_VARIABLES), 2):
         scale = math.sqrt(products[i, i]) * math.sqrt(products[j, j])
@@ -125,10 +103,10 @@ def ridge_regression(rows: DataFrame, penalty: float = 0.01) -> DataFrame:
     columns = (
         "term string, coefficient double, feature_mean double, feature_stddev double, rmse double"
     )
-    moments = _moments(rows)
-    if not moments.row_count:
+    summed = moments(rows, _VARIABLES)
+    if not summed.row_count:
         return literal_frame(rows.sparkSession, [], columns)
-    covariances = moments.products / moments.row_count
+    covariances = summed.products / summed.row_count
     stddevs = np.sqrt(np.diag(covariances)[:-1])
     scales = np.divide(1.0, stddevs, out=np.zeros_like(stddevs), where=stddevs > 0)
     among_features = covariances[:-1, :-1] * np.outer(scales, scales)
@@ -137,7 +115,7 @@ def ridge_regression(rows: DataFrame, penalty: float = 0.01) -> DataFrame:
     explained = 2 * effects @ with_target - effects @ among_features @ effects
     error = math.sqrt(max(covariances[-1, -1] - explained, 0.0))
     terms = [
-        *zip(FEATURES, effects, moments.means[:-1], stddevs, strict=True),
-        ("intercept", moments.means[-1], None, None),
+        *zip(FEATURES, effects, summed.means[:-1], stddevs, strict=True),
+        ("intercept", summed.means[-1], None, None),
     ]
     return literal_frame(rows.sparkSession, [(*term, error) for term in terms], columns)

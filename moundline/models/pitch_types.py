@@ -1,26 +1,36 @@
 """Predicting the type of pitches whose label is missing or unknown.
 
 One pitcher's changeup can look like another's sinker, so each pitch is also described by how it
-differs from everything that its pitcher throws. Those summaries use no labels.
+differs from everything that its pitcher throws. Those summaries use no labels. The model is a
+linear discriminant: it is fitted from one aggregate and applied as a plain expression.
 """
 
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+import math
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moundline.models.dataset import SEED
 from moundline.operators.materialize import materialize
+from moundline.operators.moments import Moments, class_moments
+from moundline.operators.scaling import Scale, scale_figures, scales_from
 from moundline.operators.skew import attach
 from moundline.pitching.pitches import KNOWN_TYPES, all_present, counted_once, season
 
 _REQUIRED = ("start_speed", "ax", "az")
 _MEASURES = (*_REQUIRED, "spin_rate", "vy0")
+_INPUTS = ("below_top_speed", *(f"{view}_{m}" for m in _MEASURES for view in ("own", "relative")))
 
 # A pitcher's top speed is this quantile, which a few readings in the wrong unit cannot move.
 _TOP_SPEED_SHARE = 0.9
 _TOP_SPEED_ACCURACY = 200
 
+# Inputs end this many standard deviations out, so that faulty readings cannot blur the types.
+_REACH = 4.0
+
+# Added to each input's variance, which keeps constant and redundant inputs harmless.
+_SHRINKAGE = 0.01
+
 
 def predicted_types(pitches: DataFrame) -> DataFrame:
     """Each measured pitch with its `side` and `predicted_type`; the latest season is held out."""
@@ -29,49 +39,59 @@ def predicted_types(pitches: DataFrame) -> DataFrame:
     used = materialize(
         counted_once(measured, "pitcher_id", "pitcher_hand", "pitch_type", season(), *_MEASURES),
         latest=F.max(F.when(is_labelled, F.col("year"))),
-        **{name: F.coalesce(F.avg(name), F.lit(0.0)) for name in _MEASURES},
+        **scale_figures(_MEASURES),
     )
     side = (
         F.when(is_labelled & (F.col("year") == F.lit(used.figures["latest"])), "test")
         .when(is_labelled, "train")
         .otherwise("unlabelled")
     )
-    examples = _with_shape_vector(used.frame, used.figures).withColumn("side", side)
-    types = F.lit(list(KNOWN_TYPES))
-    label = (F.array_position(types, F.col("pitch_type")) - 1).cast("double")
-    training = examples.filter(F.col("side") == "train").withColumn("label", label)
-    if training.isEmpty():
-        predicted = examples.withColumn("prediction", F.lit(None))
-    else:
-        forest = RandomForestClassifier(numTrees=12, maxDepth=8, bootstrap=False, seed=SEED)
-        predicted = forest.fit(training).transform(examples)
-    predicted_type = types[F.col("prediction").cast("int")].alias("predicted_type")
-    return predicted.select("pitch_id", "pitch_type", "side", predicted_type)
-
-
-def _with_shape_vector(pitches: DataFrame, overall_means: dict[str, float]) -> DataFrame:
-    """Add `features`: the measures, and their distance from the pitcher's usual ones.
+    described = _with_inputs(used.frame, scales_from(used.figures, _MEASURES))
+    classes = class_moments(described.filter(side == "train"), "pitch_type", _INPUTS)
+    predicted_type = _likeliest(classes).alias("predicted_type")
+    return described.select("pitch_id", "pitch_type", side.alias("side"), predicted_type)
+
+
+def _with_inputs(pitches: DataFrame, scales: dict[str, Scale]) -> DataFrame:
+    """Add the measures, and their distance from the pitcher's usual ones, on one scale.
 
     Sideways movement is mirrored by the hand that the pitcher is mostly recorded with. A missing
     measure takes the pitcher's mean, and all pitches without a pitcher count as one pitcher's.
     """
     is_left = (F.upper(F.trim("pitcher_hand")) == "L").cast("double")
     top_speed = F.percentile_approx("start_speed", _TOP_SPEED_SHARE, _TOP_SPEED_ACCURACY)
-    pitchers = (
-        pitches.groupBy("pitcher_id")
-        .agg(
-            F.avg(is_left).alias("left_share"),
-            top_speed.alias("top_speed"),
-            *(F.avg(name).alias(f"usual_{name}") for name in _MEASURES),
-        )
-        .fillna({f"usual_{name}": overall_means[name] for name in _MEASURES})
+    pitchers = pitches.groupBy("pitcher_id").agg(
+        F.avg(is_left).alias("left_share"),
+        top_speed.alias("top_speed"),
+        *(F.coalesce(F.avg(m), F.lit(scales[m].mean)).alias(f"usual_{m}") for m in _MEASURES),
     )
+
+    def scaled(gap: Column, measure: str) -> Column:
+        deviations = gap / (scales[measure].stddev or 1.0)
+        return F.greatest(F.least(deviations, F.lit(_REACH)), F.lit(-_REACH))
+
     left_share = F.when(all_present("pitcher_id"), F.col("left_share")).otherwise(is_left)
-    inputs = {"below_top_speed": F.col("top_speed") - F.col("start_speed")}
+    inputs = {"below_top_speed": scaled(F.col("top_speed") - F.col("start_speed"), "start_speed")}
     for name in _MEASURES:
         sign = F.when(left_share > 0.5, -1).otherwise(1) if name == "ax" else F.lit(1)
         value = F.coalesce(name, f"usual_{name}")
-        inputs[f"own_{name}"] = sign * value
-        inputs[f"relative_{name}"] = sign * (value - F.col(f"usual_{name}"))
-    described = attach(pitches, materialize(pitchers), ["pitcher_id"]).withColumns(inputs)
-    return VectorAssembler(inputCols=list(inputs), outputCol="features").transform(described)
+        inputs[f"own_{name}"] = scaled(sign * value - scales[name].mean, name)
+        inputs[f"relative_{name}"] = scaled(sign * (value - F.col(f"usual_{name}")), name)
+    return attach(pitches, materialize(pitchers), ["pitcher_id"]).withColumns(inputs)
+
+
+def _likeliest(classes: dict[str, Moments]) -> Column:
+    """The type that is likeliest if all types scatter alike around their own means."""
+    if not classes:
+        return F.lit(None).cast("string")
+    total = sum(own.row_count for own in classes.values())
+    scatter = sum(own.products for own in classes.values()) / total
+    scatter += _SHRINKAGE * np.eye(len(_INPUTS))
+    scores = []
+    for kind, own in classes.items():
+        weights = np.linalg.solve(scatter, own.means)
+        offset = math.log(own.row_count / total) - weights @ own.means / 2
+        terms = (f"{weight}D * {name}" for name, weight in zip(_INPUTS, weights, strict=True))
+        score = F.expr(" + ".join([f"{offset}D", *terms]))
+        scores.append(F.struct(score.alias("score"), F.lit(kind).alias("pitch_type")))
+    return F.array_max(F.array(*scores))["pitch_type"]

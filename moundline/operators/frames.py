@@ -1,6 +1,5 @@
 """Small helpers for shaping frames."""
 
-import math
 from collections.abc import Iterable, Sequence
 from itertools import accumulate
 from typing import Any
@@ -13,9 +12,6 @@ from pyspark.sql.types import StructType
 
 from moundline.operators.materialize import checkpointed
 
-_FEW_ROWS_PER_TASK = 20_000
-_MOST_ROWS_PER_TASK = 2_000_000
-
 
 def literal_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], ddl: str) -> DataFrame:
     """A frame of a few known rows, such as a job's figures, that needs no Python worker."""
@@ -30,17 +26,6 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*nulls).filter(F.lit(False))
 
 
-def evenly_spread(rows: DataFrame, row_count: int, cores: int | None = None) -> DataFrame:
-    """Deal rows into equal partitions for work that passes over them many times.
-
-    Each pass waits for its slowest task and pays for starting every one. So there is a task per
-    core, fewer if they would be tiny, and more only if they would be too large to cache.
-    """
-    cores = cores or rows.sparkSession.sparkContext.defaultParallelism
-    worth_starting = min(cores, math.ceil(row_count / _FEW_ROWS_PER_TASK))
-    return rows.repartition(max(1, worth_starting, math.ceil(row_count / _MOST_ROWS_PER_TASK)))
-
-
 def newest(order: Sequence[str], columns: Sequence[str]) -> Column:
     """An aggregate: a struct of `columns` from the row that is highest in `order`."""
     return F.max_by(F.struct(*columns), F.struct(*order))

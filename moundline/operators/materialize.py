@@ -6,7 +6,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from moundline.session import shared_folder
 
@@ -16,11 +16,12 @@ _WORD_BYTES = 8
 
 @dataclass(frozen=True)
 class Materialized:
-    """A checkpointed frame with its measured size and any further figures that were asked for."""
+    """A checkpointed frame with what was measured: size, columns without nulls, further figures."""
 
     frame: DataFrame
     row_count: int
     size_bytes: int
+    never_null: frozenset[str]
     figures: dict[str, Any]
 
 
@@ -32,10 +33,12 @@ def checkpointed(frame: DataFrame) -> DataFrame:
 
 def materialize(frame: DataFrame, **figures: Column) -> Materialized:
     """Checkpoint `frame`; its size and the aggregates in `figures` cost no further pass."""
+    value_counts = ", ".join(f"count(`{name}`)" for name in frame.columns)
     observed = frame.observe(
         _OBSERVATION,
         F.count("*").alias("_rows"),
-        F.sum(F.lit(_fields_bytes(frame.schema, frame))).alias("_bytes"),
+        F.expr(f"sum({_size_sql(frame.schema)})").alias("_bytes"),
+        F.expr(f"array({value_counts})").alias("_values"),
         *(figure.alias(name) for name, figure in figures.items()),
     )
     stored = checkpointed(observed)
@@ -43,20 +46,19 @@ def materialize(frame: DataFrame, **figures: Column) -> Materialized:
     # session unserializable, which breaks every later MLlib model that has a training summary.
     metrics = observed._jdf.queryExecution().observedMetrics()
     measured = json.loads(metrics.apply(_OBSERVATION).json())
-    return Materialized(stored, measured.pop("_rows"), measured.pop("_bytes") or 0, measured)
+    row_count, size_bytes = measured.pop("_rows"), measured.pop("_bytes") or 0
+    filled = zip(frame.columns, measured.pop("_values"), strict=True)
+    never_null = frozenset(name for name, values in filled if values == row_count)
+    return Materialized(stored, row_count, size_bytes, never_null, measured)
 
 
-def _fields_bytes(schema: StructType, holder: DataFrame | Column) -> Column | int:
+def _size_sql(schema: StructType, prefix: str = "") -> str:
     """Roughly the memory that a row or struct takes: a word per field, plus what they point to."""
-    variable = (_payload_bytes(field.dataType, holder[field.name]) for field in schema)
-    return sum((size for size in variable if size is not None), _WORD_BYTES * (len(schema) + 1))
-
-
-def _payload_bytes(kind: DataType, value: Column) -> Column | int | None:
-    if isinstance(kind, StructType):
-        return _fields_bytes(kind, value)
-    if isinstance(kind, ArrayType | MapType):
-        return _payload_bytes(StringType(), value.cast("string"))
-    if isinstance(kind, StringType | BinaryType):
-        return F.coalesce(F.octet_length(value), F.lit(0)).cast("long")
-    return None
+    terms = [f"{_WORD_BYTES * (len(schema) + 1)}L"]
+    for field in schema:
+        value = f"{prefix}`{field.name}`"
+        if isinstance(field.dataType, StructType):
+            terms.append(_size_sql(field.dataType, f"{value}."))
+        elif isinstance(field.dataType, StringType | BinaryType | ArrayType | MapType):
+            terms.append(f"coalesce(octet_length(string({value})), 0)")
+    return " + ".join(terms)

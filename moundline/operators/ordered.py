@@ -161,6 +161,20 @@ def in_global_order(rows: DataFrame, order: Sequence[str], **folds: Fold) -> Dat
     return groups.with_columns(**folds).rows().drop(_EVERYTHING)
 
 
+def number_runs(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], state: Sequence[str], name: str
+) -> DataFrame:
+    """Number each group's unbroken runs of rows that are equal in `state`, from 1, as `name`."""
+    starts = (~F.col("_before").eqNullSafe(F.struct(*state))).cast("int")
+    return (
+        OrderedGroups.mostly_small(checkpointed(rows), keys, order)
+        .with_columns(_before=previous(*state))
+        .with_columns(_earlier_runs=sum_before(starts))
+        .rows()
+        .select(*rows.columns, (F.col("_earlier_runs") + starts).cast("int").alias(name))
+    )
+
+
 def _slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     # Range bounds come from a random sample. The checkpoint fixes them, so that the summaries and
     # the windows see the same slices even after an executor is lost.

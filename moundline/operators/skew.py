@@ -1,7 +1,8 @@
 """Joins and splits for data in which a few keys hold a large share of the rows."""
 
+import math
 import operator
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -10,34 +11,51 @@ from pyspark.sql import functions as F
 from moundline.operators.materialize import Materialized, materialize
 from moundline.session import broadcast_limit, heavy_group_rows, shuffle_partitions
 
-_GROUP_ROWS = "_group_rows"
 _WAYS = "_ways"
 _SALT = "_salt"
 
+_FEW_ROWS_PER_TASK = 20_000
+_MOST_ROWS_PER_TASK = 2_000_000
 
-def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """An equi-join in which null equals null; the key columns are those of `left`."""
+
+def join_on(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    never_null: Collection[str] = (),
+) -> DataFrame:
+    """An equi-join in which null equals null; the key columns are those of `left`.
+
+    Keys that are `never_null` on one side are compared plainly, which is cheaper and the same.
+    """
     renamed = {key: f"_right_{key}" for key in keys}
-    equal = (F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items())
+    equal = (
+        F.col(key) == F.col(other) if key in never_null else F.col(key).eqNullSafe(F.col(other))
+        for key, other in renamed.items()
+    )
     joined = left.join(right.withColumnsRenamed(renamed), reduce(operator.and_, equal), how)
     return joined.drop(*renamed.values())
 
 
-def heavy_keys(rows: DataFrame, keys: Sequence[str]) -> Materialized:
-    """The keys whose groups should not go to a single task, with their row counts.
+def heavy_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The keys, if any, whose groups should not go to one task, and how many `_ways` to split them.
 
-    There are at most as many as shuffle partitions, which makes them safe to broadcast. Every
-    other group is small, or is outnumbered by that many groups and so below a task's fair share.
+    A group is heavy if it is large and holds at least one task's share of the rows in large groups.
+    So there are at most as many as shuffle partitions, which makes them safe to broadcast.
     """
-    spark = rows.sparkSession
-    heaviest = (
-        rows.groupBy(*keys)
-        .agg(F.count("*").alias(_GROUP_ROWS))
-        .filter(F.col(_GROUP_ROWS) > heavy_group_rows(spark))
-        .orderBy(F.desc(_GROUP_ROWS))
-        .limit(shuffle_partitions(spark))
+    spark, size = rows.sparkSession, F.col("_group_rows")
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_group_rows"))
+    large = materialize(
+        sizes.filter(size > heavy_group_rows(spark)), total=F.sum(size), largest=F.max(size)
     )
-    return materialize(heaviest, total_rows=F.sum(_GROUP_ROWS))
+    if not large.row_count:
+        return None
+    share = large.figures["total"] / shuffle_partitions(spark)
+    if large.figures["largest"] < share:
+        return None
+    heavy = large.frame.filter(size >= share).select(*keys, F.ceil(size / share).alias(_WAYS))
+    return F.broadcast(heavy)
 
 
 def split_heavy(
@@ -48,10 +66,8 @@ def split_heavy(
     With `distinct`, equal rows count once. In ordinary groups they are dropped within the shuffle
     by `keys`, which a following window reuses; in heavy ones they are combined before any shuffle.
     """
-    found = heavy_keys(rows, keys)
     ordinary, heavy = rows, None
-    if found.row_count:
-        listed = F.broadcast(found.frame.select(*keys))
+    if (listed := heavy_keys(rows, keys)) is not None:
         ordinary = join_on(rows, listed, keys, "left_anti")
         heavy = join_on(rows, listed, keys, "left_semi")
     if not distinct:
@@ -59,6 +75,21 @@ def split_heavy(
     return ordinary.repartition(*keys).distinct(), None if heavy is None else heavy.distinct()
 
 
+def evenly_spread(rows: DataFrame, key: str, row_count: int, cores: int | None = None) -> DataFrame:
+    """Deal rows into equal partitions for work that passes over them many times.
+
+    Each pass waits for its slowest task and pays for starting every one. So there is a task per
+    core, fewer if they would be tiny, and more only if they would be too large to cache. Rows that
+    share a `key` must be copies; the deal then does not depend on how the rows were laid out.
+    """
+    cores = cores or rows.sparkSession.sparkContext.defaultParallelism
+    worth_starting = min(cores, math.ceil(row_count / _FEW_ROWS_PER_TASK))
+    tasks = max(1, worth_starting, math.ceil(row_count / _MOST_ROWS_PER_TASK))
+    ordinary, heavy = split_heavy(rows, [key])
+    dealt = ordinary.repartition(tasks, key).sortWithinPartitions(key)
+    return dealt if heavy is None else dealt.unionByName(heavy.repartition(tasks))
+
+
 def attach(
     facts: DataFrame, side: Materialized, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
@@ -66,29 +97,29 @@ def attach(
 
     A side whose measured size is within the session's broadcast limit is broadcast, and the facts
     are not shuffled at all. A larger one is joined by shuffle, with the heavy keys of the facts
-    salted over several tasks. A stream's keys cannot be counted ahead, so it is joined plainly.
+    salted over several tasks; if each task's part of it is within that limit, the facts need no
+    sorting. A stream's keys cannot be counted ahead, so it is not salted.
     """
-    if side.size_bytes <= broadcast_limit(facts.sparkSession):
-        return join_on(facts, F.broadcast(side.frame), keys, how)
-    if not facts.isStreaming:
-        heavy = heavy_keys(facts, keys)
-        if heavy.row_count:
-            return _salted_join(facts, side.frame, heavy, keys, how)
-    return join_on(facts, side.frame, keys, how)
-
-
-def _salted_join(
-    facts: DataFrame, side: DataFrame, heavy: Materialized, keys: Sequence[str], how: str
-) -> DataFrame:
-    tasks_per_row = shuffle_partitions(facts.sparkSession) / heavy.figures["total_rows"]
-    fan_out = heavy.frame.select(*keys, F.ceil(F.col(_GROUP_ROWS) * tasks_per_row).alias(_WAYS))
+    spark, other = facts.sparkSession, side.frame
+    limit = broadcast_limit(spark)
+    if side.size_bytes <= limit:
+        return join_on(facts, F.broadcast(other), keys, how, side.never_null)
+    if not facts.isStreaming and (heavy := heavy_keys(facts, keys)) is not None:
+        facts, other = _salted(facts, other, heavy, keys)
+        keys = [*keys, _SALT]
+    if side.size_bytes <= limit * shuffle_partitions(spark):
+        other = other.hint("shuffle_hash")
+    return join_on(facts, other, keys, how, side.never_null | {_SALT}).drop(_SALT)
+
+
+def _salted(
+    facts: DataFrame, side: DataFrame, heavy: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The facts with one salt each, and the side's rows repeated for every salt of their key."""
     ways = F.coalesce(F.col(_WAYS), F.lit(1))
-
-    def with_ways(frame: DataFrame) -> DataFrame:
-        return join_on(frame, F.broadcast(fan_out), keys, "left")
-
+    facts, side = (join_on(frame, heavy, keys, "left") for frame in (facts, side))
     # The input partition is the salt: unlike a row hash it also spreads exact copies, and unlike
     # a random number it is the same when a lost task is run again.
-    salted = with_ways(facts).withColumn(_SALT, F.spark_partition_id() % ways)
-    repeated = with_ways(side).withColumn(_SALT, F.explode(F.sequence(F.lit(0), ways - 1)))
-    return join_on(salted.drop(_WAYS), repeated.drop(_WAYS), [*keys, _SALT], how).drop(_SALT)
+    salted = facts.withColumn(_SALT, F.spark_partition_id() % ways)
+    repeated = side.withColumn(_SALT, F.explode(F.sequence(F.lit(0), ways - 1)))
+    return salted.drop(_WAYS), repeated.drop(_WAYS)

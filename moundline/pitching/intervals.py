@@ -1,7 +1,8 @@
 """Bootstrap intervals around pitchers' mean run values.
 
-Every target comes from the lookup, so a season of any length reduces to a short histogram.
-Drawing its pitches with replacement is then one multinomial draw over that histogram.
+Every target comes from the lookup, so a season of any length reduces to a short histogram. The
+distribution of a resample's mean follows from that histogram's characteristic function. Nothing
+has to be drawn, so the bounds carry no sampling noise and cost the same for any number of pitches.
 """
 
 import numpy as np
@@ -16,33 +17,38 @@ from moundline.session import ship_with_tasks, shuffle_partitions
 
 _QUANTILES = (0.025, 0.975)
 
+# In standard errors: the distribution is laid out over this span in so many cells, and is blurred
+# a little so that the steps of a discrete one do not ring.
+_SPAN = 24.0
+_CELLS = 2048
+_BLUR = 0.1
+_FREQUENCIES = 2 * np.pi / _SPAN * np.arange(128)
 
-def bootstrap_bounds(
-    values: np.ndarray, weights: np.ndarray, resamples: int, seed: int
-) -> np.ndarray:
-    """The 2.5% and 97.5% quantiles of the mean of a histogram's values, drawn with replacement."""
+
+def bootstrap_quantiles(values: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The 2.5% and 97.5% quantiles of a resample's mean, in standard errors from the mean."""
     size = weights.sum()
-    draws = np.random.default_rng(seed).multinomial(size, weights / size, resamples)
-    return np.quantile((draws * values).sum(axis=1) / size, _QUANTILES)
+    shares = weights / size
+    centred = values - shares @ values
+    spread = np.sqrt(weights @ centred**2)
+    if not spread:
+        return np.zeros(len(_QUANTILES))
+    one_draw = np.exp(-1j * np.outer(_FREQUENCIES, centred / spread)) @ shares
+    all_draws = one_draw**size * np.exp(-((_BLUR * _FREQUENCIES) ** 2) / 2)
+    cumulative = np.fft.fftshift(np.fft.irfft(all_draws, _CELLS)).cumsum()
+    cells = np.array([np.argmax(cumulative >= quantile) for quantile in _QUANTILES])
+    return (cells / _CELLS - 0.5) * _SPAN
 
 
-def mean_intervals(
-    pitches: DataFrame,
-    run_values: DataFrame,
-    least_pitches: int = 50,
-    resamples: int = 1000,
-    seed: int = 42,
-) -> DataFrame:
+def mean_intervals(pitches: DataFrame, run_values: DataFrame, least_pitches: int = 50) -> DataFrame:
     """Each pitcher's mean run value per season, with its standard error and a 95% interval."""
     ship_with_tasks(__name__)
 
     @F.pandas_udf("array<double>")
-    def bounds_of(values: pd.Series, weights: pd.Series, seeds: pd.Series) -> pd.Series:
-        seasons = zip(values, weights, seeds, strict=True)
-        return pd.Series([bootstrap_bounds(v, w, resamples, s) for v, w, s in seasons])
+    def quantiles_of(values: pd.Series, weights: pd.Series) -> pd.Series:
+        return pd.Series(list(map(bootstrap_quantiles, values, weights)))
 
-    # Resampling costs far more than these rows' size suggests, so the partitions are fixed in
-    # number; and each season has its own seed, so its draws do not depend on where it lands.
+    # A season costs far more than its size suggests, so the partitions are fixed in number.
     seasons = (
         value_counts(valued_pitches(pitches, run_values), PITCHER_SEASON, "target")
         .repartition(shuffle_partitions(pitches.sparkSession), *PITCHER_SEASON)
@@ -53,22 +59,21 @@ def mean_intervals(
         )
         .filter(F.col("pitch_count") >= least_pitches)
     )
-    own_seed = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *PITCHER_SEASON), 1)
-    size, mean, bounds = F.col("pitch_count"), F.col("mean_run_value"), F.col("bounds")
+    size, mean, error = F.col("pitch_count"), F.col("mean_run_value"), F.col("std_error")
     total = F.aggregate("histogram", F.lit(0.0), lambda acc, bar: acc + bar.weight * bar.value)
     squares = F.aggregate(
         "histogram", F.lit(0.0), lambda acc, bar: acc + bar.weight * (bar.value - mean) ** 2
     )
-    return seasons.withColumns(
-        {
-            "mean_run_value": total / size,
-            "bounds": bounds_of("histogram.value", "histogram.weight", own_seed),
-        }
-    ).select(
-        *PITCHER_SEASON,
-        "pitch_count",
-        "mean_run_value",
-        (F.sqrt(squares) / size).alias("std_error"),
-        F.least(bounds[0], mean).alias("lower_bound"),
-        F.greatest(bounds[1], mean).alias("upper_bound"),
+    return (
+        seasons.withColumn("mean_run_value", total / size)
+        .withColumn("std_error", F.sqrt(squares) / size)
+        .withColumn("quantiles", quantiles_of("histogram.value", "histogram.weight"))
+        .select(
+            *PITCHER_SEASON,
+            "pitch_count",
+            "mean_run_value",
+            "std_error",
+            (mean + error * F.col("quantiles")[0]).alias("lower_bound"),
+            (mean + error * F.col("quantiles")[1]).alias("upper_bound"),
+        )
     )

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moundline.pitching.pitches import all_present, counted_once, timed_fastballs
-from moundline.session import ship_with_tasks
+from moundline.session import ship_with_tasks, shuffle_partitions
 
 _SERIES = ("pitcher_id", "pitch_type")
 
@@ -106,8 +106,10 @@ def speed_phases(pitches: DataFrame, penalty: float = 4.0, shortest: int = 3) ->
     def cuts_of(speeds: pd.Series) -> pd.Series:
         return speeds.map(lambda series: best_cuts(series, penalty, shortest))
 
+    # A series costs far more than its size suggests, so the partitions are fixed in number.
     series = (
         _daily_speeds(pitches)
+        .repartition(shuffle_partitions(pitches.sparkSession), *_SERIES)
         .groupBy(*_SERIES)
         .agg(F.sort_array(F.collect_list(F.struct("game_date", "avg_speed"))).alias("days"))
         .withColumn("cuts", cuts_of("days.avg_speed"))

@@ -55,7 +55,7 @@ def pitch_game_matches(
     seen_covers = _SeenRows(spark, f"{output_path}/seen_covers")
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        arrived = materialize(batch.distinct(), periods=F.collect_set("period"))
+        arrived = materialize(batch, periods=F.collect_set("period"))
         periods, is_pitch = arrived.figures["periods"], all_present("pitch_id")
         new_covers = arrived.frame.filter(~is_pitch).groupBy(*_COVER).agg(_widest().alias("cover"))
         covers = seen_covers.add(checkpointed(new_covers), periods, batch_id)
