@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from moundline.games.messages import LISTING, MESSAGE_ORDER
 from moundline.operators.frames import newest_per_key
-from moundline.operators.materialize import checkpointed
-from moundline.operators.ordered import OrderedGroups, previous, sum_before
+from moundline.operators.ordered import number_runs
 
 
 def current_games(games: DataFrame, *columns: str) -> DataFrame:
@@ -21,15 +20,8 @@ def game_versions(games: DataFrame) -> DataFrame:
     A version starts whenever the time or a team differs from the message before.
     """
     state = LISTING[1:]
-    messages = checkpointed(games.select(*LISTING, *MESSAGE_ORDER))
-    starts = ~F.col("before").eqNullSafe(F.struct(*state))
-    numbered = (
-        OrderedGroups.mostly_small(messages, ["game_pk"], MESSAGE_ORDER)
-        .with_columns(before=previous(*state))
-        .with_columns(earlier_starts=sum_before(starts.cast("int")))
-        .rows()
-        .withColumn("version", (F.col("earlier_starts") + starts.cast("int")).cast("int"))
-    )
+    messages = games.select(*LISTING, *MESSAGE_ORDER)
+    numbered = number_runs(messages, ["game_pk"], MESSAGE_ORDER, state, "version")
     versions = numbered.groupBy("game_pk", "version", *state).agg(
         F.min("msg_timestamp").alias("valid_from"), F.count("*").alias("message_count")
     )

@@ -60,15 +60,18 @@ def with_game_json(messages: DataFrame, topic: str = GAME_TOPIC) -> DataFrame:
     return with_json_object(messages.filter(F.col("topic") == topic), "game", F.col("msg_value"))
 
 
-def parse_messages(messages: DataFrame, topic: str = GAME_TOPIC) -> DataFrame:
-    """The messages of a topic with `GAME_COLUMNS` and a `status` that says if they are usable."""
+def parse_messages(messages: DataFrame, topic: str = GAME_TOPIC, **further: Column) -> DataFrame:
+    """The messages of a topic with `GAME_COLUMNS` and a `status` that says if they are usable.
+
+    `further` columns can read undeclared fields from the variant `game`.
+    """
     status = (
         F.when(F.col("game").isNull(), "corrupt")
         .when(F.col("game_pk").isNull(), "no_key")
         .when(F.col("game_time").isNull(), "no_time")
         .otherwise("ok")
     )
-    decoded = with_game_json(messages, topic).withColumns(game_columns(F.col("game")))
+    decoded = with_game_json(messages, topic).withColumns(game_columns(F.col("game")) | further)
     return decoded.withColumn("status", status).drop("game")
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from moundline.functions.weeks import execution_date_of, utc_day
 from moundline.games.history import current_games
 from moundline.operators.materialize import checkpointed, materialize
+from moundline.operators.ordered import number_runs
 from moundline.operators.skew import attach
 from moundline.pitching.pitches import (
     all_present,
@@ -20,15 +21,29 @@ from moundline.pitching.pitches import (
 )
 from moundline.pitching.targets import with_target
 
+_OUTING = ("game_pk", "inning_half", "pitcher_id")
+
+
+def _in_a_half(pitches: DataFrame) -> DataFrame:
+    return pitches.filter(all_present("game_pk") & F.col("inning_half").isin("top", "bottom"))
+
+
+def _with_pitching_team(outings: DataFrame, games: DataFrame) -> DataFrame:
+    """The outings whose team is known, with `team_id` and `game_time`; home pitches the top."""
+    fixtures = materialize(current_games(games, "game_time", "away_team_id", "home_team_id"))
+    at_home = F.col("inning_half") == "top"
+    team_id = F.when(at_home, F.col("home_team_id")).otherwise(F.col("away_team_id"))
+    joined = attach(outings, fixtures, ["game_pk"], "inner")
+    return joined.withColumn("team_id", team_id).filter(all_present("team_id"))
+
 
 def weekly_team_pitching(games: DataFrame, pitches: DataFrame, run_values: DataFrame) -> DataFrame:
-    """Each team's pitching in each run's week; the home team pitches the top of an inning."""
-    placed = pitches.filter(all_present("game_pk") & F.col("inning_half").isin("top", "bottom"))
-    outing = ["game_pk", "inning_half", "pitcher_id"]
+    """Each team's pitching in each run's week."""
+    valued = with_target(_in_a_half(pitches), run_values)
     fastball_speed = F.when(is_fastball(), F.col("start_speed")).alias("speed")
     outings = (
-        counted_once(with_target(placed, run_values), *outing, fastball_speed, "target")
-        .groupBy(*outing)
+        counted_once(valued, *_OUTING, fastball_speed, "target")
+        .groupBy(*_OUTING)
         .agg(
             F.count("*").alias("pitches"),
             F.sum("speed").alias("speed_sum"),
@@ -36,14 +51,8 @@ def weekly_team_pitching(games: DataFrame, pitches: DataFrame, run_values: DataF
             F.sum("target").alias("run_value"),
         )
     )
-    fixtures = materialize(current_games(games, "game_time", "away_team_id", "home_team_id"))
-    pitching_team = F.when(F.col("inning_half") == "top", F.col("home_team_id")).otherwise(
-        F.col("away_team_id")
-    )
     return (
-        attach(outings, fixtures, ["game_pk"], "inner")
-        .withColumn("team_id", pitching_team)
-        .filter(all_present("team_id"))
+        _with_pitching_team(outings, games)
         .groupBy(execution_date_of(utc_day("game_time")).alias("execution_date"), "team_id")
         .agg(
             F.count_distinct("game_pk").alias("game_count"),
@@ -55,6 +64,28 @@ def weekly_team_pitching(games: DataFrame, pitches: DataFrame, run_values: DataF
     )
 
 
+def team_stints(games: DataFrame, pitches: DataFrame) -> DataFrame:
+    """Each pitcher's unbroken runs of games for one team; pitch data itself names no team."""
+    attributed = _in_a_half(pitches).filter(all_present("pitcher_id"))
+    outings = attributed.groupBy(*_OUTING).agg(F.count_distinct("pitch_id").alias("pitches"))
+    order = ["game_time", "game_pk", "team_id"]
+    appearances = (
+        _with_pitching_team(outings, games)
+        .groupBy("pitcher_id", *order)
+        .agg(F.sum("pitches").alias("pitches"))
+    )
+    return (
+        number_runs(appearances, ["pitcher_id"], order, ["team_id"], "stint")
+        .groupBy("pitcher_id", "stint", "team_id")
+        .agg(
+            F.min("game_time").alias("first_game_time"),
+            F.max("game_time").alias("last_game_time"),
+            F.count("*").alias("game_count"),
+            F.sum("pitches").alias("pitch_count"),
+        )
+    )
+
+
 def pitch_coverage(games: DataFrame, pitches: DataFrame) -> DataFrame:
     """For each game in either source, whether the other has it too and agrees on the day.
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from moundline.functions.weeks import FIRST_SCHEDULED_DAY, LAST_SCHEDULED_DAY, scheduled_weeks
-from moundline.games import audits, history, pitch_links
+from moundline.games import audits, history, pitch_links, standings
 from moundline.games.messages import GAME_COLUMNS, POSITION, parse_messages, usable_messages
 from moundline.games.schedule import listed_games
 from moundline.sources.tables import read_table
@@ -34,6 +34,11 @@ def team_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.teams(_games(spark, data_dir))
 
 
+def team_standings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's wins, losses and runs per season, and the share of wins those runs suggest."""
+    return standings.season_records(read_table(spark, data_dir, "game_messages"))
+
+
 def schedule_fetch_audit(
     spark: SparkSession,
     data_dir: str,
@@ -70,6 +75,11 @@ def team_weekly_pitching(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def pitcher_team_stints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which team each pitcher pitched for, and from when to when."""
+    return pitch_links.team_stints(_games(spark, data_dir), read_table(spark, data_dir, "pitches"))
+
+
 def game_pitch_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Games without pitches, pitches without a game, and games whose sources differ on the day."""
     pitches = read_table(spark, data_dir, "pitches")

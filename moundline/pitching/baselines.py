@@ -114,6 +114,47 @@ def season_baselines(pitches: DataFrame) -> DataFrame:
     )
 
 
+def daily_baselines(pitches: DataFrame) -> DataFrame:
+    """Per pitcher and day: the `pitches`, the main fastball `known` before, and the `final` one."""
+    totals = fastball_totals()
+    daily = (
+        mirrored(pitches.filter(all_present("pitcher_id", "game_date")))
+        .groupBy(*PITCHER_SEASON, "game_date")
+        .agg(F.count("*").alias("pitches"), F.struct(*totals.values()).alias("_day"))
+    )
+    # These windows see one row per day of a season, however many pitches the pitcher has.
+    whole_season = Window.partitionBy(*PITCHER_SEASON)
+    earlier_days = whole_season.orderBy("game_date").rowsBetween(Window.unboundedPreceding, -1)
+    for name, days in (("known", earlier_days), ("final", whole_season)):
+        summed = daily.withColumns({total: F.sum(f"_day.{total}").over(days) for total in totals})
+        daily = with_fastballs(summed).select(*daily.columns, F.col("main").alias(name))
+    return daily.drop("_day")
+
+
+def hindsight(pitches: DataFrame) -> DataFrame:
+    """Per month: how far the baseline known on the day was from the one the season ended with.
+
+    Training measures pitches against the final baseline, which live scoring cannot know yet.
+    """
+    thrown = F.col("pitches")
+    gap = F.abs(F.col("known.avg_fastball_speed") - F.col("final.avg_fastball_speed"))
+
+    def pitches_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, thrown).otherwise(0))
+
+    other_type = F.col("known.pitch_type") != F.col("final.pitch_type")
+    return (
+        daily_baselines(pitches)
+        .groupBy("year", F.month("game_date").alias("month"))
+        .agg(
+            F.sum(thrown).alias("pitch_count"),
+            pitches_where(F.col("known").isNull()).alias("no_history_count"),
+            pitches_where(other_type).alias("other_fastball_count"),
+            F.try_divide(F.sum(thrown * gap), pitches_where(gap.isNotNull())).alias("speed_gap"),
+        )
+    )
+
+
 def yearly_changes(pitches: DataFrame) -> DataFrame:
     """How each main fastball differs from the pitcher's one of the calendar year before."""
     career = Window.partitionBy("pitcher_id").orderBy("year")

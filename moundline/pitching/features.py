@@ -1,16 +1,11 @@
 """How each pitch differs from its pitcher's main fastball, and the model's input built on that."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moundline.operators.materialize import Materialized, materialize
 from moundline.operators.skew import attach
-from moundline.pitching.baselines import (
-    BASELINE_MEASURES,
-    fastball_totals,
-    season_baselines,
-    with_fastballs,
-)
+from moundline.pitching.baselines import BASELINE_MEASURES, daily_baselines, season_baselines
 from moundline.pitching.pitches import PITCHER_SEASON, all_present, mirrored
 from moundline.pitching.targets import with_target
 
@@ -65,18 +60,9 @@ def with_point_in_time_features(pitches: DataFrame) -> DataFrame:
     Nothing stands in where the season has no earlier fastball; `baseline_count` is then 0.
     """
     day = ["pitcher_id", "game_date"]
-    totals = fastball_totals()
-    daily = mirrored(pitches.filter(all_present(*day))).groupBy(*day, "year").agg(*totals.values())
-    # This window sees one row per day of a season, however many pitches the pitcher has.
-    earlier_days = (
-        Window.partitionBy(*PITCHER_SEASON)
-        .orderBy("game_date")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    history = daily.select(*day, *(F.sum(name).over(earlier_days).alias(name) for name in totals))
     known = (
-        with_fastballs(history)
-        .select(*day, "main.*")
+        daily_baselines(pitches)
+        .select(*day, "known.*")
         .withColumnsRenamed({"pitch_type": "baseline_type", "pitch_count": "baseline_count"})
     )
     measured = attach(mirrored(pitches), materialize(known), day).withColumns(_differences())

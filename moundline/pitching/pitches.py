@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 
 # The pitch types that count as a fastball: sinker, four-seamer and cutter.
 FASTBALL_TYPES = ("SI", "FF", "FC")
-KNOWN_TYPES = (*FASTBALL_TYPES, "SL", "ST", "CU", "CH", "FS")
+
+# The breaking balls are slider, sweeper and curve; the off-speed pitches changeup and splitter.
+PITCH_FAMILIES = {
+    "fastball": FASTBALL_TYPES,
+    "breaking": ("SL", "ST", "CU"),
+    "offspeed": ("CH", "FS"),
+}
+KNOWN_TYPES = tuple(kind for kinds in PITCH_FAMILIES.values() for kind in kinds)
 
 PITCHER_SEASON = ("pitcher_id", "year")
 

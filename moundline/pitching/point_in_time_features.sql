@@ -1,28 +1,7 @@
-WITH mirrored AS (
-    SELECT * REPLACE (CASE WHEN pitcher_hand = 'L' THEN -ax ELSE ax END AS ax) FROM pitches
-), history AS (
-    SELECT d.pitcher_id, d.game_date, h.pitch_type,
-           count(*) AS thrown, avg(h.start_speed) AS speed, avg(h.az) AS az, avg(h.ax) AS ax
-    FROM (SELECT DISTINCT pitcher_id, game_date FROM pitches) AS d
-    JOIN mirrored AS h
-        ON h.pitcher_id = d.pitcher_id
-       AND year(h.game_date) = year(d.game_date) AND h.game_date < d.game_date
-    WHERE h.pitch_type IN ('SI', 'FF', 'FC')
-    GROUP BY 1, 2, 3
-), rated AS (
-    SELECT *, speed + 1e-9 >= max(speed) OVER (PARTITION BY pitcher_id, game_date, thrown) AS fastest
-    FROM history
-), known AS (
-    SELECT * FROM rated
-    QUALIFY row_number() OVER (
-        PARTITION BY pitcher_id, game_date
-        ORDER BY thrown DESC, fastest DESC NULLS LAST, pitch_type) = 1
-)
-SELECT p.pitch_id,
-       k.pitch_type AS baseline_type,
-       coalesce(k.thrown, 0) AS baseline_count,
-       p.start_speed - k.speed AS speed_diff,
-       p.az - k.az AS az_diff,
-       abs(p.ax - k.ax) AS ax_diff
-FROM mirrored AS p
-LEFT JOIN known AS k USING (pitcher_id, game_date)
+SELECT pitch_id,
+       known.pitch_type AS baseline_type,
+       coalesce(pitch_count, 0) AS baseline_count,
+       start_speed - avg_fastball_speed AS speed_diff,
+       az - avg_fastball_az AS az_diff,
+       abs(CASE WHEN pitcher_hand = 'L' THEN -ax ELSE ax END - avg_fastball_ax) AS ax_diff
+FROM pitches LEFT JOIN {{known_fastballs}} AS known USING (pitcher_id, game_date)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from moundline.pitching import (
     baselines,
+    corrections,
     count_chain,
     deliveries,
     intervals,
@@ -11,6 +12,7 @@ from moundline.pitching import (
     opponents,
     quality,
     reports,
+    scouting,
     sequences,
     similarity,
     trends,
@@ -54,6 +56,11 @@ def baseline_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     return baselines.season_baselines(read_pitches(spark, data_dir))
 
 
+def baseline_hindsight(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month by month, how far the baselines known at the time were from those used in training."""
+    return baselines.hindsight(read_pitches(spark, data_dir))
+
+
 def fastball_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each main fastball changed from the season before, which shifts all its differences."""
     return baselines.yearly_changes(read_pitches(spark, data_dir))
@@ -99,6 +106,18 @@ def pitcher_hand_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.hand_conflicts(read_pitches(spark, data_dir))
 
 
+def revision_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which fields the provider corrects after delivery, and so which to trust least at first."""
+    revisions = read_table(spark, data_dir, "pitch_revisions")
+    return corrections.corrected_fields(read_pitches(spark, data_dir), revisions)
+
+
+def lookup_edition_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many targets each delivered edition of the lookup would change, add or lose."""
+    lines = read_table(spark, data_dir, "run_value_lines")
+    return corrections.edition_effects(*read_pitches_and_run_values(spark, data_dir), lines)
+
+
 def count_sequence_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pitches whose count does not follow from the one before, and so fetches a wrong value."""
     return sequences.count_problems(read_pitches(spark, data_dir))
@@ -114,6 +133,16 @@ def pitch_sequence_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return sequences.pitch_pairs(*read_pitches_and_run_values(spark, data_dir))
 
 
+def pitch_tunnels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each pitcher's consecutive pitches look alike, and how far apart they end up."""
+    return sequences.tunnels(read_pitches(spark, data_dir))
+
+
+def times_through_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each pitcher's results change when batters meet them again within a game."""
+    return sequences.repeat_meetings(*read_pitches_and_run_values(spark, data_dir))
+
+
 def outing_fatigue(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each pitcher's speed and run value change as a game's pitch count rises."""
     return sequences.fatigue(*read_pitches_and_run_values(spark, data_dir))
@@ -139,6 +168,31 @@ def platoon_run_value_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.platoon_totals(*read_pitches_and_run_values(spark, data_dir))
 
 
+def batter_plate_discipline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each batter swings at and misses fastballs, breaking and off-speed pitches."""
+    return reports.batter_discipline(*read_pitches_and_run_values(spark, data_dir))
+
+
+def pitch_mix_predictability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How varied each pitcher's mix is, and how much of it the count gives away."""
+    return reports.mix_predictability(read_pitches(spark, data_dir))
+
+
+def pitcher_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each pitcher's speed, spin, whiff rate and run value rank within the season."""
+    return scouting.percentiles(*read_pitches_and_run_values(spark, data_dir))
+
+
+def statistic_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which pitching statistics carry over from one season to the next, and which are noise."""
+    return scouting.stability(*read_pitches_and_run_values(spark, data_dir))
+
+
+def pitcher_projections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pitcher's run value as projected from the three seasons before, beside the real one."""
+    return scouting.projections(*read_pitches_and_run_values(spark, data_dir))
+
+
 def pitcher_workload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pitcher's rest and pitch load over the trailing week and four weeks."""
     return trends.workload(read_pitches(spark, data_dir))

@@ -1,11 +1,18 @@
-"""Season-level reports on pitchers and pitch types."""
+"""Season-level reports on pitchers, batters and pitch types."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moundline.functions.outcomes import OUTCOMES, is_legal_count, standard_outcome, whiffed
 from moundline.pitching.features import DIFFERENCES, with_features_and_target
-from moundline.pitching.pitches import PITCHER_SEASON, all_present, counted_once, season
+from moundline.pitching.pitches import (
+    KNOWN_TYPES,
+    PITCH_FAMILIES,
+    PITCHER_SEASON,
+    all_present,
+    counted_once,
+    season,
+)
 from moundline.pitching.targets import valued_pitches, with_target
 
 _HANDS = ("L", "R")
@@ -102,3 +109,49 @@ def platoon_totals(pitches: DataFrame, run_values: DataFrame) -> DataFrame:
         (100 * F.try_divide(F.sum("run_value"), F.sum("valued"))).alias("run_value_per_100"),
     )
     return totals.select("totalled", *(name for name in totals.columns if name != "totalled"))
+
+
+def batter_discipline(pitches: DataFrame, run_values: DataFrame) -> DataFrame:
+    """How each batter handles each family of pitches per season; unknown outcomes are left out."""
+    kind, outcome = F.col("pitch_type"), F.col("outcome")
+    family = F.coalesce(*(F.when(kind.isin(*own), name) for name, own in PITCH_FAMILIES.items()))
+    seen = with_target(pitches, run_values).filter(
+        all_present("batter_id", "game_date") & kind.isin(*KNOWN_TYPES) & outcome.isin(*OUTCOMES)
+    )
+    once = counted_once(
+        seen, "batter_id", season(), family.alias("family"), whiffed().alias("whiff"), "target"
+    )
+    return once.groupBy("batter_id", "year", "family").agg(
+        F.count("*").alias("pitch_count"),
+        (F.count("whiff") / F.count("*")).alias("swing_rate"),
+        F.avg(F.col("whiff").cast("int")).alias("whiff_rate"),
+        (100 * F.avg("target")).alias("run_value_per_100"),
+    )
+
+
+def mix_predictability(pitches: DataFrame) -> DataFrame:
+    """How hard each pitcher's next type is to guess, in bits, without and with knowing the count.
+
+    `best_guess_rate` is how often a batter is right who expects the count's most thrown type.
+    """
+    kind = F.col("pitch_type")
+    used = pitches.filter(
+        all_present("pitcher_id", "game_date") & kind.isin(*KNOWN_TYPES) & is_legal_count()
+    )
+    per_count = (
+        counted_once(used, "pitcher_id", season(), "balls", "strikes", kind)
+        .groupBy(*PITCHER_SEASON, "balls", "strikes")
+        .agg(F.count("*").alias("pitches"), *(F.count_if(kind == t).alias(t) for t in KNOWN_TYPES))
+    )
+
+    def bits(parts: list[Column], whole: Column) -> Column:
+        return sum(F.when(part > 0, part * F.log2(whole / part)).otherwise(0.0) for part in parts)
+
+    total = F.sum("pitches")
+    bits_in_count = bits([F.col(name) for name in KNOWN_TYPES], F.col("pitches"))
+    return per_count.groupBy(*PITCHER_SEASON).agg(
+        total.alias("pitch_count"),
+        (bits([F.sum(name) for name in KNOWN_TYPES], total) / total).alias("entropy"),
+        (F.sum(bits_in_count) / total).alias("entropy_given_count"),
+        (F.sum(F.greatest(*KNOWN_TYPES)) / total).alias("best_guess_rate"),
+    )

@@ -5,13 +5,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from moundline.functions.outcomes import MOST_STRIKES, STRIKES, is_legal_count, standard_outcome
+from moundline.functions.outcomes import (
+    MOST_STRIKES,
+    STRIKES,
+    is_legal_count,
+    standard_outcome,
+    whiffed,
+)
+from moundline.operators.materialize import checkpointed
 from moundline.operators.ordered import OrderedGroups, group_sum, previous, rows_before
-from moundline.pitching.pitches import FASTBALL_TYPES, all_present
+from moundline.pitching.pitches import FASTBALL_TYPES, all_present, counted_once
 from moundline.pitching.targets import with_target
 
 _APPEARANCE = ("game_pk", "at_bat")
 _PITCH_ORDER = ("pitch_number", "pitch_id")
+_PAIRING = ("pitcher_id", "previous_type", "next_type")
+
+# Feet flown, from where tracking starts 50 feet out, until the batter decides and until the plate.
+_FLIGHT_FEET = {"release": 0.0, "decision": 26.2, "plate": 48.6}
 
 
 def _in_order(
@@ -108,21 +119,26 @@ def appearances(pitches: DataFrame, run_values: DataFrame) -> DataFrame:
     )
 
 
-def pitch_pairs(pitches: DataFrame, run_values: DataFrame) -> DataFrame:
-    """For each pitcher, which type follows which, at what change of speed and to what effect."""
-    compared = ("pitcher_id", "pitch_type", "start_speed")
-    in_order = _in_order(
-        with_target(pitches, run_values), _APPEARANCE, _PITCH_ORDER, *compared, "target"
-    ).with_columns(before=previous("pitch_number", *compared))
-    pairs = (
-        in_order.rows()
+def _pairs(pitches: DataFrame, compared: Sequence[str], *columns: str) -> DataFrame:
+    """Each typed pitch that directly follows one of its pitcher, with that one as `before`."""
+    both = ("pitcher_id", "pitch_type", *compared)
+    types = {"previous_type": F.col("before.pitch_type"), "next_type": F.col("pitch_type")}
+    return (
+        _in_order(pitches, _APPEARANCE, _PITCH_ORDER, *both, *columns)
+        .with_columns(before=previous("pitch_number", *both))
+        .rows()
         .filter(_follows_directly() & (F.col("pitcher_id") == F.col("before.pitcher_id")))
-        .withColumns({"previous_type": F.col("before.pitch_type"), "next_type": F.col("pitch_type")})
-        .filter(all_present("previous_type", "next_type"))
+        .withColumns(types)
+        .filter(all_present(*types))
     )
+
+
+def pitch_pairs(pitches: DataFrame, run_values: DataFrame) -> DataFrame:
+    """For each pitcher, which type follows which, at what change of speed and to what effect."""
+    pairs = _pairs(with_target(pitches, run_values), ["start_speed"], "target")
     pair_count = F.count("*")
     after_this_type = F.sum(pair_count).over(Window.partitionBy("pitcher_id", "previous_type"))
-    return pairs.groupBy("pitcher_id", "previous_type", "next_type").agg(
+    return pairs.groupBy(*_PAIRING).agg(
         pair_count.alias("pair_count"),
         (pair_count / after_this_type).alias("next_share"),
         F.avg(F.col("start_speed") - F.col("before.start_speed")).alias("avg_speed_change"),
@@ -130,6 +146,67 @@ def pitch_pairs(pitches: DataFrame, run_values: DataFrame) -> DataFrame:
     )
 
 
+def _position(feet: float) -> Column:
+    """Where a pitch is after so many feet of flight. Drag is not tracked, and is left out."""
+    seconds = F.when(F.col("vy0") < 0, feet / -F.col("vy0"))
+    return F.struct(
+        *(
+            (F.col(start) + (F.col(speed) + F.col(pull) * seconds / 2) * seconds).alias(axis)
+            for axis, start, speed, pull in (("x", "x0", "vx0", "ax"), ("z", "z0", "vz0", "az"))
+        )
+    )
+
+
+def tunnels(pitches: DataFrame) -> DataFrame:
+    """How many feet apart consecutive pitches fly, for each pitcher and pair of types.
+
+    A pair deceives if it is still close when the batter has to decide, and far apart at the plate.
+    """
+    flown = pitches.withColumns({point: _position(feet) for point, feet in _FLIGHT_FEET.items()})
+    gaps = {
+        f"{point}_gap": F.hypot(
+            *(F.col(point)[axis] - F.col("before")[point][axis] for axis in ("x", "z"))
+        )
+        for point in _FLIGHT_FEET
+    }
+    return (
+        _pairs(flown, list(_FLIGHT_FEET))
+        .withColumns(gaps)
+        .filter(all_present(*gaps))
+        .groupBy(*_PAIRING)
+        .agg(F.count("*").alias("pair_count"), *(F.avg(gap).alias(gap) for gap in gaps))
+    )
+
+
+def repeat_meetings(pitches: DataFrame, run_values: DataFrame) -> DataFrame:
+    """Each pitcher's results in their first, second and later meeting with a batter in a game."""
+    duel = ["pitcher_id", "game_pk", "batter_id"]
+    valued = with_target(pitches.filter(all_present(*duel, "at_bat")), run_values)
+    meetings = checkpointed(
+        counted_once(valued, *duel, "at_bat", "target", whiffed().alias("whiff"))
+        .groupBy(*duel, "at_bat")
+        .agg(
+            F.count("*").alias("pitches"),
+            F.count("whiff").alias("swings"),
+            F.count_if("whiff").alias("whiffs"),
+            F.count("target").alias("valued"),
+            F.sum("target").alias("run_value"),
+        )
+    )
+    return (
+        OrderedGroups.mostly_small(meetings, duel, ["at_bat"])
+        .with_columns(earlier=rows_before())
+        .rows()
+        .groupBy("pitcher_id", (F.col("earlier") + 1).cast("int").alias("meeting"))
+        .agg(
+            F.count("*").alias("appearance_count"),
+            F.sum("pitches").alias("pitch_count"),
+            F.try_divide(F.sum("whiffs"), F.sum("swings")).alias("whiff_rate"),
+            (100 * F.try_divide(F.sum("run_value"), F.sum("valued"))).alias("run_value_per_100"),
+        )
+    )
+
+
 def fatigue(pitches: DataFrame, run_values: DataFrame, stage_length: int = 15) -> DataFrame:
     """Each pitcher's fastball speed, against the outing's first stage, and run value by stage."""
     in_order = _in_order(

@@ -13,12 +13,11 @@ from moundline.games.messages import MESSAGE_ORDER, usable_messages
 from moundline.operators.frames import newest_per_key
 from moundline.operators.materialize import checkpointed, materialize
 from moundline.operators.skew import attach
+from moundline.pitching.corrections import REVISION_ORDER
 from moundline.pitching.features import FEATURE_TABLE_COLUMNS, with_features
 from moundline.schemas import DELIVERED_PITCH, PITCH_REVISION
 from moundline.sources.stored_table import DELETED, StoredTable
 
-_REVISION_ORDER = ("revised_at", "revision_id")
-
 
 def _newer_than_stored(
     load: DataFrame, stored: DataFrame, key: str, order: Sequence[str]
@@ -75,7 +74,7 @@ class PitchTable:
     def merge(self, revisions: DataFrame) -> None:
         """Apply corrections, additions and withdrawals; any revision beats the delivered row."""
         revised = self._table.read().filter(F.col("revision_id").isNotNull())
-        self._table.merge(_newer_than_stored(revisions, revised, "pitch_id", _REVISION_ORDER))
+        self._table.merge(_newer_than_stored(revisions, revised, "pitch_id", REVISION_ORDER))
 
     def read(self) -> DataFrame:
         """The pitches that stand, each with the `revision_id` in force, if any."""
