@@ -55,5 +55,16 @@ def typed_field(value: Column, path: str, kind: DataType) -> Column:
     return converted
 
 
+def text_field(value: Column, source: Column, path: str) -> Column:
+    """The string at `path`, unescaped, or the JSON text of any other value that is not null.
+
+    That text is cut from the `source` of the variant, which itself sorts keys and trims numbers.
+    """
+    converted = F.try_variant_get(value, path, "string")
+    return F.when(_type_at(value, path) == "STRING", converted).when(
+        converted.isNotNull(), F.get_json_object(source, path)
+    )
+
+
 def _type_at(value: Column, path: str) -> Column:
     return F.schema_of_variant(F.try_variant_get(value, path, "variant"))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType, TimestampType
 
-from moundline.functions.json_values import typed_field, with_json_object
+from moundline.functions.json_values import text_field, typed_field, with_json_object
 from moundline.functions.text_values import strict_cast
 from moundline.schemas import GAME
 
@@ -43,15 +43,15 @@ def game_field(game: Column, path: str) -> Column:
     return typed_field(game, f"$.{path}", declared_fields()[path])
 
 
-def game_columns(game: Column) -> dict[str, Column]:
-    """The `GAME_COLUMNS` of a game's JSON. A flawed field is null and leaves the others intact."""
+def game_columns(game: Column, source: Column) -> dict[str, Column]:
+    """The `GAME_COLUMNS` of a game parsed from `source`; a flawed field alone becomes null."""
     columns = {
         "game_pk": game_field(game, "gamePk"),
         "game_time": strict_cast(game_field(game, "gameDate"), TimestampType()),
     }
     for side in ("away", "home"):
-        for detail in ("id", "name"):
-            columns[f"{side}_team_{detail}"] = game_field(game, f"teams.{side}.team.{detail}")
+        columns[f"{side}_team_id"] = game_field(game, f"teams.{side}.team.id")
+        columns[f"{side}_team_name"] = text_field(game, source, f"$.teams.{side}.team.name")
     return columns
 
 
@@ -71,7 +71,8 @@ def parse_messages(messages: DataFrame, topic: str = GAME_TOPIC, **further: Colu
         .when(F.col("game_time").isNull(), "no_time")
         .otherwise("ok")
     )
-    decoded = with_game_json(messages, topic).withColumns(game_columns(F.col("game")) | further)
+    declared = game_columns(F.col("game"), F.col("msg_value").cast("string"))
+    decoded = with_game_json(messages, topic).withColumns(declared | further)
     return decoded.withColumn("status", status).drop("game")
 
 
@@ -87,10 +88,10 @@ def usable_messages(messages: DataFrame, topic: str = GAME_TOPIC) -> DataFrame:
 
 def message_payloads(messages: DataFrame, topic: str = GAME_TOPIC) -> DataFrame:
     """A topic's values as text, beside the game id and date that they state."""
-    game = F.col("game")
+    game, payload = F.col("game"), F.col("msg_value").cast("string")
     return with_game_json(messages, topic).select(
         "topic",
         game_field(game, "gamePk").alias("game_pk"),
-        game_field(game, "gameDate").alias("game_date_text"),
-        F.col("msg_value").cast("string").alias("payload"),
+        text_field(game, payload, "$.gameDate").alias("game_date_text"),
+        payload.alias("payload"),
     )

@@ -6,7 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType
 
-from moundline.functions.json_values import elements, is_object, typed_field, with_json_object
+from moundline.functions.json_values import (
+    elements,
+    is_object,
+    text_field,
+    typed_field,
+    with_json_object,
+)
 from moundline.functions.text_values import strict_cast
 from moundline.functions.weeks import DAYS_PER_WEEK, Week
 from moundline.games.messages import game_columns
@@ -72,19 +78,21 @@ def game_texts() -> Column:
 
 def listed_games(responses: DataFrame) -> DataFrame:
     """One typed row for each game object in a successful response, with its place there."""
-    source = ["response_id", "sport_id"]
     entry, game = F.col("entry"), F.col("game")
+    place = F.format_string("$.dates[%d].games[%d]", "date_pos", "game_pos")
+    source = F.call_function("get_json_object", F.col("body"), place)
     entries = with_document(responses.filter(F.col("http_status") == _HTTP_OK)).select(
-        *source, F.posexplode(elements(F.col("document"), "$.dates")).alias("date_pos", "entry")
+        "*", F.posexplode(elements(F.col("document"), "$.dates")).alias("date_pos", "entry")
     )
     games = entries.withColumn(
         "schedule_date", strict_cast(typed_field(entry, "$.date", StringType()), DateType())
     ).select("*", F.posexplode(elements(entry, "$.games")).alias("game_pos", "game"))
     return games.filter(is_object(game)).select(
-        *source,
+        "response_id",
+        "sport_id",
         "date_pos",
         "game_pos",
         "schedule_date",
-        *(column.alias(name) for name, column in game_columns(game).items()),
-        typed_field(game, "$.status.detailedState", StringType()).alias("game_state"),
+        *(column.alias(name) for name, column in game_columns(game, source).items()),
+        text_field(game, source, "$.status.detailedState").alias("game_state"),
     )
