@@ -11,13 +11,13 @@ from moundline.sql_statements import statement
 TOLERANCE = 1e-9
 
 
-def sql_result(name, data_dir):
-    """What the named statement gives on the tables of a data folder, as an Arrow table."""
+def sql_result(name, data_dir, around="{}"):
+    """What the named statement, or a query `around` it, gives on a data folder, as Arrow."""
     with duckdb.connect() as database:
         for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
             database.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
-        return database.sql(statement(name)).to_arrow_table()
+        return database.sql(around.format(f"({statement(name)})")).to_arrow_table()
 
 
 def rows_of(result):
@@ -27,6 +27,11 @@ def rows_of(result):
     return sorted(zip(*columns, strict=True), key=_sort_key)
 
 
+def column_of(frame, name, order):
+    """One column's values as a list, in the order of another."""
+    return frame.orderBy(order).select(name).toArrow()[0].to_pylist()
+
+
 def assert_same_rows(actual, expected, tolerance=TOLERANCE):
     """Compare a frame with a frame, an Arrow table or a list of tuples, in any order."""
     found = rows_of(actual)

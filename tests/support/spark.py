@@ -2,6 +2,11 @@
 
 from contextlib import contextmanager
 
+from pyspark.sql import functions as F
+
+from moundline.operators.frames import literal_frame
+from tests.support.compare import column_of
+
 
 @contextmanager
 def settings(spark, values):
@@ -22,3 +27,15 @@ def settings(spark, values):
 def physical_plan(frame):
     """The text of the plan that Spark would start with."""
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def applied(spark, expression, texts):
+    """What a function of a text column gives for each of these texts."""
+    rows = literal_frame(spark, enumerate(texts), "number int, text string")
+    return column_of(rows.withColumn("result", expression(F.col("text"))), "result", "number")
+
+
+def largest_task_share(frame):
+    """The share of a frame's rows that its fullest partition holds."""
+    sizes = [size for _, size in frame.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
