@@ -15,6 +15,17 @@ DIFFERENCES = {"speed_diff": "start_speed", "az_diff": "az", "ax_diff": "ax"}
 
 FEATURE_TABLE_COLUMNS = ("pitch_id", *PITCHER_SEASON, "ax", "x0", *BASELINE_MEASURES, *DIFFERENCES)
 
+# The columns of a pitch from which those of the feature table are derived.
+FEATURE_SOURCES = (
+    "pitch_id",
+    "pitcher_id",
+    "pitcher_hand",
+    "pitch_type",
+    "game_date",
+    "x0",
+    *DIFFERENCES.values(),
+)
+
 # The inputs of the run-value model, in the order of its feature vector.
 FEATURES = (
     "speed_diff",

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moundline.operators.materialize import checkpointed, materialize
+from moundline.operators.skew import attach
 from moundline.pitching.deliveries import judged_pitch_lines, judged_run_value_lines
 from moundline.schemas import DELIVERED_PITCH, RUN_VALUE
 from moundline.sources.stored_table import StoredTable
@@ -51,7 +52,9 @@ def load_pitch_lines(lines: DataFrame, output_path: str) -> Delivery:
 
 def _append_new(table: StoredTable, lines: DataFrame) -> None:
     if table.exists():
-        lines = lines.join(table.read(), _LINE, "left_anti").select(*lines.columns)
+        files = materialize(lines.select("file_name").distinct())
+        loaded = attach(table.read().select(*_LINE), files, ["file_name"], "left_semi")
+        lines = lines.join(loaded, _LINE, "left_anti").select(*lines.columns)
     table.append(lines)
 
 

@@ -14,7 +14,7 @@ from moundline.operators.frames import newest_per_key
 from moundline.operators.materialize import checkpointed, materialize
 from moundline.operators.skew import attach
 from moundline.pitching.corrections import REVISION_ORDER
-from moundline.pitching.features import FEATURE_TABLE_COLUMNS, with_features
+from moundline.pitching.features import FEATURE_SOURCES, FEATURE_TABLE_COLUMNS, with_features
 from moundline.schemas import DELIVERED_PITCH, PITCH_REVISION
 from moundline.sources.stored_table import DELETED, StoredTable
 
@@ -100,13 +100,15 @@ class FeatureTable:
         pitcher that the pitch has now and the one that this table still shows for it.
         """
         standing = pitches.read()
-        now = standing.select("pitch_id", "pitcher_id", F.lit(False).alias(DELETED))
+        ever_revised = standing.filter(F.col("revision_id").isNotNull())
+        now = ever_revised.select("pitch_id", "pitcher_id", F.lit(False).alias(DELETED))
         before = self.read().select("pitch_id", "pitcher_id", F.lit(True).alias(DELETED))
         revised = materialize(revisions.select("pitch_id").distinct())
         owners = checkpointed(attach(now.union(before), revised, ["pitch_id"], "left_semi"))
 
         touched = materialize(owners.select("pitcher_id").distinct())
-        recomputed = with_features(attach(standing, touched, ["pitcher_id"], "left_semi"))
+        theirs = attach(standing.select(*FEATURE_SOURCES), touched, ["pitcher_id"], "left_semi")
+        recomputed = with_features(checkpointed(theirs))
         kept = recomputed.select(*FEATURE_TABLE_COLUMNS, F.lit(False).alias(DELETED))
         gone = owners.groupBy("pitch_id").agg(F.bool_and(DELETED).alias(DELETED)).filter(DELETED)
         self._table.merge(kept.unionByName(gone, allowMissingColumns=True))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from moundline.operators.frames import number_rows, stamp_rows
 from moundline.operators.materialize import Materialized, checkpointed, materialize
-from moundline.pitching.features import DIFFERENCES, baselines_of, with_features
+from moundline.pitching.features import DIFFERENCES, FEATURE_SOURCES, baselines_of, with_features
 from moundline.pitching.pitches import all_present
 from moundline.pitching.targets import with_target
 from moundline.sources.database import Database, DatabaseTable
@@ -115,12 +115,6 @@ class PitchingData:
 
 def _inputs(pitches: DataFrame, run_values: DataFrame) -> DataFrame:
     """Just what the table's measures are derived from."""
-    return with_target(pitches, run_values).select(
-        "pitch_id",
-        "pitcher_id",
-        "pitcher_hand",
-        "pitch_type",
-        "game_date",
-        *_TRACKED,
-        F.col("target").alias("delta_run_value"),
-    )
+    run_value = F.col("target").alias("delta_run_value")
+    needed = dict.fromkeys([*FEATURE_SOURCES, *_TRACKED])
+    return with_target(pitches, run_values).select(*needed, run_value)
