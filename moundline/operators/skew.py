@@ -75,15 +75,15 @@ def split_heavy(
     return ordinary.repartition(*keys).distinct(), None if heavy is None else heavy.distinct()
 
 
-def evenly_spread(rows: DataFrame, key: str, row_count: int, cores: int | None = None) -> DataFrame:
+def evenly_spread(rows: DataFrame, key: str, row_count: int, jobs_at_once: int = 1) -> DataFrame:
     """Deal rows into equal partitions for work that passes over them many times.
 
     Each pass waits for its slowest task and pays for starting every one. So there is a task per
     core, fewer if they would be tiny, and more only if they would be too large to cache. Rows that
     share a `key` must be copies; the deal then does not depend on how the rows were laid out.
     """
-    cores = cores or rows.sparkSession.sparkContext.defaultParallelism
-    worth_starting = min(cores, math.ceil(row_count / _FEW_ROWS_PER_TASK))
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    worth_starting = min(cores, math.ceil(row_count / _FEW_ROWS_PER_TASK / jobs_at_once))
     tasks = max(1, worth_starting, math.ceil(row_count / _MOST_ROWS_PER_TASK))
     ordinary, heavy = split_heavy(rows, [key])
     dealt = ordinary.repartition(tasks, key).sortWithinPartitions(key)
@@ -117,9 +117,10 @@ def _salted(
 ) -> tuple[DataFrame, DataFrame]:
     """The facts with one salt each, and the side's rows repeated for every salt of their key."""
     ways = F.coalesce(F.col(_WAYS), F.lit(1))
+    # The facts' leading column spreads different rows, and the input partition spreads copies.
+    # Unlike a random number, both are the same when a lost task is run again.
+    draw = F.hash(F.spark_partition_id(), *facts.drop(*keys).columns[:1])
     facts, side = (join_on(frame, heavy, keys, "left") for frame in (facts, side))
-    # The input partition is the salt: unlike a row hash it also spreads exact copies, and unlike
-    # a random number it is the same when a lost task is run again.
-    salted = facts.withColumn(_SALT, F.spark_partition_id() % ways)
+    salted = facts.withColumn(_SALT, F.pmod(draw, ways))
     repeated = side.withColumn(_SALT, F.explode(F.sequence(F.lit(0), ways - 1)))
     return salted.drop(_WAYS), repeated.drop(_WAYS)

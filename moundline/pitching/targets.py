@@ -39,7 +39,7 @@ def with_target(pitches: DataFrame, run_values: DataFrame) -> DataFrame:
     valued = pitches.withColumn("outcome", standard_outcome())
     for label, name in (("event_type", "delta_run_exp"), ("outcome", "delta_run_exp_des")):
         joined = attach(valued.withColumn("event", F.col(label)), lookup, LOOKUP_KEY)
-        valued = joined.select(*valued.columns, F.col("value").alias(name))
+        valued = joined.withColumnRenamed("value", name).drop("event", "entries")
     return valued.withColumn("target", F.coalesce("delta_run_exp", "delta_run_exp_des"))
 
 

@@ -5,6 +5,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from moundline.operators.frames import newest_per_key
 from moundline.sources.versions import Version, Versions
@@ -28,6 +29,7 @@ class StoredTable:
         self._path = path
         self._keys = list(keys)
         self._versions = Versions(spark, path)
+        self._schema: StructType | None = None
 
     def exists(self) -> bool:
         """Whether anything has been stored yet."""
@@ -42,7 +44,9 @@ class StoredTable:
         versions = self._since_snapshot()
         if not versions:
             raise FileNotFoundError(f"no table is stored at {self._path}")
-        rows = self._spark.read.parquet(*(v.path for v in versions if v.kind != _CHANGES))
+        self._schema = self._schema or self._spark.read.parquet(versions[0].path).schema
+        whole_rows = (version.path for version in versions if version.kind != _CHANGES)
+        rows = self._spark.read.schema(self._schema).parquet(*whole_rows)
         loads = [version for version in versions if version.kind == _CHANGES]
         if not loads:
             return rows
@@ -78,6 +82,8 @@ class StoredTable:
             return
         with self._versions.add(kind, load) as path:
             rows.write.parquet(path)
+        if kind != _CHANGES:
+            self._schema = rows.schema
 
     def _since_snapshot(self) -> list[Version]:
         versions = self._versions.finished()
@@ -85,11 +91,12 @@ class StoredTable:
         return versions[start:]
 
     def _latest_changes(self, loads: Sequence[Version]) -> DataFrame:
+        schema = StructType([*self._schema, StructField(DELETED, BooleanType())])
+        reader = self._spark.read.schema(schema)
         if len(loads) == 1:
-            return self._spark.read.parquet(loads[0].path)
+            return reader.parquet(loads[0].path)
         numbered = (
-            self._spark.read.parquet(load.path).withColumn("_version", F.lit(load.number))
-            for load in loads
+            reader.parquet(load.path).withColumn("_version", F.lit(load.number)) for load in loads
         )
         history = reduce(DataFrame.unionByName, numbered)
         return newest_per_key(history, self._keys, ["_version"]).drop("_version")

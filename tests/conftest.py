@@ -4,9 +4,9 @@ import os
 
 import pytest
 
-from moundline.session import HEAVY_GROUP_ROWS, build_session
+from moundline.session import build_session
 from tests.support import hostile_tables
-from tests.support.spark import settings
+from tests.support.spark import AS_AT_SCALE, settings
 
 # The tests run many tiny jobs, for which the JVM's optimizing compiler does not pay off.
 _QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
@@ -24,6 +24,8 @@ def spark(tmp_path_factory):
             "spark.buffer.pageSize": "1m",
             "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.sql.ui.explainMode": "simple",
+            "spark.shuffle.sort.bypassMergeThreshold": "1",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
@@ -35,15 +37,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def at_scale(spark):
-    """Make small data take the paths of large data: nothing is broadcast, and groups are split."""
-    with settings(
-        spark,
-        {
-            HEAVY_GROUP_ROWS: "10",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        },
-    ):
+    with settings(spark, AS_AT_SCALE):
         yield
 
 
@@ -57,11 +51,6 @@ def small_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
-@pytest.fixture(scope="session")
-def large_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
-
-
 @pytest.fixture(scope="session")
 def skewed_dir(tiny_dir, tmp_path_factory):
     return hostile_tables.write_skewed(tiny_dir, tmp_path_factory.mktemp("skewed"))

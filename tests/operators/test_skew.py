@@ -55,7 +55,7 @@ def test_a_split_loses_and_repeats_nothing(facts):
 
 
 def test_spreading_evens_out_heavy_copies(facts):
-    spread = evenly_spread(facts, "key", row_count=10**6, cores=8)
+    spread = evenly_spread(facts, "key", row_count=16_000_000)
     assert spread.count() == facts.count()
     assert largest_task_share(spread) < 1 / 8
 
@@ -63,9 +63,7 @@ def test_spreading_evens_out_heavy_copies(facts):
 def test_spreading_does_not_depend_on_the_layout(spark):
     rows = spark.range(500)
     first, second = (
-        evenly_spread(laid_out, "id", row_count=10**6, cores=4).select(
-            "id", F.monotonically_increasing_id()
-        )
+        evenly_spread(laid_out, "id", row_count=10**6).select("id", F.monotonically_increasing_id())
         for laid_out in (rows, rows.repartition(3))
     )
     assert_same_rows(first, second)

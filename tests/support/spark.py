@@ -5,8 +5,16 @@ from contextlib import contextmanager
 from pyspark.sql import functions as F
 
 from moundline.operators.frames import literal_frame
+from moundline.session import HEAVY_GROUP_ROWS
 from tests.support.compare import column_of
 
+# With these, small data takes the paths of large data: nothing is broadcast, and groups are split.
+AS_AT_SCALE = {
+    HEAVY_GROUP_ROWS: "10",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 @contextmanager
 def settings(spark, values):

@@ -1,25 +1,34 @@
-"""Every query that SQL can state is compared with that statement, run by DuckDB."""
+"""Every query that SQL can state is compared with that statement, run by DuckDB.
+
+Each is run on the usual tables, on empty ones, and on skewed ones as it would be at scale.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from moundline.catalog import QUERIES
 from moundline.sql_statements import statement_names
 from tests.support.compare import assert_matches_sql
+from tests.support.spark import AS_AT_SCALE, settings
 
-stated_queries = pytest.mark.parametrize("name", sorted(QUERIES.keys() & statement_names()))
+SETTINGS_BY_FOLDER = {"small_dir": {}, "empty_dir": {}, "skewed_dir": AS_AT_SCALE}
 
 
-@stated_queries
-def test_on_usual_tables(spark, small_dir, name):
-    assert_matches_sql(QUERIES[name](spark, small_dir), name, small_dir)
+@pytest.fixture(scope="module", params=SETTINGS_BY_FOLDER)
+def comparisons(request, spark):
+    """The selected queries' comparisons, made side by side because each leaves most cores idle."""
+    data_dir = request.getfixturevalue(request.param)
+    tests = (test for test in request.session.items if request.fixturename in test.fixturenames)
+    names = sorted({test.callspec.params["name"] for test in tests})
 
+    def compare(name):
+        assert_matches_sql(QUERIES[name](spark, data_dir), name, data_dir)
 
-@stated_queries
-@pytest.mark.usefixtures("at_scale")
-def test_on_skewed_tables_without_broadcasts(spark, skewed_dir, name):
-    assert_matches_sql(QUERIES[name](spark, skewed_dir), name, skewed_dir)
+    with settings(spark, SETTINGS_BY_FOLDER[request.param]), ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(compare, name) for name in names}
 
 
-@stated_queries
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(QUERIES[name](spark, empty_dir), name, empty_dir)
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() & statement_names()))
+def test_query_equals_its_statement(comparisons, name):
+    comparisons[name].result()
