@@ -61,9 +61,8 @@ def text_field(value: Column, source: Column, path: str) -> Column:
     That text is cut from the `source` of the variant, which itself sorts keys and trims numbers.
     """
     converted = F.try_variant_get(value, path, "string")
-    return F.when(_type_at(value, path) == "STRING", converted).when(
-        converted.isNotNull(), F.get_json_object(source, path)
-    )
+    rewritten = converted.rlike(r"^[-\d\[{]") & (_type_at(value, path) != "STRING")
+    return F.when(rewritten, F.get_json_object(source, path)).otherwise(converted)
 
 
 def _type_at(value: Column, path: str) -> Column:

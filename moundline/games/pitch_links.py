@@ -33,7 +33,7 @@ def _with_pitching_team(outings: DataFrame, games: DataFrame) -> DataFrame:
     fixtures = materialize(current_games(games, "game_time", "away_team_id", "home_team_id"))
     at_home = F.col("inning_half") == "top"
     team_id = F.when(at_home, F.col("home_team_id")).otherwise(F.col("away_team_id"))
-    joined = attach(outings, fixtures, ["game_pk"], "inner")
+    joined = attach(checkpointed(outings), fixtures, ["game_pk"], "inner")
     return joined.withColumn("team_id", team_id).filter(all_present("team_id"))
 
 
@@ -116,7 +116,7 @@ def tracker_bias(games: DataFrame, pitches: DataFrame) -> DataFrame:
     """How much faster each park reads fastballs than other parks read the same ones that season."""
     peers = ["pitcher_id", "pitch_type", "year"]
     parks = materialize(current_games(games, "home_team_id").filter(all_present("home_team_id")))
-    per_game = (
+    per_game = checkpointed(
         timed_fastballs(pitches, "game_pk")
         .groupBy("game_pk", "pitcher_id", "pitch_type", season())
         .agg(F.count("*").alias("pitches"), F.sum("start_speed").alias("speed_sum"))

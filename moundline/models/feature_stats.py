@@ -10,15 +10,16 @@ from pyspark.sql import functions as F
 
 from moundline.operators.frames import literal_frame
 from moundline.operators.moments import moments
+from moundline.operators.skew import in_lanes
 from moundline.pitching.features import FEATURES
 from moundline.pitching.pitches import all_present
 
 _VARIABLES = (*FEATURES, "target")
 
-# A quantile's rank is off by at most one part in so many.
-_QUANTILE_ACCURACY = 2000
+# With KLL sketches of this size, a quantile's rank is off by less than 0.0004 in 99 cases of 100.
+_SKETCH_SIZE = 8000
 
-# A distribution is stood in for by this many quantiles. With the accuracy above, that puts a
+# A distribution is stood in for by this many quantiles. With the error above, that puts a
 # distance between two distributions within 0.003 of the true one.
 _DRIFT_QUANTILES = 1000
 _DRIFT_DECIMALS = 6
@@ -26,18 +27,24 @@ _DRIFT_DECIMALS = 6
 
 def _quantile_summaries(rows: DataFrame, keys: Sequence[str], shares: Column) -> DataFrame:
     """Per group and `feature`: `row_count`, `mean` and the `quantiles` at these shares."""
-    summaries = F.array(
-        *(
-            F.struct(
-                F.lit(name).alias("feature"),
-                F.avg(name).alias("mean"),
-                F.percentile_approx(name, shares, _QUANTILE_ACCURACY).alias("quantiles"),
-            )
-            for name in FEATURES
+    summaries = ", ".join(
+        f"struct('{name}' AS feature, sum({name}) AS total, "
+        f"kll_sketch_agg_double({name}, {_SKETCH_SIZE}) AS sketch)"
+        for name in FEATURES
+    )
+    lanes = in_lanes(rows, *keys).agg(
+        F.count("*").alias("rows"), F.expr(f"array({summaries})").alias("summaries")
+    )
+    sketch = F.kll_merge_agg_double("sketch", _SKETCH_SIZE)
+    return (
+        lanes.select(*keys, "rows", F.inline("summaries"))
+        .groupBy(*keys, "feature")
+        .agg(
+            F.sum("rows").alias("row_count"),
+            (F.sum("total") / F.sum("rows")).alias("mean"),
+            F.kll_sketch_get_quantile_double(sketch, shares).alias("quantiles"),
         )
     )
-    wide = rows.groupBy(*keys).agg(F.count("*").alias("row_count"), summaries.alias("summaries"))
-    return wide.select(*keys, "row_count", F.inline("summaries"))
 
 
 def _shares(numerators: Sequence[float], denominator: int) -> Column:

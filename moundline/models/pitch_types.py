@@ -1,11 +1,12 @@
 """Predicting the type of pitches whose label is missing or unknown.
 
-One pitcher's changeup can look like another's sinker, so each pitch is also described by how it
-differs from everything that its pitcher throws. Those summaries use no labels. The model is a
+One pitcher's changeup can look like another's sinker, so each pitch is also described by
+everything else that its pitcher throws. Those summaries use no labels. The model is a
 linear discriminant: it is fitted from one aggregate and applied as a plain expression.
 """
 
 import math
+from dataclasses import replace
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -13,20 +14,16 @@ from pyspark.sql import functions as F
 
 from moundline.operators.materialize import materialize
 from moundline.operators.moments import Moments, class_moments
-from moundline.operators.scaling import Scale, scale_figures, scales_from
+from moundline.operators.scaling import Scale, clipped, scale_figures, scales_from
 from moundline.operators.skew import attach
 from moundline.pitching.pitches import KNOWN_TYPES, all_present, counted_once, season
 
 _REQUIRED = ("start_speed", "ax", "az")
 _MEASURES = (*_REQUIRED, "spin_rate", "vy0")
-_INPUTS = ("below_top_speed", *(f"{view}_{m}" for m in _MEASURES for view in ("own", "relative")))
+_INPUTS = ("speed_spread", *(f"{view}_{name}" for name in _MEASURES for view in ("own", "usual")))
 
-# A pitcher's top speed is this quantile, which a few readings in the wrong unit cannot move.
-_TOP_SPEED_SHARE = 0.9
-_TOP_SPEED_ACCURACY = 200
-
-# Inputs end this many standard deviations out, so that faulty readings cannot blur the types.
-_REACH = 4.0
+# Measures end this many standard deviations out, so that faulty readings cannot blur the types.
+_REACH = 3.0
 
 # Added to each input's variance, which keeps constant and redundant inputs harmless.
 _SHRINKAGE = 0.01
@@ -53,31 +50,28 @@ def predicted_types(pitches: DataFrame) -> DataFrame:
 
 
 def _with_inputs(pitches: DataFrame, scales: dict[str, Scale]) -> DataFrame:
-    """Add the measures, and their distance from the pitcher's usual ones, on one scale.
+    """Add the pitch's own measures and its pitcher's usual ones, all on one scale.
 
     Sideways movement is mirrored by the hand that the pitcher is mostly recorded with. A missing
     measure takes the pitcher's mean, and all pitches without a pitcher count as one pitcher's.
     """
+    scales = scales | {"ax": replace(scales["ax"], mean=0.0)}
+    scaled = pitches.withColumns(
+        {name: clipped(scale.standardize(F.col(name)), _REACH) for name, scale in scales.items()}
+    )
     is_left = (F.upper(F.trim("pitcher_hand")) == "L").cast("double")
-    top_speed = F.percentile_approx("start_speed", _TOP_SPEED_SHARE, _TOP_SPEED_ACCURACY)
-    pitchers = pitches.groupBy("pitcher_id").agg(
+    pitchers = scaled.groupBy("pitcher_id").agg(
         F.avg(is_left).alias("left_share"),
-        top_speed.alias("top_speed"),
-        *(F.coalesce(F.avg(m), F.lit(scales[m].mean)).alias(f"usual_{m}") for m in _MEASURES),
+        F.stddev_pop("start_speed").alias("speed_spread"),
+        *(F.coalesce(F.avg(name), F.lit(0.0)).alias(f"mean_{name}") for name in _MEASURES),
     )
-
-    def scaled(gap: Column, measure: str) -> Column:
-        deviations = gap / (scales[measure].stddev or 1.0)
-        return F.greatest(F.least(deviations, F.lit(_REACH)), F.lit(-_REACH))
-
     left_share = F.when(all_present("pitcher_id"), F.col("left_share")).otherwise(is_left)
-    inputs = {"below_top_speed": scaled(F.col("top_speed") - F.col("start_speed"), "start_speed")}
+    inputs = {}
     for name in _MEASURES:
         sign = F.when(left_share > 0.5, -1).otherwise(1) if name == "ax" else F.lit(1)
-        value = F.coalesce(name, f"usual_{name}")
-        inputs[f"own_{name}"] = scaled(sign * value - scales[name].mean, name)
-        inputs[f"relative_{name}"] = scaled(sign * (value - F.col(f"usual_{name}")), name)
-    return attach(pitches, materialize(pitchers), ["pitcher_id"]).withColumns(inputs)
+        inputs[f"own_{name}"] = sign * F.coalesce(name, f"mean_{name}")
+        inputs[f"usual_{name}"] = sign * F.col(f"mean_{name}")
+    return attach(scaled, materialize(pitchers), ["pitcher_id"]).withColumns(inputs)
 
 
 def _likeliest(classes: dict[str, Moments]) -> Column:

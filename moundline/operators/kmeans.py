@@ -12,6 +12,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from moundline.operators.scaling import clipped
+
 type Centre = Sequence[float]
 
 # The histogram has cells of a third of a standard deviation, out to four on either side.
@@ -100,10 +102,7 @@ def _seed_centres(
     points: DataFrame, coordinates: Sequence[str], count: int, seed: int
 ) -> list[Centre]:
     """The best of several k-means++ runs on the histogram's weighted cells."""
-    cell = (
-        F.rint(F.greatest(F.least(name, F.lit(_REACH)), F.lit(-_REACH)) * _CELLS_PER_UNIT)
-        for name in coordinates
-    )
+    cell = (F.rint(clipped(F.col(name), _REACH) * _CELLS_PER_UNIT) for name in coordinates)
     histogram = np.array(sorted(points.groupBy(*cell).count().collect()))
     if not len(histogram):
         return []

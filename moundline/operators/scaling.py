@@ -26,14 +26,21 @@ class Scale:
 
 def scale_figures(columns: Sequence[str]) -> dict[str, Column]:
     """The aggregates, by name, from which `scales_from` builds the scales of `columns`."""
-    figures = {}
-    for name in columns:
-        varies = F.min(name) < F.max(name)
-        figures[f"{name}_mean"] = F.coalesce(F.when(varies, F.avg(name)), F.min(name), F.lit(0.0))
-        figures[f"{name}_stddev"] = F.when(varies, F.stddev_pop(name)).otherwise(0.0)
-    return figures
+    return {
+        f"{name}_scale": F.array(F.min(name), F.max(name), F.avg(name), F.stddev_pop(name))
+        for name in columns
+    }
 
 
 def scales_from(figures: dict[str, Any], columns: Sequence[str]) -> dict[str, Scale]:
     """The scale of each column, from the values of its `scale_figures`."""
-    return {name: Scale(figures[f"{name}_mean"], figures[f"{name}_stddev"]) for name in columns}
+    scales = {}
+    for name in columns:
+        lowest, highest, mean, stddev = figures[f"{name}_scale"]
+        scales[name] = Scale(lowest or 0.0, 0.0) if lowest == highest else Scale(mean, stddev)
+    return scales
+
+
+def clipped(value: Column, reach: float) -> Column:
+    """The value, but no farther from 0 than `reach`; null stays null."""
+    return F.when(value > reach, reach).when(value < -reach, -reach).otherwise(value)

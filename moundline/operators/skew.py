@@ -3,9 +3,10 @@
 import math
 import operator
 from collections.abc import Collection, Sequence
-from functools import reduce
+from dataclasses import replace
+from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from moundline.operators.materialize import Materialized, materialize
@@ -17,6 +18,9 @@ _SALT = "_salt"
 _FEW_ROWS_PER_TASK = 20_000
 _MOST_ROWS_PER_TASK = 2_000_000
 
+# Up to a million input partitions, no task merges more than a thousand sketches per key.
+_LANES = 1000
+
 
 def join_on(
     left: DataFrame,
@@ -90,37 +94,82 @@ def evenly_spread(rows: DataFrame, key: str, row_count: int, jobs_at_once: int =
     return dealt if heavy is None else dealt.unionByName(heavy.repartition(tasks))
 
 
+def sized(side: Materialized) -> DataFrame:
+    """The side's frame, marked for the cheapest join that its measured size allows.
+
+    Within the session's broadcast limit it is broadcast, and the other side is not shuffled at all.
+    If only each task's part is within that limit, the other side is shuffled but not sorted.
+    """
+    spark = side.frame.sparkSession
+    if _can_broadcast(side):
+        return F.broadcast(side.frame)
+    if side.size_bytes <= broadcast_limit(spark) * shuffle_partitions(spark):
+        return side.frame.hint("shuffle_hash")
+    return side.frame
+
+
+def _can_broadcast(side: Materialized) -> bool:
+    return side.size_bytes <= broadcast_limit(side.frame.sparkSession)
+
+
 def attach(
     facts: DataFrame, side: Materialized, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Join `facts` to a side that has few rows per key; null keys match each other.
+    """Join `facts` to a `sized` side that has few rows per key; null keys match each other.
+
+    Unless the side is broadcast, the heavy keys of the facts are salted over several tasks. Finding
+    them reads the facts once more, so facts that are costly to compute should be checkpointed.
+    """
+    return KeyedFacts(facts, keys).attach(side, how)
+
+
+class KeyedFacts:
+    """Facts to which sides are attached by the same keys, however often, with one count of those.
+
+    With `cache` they are also shuffled only once, and are kept that way until `close`.
+    """
 
-    A side whose measured size is within the session's broadcast limit is broadcast, and the facts
-    are not shuffled at all. A larger one is joined by shuffle, with the heavy keys of the facts
-    salted over several tasks; if each task's part of it is within that limit, the facts need no
-    sorting. A stream's keys cannot be counted ahead, so it is not salted.
+    def __init__(self, rows: DataFrame, keys: Sequence[str], cache: bool = False) -> None:
+        self._rows = rows
+        self._keys = keys
+        self._cache = cache
+        self._cached: DataFrame | None = None
+
+    def attach(self, side: Materialized, how: str) -> DataFrame:
+        """The facts joined to `side`. A stream's keys cannot be counted, so it is not salted."""
+        if _can_broadcast(side) or self._rows.isStreaming:
+            return join_on(self._rows, sized(side), self._keys, how, side.never_null)
+        facts, keys = self._rows, self._keys
+        if self._heavy is not None:
+            # The facts' leading column spreads different rows, and the input partition spreads
+            # copies. Unlike a random number, both are the same when a lost task is run again.
+            draw = F.hash(F.spark_partition_id(), *facts.drop(*keys).columns[:1])
+            ways = F.coalesce(F.col(_WAYS), F.lit(1))
+            every_salt = F.explode(F.sequence(F.lit(0), ways - 1))
+            facts, keys = self._salted(facts, F.pmod(draw, ways)), [*keys, _SALT]
+            side = replace(side, frame=self._salted(side.frame, every_salt))
+        if self._cache:
+            if self._cached is None:
+                self._cached = facts.repartition(*keys).cache()
+            facts = self._cached
+        return join_on(facts, sized(side), keys, how, side.never_null | {_SALT}).drop(_SALT)
+
+    def close(self) -> None:
+        """Free the cache."""
+        if self._cached is not None:
+            self._cached.unpersist()
+
+    @cached_property
+    def _heavy(self) -> DataFrame | None:
+        return heavy_keys(self._rows, self._keys)
+
+    def _salted(self, frame: DataFrame, salt: Column) -> DataFrame:
+        return join_on(frame, self._heavy, self._keys, "left").withColumn(_SALT, salt).drop(_WAYS)
+
+
+def in_lanes(rows: DataFrame, *keys: Column | str) -> GroupedData:
+    """Group by `keys` and by a lane of input partitions, for a first merge of large sketches.
+
+    Every input partition sends a sketch per key. Without lanes, one task would merge them all.
     """
-    spark, other = facts.sparkSession, side.frame
-    limit = broadcast_limit(spark)
-    if side.size_bytes <= limit:
-        return join_on(facts, F.broadcast(other), keys, how, side.never_null)
-    if not facts.isStreaming and (heavy := heavy_keys(facts, keys)) is not None:
-        facts, other = _salted(facts, other, heavy, keys)
-        keys = [*keys, _SALT]
-    if side.size_bytes <= limit * shuffle_partitions(spark):
-        other = other.hint("shuffle_hash")
-    return join_on(facts, other, keys, how, side.never_null | {_SALT}).drop(_SALT)
-
-
-def _salted(
-    facts: DataFrame, side: DataFrame, heavy: DataFrame, keys: Sequence[str]
-) -> tuple[DataFrame, DataFrame]:
-    """The facts with one salt each, and the side's rows repeated for every salt of their key."""
-    ways = F.coalesce(F.col(_WAYS), F.lit(1))
-    # The facts' leading column spreads different rows, and the input partition spreads copies.
-    # Unlike a random number, both are the same when a lost task is run again.
-    draw = F.hash(F.spark_partition_id(), *facts.drop(*keys).columns[:1])
-    facts, side = (join_on(frame, heavy, keys, "left") for frame in (facts, side))
-    salted = facts.withColumn(_SALT, F.pmod(draw, ways))
-    repeated = side.withColumn(_SALT, F.explode(F.sequence(F.lit(0), ways - 1)))
-    return salted.drop(_WAYS), repeated.drop(_WAYS)
+    return rows.withColumn("_lane", F.spark_partition_id() % _LANES).groupBy(*keys, "_lane")

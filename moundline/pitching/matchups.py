@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from moundline.functions.weeks import execution_date_of
+from moundline.operators.skew import in_lanes
 from moundline.pitching.pitches import all_present
 
 _COUNTED = ("pitchers", "batters", "matchups")
@@ -17,16 +18,17 @@ _LOG2_BUCKETS = 14
 def weekly_sketches(pitches: DataFrame) -> DataFrame:
     """One row per weekly run, with a sketch each of its pitchers, batters and their pairs."""
     identities = (F.col("pitcher_id"), F.col("batter_id"), F.xxhash64("pitcher_id", "batter_id"))
-    return (
-        pitches.filter(all_present("pitcher_id", "batter_id", "game_date"))
-        .groupBy(execution_date_of("game_date").alias("execution_date"))
-        .agg(
-            F.max("game_date").alias("last_game_date"),
-            *(
-                F.hll_sketch_agg(identity, _LOG2_BUCKETS).alias(name)
-                for name, identity in zip(_COUNTED, identities, strict=True)
-            ),
-        )
+    known = pitches.filter(all_present("pitcher_id", "batter_id", "game_date"))
+    lanes = in_lanes(known, execution_date_of("game_date").alias("execution_date")).agg(
+        F.max("game_date").alias("game_date"),
+        *(
+            F.hll_sketch_agg(identity, _LOG2_BUCKETS).alias(name)
+            for name, identity in zip(_COUNTED, identities, strict=True)
+        ),
+    )
+    return lanes.groupBy("execution_date").agg(
+        F.max("game_date").alias("last_game_date"),
+        *(F.hll_union_agg(name).alias(name) for name in _COUNTED),
     )
 
 

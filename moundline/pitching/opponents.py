@@ -6,29 +6,36 @@ conjugate gradients, in which every product with the system's matrix is a join t
 a sum; no vector of players ever leaves the cluster.
 """
 
-from dataclasses import dataclass, replace
+from contextlib import closing
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moundline.operators.materialize import Materialized, checkpointed, materialize
-from moundline.operators.skew import attach
+from moundline.operators.skew import KeyedFacts
 from moundline.pitching.targets import valued_pitches
 
 _OPPONENT = {"pitcher_id": "batter_id", "batter_id": "pitcher_id"}
 _MOST_STEPS = 1000
 
 
-@dataclass(frozen=True)
 class _Matchups:
     """Per season, pitcher and batter: their `pitches` and the `excess` over the mean run value."""
 
-    rows: DataFrame
-    penalty: float
+    def __init__(self, rows: DataFrame, penalty: float) -> None:
+        self.penalty = penalty
+        self._rows = rows
+        self._by_role = {role: KeyedFacts(rows, ["year", role], cache=True) for role in _OPPONENT}
+
+    def close(self) -> None:
+        """Free what has been cached."""
+        for facts in self._by_role.values():
+            facts.close()
 
     def players(self, role: str) -> Materialized:
         """Each player's totals in a role, and their `weight` on the system's diagonal."""
-        totals = self.rows.groupBy("year", role).agg(
+        totals = self._rows.groupBy("year", role).agg(
             F.sum("pitches").alias("pitch_count"), F.sum("excess").alias("excess")
         )
         return materialize(totals.withColumn("weight", F.col("pitch_count") + self.penalty))
@@ -36,9 +43,8 @@ class _Matchups:
     def with_faced(self, players: DataFrame, role: str, opponents: Materialized) -> DataFrame:
         """Add `faced`: the sum, over a player's pitches, of the opponent's `value`."""
         keys = ["year", role]
-        met = attach(self.rows, opponents, ["year", _OPPONENT[role]], "inner").select(
-            *keys, (F.col("pitches") * F.col("value")).alias("faced")
-        )
+        valued = self._by_role[_OPPONENT[role]].attach(opponents, "inner")
+        met = valued.select(*keys, (F.col("pitches") * F.col("value")).alias("faced"))
         # The players' own rows ride along in the same shuffle, which saves joining them afterwards.
         both = players.drop("faced").unionByName(met, allowMissingColumns=True)
         sums = (F.sum(name).alias(name) for name in both.columns if name not in keys)
@@ -54,13 +60,15 @@ def adjusted_effects(
     pitches: DataFrame, run_values: DataFrame, penalty: float = 100.0, tolerance: float = 1e-7
 ) -> DataFrame:
     """Each player's raw and adjusted effect per season and role, exact to within `tolerance`."""
-    matchups = _Matchups(_centred_matchups(pitches, run_values), penalty)
-    pitchers, batters = matchups.players("pitcher_id"), matchups.players("batter_id")
-    solved = _solve_pitchers(matchups, pitchers, batters, tolerance)
-    effects = _values(pitchers, solved, "pitcher_id", F.col("effect"))
-    batter_effects = matchups.with_faced(batters.frame, "batter_id", effects).withColumn(
-        "effect", (F.col("excess") - F.col("faced")) / F.col("weight")
-    )
+    with closing(_Matchups(_centred_matchups(pitches, run_values), penalty)) as matchups:
+        pitchers, batters = matchups.players("pitcher_id"), matchups.players("batter_id")
+        solved = _solve_pitchers(matchups, pitchers, batters, tolerance)
+        effects = _values(pitchers, solved, "pitcher_id", F.col("effect"))
+        batter_effects = checkpointed(
+            matchups.with_faced(batters.frame, "batter_id", effects).withColumn(
+                "effect", (F.col("excess") - F.col("faced")) / F.col("weight")
+            )
+        )
 
     def report(players: DataFrame, role: str) -> DataFrame:
         return players.select(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from moundline.games.messages import MESSAGE_ORDER, usable_messages
 from moundline.operators.frames import newest_per_key
 from moundline.operators.materialize import checkpointed, materialize
-from moundline.operators.skew import attach
+from moundline.operators.skew import attach, sized
 from moundline.pitching.corrections import REVISION_ORDER
 from moundline.pitching.features import FEATURE_SOURCES, FEATURE_TABLE_COLUMNS, with_features
 from moundline.schemas import DELIVERED_PITCH, PITCH_REVISION
@@ -104,7 +104,7 @@ class FeatureTable:
         now = ever_revised.select("pitch_id", "pitcher_id", F.lit(False).alias(DELETED))
         before = self.read().select("pitch_id", "pitcher_id", F.lit(True).alias(DELETED))
         revised = materialize(revisions.select("pitch_id").distinct())
-        owners = checkpointed(attach(now.union(before), revised, ["pitch_id"], "left_semi"))
+        owners = checkpointed(now.union(before).join(sized(revised), "pitch_id", "left_semi"))
 
         touched = materialize(owners.select("pitcher_id").distinct())
         theirs = attach(standing.select(*FEATURE_SOURCES), touched, ["pitcher_id"], "left_semi")

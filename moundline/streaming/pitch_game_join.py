@@ -106,7 +106,6 @@ def _widest(counts: Column | None = None) -> Column:
 def _new_matches(pitches: DataFrame, covers: DataFrame) -> DataFrame:
     """The pairs that match now and did not before this micro-batch."""
     loaded, is_new = F.col("loaded"), F.col("is_new")
-    distinct_pitches = pitches.groupBy(*_PITCH).agg(F.bool_and(is_new).alias("is_new"))
     listings = covers.groupBy(*_COVER).agg(_widest().alias("now"), _widest(~is_new).alias("before"))
 
     def within(cover: str) -> Column:
@@ -114,7 +113,10 @@ def _new_matches(pitches: DataFrame, covers: DataFrame) -> DataFrame:
         return F.coalesce(inside, F.lit(False))
 
     return (
-        attach(distinct_pitches, materialize(listings), ["game_pk", "period"], "inner")
-        .filter(within("now") & (is_new | ~within("before")))
-        .select("pitch_id", "game_pk", "pitcher_id", *LISTING[1:])
+        attach(pitches, materialize(listings), ["game_pk", "period"], "inner")
+        .filter(within("now"))
+        .groupBy("pitch_id", "game_pk", "pitcher_id", *LISTING[1:])
+        .agg(F.bool_or(~is_new & within("before")).alias("matched_before"))
+        .filter(~F.col("matched_before"))
+        .drop("matched_before")
     )

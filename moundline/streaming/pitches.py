@@ -7,7 +7,7 @@ from moundline.functions.weeks import execution_date_of
 from moundline.models.run_value import score
 from moundline.models.store import ModelStore
 from moundline.operators.materialize import materialize
-from moundline.operators.skew import attach
+from moundline.operators.skew import sized
 from moundline.pitching.baselines import main_fastballs
 from moundline.pitching.features import DIFFERENCES, with_features
 from moundline.pitching.pitches import PITCHER_SEASON, all_present
@@ -33,7 +33,7 @@ def weekly_run_values(pitches: DataFrame, run_values: DataFrame, output_path: st
         )
         weeks = gains.frame
         if table.exists():
-            both = attach(table.read(), gains, keys, "left_semi").unionByName(weeks)
+            both = table.read().join(sized(gains), keys, "left_semi").unionByName(weeks)
             weeks = both.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in totals))
         table.merge(weeks, load_name(batch_id))
 

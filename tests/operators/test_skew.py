@@ -1,8 +1,10 @@
+from contextlib import closing
+
 import pytest
 from pyspark.sql import functions as F
 
 from moundline.operators.materialize import materialize
-from moundline.operators.skew import attach, evenly_spread, heavy_keys, split_heavy
+from moundline.operators.skew import KeyedFacts, attach, evenly_spread, heavy_keys, split_heavy
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.spark import largest_task_share, physical_plan, settings
 
@@ -44,6 +46,16 @@ def test_a_salted_semi_join_keeps_each_row_once(facts, side):
     assert_same_rows(attach(facts, side, ["key"], "left_semi"), expected)
 
 
+def test_cached_facts_are_not_shuffled_again(facts, side):
+    with closing(KeyedFacts(facts, ["key"], cache=True)) as keyed:
+        complete = materialize(side.frame.dropna())
+        keyed.attach(complete, "left").count()
+        again = keyed.attach(complete, "left")
+        above_cache, _ = physical_plan(again).split("InMemoryTableScan", maxsplit=1)
+        assert "Exchange" not in above_cache
+        assert_same_rows(again, facts.join(complete.frame, "key", "left").select(again.columns))
+
+
 def test_many_equally_large_groups_are_not_heavy(spark):
     assert heavy_keys(spark.range(10_000).selectExpr("id % 100 AS key"), ["key"]) is None
 
