@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 
 from moundline.catalog import QUERIES, public_functions
 from moundline.functions.weeks import parse_date
+from moundline.models import commands as model_commands
 from moundline.plans import commands as batch_commands
 from moundline.session import build_session
 from moundline.streaming import commands as stream_commands
@@ -49,12 +50,12 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "model": {"help": "folder of a saved model: <output>/models/execution_date=<date>"},
     "name": {"choices": sorted(QUERIES), "metavar": "NAME", "help": "one of: %(choices)s"},
     "output": {"help": "folder to write under"},
-    "pitches": {"help": "pitches as Parquet or, for batch jobs, as CSV with a header"},
+    "pitches": {"help": "pitches as Parquet or, for batch jobs, as CSV or a stored table"},
     "resend": {"action": "store_true", "help": "send a week again that was sent before"},
     "responses": {"help": "landed schedule responses, as Parquet"},
     "retry_delay": {"type": float, "help": "seconds to wait before a failed task's second try"},
     "revisions": {"help": "the provider's revisions of pitches, as Parquet"},
-    "run_values": {"help": "run-value lookup, as Parquet or as CSV with a header"},
+    "run_values": {"help": "run-value lookup, as Parquet, as CSV or as a stored table"},
     "topic": {"help": "topic of the game messages"},
     "trees": {"type": int, "help": "number of trees"},
 }
@@ -74,7 +75,7 @@ def build_parser() -> argparse.ArgumentParser:
     """A parser with a subcommand for every batch job and stream, and one for the queries."""
     parser = argparse.ArgumentParser("moundline", description="Weekly baseball analytics on Spark.")
     subparsers = parser.add_subparsers(metavar="COMMAND", required=True)
-    commands = public_functions(batch_commands, stream_commands) | {"query": query}
+    commands = public_functions(batch_commands, model_commands, stream_commands) | {"query": query}
     for name, command in commands.items():
         text = inspect.getdoc(command)
         summary = text.splitlines()[0]

@@ -10,6 +10,7 @@ from moundline.functions.outcomes import whiffed
 from moundline.models.dataset import SEED
 from moundline.operators.frames import literal_frame
 from moundline.operators.materialize import materialize
+from moundline.operators.skew import evenly_spread
 from moundline.pitching.features import FEATURES, usable_pitches
 from moundline.pitching.pitches import all_present, counted_once
 
@@ -30,7 +31,8 @@ def latest_season_whiff_chances(pitches: DataFrame, run_values: DataFrame) -> Da
     examples = assembler.transform(swings.frame.withColumn("label", F.col("whiff").cast("double")))
     is_latest = F.col("year") == swings.figures["latest"]
     trees = GBTClassifier(maxIter=15, maxDepth=3, stepSize=0.2, minInstancesPerNode=20, seed=SEED)
-    scored = trees.fit(examples.filter(~is_latest)).transform(examples.filter(is_latest))
+    earlier = evenly_spread(examples.filter(~is_latest), "pitch_id", swings.row_count)
+    scored = trees.fit(earlier).transform(examples.filter(is_latest))
     return scored.select(
         "pitch_id", "whiff", vector_to_array("probability")[1].alias("probability")
     )

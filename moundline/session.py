@@ -1,5 +1,6 @@
 """The Spark session, the settings the library reads from it, and its shared scratch space."""
 
+import logging
 import re
 import sys
 import tempfile
@@ -9,6 +10,8 @@ from collections.abc import Mapping
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
+logger = logging.getLogger(__name__)
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 HEAVY_GROUP_ROWS = "spark.moundline.heavyGroupRows"
 
@@ -71,7 +74,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_workspace(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder, for a job whose caller names no output location."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    path = f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    logger.info("Storing the output under %s", path)
+    return path
 
 
 def ship_with_tasks(module_name: str) -> None:

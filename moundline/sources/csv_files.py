@@ -1,8 +1,8 @@
 """Reading CSV files, either as typed rows or as numbered lines for validation."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from moundline.operators.materialize import checkpointed, materialize
 from moundline.operators.skew import attach
@@ -12,12 +12,15 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """CSV files with a header; columns are found by name and typed as `schema` declares.
 
     Only the header is read ahead, not the data. Columns that `schema` lacks stay text, and a value
-    unfit for its type is null. A file whose header differs from the others' fails the read.
+    that is unfit or not finite is null. A file whose header differs from the rest fails the read.
     """
     texts = spark.read.csv(path, header=True, escape='"', enforceSchema=False)
-    return texts.withColumns(
-        {f.name: F.col(f.name).try_cast(f.dataType) for f in schema if f.name in texts.columns}
-    )
+    return texts.withColumns({f.name: _typed(f) for f in schema if f.name in texts.columns})
+
+
+def _typed(field: StructField) -> Column:
+    value = F.col(field.name).try_cast(field.dataType)
+    return F.when(F.abs(value) < float("inf"), value) if field.dataType == DoubleType() else value
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

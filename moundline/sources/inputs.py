@@ -1,18 +1,19 @@
-"""A job's inputs by location, whether they come as Parquet or as CSV files with a header."""
+"""A job's inputs by location: Parquet, CSV files with a header, or a table that a job stored."""
 
 import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructType
+from pyspark.sql.types import StructType
 
 from moundline import schemas
 from moundline.sources.csv_files import read_csv
 from moundline.sources.files import Folder
+from moundline.sources.stored_table import StoredTable
 
 _CSV_NAME = re.compile(r"\.csv(\.\w+)?/?$", re.IGNORECASE)
 
-# A CSV export of pitches may lack these; targets and features are derived without them.
+# Pitches may come without these; targets and features are derived without them.
 _OPTIONAL_PITCH_COLUMNS = frozenset(
     {
         "game_pk",
@@ -29,20 +30,18 @@ _OPTIONAL_PITCH_COLUMNS = frozenset(
 
 
 def pitches_at(spark: SparkSession, location: str) -> DataFrame:
-    """The pitches at a location. In a CSV export without `pitch_id`, a row's content is its id."""
-    if not _holds_csv(spark, location):
-        return spark.read.schema(schemas.PITCH).parquet(location)
-    rows = read_csv(spark, location, schemas.PITCH)
+    """The pitches that stand at a location. Without `pitch_id`, a row's content is its id."""
+    rows = _rows_at(spark, location, schemas.PITCH)
     if "pitch_id" not in rows.columns:
-        rows = rows.withColumn("pitch_id", F.xxhash64(F.struct("*")))
+        rows = rows.withColumn("pitch_id", F.xxhash64(F.to_json(F.struct("*"))))
+    if "withdrawn" in rows.columns:
+        rows = rows.filter(~F.col("withdrawn").cast("boolean"))
     return _conform(rows, schemas.PITCH, _OPTIONAL_PITCH_COLUMNS)
 
 
 def run_values_at(spark: SparkSession, location: str) -> DataFrame:
     """The run-value lookup at a location."""
-    if not _holds_csv(spark, location):
-        return spark.read.schema(schemas.RUN_VALUE).parquet(location)
-    return _conform(read_csv(spark, location, schemas.RUN_VALUE), schemas.RUN_VALUE)
+    return _conform(_rows_at(spark, location, schemas.RUN_VALUE), schemas.RUN_VALUE)
 
 
 def responses_at(spark: SparkSession, location: str) -> DataFrame:
@@ -55,21 +54,19 @@ def revisions_at(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.schema(schemas.PITCH_REVISION).parquet(location)
 
 
-def _holds_csv(spark: SparkSession, location: str) -> bool:
-    return bool(_CSV_NAME.search(location)) or Folder(spark, location).holds("*.csv*")
+def _rows_at(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
+    if _CSV_NAME.search(location) or Folder(spark, location).holds("*.csv*"):
+        return read_csv(spark, location, schema)
+    table = StoredTable(spark, location)
+    return table.read() if table.exists() else spark.read.schema(schema).parquet(location)
 
 
 def _conform(
     rows: DataFrame, schema: StructType, optional: frozenset[str] = frozenset()
 ) -> DataFrame:
-    """Exactly the columns of `schema`, with null for an absent one and for `NaN` or infinity."""
+    """Exactly the columns of `schema`, with null for an optional one that is absent."""
     absent = set(schema.names) - set(rows.columns)
     if required := sorted(absent - optional):
-        raise ValueError(f"the CSV header lacks {', '.join(required)}")
-    columns = []
-    for field in schema:
-        value = F.lit(None).cast(field.dataType) if field.name in absent else F.col(field.name)
-        if field.dataType == DoubleType():
-            value = F.when(F.abs(value) < float("inf"), value)
-        columns.append(value.alias(field.name))
-    return rows.select(*columns)
+        raise ValueError(f"the input lacks {', '.join(required)}")
+    nulls = {name: F.lit(None).cast(schema[name].dataType) for name in absent}
+    return rows.withColumns(nulls).select(*schema.names)

@@ -22,6 +22,7 @@ class StoredTable:
     A load writes only its own rows, so its cost does not grow with the table. Changes are applied
     when reading, and are folded into a new snapshot once many have piled up. A table either has
     `keys`, which are unique and never null, and takes `merge`, or has none and takes `append`.
+    Changes are stored with the names of their keys, so a reader need not know those.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = ()) -> None:
@@ -50,6 +51,8 @@ class StoredTable:
         loads = [version for version in versions if version.kind == _CHANGES]
         if not loads:
             return rows
+        if not self._keys:
+            self._keys = self._spark.read.parquet(loads[0].path).schema[DELETED].metadata["keys"]
         changes = self._latest_changes(loads)
         untouched = rows.join(changes.select(*self._keys), self._keys, "left_anti")
         current = untouched.unionByName(changes.filter(~F.col(DELETED)).drop(DELETED))
@@ -68,12 +71,14 @@ class StoredTable:
 
         `changes` holds each key at most once. A named load that has been stored before is skipped.
         """
+        if not self._keys:
+            raise ValueError(f"merging into {self._path} needs the table's keys")
         if DELETED not in changes.columns:
             changes = changes.withColumn(DELETED, F.lit(False))
         if not self.exists():
             self._write(changes.filter(~F.col(DELETED)).drop(DELETED), _SNAPSHOT, load)
             return
-        self._write(changes, _CHANGES, load)
+        self._write(changes.withMetadata(DELETED, {"keys": self._keys}), _CHANGES, load)
         if len(self._since_snapshot()) > _MOST_CHANGE_FOLDERS:
             self.replace(self.read())
 

@@ -26,6 +26,14 @@ def test_later_loads_insert_replace_and_delete(spark, table):
     assert rows_of(table.read()) == [("a", None), ("c", "3"), ("e", "3")]
 
 
+def test_only_a_writer_has_to_name_the_keys(spark, table, tmp_path):
+    table.merge(changes(spark, a="1", b="1"))
+    table.merge(changes(spark, a="2"))
+    assert rows_of(StoredTable(spark, str(tmp_path)).read()) == [("a", "2"), ("b", "1")]
+    with pytest.raises(ValueError, match="keys"):
+        StoredTable(spark, str(tmp_path)).merge(changes(spark, a="3"))
+
+
 def test_a_reader_keeps_its_view_while_changes_are_folded(spark, table, tmp_path, monkeypatch):
     monkeypatch.setattr(stored_table, "_MOST_CHANGE_FOLDERS", 2)
     table.merge(changes(spark, a="0", b="0"))

@@ -5,6 +5,7 @@ import pytest
 from moundline.cli import main
 from moundline.sources.stored_table import StoredTable
 from moundline.sources.tables import read_pitches, read_table, table_path
+from tests.support.builders import pitches, revisions
 from tests.support.compare import assert_matches_sql, rows_of
 from tests.support.spark import settings
 
@@ -70,11 +71,26 @@ def test_a_streamed_log_feeds_batch_jobs_and_streams_alike(spark, tiny_dir, tmp_
     assert streamed == merged != []
 
 
-def test_csv_files_are_loaded_from_a_folder(spark, tmp_path):
+def test_loaded_deliveries_are_inputs_of_further_jobs(spark, tmp_path):
+    delivered = pitches(spark, {}, {"balls": 1}).drop("loaded_at")
+    delivered.write.csv(str(tmp_path / "delivery"), header=True)
     (tmp_path / "edition.csv").write_text("event,balls,strikes,delta_run_exp\r\nball,0,0,0.5\r\n")
-    call("load-run-values", files=tmp_path / "edition.csv", output=tmp_path / "lookup")
-    accepted = StoredTable(spark, str(tmp_path / "lookup/accepted")).read()
-    assert rows_of(accepted.select("line_no", "delta_run_exp")) == [(2, 0.5)]
+    call("load-pitches", files=tmp_path / "delivery", output=tmp_path / "pitches")
+    call("load-run-values", files=tmp_path / "edition.csv", output=tmp_path / "run_values")
+    loaded = {name: tmp_path / name / "accepted" for name in ("pitches", "run_values")}
+    call("pitching-data", **loaded, output=tmp_path)
+    table = StoredTable(spark, str(tmp_path / "pitching_data")).read()
+    assert rows_of(table.select("start_speed", "delta_run_value")) == [(95.0, 0.5)]
+
+
+def test_revised_pitches_are_an_input_without_the_withdrawn_ones(spark, tmp_path):
+    paths = {"pitches": tmp_path / "delivered", "revisions": tmp_path / "revisions"}
+    pitches(spark, {}, {}).write.parquet(str(paths["pitches"]))
+    withdrawal = {"revision_id": 1, "pitch_id": 1, "withdrawn": True}
+    revisions(spark, withdrawal).write.parquet(str(paths["revisions"]))
+    call("revise", **paths, output=tmp_path)
+    call("shapes", pitches=tmp_path / "pitches", output=tmp_path)
+    assert rows_of(StoredTable(spark, str(tmp_path / "members")).read()) == [(2, 0, 0.0)]
 
 
 def test_a_query_writes_its_result(spark, tiny_dir, tmp_path):
