@@ -6,7 +6,7 @@ from moundline.functions.weeks import FIRST_SCHEDULED_DAY, LAST_SCHEDULED_DAY, s
 from moundline.games import audits, history, pitch_links, standings
 from moundline.games.messages import GAME_COLUMNS, POSITION, parse_messages, usable_messages
 from moundline.games.schedule import listed_games
-from moundline.sources.tables import read_table
+from moundline.sources.tables import read_pitches, read_pitches_and_run_values, read_table
 
 
 def _games(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,25 +68,20 @@ def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def team_weekly_pitching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's pitches, fastball speed and run value for every weekly run."""
-    return pitch_links.weekly_team_pitching(
-        _games(spark, data_dir),
-        read_table(spark, data_dir, "pitches"),
-        read_table(spark, data_dir, "run_values"),
-    )
+    pitches, run_values = read_pitches_and_run_values(spark, data_dir)
+    return pitch_links.weekly_team_pitching(_games(spark, data_dir), pitches, run_values)
 
 
 def pitcher_team_stints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which team each pitcher pitched for, and from when to when."""
-    return pitch_links.team_stints(_games(spark, data_dir), read_table(spark, data_dir, "pitches"))
+    return pitch_links.team_stints(_games(spark, data_dir), read_pitches(spark, data_dir))
 
 
 def game_pitch_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Games without pitches, pitches without a game, and games whose sources differ on the day."""
-    pitches = read_table(spark, data_dir, "pitches")
-    return pitch_links.pitch_coverage(_games(spark, data_dir), pitches)
+    return pitch_links.pitch_coverage(_games(spark, data_dir), read_pitches(spark, data_dir))
 
 
 def park_speed_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     """How fast or slow each ballpark's tracker reads, per season."""
-    pitches = read_table(spark, data_dir, "pitches")
-    return pitch_links.tracker_bias(_games(spark, data_dir), pitches)
+    return pitch_links.tracker_bias(_games(spark, data_dir), read_pitches(spark, data_dir))

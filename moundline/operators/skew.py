@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from moundline.operators.materialize import Materialized, materialize
 from moundline.session import broadcast_limit, heavy_group_rows, shuffle_partitions
 
+# The column in which a frame with a row per key can say how many rows each key has.
+GROUP_ROWS = "_group_rows"
+
 _WAYS = "_ways"
 _SALT = "_salt"
 
@@ -48,10 +51,11 @@ def heavy_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     A group is heavy if it is large and holds at least one task's share of the rows in large groups.
     So there are at most as many as shuffle partitions, which makes them safe to broadcast.
     """
-    spark, size = rows.sparkSession, F.col("_group_rows")
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_group_rows"))
+    spark, size = rows.sparkSession, F.col(GROUP_ROWS)
+    if GROUP_ROWS not in rows.columns:
+        rows = rows.groupBy(*keys).agg(F.count("*").alias(GROUP_ROWS))
     large = materialize(
-        sizes.filter(size > heavy_group_rows(spark)), total=F.sum(size), largest=F.max(size)
+        rows.filter(size > heavy_group_rows(spark)), total=F.sum(size), largest=F.max(size)
     )
     if not large.row_count:
         return None
@@ -118,9 +122,10 @@ def attach(
     """Join `facts` to a `sized` side that has few rows per key; null keys match each other.
 
     Unless the side is broadcast, the heavy keys of the facts are salted over several tasks. Finding
-    them reads the facts once more, so facts that are costly to compute should be checkpointed.
+    them reads the facts once more, unless the side brings their counts along as `GROUP_ROWS`.
     """
-    return KeyedFacts(facts, keys).attach(side, how)
+    counts = side.frame if GROUP_ROWS in side.frame.columns else None
+    return KeyedFacts(facts, keys, counts).attach(side, how).drop(GROUP_ROWS)
 
 
 class KeyedFacts:
@@ -129,9 +134,16 @@ class KeyedFacts:
     With `cache` they are also shuffled only once, and are kept that way until `close`.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], cache: bool = False) -> None:
+    def __init__(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        counts: DataFrame | None = None,
+        cache: bool = False,
+    ) -> None:
         self._rows = rows
         self._keys = keys
+        self._counted = rows if counts is None else counts
         self._cache = cache
         self._cached: DataFrame | None = None
 
@@ -161,7 +173,7 @@ class KeyedFacts:
 
     @cached_property
     def _heavy(self) -> DataFrame | None:
-        return heavy_keys(self._rows, self._keys)
+        return heavy_keys(self._counted, self._keys)
 
     def _salted(self, frame: DataFrame, salt: Column) -> DataFrame:
         return join_on(frame, self._heavy, self._keys, "left").withColumn(_SALT, salt).drop(_WAYS)

@@ -26,8 +26,8 @@ BASELINE_MEASURES = {
 _SPEED_TOLERANCE = 1e-9
 
 
-def fastball_totals() -> dict[str, Column]:
-    """Additive aggregates over mirrored pitches, by name, from which `with_fastballs` works."""
+def _fastball_totals() -> dict[str, Column]:
+    """Additive aggregates over mirrored pitches, by name, from which `_with_fastballs` works."""
     totals = {}
     for kind in FASTBALL_TYPES:
         is_kind = F.col("pitch_type") == kind
@@ -39,7 +39,7 @@ def fastball_totals() -> dict[str, Column]:
     return {name: total.alias(name) for name, total in totals.items()}
 
 
-def with_fastballs(totals: DataFrame) -> DataFrame:
+def _with_fastballs(totals: DataFrame) -> DataFrame:
     """Add `fastballs`, the types thrown with their counts and means, and the `main` one or null.
 
     The main fastball is the most thrown, then the fastest, then the alphabetically first.
@@ -76,7 +76,7 @@ def attributed_fastballs(pitches: DataFrame) -> DataFrame:
 
 def _fastball_seasons(pitches: DataFrame) -> DataFrame:
     seasons = attributed_fastballs(pitches).groupBy(*PITCHER_SEASON)
-    return with_fastballs(seasons.agg(*fastball_totals().values()))
+    return _with_fastballs(seasons.agg(*_fastball_totals().values()))
 
 
 def fastball_types(pitches: DataFrame) -> DataFrame:
@@ -97,14 +97,19 @@ def season_baselines(pitches: DataFrame) -> DataFrame:
     measure's maximum over all the pitcher's pitches stands in, and `uses_fallback` says so.
     """
     maxima = (F.max(measure).alias(measure) for measure in BASELINE_MEASURES.values())
-    seasons = mirrored(pitches).groupBy(*PITCHER_SEASON).agg(*fastball_totals().values(), *maxima)
+    seasons = (
+        mirrored(pitches)
+        .groupBy(*PITCHER_SEASON)
+        .agg(F.count("*").alias("pitch_count"), *_fastball_totals().values(), *maxima)
+    )
     # This window sees one row per season, however many pitches the pitcher has.
     career = Window.partitionBy("pitcher_id")
     means = {baseline: f"main.{baseline}" for baseline in BASELINE_MEASURES}
     attributed = F.when(all_present(*PITCHER_SEASON), F.col("main"))
-    chosen = with_fastballs(seasons).withColumn("main", attributed)
+    chosen = _with_fastballs(seasons).withColumn("main", attributed)
     return chosen.select(
         *PITCHER_SEASON,
+        "pitch_count",
         F.col("main.pitch_type").alias("baseline_type"),
         *(
             F.coalesce(means[baseline], F.max(measure).over(career)).alias(baseline)
@@ -116,7 +121,7 @@ def season_baselines(pitches: DataFrame) -> DataFrame:
 
 def daily_baselines(pitches: DataFrame) -> DataFrame:
     """Per pitcher and day: the `pitches`, the main fastball `known` before, and the `final` one."""
-    totals = fastball_totals()
+    totals = _fastball_totals()
     daily = (
         mirrored(pitches.filter(all_present("pitcher_id", "game_date")))
         .groupBy(*PITCHER_SEASON, "game_date")
@@ -127,7 +132,7 @@ def daily_baselines(pitches: DataFrame) -> DataFrame:
     earlier_days = whole_season.orderBy("game_date").rowsBetween(Window.unboundedPreceding, -1)
     for name, days in (("known", earlier_days), ("final", whole_season)):
         summed = daily.withColumns({total: F.sum(f"_day.{total}").over(days) for total in totals})
-        daily = with_fastballs(summed).select(*daily.columns, F.col("main").alias(name))
+        daily = _with_fastballs(summed).select(*daily.columns, F.col("main").alias(name))
     return daily.drop("_day")
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moundline.operators.materialize import Materialized, materialize
-from moundline.operators.skew import attach
+from moundline.operators.skew import GROUP_ROWS, attach
 from moundline.pitching.baselines import BASELINE_MEASURES, daily_baselines, season_baselines
 from moundline.pitching.pitches import PITCHER_SEASON, all_present, mirrored
 from moundline.pitching.targets import with_target
@@ -52,7 +52,8 @@ def _differences() -> dict[str, Column]:
 
 def baselines_of(pitches: DataFrame) -> Materialized:
     """The `season_baselines` of these pitches, computed once and measured for joining."""
-    return materialize(season_baselines(pitches).select(*PITCHER_SEASON, *BASELINE_MEASURES))
+    counted = season_baselines(pitches).withColumnRenamed("pitch_count", GROUP_ROWS)
+    return materialize(counted.select(*PITCHER_SEASON, *BASELINE_MEASURES, GROUP_ROWS))
 
 
 def with_features(pitches: DataFrame, baselines: Materialized | None = None) -> DataFrame:

@@ -7,8 +7,10 @@ import pytest
 from moundline.catalog import QUERIES
 from moundline.functions.weeks import Week
 from moundline.games.schedule import responses_of_weeks
+from moundline.pitching.features import with_features
 from moundline.sources.tables import read_table
-from tests.support.spark import physical_plan, settings
+from tests.support.builders import pitches
+from tests.support.spark import largest_task_share, physical_plan, settings
 
 
 @pytest.fixture(autouse=True)
@@ -34,6 +36,12 @@ def test_dropping_copies_and_windowing_share_one_shuffle(plan_of, name):
     assert len(re.findall(r"\bExchange", plan_of(name))) == 1
 
 
+@pytest.mark.usefixtures("at_scale")
+def test_no_task_gets_all_pitches_of_a_dominant_pitcher(spark):
+    thrown = pitches(spark, *({"pitcher_id": max(number, 600)} for number in range(900)))
+    assert largest_task_share(with_features(thrown).filter("speed_diff = 0")) < 1 / 2
+
+
 def test_baselines_scan_only_fastballs_and_only_their_columns(plan_of):
     plan = plan_of("fastball_baselines")
     assert "In(pitch_type, [FC,FF,SI])" in plan
