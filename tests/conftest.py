@@ -59,3 +59,8 @@ def skewed_dir(tiny_dir, tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(tiny_dir, tmp_path_factory):
     return hostile_tables.write_empty(tiny_dir, tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def single_dir(tiny_dir, tmp_path_factory):
+    return hostile_tables.write_single(tiny_dir, tmp_path_factory.mktemp("single"))

@@ -27,6 +27,17 @@ def write_empty(source, target):
     return str(target)
 
 
+def write_single(source, target):
+    """Every table with just one row, which has as few nulls as any; the lookup stays whole."""
+    for name in TABLES:
+        table = pq.read_table(Path(source, f"{name}.parquet"))
+        if name != "run_values":
+            fullest = min(table.to_pylist(), key=lambda row: list(row.values()).count(None))
+            table = pa.Table.from_pylist([fullest], table.schema)
+        pq.write_table(table, target / f"{name}.parquet")
+    return str(target)
+
+
 def write_skewed(source, target):
     """Every table shuffled over several files, with nulls, extreme values and very heavy keys."""
     chance = random.Random(7)
