@@ -109,7 +109,7 @@ def sized(side: Materialized) -> DataFrame:
         return F.broadcast(side.frame)
     if side.size_bytes <= broadcast_limit(spark) * shuffle_partitions(spark):
         return side.frame.hint("shuffle_hash")
-    return side.frame
+    return side.frame.hint("merge")
 
 
 def _can_broadcast(side: Materialized) -> bool:

@@ -9,11 +9,11 @@ per period, and a micro-batch reads only the periods that it touches.
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moundline.games.messages import LISTING, usable_messages
-from moundline.operators.materialize import checkpointed, materialize
+from moundline.operators.materialize import materialize
 from moundline.operators.skew import attach
 from moundline.pitching.pitches import all_present
 from moundline.sources.dated_folders import clustered_by, read_folders, write_folders
@@ -24,23 +24,6 @@ _PITCH = ("pitch_id", "game_pk", "pitcher_id", "loaded", "period")
 _COVER = (*LISTING, "period")
 
 
-class _SeenRows:
-    """The rows of one side, in a folder per period and micro-batch."""
-
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self._spark = spark
-        self._path = path
-
-    def add(self, rows: DataFrame, periods: list[int], batch_id: int) -> DataFrame:
-        """Store a micro-batch's rows; return them and their periods' older ones, with `is_new`."""
-        stamped = rows.withColumn("batch_id", F.lit(batch_id))
-        earlier = read_folders(self._spark, self._path, stamped.schema).filter(
-            F.col("period").isin(periods) & (F.col("batch_id") < batch_id)
-        )
-        write_folders(clustered_by(stamped, "period"), self._path, "period", "batch_id")
-        return stamped.unionByName(earlier).withColumn("is_new", F.col("batch_id") == batch_id)
-
-
 def pitch_game_matches(
     pitches: DataFrame,
     messages: DataFrame,
@@ -49,18 +32,16 @@ def pitch_game_matches(
     reach: timedelta = timedelta(days=8),
 ) -> StreamJob:
     """Append each pitch once per listing of its game sent within `reach` of the pitch's arrival."""
-    spark = pitches.sparkSession
-    matches = StoredTable(spark, f"{output_path}/matches")
-    seen_pitches = _SeenRows(spark, f"{output_path}/seen_pitches")
-    seen_covers = _SeenRows(spark, f"{output_path}/seen_covers")
+    matches = StoredTable(pitches.sparkSession, f"{output_path}/matches")
 
     def store(batch: DataFrame, batch_id: int) -> None:
         arrived = materialize(batch, periods=F.collect_set("period"))
-        periods, is_pitch = arrived.figures["periods"], all_present("pitch_id")
-        new_covers = arrived.frame.filter(~is_pitch).groupBy(*_COVER).agg(_widest().alias("cover"))
-        covers = seen_covers.add(checkpointed(new_covers), periods, batch_id)
-        placed = seen_pitches.add(arrived.frame.filter(is_pitch).select(*_PITCH), periods, batch_id)
-        matches.append(_new_matches(placed, covers), load_name(batch_id))
+        is_pitch = all_present("pitch_id")
+        covers = arrived.frame.filter(~is_pitch).groupBy(*_COVER).agg(_widest().alias("cover"))
+        new_rows = arrived.frame.filter(is_pitch).unionByName(covers, allowMissingColumns=True)
+        seen = _remember(new_rows, f"{output_path}/seen", arrived.figures["periods"], batch_id)
+        placed = seen.filter(is_pitch).select(*_PITCH, "is_new")
+        matches.append(_new_matches(placed, seen.filter(~is_pitch)), load_name(batch_id))
 
     micros = reach // timedelta(microseconds=1)
     both = _placed_pitches(pitches, micros).unionByName(
@@ -69,6 +50,16 @@ def pitch_game_matches(
     return StreamJob(both, store, matches.read, output_path)
 
 
+def _remember(rows: DataFrame, path: str, periods: list[int], batch_id: int) -> DataFrame:
+    """Store a micro-batch's rows; return them and their periods' older ones, with `is_new`."""
+    stamped = rows.withColumn("batch_id", F.lit(batch_id))
+    earlier = read_folders(rows.sparkSession, path, stamped.schema).filter(
+        F.col("period").isin(periods) & (F.col("batch_id") < batch_id)
+    )
+    write_folders(clustered_by(stamped, "period"), path, "period", "batch_id")
+    return stamped.unionByName(earlier).withColumn("is_new", F.col("batch_id") == batch_id)
+
+
 def _period(instant: Column, reach: int) -> Column:
     length = F.lit(2 * reach)
     return F.call_function("div", instant - F.pmod(instant, length), length).alias("period")

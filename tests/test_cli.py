@@ -98,9 +98,10 @@ def test_a_query_writes_its_result(spark, tiny_dir, tmp_path):
     assert_matches_sql(spark.read.parquet(str(tmp_path / "leaders")), "run_value_leaders", tiny_dir)
 
 
-def test_any_error_ends_with_a_failure_status(inputs, tmp_path):
-    missing = inputs | {"pitches": tmp_path / "absent"}
-    assert status_of("train", **missing, execution_date=RUN, output=tmp_path) == 1
+def test_the_status_tells_whether_training_failed(inputs, tmp_path):
+    options = inputs | {"execution_date": RUN, "output": tmp_path, "trees": 1}
+    assert status_of("train", **options) == 0
+    assert status_of("train", **options | {"pitches": tmp_path / "absent"}) == 1
 
 
 def test_a_misspelled_date_is_refused_before_anything_runs(tmp_path):
