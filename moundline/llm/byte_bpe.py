@@ -21,6 +21,7 @@ from pyspark.sql.types import BinaryType
 from moundline.llm import pre_tokens
 from moundline.llm.hashing import PerfectHash
 from moundline.llm.kernels import (
+    Pieces,
     bytes_of,
     from_bytes,
     joined_runs,
@@ -29,7 +30,7 @@ from moundline.llm.kernels import (
     text_of,
     with_computed,
 )
-from moundline.llm.pre_tokens import SPACED_PATTERN, Cutter, PreTokens, WorkerCache
+from moundline.llm.pre_tokens import SPACED_PATTERN, Cutter, WorkerCache
 
 # How an id is stored in a packed sequence: as a little-endian unsigned 32-bit integer.
 PACKED_ID = np.dtype("<u4")
@@ -153,7 +154,7 @@ class _Encoder:
         known = pa.concat_arrays([self._whole_ids, merged])
         return joined_runs(known.take(positions[pieces.codes]), pieces.offsets)
 
-    def _split(self, texts: pa.Array) -> PreTokens:
+    def _split(self, texts: pa.Array) -> Pieces:
         if self._pattern.pattern == SPACED_PATTERN:
             return self._cutter.spaced(texts)
         return pre_tokens.from_lists(map(self._pattern.findall, texts.to_pylist()))

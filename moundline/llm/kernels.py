@@ -2,7 +2,7 @@
 
 import pickle
 from collections.abc import Callable, Iterator, Sequence
-from typing import Any
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +18,20 @@ _BATCH_BYTES = 4 << 20
 _SLICE_BYTES = 1 << 20
 
 
+class Pieces(NamedTuple):
+    """Some texts cut into pieces: text `i` has `distinct[codes[offsets[i]:offsets[i + 1]]]`."""
+
+    distinct: pa.Array
+    codes: np.ndarray
+    offsets: np.ndarray
+
+
+def numbered(pieces: pa.Array, offsets: np.ndarray) -> Pieces:
+    """Give equal pieces one code, so that each is hashed or looked up only once."""
+    coded = pieces.dictionary_encode()
+    return Pieces(coded.dictionary, coded.indices.to_numpy(), offsets)
+
+
 def use_small_batches(spark: SparkSession) -> None:
     """Have the session send Python 4 MB at a time, unless its owner has chosen a size.
 
@@ -52,7 +66,8 @@ def with_computed(
     def compute(values: pa.Array) -> pa.Array:
         return pa.concat_arrays([as_struct(kernel(part)) for part in slices(values)])
 
-    replaced = [rows[name] for name in rows.columns if name.lower() in schema.names]
+    added = {name.lower() for name in schema.names}
+    replaced = [rows[name] for name in rows.columns if name.lower() in added]
     return rows.select("*", F.inline(F.array(compute(source)))).drop(*replaced)
 
 

@@ -67,7 +67,7 @@ def train_language_model(
         F.substring(data, (room * part).cast("int") + 1, _SEGMENT_BYTES)
         for part in np.linspace(0, 1, segments_per_document).tolist()
     )
-    sample = balanced_sample(usable, max_documents)
+    sample = balanced_sample(usable, "text", max_documents)
     table = sample.select("label", F.explode(F.array(*segments)).alias("segment")).toArrow()
     if not len(table):
         return LanguageModel((), None)

@@ -7,12 +7,12 @@ several times faster than by a regular expression.
 
 from collections.abc import Callable, Iterable
 from itertools import chain
-from typing import Any, NamedTuple
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
 
-from moundline.llm.kernels import bytes_of, from_bytes, offsets_of
+from moundline.llm.kernels import Pieces, bytes_of, from_bytes, numbered, offsets_of
 
 # The split patterns of byte-level and of word-level BPE vocabularies.
 SPACED_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -24,19 +24,11 @@ _CODE_POINTS = 0x110000
 _LONGEST_CACHED = 64
 
 
-class PreTokens(NamedTuple):
-    """The pre-tokens of some texts: text `i` has `distinct[codes[offsets[i]:offsets[i + 1]]]`."""
-
-    distinct: pa.Array
-    codes: np.ndarray
-    offsets: np.ndarray
-
-
-def from_lists(pieces: Iterable[list[str]]) -> PreTokens:
+def from_lists(pieces: Iterable[list[str]]) -> Pieces:
     """The pre-tokens of texts that are already cut."""
     pieces = list(pieces)
     flat = pa.array(list(chain.from_iterable(pieces)), pa.large_string())
-    return _numbered(flat, offsets_of([*map(len, pieces)]))
+    return numbered(flat, offsets_of([*map(len, pieces)]))
 
 
 class Cutter:
@@ -46,7 +38,7 @@ class Cutter:
         self._classify = classify
         self._classes = np.full(_CODE_POINTS, _UNKNOWN, np.uint8)
 
-    def spaced(self, texts: pa.Array) -> PreTokens:
+    def spaced(self, texts: pa.Array) -> Pieces:
         """The matches of `SPACED_PATTERN`: runs of one class, each with the space before it."""
         text = _Characters(texts)
         classes = self._classes_of(text.points)
@@ -55,9 +47,9 @@ class Cutter:
         cuts[:-2] |= last_blank
         cuts[1:-1] &= ~(last_blank & (text.points[:-1] == ord(" ")))
         text.cut_contractions(cuts)
-        return _numbered(*text.pieces(np.flatnonzero(cuts)))
+        return numbered(*text.pieces(np.flatnonzero(cuts)))
 
-    def words(self, texts: pa.Array) -> PreTokens:
+    def words(self, texts: pa.Array) -> Pieces:
         """The matches of `WORD_PATTERN`: runs of one class, but single numbers and no spaces."""
         text = _Characters(texts)
         classes = self._classes_of(text.points)
@@ -67,7 +59,7 @@ class Cutter:
         positions = np.flatnonzero(cuts)
         pieces, offsets = text.pieces(positions)
         kept = classes[positions[:-1]] != SPACE
-        return _numbered(pieces.filter(kept), offsets_of(kept)[offsets])
+        return numbered(pieces.filter(kept), offsets_of(kept)[offsets])
 
     def _classes_of(self, points: np.ndarray) -> np.ndarray:
         classes = self._classes.take(points)
@@ -108,11 +100,6 @@ class _Characters:
         return pieces, np.searchsorted(bounds, self._offsets)
 
 
-def _numbered(pieces: pa.Array, offsets: np.ndarray) -> PreTokens:
-    coded = pieces.dictionary_encode()
-    return PreTokens(coded.dictionary, coded.indices.to_numpy(), offsets)
-
-
 class WorkerCache(dict):
     """The results of `compute` for short keys; it starts afresh when it holds `capacity`."""
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moundline.llm import byte_bpe, warc
+from moundline.llm.decontamination import find_overlaps
 from moundline.llm.inputs import (
     BYTE_BPE_RANKS,
     WORD_BPE_TOKENIZER,
@@ -13,12 +14,55 @@ from moundline.llm.inputs import (
 )
 from moundline.llm.kernels import text_of
 from moundline.llm.language import identify_language, train_language_model
+from moundline.llm.line_templates import report_template_lines
+from moundline.llm.main_text import extract_main_text, train_block_tree
+from moundline.llm.minhash import Banding
+from moundline.llm.near_duplicates import near_duplicate_groups
+from moundline.llm.page_layouts import labelled_layouts
 from moundline.llm.token_counts import count_tokens, frequent_pre_tokens
+from moundline.llm.toxicity import score_severity, train_severity_model
 from moundline.session import new_workspace
 
 CONTEXT_TOKENS = 2048
 
 
+def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group of near copies, by 80% shared two-word shingles."""
+    return near_duplicate_groups(_documents(spark, sf_dir), Banding(shingle_words=2))
+
+
+def benchmark_overlaps(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many of each document's words come from benchmark items, and from which."""
+    found = find_overlaps(_documents(spark, sf_dir), open_table(spark, sf_dir, "benchmark"))
+    items = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(items, 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def template_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document without its boilerplate lines, and their templates, one to a line."""
+    cleaned = report_template_lines(_documents(spark, sf_dir).select("doc_id", "text"))
+    return cleaned.withColumn("templates", F.array_join("templates", "\n"))
+
+
+def toxicity_severity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's expected severity, and whether it is more likely toxic than not.
+
+    The labels only say toxic or not, so the toxic ones are divided: 0 is clean, 1 mild, 2 severe.
+    """
+    grades = open_table(spark, sf_dir, "labels").select("doc_id", F.col("toxic").alias("grade"))
+    docs = open_table(spark, sf_dir, "documents")
+    scored = score_severity(on_all_cores(docs), train_severity_model(docs, grades, top_grades=2))
+    toxic = F.col("p_toxic") > 0.5
+    return scored.select("doc_id", "severity", "grade", "p_toxic", toxic.alias("toxic"))
+
+
 def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's size in bytes and in tokens, and whether it exceeds a model's context."""
     docs, tokenizer = _documents(spark, sf_dir), tokenizer_file(WORD_BPE_TOKENIZER)
@@ -71,5 +115,12 @@ def warc_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of each page."""
+    tree = train_block_tree(labelled_layouts(spark))
+    pages = extract_main_text(on_all_cores(open_table(spark, sf_dir, "pages")), tree)
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return on_all_cores(open_table(spark, sf_dir, "documents"))

@@ -7,19 +7,17 @@ from moundline.operators.materialize import materialize
 from moundline.operators.skew import GROUP_ROWS, attach
 
 
-def uniform_draw(*columns: Column | str) -> Column:
-    """A number from 0 to 1 that looks random, but is the same whenever a task is run again."""
-    return F.xxhash64(*columns) / 2.0**64 + 0.5
+def balanced_sample(examples: DataFrame, key: str, max_rows: int) -> DataFrame:
+    """At most `max_rows` distinct rows, an equal share for each `label`, chosen by their `key`.
 
-
-def balanced_sample(examples: DataFrame, max_rows: int) -> DataFrame:
-    """At most `max_rows` distinct rows of `label` and `text`, an equal share for each label.
-
-    A label with fewer rows than its share keeps them all. The choice depends on the rows alone, not
-    on their order or partitions, and is made before anything is shuffled.
+    A label with fewer rows than its share keeps them all. `weight` is the number of rows that each
+    chosen one stands for. The choice depends on the rows alone, not on their order or partitions,
+    and is made before they are shuffled.
     """
     sizes = examples.groupBy("label").agg(F.count("*").alias(GROUP_ROWS))
     labels = materialize(sizes.withColumn("size", F.col(GROUP_ROWS)))
-    turn = uniform_draw("text") * F.col("size")
-    chosen = attach(examples, labels, ["label"]).filter(turn * labels.row_count <= max_rows)
-    return chosen.distinct().orderBy(turn, "label").limit(max_rows).select("label", "text")
+    surplus = F.col("size") * labels.row_count / max_rows
+    turn = (F.xxhash64(key) / 2.0**64 + 0.5) * surplus
+    chosen = attach(examples, labels, ["label"]).filter(turn <= 1).distinct()
+    chosen = chosen.orderBy(turn, "label").limit(max_rows)
+    return chosen.select(*examples.columns, F.greatest(surplus, F.lit(1.0)).alias("weight"))

@@ -21,8 +21,8 @@ from tokenizers.pre_tokenizers import PreTokenizer
 
 from moundline.llm import pre_tokens
 from moundline.llm.hashing import PerfectHash
-from moundline.llm.kernels import offsets_of, share, slices, text_of, with_computed
-from moundline.llm.pre_tokens import WORD_PATTERN, Cutter, PreTokens, WorkerCache
+from moundline.llm.kernels import Pieces, offsets_of, share, slices, text_of, with_computed
+from moundline.llm.pre_tokens import WORD_PATTERN, Cutter, WorkerCache
 
 _SUMMARY = pa.schema({"piece": pa.large_string(), "uses": pa.int64()})
 
@@ -109,7 +109,7 @@ class _Steps:
         longest_first = sorted((token.content for token in added), key=len, reverse=True)
         self._special = re.compile("|".join(map(re.escape, longest_first)) or "(?!)")
 
-    def split(self, texts: pa.Array) -> tuple[PreTokens, list[int]]:
+    def split(self, texts: pa.Array) -> tuple[Pieces, list[int]]:
         """The pre-tokens between the special tokens of each text, and the number of those."""
         parts = [self._special.split(text) for text in texts.to_pylist()]
         normal = [[*map(self._normalized, each)] for each in parts]
@@ -123,7 +123,7 @@ class _Steps:
         normalizer = self._tokenizer.normalizer
         return normalizer.normalize_str(text) if normalizer else text
 
-    def _cut(self, texts: list[list[str]]) -> PreTokens:
+    def _cut(self, texts: list[list[str]]) -> Pieces:
         cut = self._tokenizer.pre_tokenizer.pre_tokenize_str
         return pre_tokens.from_lists(
             [piece for part in parts for piece, _ in cut(part)] for parts in texts
@@ -152,7 +152,7 @@ class _WordSteps(_Steps):
         # Unlike Python, the library has no special lower case for a sigma that ends a word.
         return unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
 
-    def _cut(self, texts: list[list[str]]) -> PreTokens:
+    def _cut(self, texts: list[list[str]]) -> Pieces:
         return self._cutter.words(pa.array([*map(" ".join, texts)], pa.large_string()))
 
 
