@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
@@ -136,7 +137,7 @@ class _Encoder:
         ranks = vocabulary.ranks
         ids = np.fromiter(ranks.values(), PACKED_ID)
         self._pattern = regex.compile(vocabulary.pattern)
-        self._cutter = Cutter(_character_class)
+        self._cutter = Cutter(_CharacterClasses())
         self._whole = PerfectHash(pa.array(list(ranks), pa.large_binary()))
         self._whole_ids = from_bytes(ids, np.arange(len(ids) + 1) * PACKED_ID.itemsize)
         self._merged = WorkerCache(
@@ -160,9 +161,22 @@ class _Encoder:
         return pre_tokens.from_lists(map(self._pattern.findall, texts.to_pylist()))
 
 
-def _character_class(character: str) -> int:
-    matching = (kind for pattern, kind in _CLASSES.items() if regex.match(pattern, character))
-    return next(matching, pre_tokens.OTHER)
+class _CharacterClasses:
+    """Tells letters, numbers and spaces by the Unicode version of the rank files' own library.
+
+    That library skips what its pattern does not match, so one with a class as its pattern is a test.
+    """
+
+    def __init__(self) -> None:
+        bare = {"mergeable_ranks": {bytes([n]): n for n in range(256)}, "special_tokens": {}}
+        self._tests = {
+            kind: tiktoken.Encoding(pattern, pat_str=pattern, **bare)
+            for pattern, kind in _CLASSES.items()
+        }
+
+    def __call__(self, character: str) -> int:
+        matching = (kind for kind, test in self._tests.items() if test.encode_ordinary(character))
+        return next(matching, pre_tokens.OTHER)
 
 
 def _unpacked(sequences: pa.Array) -> tuple[np.ndarray, np.ndarray]:
