@@ -19,10 +19,14 @@ class OrdinalModel:
     weights: np.ndarray
     thresholds: np.ndarray
 
+    def scores(self, features: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """The summed weights of each example's features."""
+        return np.bincount(owners_of(offsets), self.weights[features], len(offsets) - 1)
+
     def probabilities(self, features: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Each example's probability of each rank."""
-        scores = np.bincount(owners_of(offsets), self.weights[features], len(offsets) - 1)
-        return -np.diff(_at_least(scores, self.thresholds))
+        at_least = _at_least(self.scores(features, offsets), self.thresholds)
+        return at_least[:, :-1] - at_least[:, 1:]
 
 
 def fit_ordinal(
@@ -47,8 +51,7 @@ def fit_ordinal(
 
     def gradients() -> tuple[np.ndarray, np.ndarray]:
         current = model()
-        scores = np.bincount(owners, current.weights[features], len(ranks))
-        at_least = _at_least(scores, current.thresholds)
+        at_least = _at_least(current.scores(features, offsets), current.thresholds)
         reaches, exceeds = at_least[rows, ranks], at_least[rows, ranks + 1]
         by_scores = importance * (reaches + exceeds - 1)
         by_weights = np.bincount(features, by_scores[owners], len(spreads))

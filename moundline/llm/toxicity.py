@@ -10,7 +10,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moundline.llm.hashing import hash_strings
@@ -18,11 +18,11 @@ from moundline.llm.kernels import offsets_of, text_of, with_computed
 from moundline.llm.ordinal import OrdinalModel, fit_ordinal
 from moundline.llm.sampling import balanced_sample
 from moundline.llm.words import distinct_per_text, split_terms
-from moundline.operators.materialize import Materialized, materialize
+from moundline.operators.materialize import materialize
 from moundline.session import shuffle_partitions
 
 _STEM_LENGTHS = (4, 6)
-# A feature is used if the mean grade of its documents is this many standard errors off the whole's.
+# A feature is used if its documents pass some threshold at a rate this many standard errors off.
 _MIN_EVIDENCE = 3.0
 # The prior spread of a weight grows with the evidence beyond that, so flukes stay near zero.
 _SPREAD_PER_EVIDENCE = 3.0
@@ -62,17 +62,13 @@ def train_severity_model(
     texts = docs.select(F.col(id_col).alias("id"), text_of(text_col).alias("text"))
     rated = texts.join(sample, "id").groupBy("text")
     rated = rated.agg(F.max("label").alias("grade"), F.max_by("weight", "label").alias("weight"))
-    examples = materialize(
-        rated.repartition(shuffle_partitions(docs.sparkSession), "text"),
-        mean=F.avg("grade"),
-        lowest=F.min("grade"),
-        highest=F.max("grade"),
-    )
-    if examples.figures["lowest"] == examples.figures["highest"]:
-        only = np.array([examples.figures["lowest"] or 0])
+    rated = rated.repartition(shuffle_partitions(docs.sparkSession), "text")
+    examples = materialize(rated, grades=F.collect_set("grade"))
+    if len(examples.figures["grades"]) < 2:
+        only = np.array(examples.figures["grades"] or [0])
         return SeverityModel(only, np.empty(0, np.uint64), OrdinalModel(np.empty(0), np.empty(0)))
 
-    features, evidence = _telling_features(examples, max_features)
+    features, evidence = _telling_features(examples.frame, max_features)
 
     def kernel(texts: pa.Array) -> list[pa.Array]:
         numbers, offsets = _present(texts, features)
@@ -116,7 +112,7 @@ def score_severity(docs: DataFrame, model: SeverityModel, text_col: str = "text"
     return with_computed(docs, text_of(text_col), kernel, fields)
 
 
-def _telling_features(examples: Materialized, count: int) -> tuple[np.ndarray, np.ndarray]:
+def _telling_features(examples: DataFrame, count: int) -> tuple[np.ndarray, np.ndarray]:
     """The ascending hashes of the features most tied to the grade, and the evidence for each.
 
     The evidence is the root of a likelihood ratio, which unlike a z-score does not overrate words
@@ -129,15 +125,19 @@ def _telling_features(examples: Materialized, count: int) -> tuple[np.ndarray, n
         numbers, offsets = distinct_per_text(ranks[codes].ravel(), offsets)
         return [pa.ListArray.from_arrays(offsets, distinct[numbers].view(np.int64))]
 
-    listed = with_computed(examples.frame, F.col("text"), kernel, "features array<long>")
-    lowest, mean = examples.figures["lowest"], examples.figures["mean"]
-    span = examples.figures["highest"] - lowest
-    own, overall = (F.avg("grade") - lowest) / span, (mean - lowest) / span
-    divergence = sum(
-        F.coalesce(seen * F.log(seen / expected), F.lit(0.0))
-        for seen, expected in ((own, overall), (1 - own, 1 - overall))
-    )
-    evidence = F.round(F.sqrt(2 * F.count("*") * F.abs(divergence)), 6)
+    listed = with_computed(examples, F.col("text"), kernel, "features array<long>")
+    sizes = dict(examples.groupBy("grade").count().collect())
+
+    def divergence(threshold: int) -> Column:
+        own = F.count_if(F.col("grade") > threshold) / F.count("*")
+        overall = sum(size for grade, size in sizes.items() if grade > threshold) / sum(sizes.values())
+        return sum(
+            F.coalesce(seen * F.log(seen / expected), F.lit(0.0))
+            for seen, expected in ((own, overall), (1 - own, 1 - overall))
+        )
+
+    strongest = F.greatest(F.lit(0.0), *map(divergence, sorted(sizes)[:-1]))
+    evidence = F.round(F.sqrt(2 * F.count("*") * strongest), 6)
     best = (
         listed.select("grade", F.explode("features").alias("feature"))
         .groupBy("feature")
