@@ -5,6 +5,7 @@ would have to be put together again by a shuffle of all their text.
 """
 
 from collections.abc import Sequence
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -29,19 +30,31 @@ def decide(tree: Tree, features: Sequence[float]) -> bool:
     return tree
 
 
-def grow(features: np.ndarray, labels: np.ndarray, max_depth: int, min_leaf: int) -> Tree:
-    """Split greedily by Gini impurity. A tie goes to the first feature, and a tied leaf says no."""
-    majority = bool(2 * labels.sum() > len(labels))
-    if not max_depth or len(labels) < 2 * min_leaf or (labels == majority).all():
-        return majority
-    cuts = (_best_cut(column, labels, min_leaf) for column in features.T)
-    feature, (impurity, threshold) = min(enumerate(cuts), key=lambda cut: cut[1][0])
-    if np.isinf(impurity):
-        return majority
-    low = features[:, feature] <= threshold
-    at_most = grow(features[low], labels[low], max_depth - 1, min_leaf)
-    above = grow(features[~low], labels[~low], max_depth - 1, min_leaf)
-    return at_most if at_most is above else Split(feature, threshold, at_most, above)
+def grow(
+    features: np.ndarray, labels: np.ndarray, max_depth: int, min_leaf: int, leaf_cost: float = 0
+) -> Tree:
+    """Split greedily by Gini impurity, and prune what saves no more than `leaf_cost` errors a leaf.
+
+    A tie goes to the first feature, and a tied leaf says no.
+    """
+
+    def subtree(rows: np.ndarray, depth: int) -> tuple[Tree, float]:
+        yes = int(labels[rows].sum())
+        errors = min(yes, len(rows) - yes)
+        leaf = 2 * yes > len(rows), errors + leaf_cost
+        if depth == max_depth or len(rows) < 2 * min_leaf or errors <= leaf_cost:
+            return leaf
+        cuts = (_best_cut(column, labels[rows], min_leaf) for column in features[rows].T)
+        feature, (impurity, threshold) = min(enumerate(cuts), key=lambda cut: cut[1][0])
+        if np.isinf(impurity):
+            return leaf
+        low = features[rows, feature] <= threshold
+        at_most, low_cost = subtree(rows[low], depth + 1)
+        above, high_cost = subtree(rows[~low], depth + 1)
+        split = Split(feature, threshold, at_most, above), low_cost + high_cost
+        return min(leaf, split, key=itemgetter(1))
+
+    return subtree(np.arange(len(labels)), 0)[0]
 
 
 def _best_cut(values: np.ndarray, labels: np.ndarray, min_leaf: int) -> tuple[float, float]:

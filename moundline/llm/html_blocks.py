@@ -24,7 +24,7 @@ FEATURES = (
     "in_furniture",
     "in_article",
     "near_title",
-    "in_densest",
+    "container_words",
 )
 
 _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
@@ -109,8 +109,11 @@ def page_blocks(html: str) -> list[Block]:
     _spread_furniture(parser.elements, runs)
     weights = [0 if run.innermost.furniture else _plain_words(run) for run in runs]
     marked = any(run.holder.article and weight for run, weight in zip(runs, weights, strict=True))
-    densest = _densest(runs, weights)
-    titled = _around_title(runs, weights, marked) or densest
+    containers, totals = _containers(runs), Counter()
+    for container, weight in zip(containers, weights, strict=True):
+        totals[container] += weight
+    densest = max(totals, key=totals.get) if any(weights) else _Element("", None, 0)
+    titled = _inside(_whole_article(_around_title(runs, weights, marked, densest)))
     shallow = [(0, 0.0), *((run.words, run.link_density) for run in runs), (0, 0.0)]
 
     def features(number: int, run: _Run) -> tuple[float, ...]:
@@ -123,7 +126,7 @@ def page_blocks(html: str) -> list[Block]:
             run.innermost.furniture,
             (1 if run.holder.article else -1) if marked else 0,
             number in titled,
-            number in densest,
+            totals[containers[number]] / (totals[densest] or 1),
         )
 
     return [Block(run.text, tuple(map(float, features(at, run)))) for at, run in enumerate(runs)]
@@ -143,33 +146,51 @@ def _spread_furniture(elements: list[_Element], runs: list[_Run]) -> None:
         element.furniture = element.parent.furniture or (element.furniture and not wrapper)
 
 
-def _densest(runs: list[_Run], weights: list[float]) -> range:
-    """The blocks inside the element whose own paragraphs, lists and tables have the most words."""
-    totals, containers = Counter(), {}
-    for run, weight in zip(runs, weights, strict=True):
+def _containers(runs: list[_Run]) -> list[_Element]:
+    """For each block, the element among whose own paragraphs, lists and tables it stands."""
+    found, known = [], {}
+    for run in runs:
         passed, element = [], run.holder
         while element.parent and (element.tag in _PROSE or len(_inside(element)) == 1):
             passed.append(element)
-            element = containers.get(element, element.parent)
-        containers.update(dict.fromkeys(passed, element))
-        totals[element] += weight
-    return _inside(max(totals, key=totals.get)) if any(weights) else range(0)
+            element = known.get(element, element.parent)
+        known.update(dict.fromkeys(passed, element))
+        found.append(element)
+    return found
 
 
-def _around_title(runs: list[_Run], weights: list[float], marked: bool) -> range:
-    """The blocks inside the smallest element that has the title and a quarter of the other text."""
+def _around_title(
+    runs: list[_Run], weights: list[float], marked: bool, densest: _Element
+) -> _Element:
+    """The smallest element that has the title and a quarter of the other text, else the densest.
+
+    The title is the `<h1>` closest to the densest text. Where no article is marked, one that only
+    the whole page has in common with that text is the name of the site.
+    """
     titles = [
         number
         for number, run in enumerate(runs)
         if run.holder.tag == "h1" and (run.holder.article if marked else weights[number])
     ]
     if not titles:
-        return range(0)
-    others = [0, *accumulate(weight * (at != titles[0]) for at, weight in enumerate(weights))]
-    element = runs[titles[0]].holder
-    while 4 * (others[element.end_run] - others[element.first_run]) < others[-1]:
+        return densest
+    title = min(titles, key=lambda number: abs(number - densest.first_run))
+    others = [0, *accumulate(weight * (at != title) for at, weight in enumerate(weights))]
+    element = runs[title].holder
+    while 4 * (held := others[element.end_run] - others[element.first_run]) < others[-1]:
+        if held and element.tag == "article":
+            break
         element = element.parent
-    return _inside(element)
+    apart = densest.first_run - title > 1 and len(_inside(element)) == len(runs)
+    return densest if apart and not marked else element
+
+
+def _whole_article(part: _Element) -> _Element:
+    """The `<article>` that an element lies in, or else the element itself."""
+    around = part
+    while around and around.tag != "article":
+        around = around.parent
+    return around or part
 
 
 def _inside(element: _Element) -> range:

@@ -37,7 +37,11 @@ def labelled_blocks(pages: DataFrame) -> DataFrame:
 
 
 def train_block_tree(
-    pages: DataFrame, max_blocks: int = 50_000, max_depth: int = 8, min_leaf: int = 10
+    pages: DataFrame,
+    max_blocks: int = 50_000,
+    max_depth: int = 8,
+    min_leaf: int = 10,
+    leaf_cost: float = 6,
 ) -> Tree:
     """Learn from pages with `html` and `main_text`, using at most `max_blocks` of their blocks.
 
@@ -46,7 +50,7 @@ def train_block_tree(
     blocks = labelled_blocks(pages).orderBy(F.xxhash64("features"), "main").limit(max_blocks)
     table = blocks.toArrow()
     features = table["features"].combine_chunks().flatten().to_numpy().reshape(-1, len(FEATURES))
-    return grow(features, table["main"].to_numpy(), max_depth, min_leaf)
+    return grow(features, table["main"].to_numpy(), max_depth, min_leaf, leaf_cost)
 
 
 def main_text(html: str, tree: Tree) -> str:

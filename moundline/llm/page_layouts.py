@@ -4,6 +4,7 @@ Block features ignore what the words are, so the pages vary only in what matters
 their parts, their links, their order, and how much the markup gives away.
 """
 
+from itertools import batched
 from random import Random
 
 import pyarrow as pa
@@ -24,6 +25,8 @@ _PART_TAGS = {
     "comments": "section",
     "footer": "footer",
 }
+# Parts that may interrupt an article. Without markup nobody could tell them from its paragraphs.
+_INSERTS = ("advert", "newsletter", "notice", "sidebar")
 
 
 def labelled_layouts(spark: SparkSession, count: int = 450, seed: int = 0) -> DataFrame:
@@ -42,9 +45,13 @@ class _Page:
         self._paragraph_tag = "div" if self._chance(0.15) else "p"
 
     def html(self) -> str:
-        before = self._parts(0.6, "notice", "header", "menu", "advert") + self._parts(0.2, "sidebar")
-        column = self._article() + self._parts(0.4, "share", "related", "newsletter", "comments")
-        after = self._parts(0.5, "sidebar", "advert", "notice") + self._parts(0.9, "footer")
+        fullness = self._random.choice([0.1, 0.5, 0.5, 0.8])
+        before = self._parts(fullness, "notice", "header", "menu", "advert")
+        before += self._parts(fullness / 3, "sidebar") + self._unnamed("notice", "advert")
+        column = self._article() + self._unnamed("comments")
+        column += self._parts(fullness, "share", "related", "newsletter", "comments")
+        after = self._unnamed("sidebar", "notice")
+        after += self._parts(fullness, "sidebar", "menu", "advert", "notice", "footer")
         tag = "main" if self._style == "tags" and self._chance(0.5) else "div"
         return f"<html><body>{before}<{tag}>{column}</{tag}>{after}</body></html>"
 
@@ -58,10 +65,11 @@ class _Page:
             pieces.append(title)
         body = [self._paragraph(1 if self._style == "tags" else 25)]
         for _ in range(self._random.choice([0, 1, 2, 4, 6, 9, 14])):
-            body.append(self._parts(0.05, *(("advert", "newsletter") if marked else ()), "related"))
+            body.append(self._parts(0.05, *(_INSERTS if marked else ()), "related"))
             body.append(self._element())
-        if self._chance(0.15):
-            body = [f"<div>{''.join(body[at : at + 6])}</div>" for at in range(0, len(body), 6)]
+        if self._chance(0.4 if self._style == "tags" else 0.15):
+            step = self._random.choice([2, 4, 6])
+            body[1:] = [f"<div>{''.join(run)}</div>" for run in batched(body[1:], step)]
         pieces.append(f"<div>{''.join(body)}</div>" if self._chance(0.3) else "".join(body))
         pieces.append(self._parts(0.25, "share", *(("comments", "footer") if marked else ())))
         tag = "article" if self._style == "tags" else "div"
@@ -103,13 +111,11 @@ class _Page:
         if self._style == "bare" or unnamed:
             return f"<div>{inner}</div>"
         tag = _PART_TAGS[kind] if self._style == "tags" else "div"
-        beside = self._parts_unnamed() if kind in ("sidebar", "menu") else ""
-        return f"<{tag} class='{kind}'>{inner}</{tag}>{beside}"
+        return f"<{tag} class='{kind}'>{inner}</{tag}>"
 
-    def _parts_unnamed(self) -> str:
+    def _unnamed(self, *kinds: str) -> str:
         """Even well-marked pages have parts whose names mean nothing to a stranger."""
-        kind = self._random.choice(["notice", "advert", "comments"])
-        return f"<div>{self._content(kind)}</div>" if self._chance(0.3) else ""
+        return "".join(f"<div>{self._content(kind)}</div>" for kind in kinds if self._chance(0.15))
 
     def _content(self, kind: str) -> str:
         heading = f"<h3>{self._other(1, 3)}</h3>" if self._chance(0.5) else ""
@@ -125,15 +131,15 @@ class _Page:
             case "related":
                 return heading + self._links(3, 12)
             case "sidebar":
-                return f"{heading}<p>{self._other(8, 60)}</p>{self._links(1, 8)}"
+                return f"{heading}<p>{self._other(8, 100)}</p>{self._links(1, 8)}"
             case "comments":
                 posts = (
-                    f"<div><div>{self._other(1, 5)}</div><p>{self._other(3, 70)}</p></div>"
+                    f"<div><div>{self._other(1, 5)}</div><p>{self._other(3, 200)}</p></div>"
                     for _ in self._times(1, 5)
                 )
                 return heading + "".join(posts)
             case "advert":
-                return self._link(3, 15) if self._chance(0.4) else self._other(1, 30)
+                return self._link(3, 15) if self._chance(0.4) else self._other(1, 60)
             case _:
                 link = self._link(1, 3) if self._chance(0.5) else ""
                 return f"<p>{self._other(4, 50)}{link}</p>"
