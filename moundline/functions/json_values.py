@@ -2,34 +2,72 @@
 
 `from_json` accepts single quotes and trailing text, cannot tell a broken document from one without
 the wanted keys, and lets one odd list element void its neighbours. A variant keeps each value's
-own type, so every field can be judged by itself.
+own type, so every field can be judged by itself. The few texts that Spark would refuse or alter are
+read once more in Python; all others stay in the JVM.
 """
 
+from collections.abc import Callable, Collection
+from functools import partial
+from typing import Any
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, IntegralType
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType, IntegralType, StringType
+
+from moundline.functions.json_text import within_limits
+
+# Says whether the text behind a variant had to be read by `json_text`.
+REREAD = "_reread"
 
 # A variant holds integers as BIGINT and, beyond that range, as decimals of 19 digits or more.
 _INTEGER_TYPES = ("BIGINT", *(f"DECIMAL({digits},0)" for digits in range(19, 39)))
 
 
-def with_json_object(frame: DataFrame, name: str, source: Column) -> DataFrame:
+def with_json_object(
+    frame: DataFrame, name: str, source: Column, text_keys: Collection[str] = ()
+) -> DataFrame:
     """Add `name`: text or UTF-8 bytes as a variant, or null if they are not one JSON object.
 
-    The session is told to let the last of several equal keys count, as JSON readers commonly do;
-    by default Spark refuses such an object.
+    Of repeated keys the last counts. A number, list or object under one of `text_keys` becomes a
+    string that holds its JSON text, with every digit as it was written. `REREAD` is added too.
     """
-    frame.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    text = source.cast("string")
+    text = F.try_validate_utf8(source.cast("string"))
     # Spark stops reading after the first value. Closing the text with a seal derived from it
     # proves, when the seal comes out second, that nothing else followed that value.
-    seal = F.xxhash64(text)
+    seal = F.xxhash64(source)
     sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
-    parsed = frame.withColumn(name, F.try_parse_json(F.try_validate_utf8(sealed)))
+    parsed = frame.withColumn(name, F.try_parse_json(sealed))
     intact = is_object(F.col(name), "$[0]") & (F.try_variant_get(name, "$[1]", "bigint") == seal)
     document = F.when(intact, F.try_variant_get(name, "$[0]", "variant"))
     # Filters are not pushed through a generator, so none of them parses the text once more.
-    return parsed.withColumn(name, F.explode(F.array(document)))
+    parsed = parsed.withColumn(name, F.explode(F.array(document)))
+
+    doubtful = F.col(name).isNull()
+    if text_keys:
+        # A letter of a key may be written as an escape, which only parsing can see through.
+        doubtful |= text.rlike(rf'"(?:{"|".join(text_keys)})"\s*:\s*[-\d\[{{]|\\u00[4-7]')
+    rewrite = partial(within_limits, text_keys=text_keys)
+    tamed = parsed.withColumn(REREAD, for_rare_texts(rewrite, F.when(doubtful, text), StringType()))
+    settled = F.struct(
+        F.coalesce(F.try_parse_json(REREAD), F.col(name)).alias(name),
+        F.col(REREAD).isNotNull().alias(REREAD),
+    )
+    return tamed.select(*frame.columns, F.inline(F.array(settled)))
+
+
+def for_rare_texts(function: Callable[[str], Any], text: Column, result: DataType) -> Column:
+    """A Python function of a column that is nearly always null, and then null itself."""
+    arrow_type = to_arrow_type(result)
+
+    @F.arrow_udf(result)
+    def applied(texts: pa.Array) -> pa.Array:
+        if texts.null_count == len(texts):
+            return pa.nulls(len(texts), arrow_type)
+        return pa.array([function(each) if each else None for each in texts.to_pylist()], arrow_type)
+
+    return applied(text)
 
 
 def is_object(value: Column, path: str = "$") -> Column:
@@ -55,15 +93,5 @@ def typed_field(value: Column, path: str, kind: DataType) -> Column:
     return converted
 
 
-def text_field(value: Column, source: Column, path: str) -> Column:
-    """The string at `path`, unescaped, or the JSON text of any other value that is not null.
-
-    That text is cut from the `source` of the variant, which itself sorts keys and trims numbers.
-    """
-    converted = F.try_variant_get(value, path, "string")
-    rewritten = converted.rlike(r"^[-\d\[{]") & (_type_at(value, path) != "STRING")
-    return F.when(rewritten, F.get_json_object(source, path)).otherwise(converted)
-
-
 def _type_at(value: Column, path: str) -> Column:
     return F.schema_of_variant(F.try_variant_get(value, path, "variant"))

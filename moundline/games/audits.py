@@ -1,12 +1,13 @@
 """Checks on the way of a game from the schedule service into the message log."""
 
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
-from moundline.functions.json_values import is_integer, with_json_object
+from moundline.functions.json_text import field_kinds
+from moundline.functions.json_values import REREAD, for_rare_texts, is_integer, with_json_object
 from moundline.functions.weeks import Week
 from moundline.games.messages import declared_fields, parse_messages, with_game_json
 from moundline.games.schedule import (
@@ -17,20 +18,10 @@ from moundline.games.schedule import (
     with_document,
 )
 from moundline.operators.frames import literal_frame
-from moundline.operators.materialize import materialize
 from moundline.operators.ordered import OrderedGroups, max_before
 
 _MICROS_PER_SECOND = 1_000_000
 
-# The JSON type behind each type of variant; all others are numbers.
-_JSON_TYPES = {
-    "OBJECT": "object",
-    "ARRAY": "array",
-    "STRING": "string",
-    "BOOLEAN": "boolean",
-    "VOID": "null",
-}
-
 
 def fetch_results(responses: DataFrame, weeks: Sequence[Week]) -> DataFrame:
     """For each week's run, how its schedule requests ended; zeros where it made none."""
@@ -128,21 +119,24 @@ def field_census(messages: DataFrame) -> DataFrame:
 
     Messages are first grouped by their shape, so that only one example of each is taken apart.
     """
+    text = F.col("msg_value").cast("string")
+    # The variant of a text that was read again may lack parts of it, so that text is its own shape.
+    shape = F.when(F.col(REREAD), text).otherwise(F.schema_of_variant("game"))
     shapes = (
         with_game_json(messages)
         .filter(F.col("game").isNotNull())
-        .groupBy(F.schema_of_variant("game").alias("shape"))
+        .groupBy(F.sha2(shape, 256))
         .agg(
             F.count("*").alias("message_count"),
             F.min("msg_timestamp").alias("first_seen"),
             F.max("msg_timestamp").alias("last_seen"),
-            F.any_value("game").alias("value"),
+            F.any_value(text).alias("example"),
         )
-        .withColumn("shape", F.sha2("shape", 256))
     )
+    kinds = DataType.fromDDL("array<struct<path: string, json_type: string>>")
+    fields = for_rare_texts(lambda each: list(set(field_kinds(each))), F.col("example"), kinds)
     return (
-        _nested_fields(shapes)
-        .distinct()
+        shapes.select("message_count", "first_seen", "last_seen", F.inline(fields))
         .groupBy("path", "json_type")
         .agg(
             F.sum("message_count").alias("message_count"),
@@ -151,30 +145,3 @@ def field_census(messages: DataFrame) -> DataFrame:
         )
         .withColumn("declared", F.col("path").isin(*declared_fields()))
     )
-
-
-def _nested_fields(objects: DataFrame) -> DataFrame:
-    """Turn the object in `value` into a row per key at any depth, one level at a time."""
-    kept = [name for name in objects.columns if name != "value"]
-    members = F.explode(F.try_variant_get("value", "$", "map<string,variant>"))
-    is_parent = F.col("json_type") == "object"
-    parents = objects.withColumn("path", F.lit(None).cast("string"))
-    levels = []
-    while True:
-        fields = parents.select(*kept, "path", members).select(
-            *kept,
-            F.concat_ws(".", "path", "key").alias("path"),
-            _json_type(F.col("value")).alias("json_type"),
-            "value",
-        )
-        level = materialize(fields, parents=F.count_if(is_parent))
-        levels.append(level.frame.drop("value"))
-        if not level.figures["parents"]:
-            return reduce(DataFrame.unionByName, levels)
-        parents = level.frame.filter(is_parent)
-
-
-def _json_type(value: Column) -> Column:
-    names = F.create_map(*(F.lit(text) for pair in _JSON_TYPES.items() for text in pair))
-    variant_type = F.substring_index(F.schema_of_variant(value), "<", 1)
-    return F.coalesce(F.try_element_at(names, variant_type), F.lit("number"))

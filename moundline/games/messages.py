@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType, TimestampType
 
-from moundline.functions.json_values import text_field, typed_field, with_json_object
+from moundline.functions.json_values import REREAD, typed_field, with_json_object
 from moundline.functions.text_values import strict_cast
 from moundline.schemas import GAME
 
@@ -22,6 +22,9 @@ GAME_COLUMNS = (
 # What makes a listing of a game; a message that repeats all four is a resend.
 LISTING = ("game_pk", "game_time", "away_team_id", "home_team_id")
 
+# The keys whose values are read as text, whatever their JSON type.
+TEXT_KEYS = ("name", "gameDate", "detailedState")
+
 POSITION = ("msg_partition", "msg_offset")
 
 # Sorts messages from oldest to newest.
@@ -43,21 +46,22 @@ def game_field(game: Column, path: str) -> Column:
     return typed_field(game, f"$.{path}", declared_fields()[path])
 
 
-def game_columns(game: Column, source: Column) -> dict[str, Column]:
-    """The `GAME_COLUMNS` of a game parsed from `source`; a flawed field alone becomes null."""
+def game_columns(game: Column) -> dict[str, Column]:
+    """The `GAME_COLUMNS` of a game parsed with `TEXT_KEYS`; a flawed field alone becomes null."""
     columns = {
         "game_pk": game_field(game, "gamePk"),
         "game_time": strict_cast(game_field(game, "gameDate"), TimestampType()),
     }
     for side in ("away", "home"):
         columns[f"{side}_team_id"] = game_field(game, f"teams.{side}.team.id")
-        columns[f"{side}_team_name"] = text_field(game, source, f"$.teams.{side}.team.name")
+        columns[f"{side}_team_name"] = game_field(game, f"teams.{side}.team.name")
     return columns
 
 
 def with_game_json(messages: DataFrame, topic: str = GAME_TOPIC) -> DataFrame:
     """The messages of a topic with their value as the variant `game`, null if it is unreadable."""
-    return with_json_object(messages.filter(F.col("topic") == topic), "game", F.col("msg_value"))
+    of_topic = messages.filter(F.col("topic") == topic)
+    return with_json_object(of_topic, "game", F.col("msg_value"), TEXT_KEYS)
 
 
 def parse_messages(messages: DataFrame, topic: str = GAME_TOPIC, **further: Column) -> DataFrame:
@@ -71,9 +75,9 @@ def parse_messages(messages: DataFrame, topic: str = GAME_TOPIC, **further: Colu
         .when(F.col("game_time").isNull(), "no_time")
         .otherwise("ok")
     )
-    declared = game_columns(F.col("game"), F.col("msg_value").cast("string"))
+    declared = game_columns(F.col("game"))
     decoded = with_game_json(messages, topic).withColumns(declared | further)
-    return decoded.withColumn("status", status).drop("game")
+    return decoded.withColumn("status", status).drop("game", REREAD)
 
 
 def is_ok() -> Column:
@@ -92,6 +96,6 @@ def message_payloads(messages: DataFrame, topic: str = GAME_TOPIC) -> DataFrame:
     return with_game_json(messages, topic).select(
         "topic",
         game_field(game, "gamePk").alias("game_pk"),
-        text_field(game, payload, "$.gameDate").alias("game_date_text"),
+        game_field(game, "gameDate").alias("game_date_text"),
         payload.alias("payload"),
     )

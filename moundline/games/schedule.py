@@ -4,22 +4,28 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StringType
+from pyspark.sql.types import ArrayType, DateType, StringType
 
+from moundline.functions.json_text import parse_object
 from moundline.functions.json_values import (
+    REREAD,
     elements,
+    for_rare_texts,
     is_object,
-    text_field,
     typed_field,
     with_json_object,
 )
 from moundline.functions.text_values import strict_cast
 from moundline.functions.weeks import DAYS_PER_WEEK, Week
-from moundline.games.messages import game_columns
+from moundline.games.messages import TEXT_KEYS, game_columns
 
 _TOP_LEVEL_SPORT = 1
 _HTTP_OK = 200
 
+# What Spark's parser may not write back as it was: a number with an exponent or many digits, and
+# the escape for half of a character.
+_FRAGILE = r"[:,\[]\s*-?(?:[\d.]{16}|[\d.]+[eE])|\\u[dD][89a-fA-F]"
+
 
 def is_top_level() -> Column:
     """Whether a response is about the top level of the sport, the only one that is published."""
@@ -38,7 +44,7 @@ def responses_of_weeks(responses: DataFrame, weeks: Sequence[Week]) -> DataFrame
 def with_document(responses: DataFrame) -> DataFrame:
     """Add the parsed `document`, or where there is none the `problem`: failed or unreadable."""
     succeeded = F.col("http_status").eqNullSafe(_HTTP_OK)
-    parsed = with_json_object(responses, "document", F.when(succeeded, F.col("body")))
+    parsed = with_json_object(responses, "document", F.when(succeeded, F.col("body")), TEXT_KEYS)
     problem = F.when(~succeeded, "failed").when(F.col("document").isNull(), "unreadable")
     return parsed.withColumn("problem", problem)
 
@@ -55,7 +61,12 @@ def game_count() -> Column:
 
 
 def game_texts() -> Column:
-    """The JSON text of each game object that a `document` lists.
+    """The JSON text of each game object that a `document` lists."""
+    return F.array_compact(F.flatten(game_texts_by_place()))
+
+
+def game_texts_by_place() -> Column:
+    """For each entry of a `document`, the JSON text of each of its games that is an object.
 
     The text is cut from the body, because a variant would write the number `12.0` back as `12`
     and so turn an unusable id into a usable one. The variant tells which elements are objects.
@@ -70,17 +81,27 @@ def game_texts() -> Column:
             texts_in(entry_text, "games"),
             lambda game, text: F.when(is_object(game), text),
         )
-        return F.coalesce(F.array_compact(objects), F.array())
+        return F.coalesce(objects, F.array())
 
-    entries = elements(F.col("document"), "$.dates")
-    return F.flatten(F.zip_with(entries, texts_in(F.col("body"), "dates"), games_of))
+    def cut_exactly(text: str) -> list[list[str | None]]:
+        return [
+            [text[g.start : g.end] if g.kind == "object" else None for g in entry.listed("games")]
+            for entry in parse_object(text).listed("dates")
+        ]
 
+    body, document = F.col("body"), F.col("document")
+    fragile = F.when(document.isNotNull() & (F.col(REREAD) | body.rlike(_FRAGILE)), body)
+    exact = for_rare_texts(cut_exactly, fragile, ArrayType(ArrayType(StringType())))
+    usual = F.zip_with(elements(document, "$.dates"), texts_in(body, "dates"), games_of)
+    return F.coalesce(exact, usual)
 
-def listed_games(responses: DataFrame) -> DataFrame:
-    """One typed row for each game object in a successful response, with its place there."""
+
+def listed_games(responses: DataFrame, *further: str) -> DataFrame:
+    """One typed row for each game object in a successful response, with its place there.
+
+    `further` columns of the response come along.
+    """
     entry, game = F.col("entry"), F.col("game")
-    place = F.format_string("$.dates[%d].games[%d]", "date_pos", "game_pos")
-    source = F.call_function("get_json_object", F.col("body"), place)
     entries = with_document(responses.filter(F.col("http_status") == _HTTP_OK)).select(
         "*", F.posexplode(elements(F.col("document"), "$.dates")).alias("date_pos", "entry")
     )
@@ -93,6 +114,7 @@ def listed_games(responses: DataFrame) -> DataFrame:
         "date_pos",
         "game_pos",
         "schedule_date",
-        *(column.alias(name) for name, column in game_columns(game, source).items()),
-        text_field(game, source, "$.status.detailedState").alias("game_state"),
+        *(column.alias(name) for name, column in game_columns(game).items()),
+        typed_field(game, "$.status.detailedState", StringType()).alias("game_state"),
+        *further,
     )

@@ -3,9 +3,12 @@
 import json
 from datetime import datetime
 
-from moundline.games.messages import GAME_COLUMNS, parse_messages
+from moundline.functions.json_values import REREAD
+from moundline.games.audits import field_census
+from moundline.games.messages import GAME_COLUMNS, parse_messages, with_game_json
 from tests.support.builders import game, messages
 from tests.support.compare import column_of, rows_of
+from tests.support.spark import physical_plan
 
 
 def parsed(spark, column, *values):
@@ -56,3 +59,29 @@ def test_names_are_unescaped_and_other_values_keep_their_json_text(spark):
 
 def test_other_topics_are_left_out(spark):
     assert parse_messages(messages(spark, game(), topic=["Weekly_Game_Data"])).isEmpty()
+
+
+def test_a_name_that_is_no_string_keeps_every_digit_and_its_last_value(spark):
+    numbers = ["1e2", "1.50", "-0", "12345678901234567890.123"]
+    members = [*(f'"name":{text}' for text in numbers), '"name":"Old","name":12']
+    members += ['"n\\u0061me": [1.0, "a b"]']
+    values = ['{"teams": {"home": {"team": {' + text + "}}}}" for text in members]
+    assert parsed(spark, "home_team_name", *values) == [*numbers, "12", '[1.0,"a b"]']
+
+
+def test_a_well_formed_game_is_usable_whatever_the_size_of_its_other_fields(spark):
+    oversized = ["9" * 1200, "[" * 1100 + "]" * 1100, '{"%s": 0}' % ("k" * 60_000)]
+    oversized += ['"%s"' % ("x" * 21_000_000), "[" * 1100 + "]" * 1099]
+    values = [json.dumps(game())[:-1] + f', "unknown": {text}}}' for text in oversized]
+    assert parsed(spark, "status", *values) == ["ok"] * 4 + ["corrupt"]
+
+
+def test_ordinary_messages_are_not_read_in_python(spark):
+    games = with_game_json(messages(spark, game(), '{"a": 1, "a": 2}'))
+    assert column_of(games, REREAD, "msg_offset") == [False, True]
+
+
+def test_the_census_reaches_any_depth_without_a_job_per_level(spark):
+    census = field_census(messages(spark, '{"a":' * 1200 + "1.0" + "}" * 1200))
+    assert "ExistingRDD" not in physical_plan(census)
+    assert rows_of(census.groupBy("json_type").count()) == [("number", 1), ("object", 1199)]

@@ -8,6 +8,7 @@ from moundline.games.audits import fetch_results
 from moundline.games.schedule import listed_games
 from tests.support.builders import game, listing, responses
 from tests.support.compare import rows_of
+from tests.support.spark import physical_plan
 
 
 def test_odd_elements_neither_show_nor_shift_their_neighbours(spark):
@@ -48,3 +49,10 @@ def test_the_audit_puts_each_response_of_a_run_in_one_class(spark):
         (date(2024, 7, 15), 0, 0, 0, 0, 0, 0),
         (date(2024, 7, 8), 1, 1, 2, 1, 2, 1),
     ]
+
+
+def test_thousands_of_odd_names_do_not_parse_the_body_once_each(spark):
+    odd = [game(number, teams={"home": {"team": {"name": number + 0.5}}}) for number in range(4000)]
+    games = listed_games(responses(spark, listing(*odd)))
+    assert "get_json_object" not in physical_plan(games)
+    assert games.filter("home_team_name = concat(game_pk, '.5')").count() == 4000

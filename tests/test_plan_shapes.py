@@ -24,13 +24,17 @@ def plan_of(spark, tiny_dir):
     return lambda name: physical_plan(QUERIES[name](spark, tiny_dir))
 
 
-@pytest.mark.parametrize(
-    "name", ["pitch_features", "run_value_target", "parse_game_messages", "schedule_flatten"]
-)
+@pytest.mark.parametrize("name", ["pitch_features", "run_value_target"])
 def test_row_by_row_results_need_neither_a_shuffle_nor_python(plan_of, name):
     assert not re.search(r"\bExchange|Python", plan_of(name))
 
 
+@pytest.mark.parametrize("name", ["parse_game_messages", "schedule_flatten"])
+def test_parsing_needs_no_shuffle_and_gives_python_only_the_doubtful_texts(plan_of, name):
+    steps = re.findall(r"\bExchange|\w*Python \S+ \w+", plan_of(name))
+    assert steps == ["ArrowEvalPython [applied(CASE WHEN"]
+
+
 @pytest.mark.parametrize("name", ["count_sequence_audit", "plate_appearances", "tracking_outliers"])
 def test_dropping_copies_and_windowing_share_one_shuffle(plan_of, name):
     assert len(re.findall(r"\bExchange", plan_of(name))) == 1
@@ -55,7 +59,8 @@ def test_a_weeks_responses_are_picked_in_the_scan(spark, tiny_dir):
 
 
 def test_filtering_on_parsed_fields_does_not_parse_again(plan_of):
-    assert plan_of("team_directory").count("parseJson") == 1
+    plan = plan_of("team_directory")
+    assert plan.count("parseJson(concat") == plan.count("ArrowEvalPython") == 1
 
 
 def test_leaders_are_cut_down_before_they_meet_in_one_task(plan_of):
