@@ -41,17 +41,29 @@ def materialize(frame: DataFrame, **figures: Column) -> Materialized:
         F.expr(f"array({value_counts})").alias("_values"),
         *(figure.alias(name) for name, figure in figures.items()),
     )
-    stored = checkpointed(observed)
-    # The figures are read from the executed plan. An `Observation` object would leave a Spark 4.1
-    # session unserializable, which breaks every later MLlib model that has a training summary.
-    metrics = observed._jdf.queryExecution().observedMetrics()
-    measured = json.loads(metrics.apply(_OBSERVATION).json())
+    stored, measured = _checkpointed_with_figures(observed)
     row_count, size_bytes = measured.pop("_rows"), measured.pop("_bytes") or 0
     filled = zip(frame.columns, measured.pop("_values"), strict=True)
     never_null = frozenset(name for name, values in filled if values == row_count)
     return Materialized(stored, row_count, size_bytes, never_null, measured)
 
 
+def checkpoint_where(
+    frame: DataFrame, condition: Column, **figures: Column
+) -> tuple[DataFrame, dict[str, Any]]:
+    """Checkpoint the rows that meet `condition`, and in the same pass aggregate over all rows."""
+    observed = frame.observe(_OBSERVATION, *(each.alias(name) for name, each in figures.items()))
+    return _checkpointed_with_figures(observed.filter(condition))
+
+
+def _checkpointed_with_figures(observed: DataFrame) -> tuple[DataFrame, dict[str, Any]]:
+    stored = checkpointed(observed)
+    # The figures are read from the executed plan. An `Observation` object would leave a Spark 4.1
+    # session unserializable, which breaks every later MLlib model that has a training summary.
+    metrics = observed._jdf.queryExecution().observedMetrics()
+    return stored, json.loads(metrics.apply(_OBSERVATION).json())
+
+
 def _size_sql(schema: StructType, prefix: str = "") -> str:
     """Roughly the memory that a row or struct takes: a word per field, plus what they point to."""
     terms = [f"{_WORD_BYTES * (len(schema) + 1)}L"]

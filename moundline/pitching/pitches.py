@@ -1,11 +1,14 @@
 """Notions that all work on pitches shares."""
 
 import operator
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from moundline.functions.weeks import utc_day
+
 # The pitch types that count as a fastball: sinker, four-seamer and cutter.
 FASTBALL_TYPES = ("SI", "FF", "FC")
 
@@ -35,6 +38,11 @@ def all_present(*columns: str) -> Column:
     return reduce(operator.and_, (F.col(name).isNotNull() for name in columns))
 
 
+def arrived_before(day: date) -> Column:
+    """Whether a pitch was loaded before a day began in UTC; false if it is not known when."""
+    return F.coalesce(utc_day("loaded_at") < day, F.lit(False))
+
+
 def counted_once(pitches: DataFrame, *columns: Column | str) -> DataFrame:
     """`pitch_id` and `columns`, with one row per pitch.
 

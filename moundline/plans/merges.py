@@ -1,7 +1,7 @@
 """Stored tables that follow late versions: current games, revised pitches and their features.
 
 Every merge keeps whichever version is newer, so loads may come in any order and any number of
-times.
+times. Each reads and rewrites only the parts of a table that its load falls into.
 """
 
 from collections.abc import Sequence
@@ -16,30 +16,33 @@ from moundline.operators.skew import attach, sized
 from moundline.pitching.corrections import REVISION_ORDER
 from moundline.pitching.features import FEATURE_SOURCES, FEATURE_TABLE_COLUMNS, with_features
 from moundline.schemas import DELIVERED_PITCH, PITCH_REVISION
-from moundline.sources.stored_table import DELETED, StoredTable
+from moundline.sources.stored_table import DELETED, KeyedTable, hash_bucket, id_run
 
 
 def _newer_than_stored(
-    load: DataFrame, stored: DataFrame, key: str, order: Sequence[str]
+    load: DataFrame, table: KeyedTable, key: str, order: Sequence[str], *carried: str
 ) -> DataFrame:
-    """The load's newest row for each key, unless the stored row is at least as new."""
-    versions = stored.select(key, F.struct(*order).alias("stored_version"))
-    is_newer = F.col("stored_version").isNull() | (F.struct(*order) > F.col("stored_version"))
-    compared = newest_per_key(load, [key], order).join(versions, key, "left")
-    return compared.filter(is_newer).select(*load.columns)
+    """The load's newest row for each key, unless the stored row is at least as new.
+
+    The `carried` columns of the stored row come along, or nulls if there is none.
+    """
+    newest = checkpointed(newest_per_key(load, [key], order))
+    versions = table.read_around(newest).select(key, F.struct(*order).alias("stored"), *carried)
+    is_newer = F.col("stored").isNull() | (F.struct(*order) > F.col("stored"))
+    return newest.join(versions, key, "left").filter(is_newer).select(*load.columns, *carried)
 
 
 class GamesTable:
     """One row per game, from its newest usable message."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = StoredTable(spark, path, ["game_pk"])
+        self._table = KeyedTable(spark, path, ["game_pk"], id_run(spark, "game_pk"))
 
     def merge(self, messages: DataFrame, topic: str) -> None:
         """Insert new games, and replace known ones whole where a newer message has come."""
         games = usable_messages(messages, topic)
         if self._table.exists():
-            changes = _newer_than_stored(games, self.read(), "game_pk", MESSAGE_ORDER)
+            changes = _newer_than_stored(games, self._table, "game_pk", MESSAGE_ORDER)
         else:
             changes = newest_per_key(games, ["game_pk"], MESSAGE_ORDER)
         self._table.merge(changes)
@@ -53,78 +56,102 @@ class PitchTable:
     """One row per pitch, as the provider last revised it.
 
     A withdrawn pitch stays behind as a hidden row, so that an older revision which arrives after
-    the withdrawal cannot bring it back.
+    the withdrawal cannot bring it back. Each row also remembers the version of the table that last
+    changed it and the pitchers that it has had, which lets derived tables catch up on their own.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = StoredTable(spark, path, ["pitch_id"])
+        self._table = KeyedTable(spark, path, ["pitch_id"], id_run(spark, "pitch_id"))
 
-    def create(self, pitches: DataFrame) -> None:
-        """Start the table, unless it exists, from the delivered pitches with copies collapsed."""
+    def version(self) -> int:
+        """How many loads the table has taken."""
+        return self._table.latest().number if self._table.exists() else 0
+
+    def add(self, pitches: DataFrame) -> None:
+        """Take in the delivered pitches that the table does not know yet, with copies collapsed."""
+        unknown = pitches.select(*DELIVERED_PITCH.names).distinct()
         if self._table.exists():
-            return
+            unknown = unknown.join(self._table.read_around(pitches), "pitch_id", "left_anti")
         unrevised = {
             "revision_id": F.lit(None).cast("long"),
             "revised_at": F.lit(None).cast("timestamp"),
             "withdrawn": F.lit(False),
+            "pitchers": F.array("pitcher_id"),
         }
-        once = pitches.select(*DELIVERED_PITCH.names).distinct()
-        self._table.replace(once.withColumns(unrevised).select(*PITCH_REVISION.names))
+        self._store(unknown.withColumns(unrevised))
 
     def merge(self, revisions: DataFrame) -> None:
         """Apply corrections, additions and withdrawals; any revision beats the delivered row."""
-        revised = self._table.read().filter(F.col("revision_id").isNotNull())
-        self._table.merge(_newer_than_stored(revisions, revised, "pitch_id", REVISION_ORDER))
+        newer = _newer_than_stored(revisions, self._table, "pitch_id", REVISION_ORDER, "pitchers")
+        ever = F.array_union(F.coalesce("pitchers", F.array()), F.array("pitcher_id"))
+        self._store(newer.withColumn("pitchers", ever))
 
     def read(self) -> DataFrame:
         """The pitches that stand, each with the `revision_id` in force, if any."""
         standing = self._table.read().filter(~F.col("withdrawn"))
         return standing.select(*DELIVERED_PITCH.names, "revision_id")
 
+    def changed_since(self, version: int) -> DataFrame:
+        """The pitches added, revised or `withdrawn` after a version, with all their `pitchers`."""
+        return self._table.read_rewritten_since(version).filter(F.col("changed_in") > version)
+
+    def _store(self, rows: DataFrame) -> None:
+        changed_in = F.lit(self.version() + 1).alias("changed_in")
+        self._table.merge(rows.select(*PITCH_REVISION.names, "pitchers", changed_in))
+
 
 class FeatureTable:
-    """The features of the pitches in a `PitchTable`."""
+    """The features of the pitches in a `PitchTable`, in parts by pitcher.
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = StoredTable(spark, path, ["pitch_id"])
+    Each row keeps the few values that it was derived from, so a pitcher is recomputed from their
+    own part alone. Each load is named after the version of the pitch table that it catches up with.
+    """
 
-    def create(self, pitches: PitchTable) -> None:
-        """Start the table, unless it exists, with the features of all pitches."""
-        if not self._table.exists():
-            self._table.replace(with_features(pitches.read()).select(*FEATURE_TABLE_COLUMNS))
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._table = KeyedTable(spark, path, ["pitch_id"], hash_bucket(spark, "pitcher_id"))
 
-    def refresh(self, pitches: PitchTable, revisions: DataFrame) -> None:
-        """Recompute the pitchers touched by `revisions`, which `pitches` has taken in already.
+    def refresh(self, pitches: PitchTable) -> None:
+        """Build the table, or recompute the pitchers whose pitches have changed since last time.
 
-        A revision can move its pitcher's baselines and so all their features. It touches both the
-        pitcher that the pitch has now and the one that this table still shows for it.
+        A changed pitch can move its pitcher's baselines and so all their features. It touches both
+        the pitcher that it has now and the one that this table still shows for it.
         """
-        standing = pitches.read()
-        ever_revised = standing.filter(F.col("revision_id").isNotNull())
-        now = ever_revised.select("pitch_id", "pitcher_id", F.lit(False).alias(DELETED))
-        before = self.read().select("pitch_id", "pitcher_id", F.lit(True).alias(DELETED))
-        revised = materialize(revisions.select("pitch_id").distinct())
-        owners = checkpointed(now.union(before).join(sized(revised), "pitch_id", "left_semi"))
-
-        touched = materialize(owners.select("pitcher_id").distinct())
-        theirs = attach(standing.select(*FEATURE_SOURCES), touched, ["pitcher_id"], "left_semi")
-        recomputed = with_features(checkpointed(theirs))
-        kept = recomputed.select(*FEATURE_TABLE_COLUMNS, F.lit(False).alias(DELETED))
-        gone = owners.groupBy("pitch_id").agg(F.bool_and(DELETED).alias(DELETED)).filter(DELETED)
-        self._table.merge(kept.unionByName(gone, allowMissingColumns=True))
+        load = str(pitches.version())
+        if not self._table.exists():
+            self._table.replace(_features_with_sources(pitches.read()), load)
+        if self._table.has_load(load):
+            return
+        changes = pitches.changed_since(int(self._table.latest().load))
+        changed = materialize(changes.select(*FEATURE_SOURCES, "withdrawn", "pitchers"))
+        places = changed.frame.select("pitch_id", F.explode("pitchers").alias("pitcher_id"))
+        touched = materialize(places.select("pitcher_id").distinct())
+        nearby = self._table.read_around(touched.frame).select("sources.*")
+        theirs = attach(nearby, touched, ["pitcher_id"], "left_semi")
+        standing = theirs.join(sized(changed), "pitch_id", "left_anti").unionByName(
+            changed.frame.filter(~F.col("withdrawn")).select(*FEATURE_SOURCES)
+        )
+        recomputed = _features_with_sources(checkpointed(standing)).withColumn(DELETED, F.lit(False))
+        vacated = places.withColumn(DELETED, F.lit(True))
+        self._table.merge(recomputed.unionByName(vacated, allowMissingColumns=True), load)
 
     def read(self) -> DataFrame:
         """The stored features."""
-        return self._table.read()
+        return self._table.read().drop("sources")
+
+
+def _features_with_sources(pitches: DataFrame) -> DataFrame:
+    remembered = pitches.select(*FEATURE_SOURCES, F.struct(*FEATURE_SOURCES).alias("sources"))
+    return with_features(remembered).select(*FEATURE_TABLE_COLUMNS, "sources")
 
 
 def apply_revisions(delivered: DataFrame, revisions: DataFrame, output_path: str) -> FeatureTable:
-    """Take revisions into `pitches` and `features`, which the first run builds from `delivered`."""
+    """Take newly `delivered` pitches and then `revisions` into the tables `pitches` and `features`."""
     spark = revisions.sparkSession
     pitches = PitchTable(spark, f"{output_path}/pitches")
     features = FeatureTable(spark, f"{output_path}/features")
-    pitches.create(delivered)
-    features.create(pitches)
+    pitches.add(delivered)
+    if pitches.version() == 1:
+        features.refresh(pitches)
     pitches.merge(revisions)
-    features.refresh(pitches, revisions)
+    features.refresh(pitches)
     return features

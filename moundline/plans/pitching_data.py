@@ -1,18 +1,33 @@
 """Filling the relational table `pitching_data`, none of whose measures may be null."""
 
 import logging
+import uuid
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from moundline.operators.frames import number_rows, stamp_rows
-from moundline.operators.materialize import Materialized, checkpointed, materialize
+from moundline.operators.materialize import (
+    Materialized,
+    checkpoint_where,
+    checkpointed,
+    materialize,
+)
 from moundline.pitching.features import DIFFERENCES, FEATURE_SOURCES, baselines_of, with_features
-from moundline.pitching.pitches import all_present
+from moundline.pitching.pitches import all_present, arrived_before
 from moundline.pitching.targets import with_target
 from moundline.sources.database import Database, DatabaseTable
-from moundline.sources.stored_table import DELETED, StoredTable
+from moundline.sources.stored_table import (
+    DELETED,
+    KeyedTable,
+    SerialTable,
+    StoredTable,
+    check_columns,
+    id_run,
+)
 
 logger = logging.getLogger(__name__)
 
@@ -48,24 +63,27 @@ class PitchingData:
         self, spark: SparkSession, output_path: str, database: Database | None = None
     ) -> None:
         self.quarantine = StoredTable(spark, f"{output_path}/quarantine")
-        self.table: StoredTable | DatabaseTable
+        self.table: KeyedTable | DatabaseTable
         if database is None:
-            self.table = StoredTable(spark, f"{output_path}/{TABLE_NAME}", ["pitch_id"])
+            path = f"{output_path}/{TABLE_NAME}"
+            self.table = KeyedTable(spark, path, ["pitch_id"], id_run(spark, "pitch_id"))
+            self._plain_table = StoredTable(spark, path)
             self._with_ids = stamp_rows
         else:
             # A database's ids may have only 32 bits, and a retried task must send the same ones.
             self.table = DatabaseTable(spark, database, TABLE_NAME, ["pitch_id"])
+            self._plain_table = self.table
             self._with_ids = number_rows
 
     def load(self, pitches: DataFrame, run_values: DataFrame) -> None:
         """Make the complete rows of `pitches` the table's content; a retry adds nothing."""
-        accepted = self._accepted(_inputs(pitches, run_values), baselines_of(pitches))
-        self.table.replace(self._with_ids(accepted, "id", 1).select("id", *TABLE_MEASURES))
+        accepted = _accepted(_inputs(pitches, run_values), baselines_of(pitches), self.quarantine)
+        self._plain_table.replace(self._with_ids(accepted, "id", 1).select("id", *TABLE_MEASURES))
 
     def upsert(self, pitches: DataFrame, run_values: DataFrame, load_no: int) -> UpsertReport:
         """Bring the table in line with all pitches known by now, writing only what differs."""
         once = checkpointed(_inputs(pitches, run_values).distinct())
-        accepted = self._accepted(once, baselines_of(once))
+        accepted = _accepted(once, baselines_of(once), self.quarantine)
         if self.table.exists():
             report = self._merge(accepted, load_no)
         else:
@@ -74,18 +92,6 @@ class PitchingData:
         logger.info("Load %d of %s: %s", load_no, TABLE_NAME, report)
         return report
 
-    def _accepted(self, inputs: DataFrame, baselines: Materialized) -> DataFrame:
-        """The rows with all measures; the others replace the quarantine, with what they lack."""
-        source_of = {name: DIFFERENCES.get(name, name) for name in TABLE_MEASURES}
-        complete = all_present(*source_of.values())
-        missing = (F.when(F.col(source).isNull(), name) for name, source in source_of.items())
-        self.quarantine.replace(
-            inputs.filter(~complete).select(
-                "pitch_id", F.array_compact(F.array(*missing)).alias("missing_columns")
-            )
-        )
-        return with_features(inputs.filter(complete), baselines).select("pitch_id", *TABLE_MEASURES)
-
     def _as_new_rows(self, measures: DataFrame, load_no: int, first_id: int) -> DataFrame:
         numbered = self._with_ids(measures.select("pitch_id", *TABLE_MEASURES), "id", first_id)
         first_load = F.lit(load_no).alias("first_load")
@@ -93,24 +99,73 @@ class PitchingData:
 
     def _merge(self, accepted: DataFrame, load_no: int) -> UpsertReport:
         stored = self.table.read()
+        check_columns(TABLE_NAME, stored.columns, ["pitch_id", "id", "first_load", *TABLE_MEASURES])
         before = stored.withColumn("was", F.struct(*TABLE_MEASURES)).drop(*TABLE_MEASURES)
         is_new, is_gone = F.col("id").isNull(), F.col("start_speed").isNull()
         movement = F.greatest(*(F.abs(F.col(m) - F.col(f"was.{m}")) for m in TABLE_MEASURES))
-        changes = materialize(
-            accepted.join(before, "pitch_id", "full")
-            .filter(is_new | is_gone | (movement > _NOISE))
-            .drop("was"),
+        differs = is_new | is_gone | (movement > _NOISE)
+        changes, figures = checkpoint_where(
+            accepted.join(before, "pitch_id", "full"),
+            differs,
             inserted=F.count_if(is_new),
-            updated=F.count_if(~is_new & ~is_gone),
+            updated=F.count_if(differs & ~is_new & ~is_gone),
+            unchanged=F.count_if(~differs),
             deleted=F.count_if(is_gone),
+            last_id=F.coalesce(F.max("id"), F.lit(0)),
         )
-        stored_rows, last_id = stored.agg(F.count("*"), F.max("id")).first()
-        new_rows = self._as_new_rows(changes.frame.filter(is_new), load_no, (last_id or 0) + 1)
-        self.table.merge(
-            new_rows.unionByName(changes.frame.filter(~is_new)).withColumn(DELETED, is_gone)
-        )
-        touched = changes.figures["updated"] + changes.figures["deleted"]
-        return UpsertReport(unchanged=stored_rows - touched, **changes.figures)
+        new_rows = self._as_new_rows(changes.filter(is_new), load_no, figures.pop("last_id") + 1)
+        known_rows = changes.filter(~is_new).drop("was")
+        self.table.merge(new_rows.unionByName(known_rows).withColumn(DELETED, is_gone))
+        return UpsertReport(**figures)
+
+
+class ExistingPitchingData:
+    """A `pitching_data` that others also write to: just `id`, which it assigns, and the measures.
+
+    Its rows do not say which pitch they are. So a ledger beside it lists the pitches of each load
+    before that is sent, and a pitch counts as loaded once the table confirms its load.
+    """
+
+    def __init__(
+        self, spark: SparkSession, output_path: str, database: Database | None = None
+    ) -> None:
+        self.quarantine = StoredTable(spark, f"{output_path}/quarantine")
+        self._ledger = StoredTable(spark, f"{output_path}/ledger")
+        self.table: SerialTable | DatabaseTable
+        if database is None:
+            self.table = SerialTable(spark, f"{output_path}/{TABLE_NAME}")
+        else:
+            self.table = DatabaseTable(spark, database, TABLE_NAME)
+
+    def append(self, pitches: DataFrame, run_values: DataFrame, since: date) -> int:
+        """Add each complete pitch once, unless it came before `since`; return how many were new.
+
+        Baselines come from all `pitches`, the earlier ones included.
+        """
+        self.table.check(StructType([StructField(name, DoubleType()) for name in TABLE_MEASURES]))
+        recent = pitches.filter(~arrived_before(since))
+        once = checkpointed(_inputs(recent, run_values).distinct())
+        accepted = _accepted(once, baselines_of(pitches), self.quarantine)
+        if self._ledger.exists():
+            failed = [load for load in self._ledger.loads() if not self.table.has_load(load)]
+            loaded = self._ledger.read().filter(~F.col("load").isin(failed))
+            accepted = accepted.join(loaded, "pitch_id", "left_anti")
+        new, load = materialize(accepted), uuid.uuid4().hex
+        if new.row_count or not self.table.exists():
+            self._ledger.append(new.frame.select("pitch_id", F.lit(load).alias("load")), load)
+            self.table.insert(new.frame, "pitch_id", load)
+        logger.info("Appended %d rows to %s", new.row_count, TABLE_NAME)
+        return new.row_count
+
+
+def _accepted(inputs: DataFrame, baselines: Materialized, quarantine: StoredTable) -> DataFrame:
+    """The rows with all measures; the others replace the quarantine, with what they lack."""
+    source_of = {name: DIFFERENCES.get(name, name) for name in TABLE_MEASURES}
+    complete = all_present(*source_of.values())
+    missing = (F.when(F.col(source).isNull(), name) for name, source in source_of.items())
+    lacking = F.array_compact(F.array(*missing)).alias("missing_columns")
+    quarantine.replace(inputs.filter(~complete).select("pitch_id", lacking))
+    return with_features(inputs.filter(complete), baselines).select("pitch_id", *TABLE_MEASURES)
 
 
 def _inputs(pitches: DataFrame, run_values: DataFrame) -> DataFrame:

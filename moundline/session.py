@@ -14,6 +14,7 @@ logger = logging.getLogger(__name__)
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 HEAVY_GROUP_ROWS = "spark.moundline.heavyGroupRows"
+TABLE_PARTS = "spark.moundline.tableParts"
 
 _DEFAULT_HEAVY_GROUP_ROWS = 50_000
 _BYTE_UNITS = ("", "k", "m", "g", "t", "p")
@@ -48,6 +49,11 @@ def heavy_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HEAVY_GROUP_ROWS, str(_DEFAULT_HEAVY_GROUP_ROWS)))
 
 
+def table_parts(spark: SparkSession) -> int:
+    """Into how many parts a new table is divided; by default, as many as a shuffle."""
+    return int(spark.conf.get(TABLE_PARTS, str(shuffle_partitions(spark))))
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The most bytes the session allows to be broadcast; negative if it allows none."""
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()

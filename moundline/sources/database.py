@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StructType
 
-from moundline.sources.stored_table import DELETED
+from moundline.sources.stored_table import DELETED, check_columns
 
 _SQL_TYPES = {IntegerType(): "INTEGER", LongType(): "BIGINT", DoubleType(): "DOUBLE PRECISION"}
 
@@ -40,16 +40,27 @@ class DatabaseTable:
         self._database = database
         self._name = name
         self._table = _quoted(name)
+        self._loads = f"{name}_loads"
         self._keys = keys
 
     def exists(self) -> bool:
         """Whether the database has the table."""
-        with self._connection() as connection:
-            found = connection.getMetaData().getTables(
-                None, connection.getSchema(), self._name, None
-            )
-            with closing(found):
-                return found.next()
+        return bool(self._columns(self._name))
+
+    def has_load(self, load: str) -> bool:
+        """Whether the `insert` with this name has been committed."""
+        if not self._columns(self._loads):
+            return False
+        query = f'SELECT 1 FROM {_quoted(self._loads)} WHERE "load" = {_literal(load)}'
+        with self._connection() as connection, closing(connection.createStatement()) as cursor:
+            return cursor.executeQuery(query).next()
+
+    def check(self, schema: StructType) -> None:
+        """Refuse a table that has anything but these columns and an `id` that it assigns itself."""
+        columns = self._columns(self._name)
+        check_columns(self._name, columns, ["id", *schema.names])
+        if not columns["id"]:
+            raise ValueError(f"{self._name} does not assign its own ids")
 
     def read(self) -> DataFrame:
         """The table's rows, read in ranges of `id` over several connections."""
@@ -61,12 +72,14 @@ class DatabaseTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the table's whole content."""
+        self._prepare(rows.schema)
         with self._staged(rows) as staging:
             self._transact(f"DELETE FROM {self._table}", self._insert(rows.columns, staging))
 
     def merge(self, changes: DataFrame) -> None:
         """Insert or replace rows by key; a row whose optional `DELETED` is true removes its key."""
         deleted = F.col(DELETED) if DELETED in changes.columns else F.lit(False)
+        self._prepare(changes.drop(DELETED).schema)
         with self._staged(changes.withColumn(DELETED, deleted.cast("int"))) as staging:
             same_key = " AND ".join(
                 f"{staging}.{key} = {self._table}.{key}" for key in map(_quoted, self._keys)
@@ -78,15 +91,53 @@ class DatabaseTable:
                 f"{insert} WHERE {_quoted(DELETED)} = 0",
             )
 
+    def insert(self, rows: DataFrame, row_key: str, load: str) -> None:
+        """Add rows, without the `row_key` that tells them apart, and leave their ids to the table.
+
+        The same transaction notes the load's name in the small table `<name>_loads`.
+        """
+        if self.has_load(load):
+            return
+        loads = _quoted(self._loads)
+        if not self._columns(self._loads):
+            self._transact(f'CREATE TABLE {loads} ("load" VARCHAR(200) PRIMARY KEY)')
+        names = ", ".join(map(_quoted, rows.drop(row_key).columns))
+        with self._staged(rows) as staging:
+            once = f"(SELECT DISTINCT * FROM {staging}) AS once"
+            self._transact(
+                f"INSERT INTO {loads} VALUES ({_literal(load)})",
+                f"INSERT INTO {self._table} ({names}) SELECT {names} FROM {once}",
+            )
+
+    def _prepare(self, schema: StructType) -> None:
+        """Create the table for rows that bring their ids, or make sure that it can take them."""
+        columns = self._columns(self._name)
+        if not columns:
+            definitions = _column_definitions(schema, "NOT NULL")
+            self._transact(f'CREATE TABLE {self._table} ({definitions}, PRIMARY KEY ("id"))')
+            return
+        check_columns(self._name, columns, schema.names)
+        if columns["id"]:
+            raise ValueError(f"{self._name} assigns its own ids, so it can only be appended to")
+
+    def _columns(self, table: str) -> dict[str, bool]:
+        """Each column of a table, and whether the database fills it with rising numbers."""
+        with self._connection() as connection:
+            listed = connection.getMetaData().getColumns(None, connection.getSchema(), table, None)
+            columns = {}
+            with closing(listed):
+                while listed.next():
+                    if listed.getString("TABLE_NAME") == table:
+                        name = listed.getString("COLUMN_NAME")
+                        columns[name] = listed.getString("IS_AUTOINCREMENT") == "YES"
+            return columns
+
     def _insert(self, columns: Sequence[str], staging: str) -> str:
         names = ", ".join(map(_quoted, columns))
         return f"INSERT INTO {self._table} ({names}) SELECT DISTINCT {names} FROM {staging}"
 
     @contextmanager
     def _staged(self, rows: DataFrame) -> Iterator[str]:
-        if not self.exists():
-            columns = _column_definitions(rows.drop(DELETED).schema, "NOT NULL")
-            self._transact(f'CREATE TABLE {self._table} ({columns}, PRIMARY KEY ("id"))')
         staging = _quoted(f"{self._name}_staging_{uuid.uuid4().hex[:8]}")
         self._transact(f"CREATE TABLE {staging} ({_column_definitions(rows.schema)})")
         try:
@@ -120,5 +171,11 @@ def _quoted(name: str) -> str:
     return f'"{name}"'
 
 
+def _literal(load: str) -> str:
+    if not load.isalnum():
+        raise ValueError(f"{load!r} is not a plain load name")
+    return f"'{load}'"
+
+
 def _column_definitions(schema: StructType, constraint: str = "") -> str:
     return ", ".join(f"{_quoted(f.name)} {_SQL_TYPES[f.dataType]} {constraint}" for f in schema)

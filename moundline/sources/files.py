@@ -1,5 +1,12 @@
 """The few file operations the jobs need, on any file system that Spark can read."""
 
+import json
+from bisect import bisect_left
+from collections.abc import Callable
+from contextlib import closing
+from copy import copy
+from typing import Any
+
 from pyspark.sql import SparkSession
 
 
@@ -11,13 +18,24 @@ class Folder:
         self._root = self._hadoop_path(path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def child(self, name: str) -> "Folder":
+        """A folder within this one, which need not exist."""
+        inner = copy(self)
+        inner._root = self._entry(name)
+        return inner
+
     def exists(self) -> bool:
         """Whether the folder is there."""
         return self._files.exists(self._root)
 
     def holds(self, pattern: str) -> bool:
         """Whether any entry's name matches a glob pattern."""
-        return bool(self._files.globStatus(self._hadoop_path(self._root, pattern)))
+        return bool(self._files.globStatus(self._entry(pattern)))
+
+    def matching(self, pattern: str) -> list[str]:
+        """The sorted names of the entries whose path within the folder matches a glob pattern."""
+        found = self._files.globStatus(self._entry(pattern)) or []
+        return sorted(entry.getPath().getName() for entry in found)
 
     def names(self) -> list[str]:
         """The sorted names of the visible entries; none if the folder does not exist."""
@@ -28,4 +46,31 @@ class Folder:
 
     def mark(self, name: str) -> None:
         """Create an empty file. It appears whole or not at all, so it can stand for "finished"."""
-        self._files.create(self._hadoop_path(self._root, name), False).close()
+        self._files.create(self._entry(name)).close()
+
+    def write_json(self, name: str, value: Any) -> None:
+        """Store a small value in a file, which counts only with a later marker or move."""
+        with closing(self._files.create(self._entry(name))) as file:
+            file.write(json.dumps(value).encode())
+
+    def read_json(self, name: str) -> Any:
+        """The value that `write_json` stored."""
+        with closing(self._files.open(self._entry(name))) as file:
+            return json.loads(file.readAllBytes())
+
+    def move(self, name: str, new_name: str) -> None:
+        """Give an entry a new name, which must be free."""
+        target = self._entry(new_name)
+        if self._files.exists(target) or not self._files.rename(self._entry(name), target):
+            raise FileExistsError(f"could not move {name} to {target}")
+
+    def _entry(self, name: str) -> Any:
+        return self._hadoop_path(self._root, name)
+
+
+def last_number(is_used: Callable[[int], Any]) -> int:
+    """The last of the numbers in use from 1 on, or 0, found with logarithmically many questions."""
+    free = 1
+    while is_used(free):
+        free *= 2
+    return bisect_left(range(free), True, lo=free // 2 + 1, key=lambda n: not is_used(n)) - 1

@@ -1,107 +1,198 @@
-"""A Parquet table that takes appends, upserts and deletions safely."""
+"""Parquet tables that take appends, upserts and deletions safely."""
 
-from collections.abc import Sequence
-from functools import reduce
+import posixpath
+from collections.abc import Collection, Sequence
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
-
-from moundline.operators.frames import newest_per_key
+from pyspark.sql.types import StructType
+
+from moundline.operators.frames import empty_frame, stamp_rows
+from moundline.operators.materialize import materialize
+from moundline.operators.skew import sized
+from moundline.session import table_parts
+from moundline.sources.dated_folders import clustered_by
+from moundline.sources.files import Folder
 from moundline.sources.versions import Version, Versions
 
 DELETED = "_deleted"
 
-_SNAPSHOT, _APPENDED, _CHANGES = "snapshot", "appended", "changes"
-_MOST_CHANGE_FOLDERS = 24
+_SNAPSHOT, _APPENDED, _PARTS, _CHANGES = "snapshot", "appended", "parts", "changes"
+_PART = "table_part"
+_LAYOUT_FILE = "_layout.json"
+_IDS_PER_RUN = 1 << 20
+
+
+def hash_bucket(spark: SparkSession, column: str) -> str:
+    """A rule for parts that keeps the rows with one value of `column` together."""
+    return f"pmod(xxhash64({column}), {table_parts(spark)})"
+
+
+def id_run(spark: SparkSession, column: str) -> str:
+    """A rule for parts that keeps neighbouring ids together, so that recent rows share few parts."""
+    return f"pmod({column} div {_IDS_PER_RUN}, {table_parts(spark)})"
+
+
+def check_columns(table: str, found: Collection[str], expected: Collection[str]) -> None:
+    """Refuse a table whose columns are not the expected ones, naming the difference."""
+    missing, extra = sorted(set(expected) - set(found)), sorted(set(found) - set(expected))
+    if missing or extra:
+        raise ValueError(f"{table} lacks the columns {missing} and has the unexpected ones {extra}")
+
+
+@dataclass(frozen=True)
+class _Layout:
+    """A keyed table's schema, its rule for parts, and the version folder that holds each part."""
+
+    schema: dict
+    part: str
+    homes: dict[str, str] = field(default_factory=dict)
 
 
 class StoredTable:
     """A snapshot followed by the loads since, each in a folder that appears whole or not at all.
 
-    A load writes only its own rows, so its cost does not grow with the table. Changes are applied
-    when reading, and are folded into a new snapshot once many have piled up. A table either has
-    `keys`, which are unique and never null, and takes `merge`, or has none and takes `append`.
-    Changes are stored with the names of their keys, so a reader need not know those.
+    A load writes only its own rows, so its cost does not grow with the table. This class also reads
+    what a `KeyedTable` has stored, so a reader need not know which of the two it meets.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = ()) -> None:
+    def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
         self._path = path
-        self._keys = list(keys)
         self._versions = Versions(spark, path)
         self._schema: StructType | None = None
 
     def exists(self) -> bool:
         """Whether anything has been stored yet."""
-        return bool(self._versions.finished())
+        return self._versions.numbered(1) is not None
 
     def has_load(self, load: str) -> bool:
         """Whether the load with this name has been stored."""
         return self._versions.has_load(load)
 
+    def loads(self) -> list[str]:
+        """The names of the stored loads, oldest first."""
+        return [version.load for version in self._versions.finished() if version.load]
+
+    def latest(self) -> Version:
+        """The last write."""
+        if (version := self._versions.latest()) is None:
+            raise FileNotFoundError(f"no table is stored at {self._path}")
+        return version
+
     def read(self) -> DataFrame:
         """The table as it is now; later writes do not affect the returned frame."""
-        versions = self._since_snapshot()
-        if not versions:
-            raise FileNotFoundError(f"no table is stored at {self._path}")
-        self._schema = self._schema or self._spark.read.parquet(versions[0].path).schema
-        whole_rows = (version.path for version in versions if version.kind != _CHANGES)
-        rows = self._spark.read.schema(self._schema).parquet(*whole_rows)
-        loads = [version for version in versions if version.kind == _CHANGES]
-        if not loads:
-            return rows
-        if not self._keys:
-            self._keys = self._spark.read.parquet(loads[0].path).schema[DELETED].metadata["keys"]
-        changes = self._latest_changes(loads)
-        untouched = rows.join(changes.select(*self._keys), self._keys, "left_anti")
-        current = untouched.unionByName(changes.filter(~F.col(DELETED)).drop(DELETED))
-        return current.select(*rows.columns)
-
-    def replace(self, rows: DataFrame) -> None:
-        """Make `rows` the table's whole content."""
-        self._write(rows, _SNAPSHOT)
+        if (latest := self.latest()).kind in (_PARTS, _CHANGES):
+            layout = self._layout(latest)
+            return self._read_parts(layout, layout.homes)
+        versions = self._versions.finished()
+        start = max((i for i, v in enumerate(versions) if v.kind == _SNAPSHOT), default=0)
+        paths = [version.path for version in versions[start:]]
+        self._schema = self._schema or self._spark.read.parquet(paths[0]).schema
+        return self._spark.read.schema(self._schema).parquet(*paths)
+
+    def replace(self, rows: DataFrame, load: str = "") -> None:
+        """Make `rows` the table's whole content. A named load is stored only once."""
+        self._write(rows, _SNAPSHOT, load)
 
     def append(self, rows: DataFrame, load: str = "") -> None:
         """Add rows. A named load that has been stored before is skipped."""
         self._write(rows, _APPENDED, load)
 
+    def _write(self, rows: DataFrame, kind: str, load: str) -> None:
+        if load and self.has_load(load):
+            return
+        with self._versions.add(kind, load) as path:
+            rows.write.parquet(path)
+        self._schema = rows.schema
+
+    def _layout(self, version: Version) -> _Layout:
+        return _Layout(**Folder(self._spark, version.path).read_json(_LAYOUT_FILE))
+
+    def _read_parts(self, layout: _Layout, parts: Collection[str]) -> DataFrame:
+        schema, homes = StructType.fromJson(layout.schema), layout.homes
+        paths = [f"{self._path}/{homes[part]}/{_PART}={part}" for part in parts if part in homes]
+        if not paths:
+            return empty_frame(self._spark, schema)
+        return self._spark.read.schema(schema).parquet(*paths)
+
+
+class SerialTable(StoredTable):
+    """A table that, like a database, gives each inserted row an `id` above all earlier ones."""
+
+    def check(self, schema: StructType) -> None:
+        """Refuse an existing table that has anything but `id` and these columns."""
+        if self.exists():
+            found, expected = (
+                ["id" if column.name == "id" else column.simpleString() for column in columns]
+                for columns in (self.read().schema, schema)
+            )
+            check_columns(self._path, found, ["id", *expected])
+
+    def insert(self, rows: DataFrame, row_key: str, load: str) -> None:
+        """Add rows, without the `row_key` that tells them apart, as a load that is stored once."""
+        last_id = self.read().agg(F.max("id")).first()[0] if self.exists() else None
+        values = rows.drop(row_key)
+        self.append(stamp_rows(values, "id", (last_id or 0) + 1).select("id", *values.columns), load)
+
+
+class KeyedTable(StoredTable):
+    """A table with unique, non-null `keys`, divided into parts that are rewritten independently.
+
+    `part` is an SQL expression that gives each row an integer, the same in all versions of the row.
+    It is fixed when the table is made. A merge reads and rewrites only the parts that it touches,
+    and its version lists where all parts lie, so reading needs no join.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], part: str) -> None:
+        super().__init__(spark, path)
+        self._keys = list(keys)
+        self._part = f"string({part})"
+
+    def read_around(self, rows: DataFrame) -> DataFrame:
+        """Just the parts into which `rows` fall."""
+        layout = self._layout(self.latest())
+        return self._read_parts(layout, rows.agg(F.collect_set(F.expr(layout.part))).first()[0])
+
+    def read_rewritten_since(self, number: int) -> DataFrame:
+        """Just the parts that were written after the version with this number."""
+        now, then = self._layout(self.latest()), self._layout(self._versions.numbered(number))
+        return self._read_parts(now, dict(now.homes.items() - then.homes.items()))
+
+    def replace(self, rows: DataFrame, load: str = "") -> None:
+        """Make `rows` the table's whole content. A named load is stored only once."""
+        if not (load and self.has_load(load)):
+            self._write_parts(rows, _Layout(rows.schema.jsonValue(), self._part), _PARTS, load)
+
+    def append(self, rows: DataFrame, load: str = "") -> None:
+        """Add rows, each in place of any that has its key."""
+        self.merge(rows, load)
+
     def merge(self, changes: DataFrame, load: str = "") -> None:
         """Insert or replace rows by key; a row whose optional `DELETED` is true removes its key.
 
-        `changes` holds each key at most once. A named load that has been stored before is skipped.
+        `changes` holds each key at most once, beside deletions of it from other parts. A named load
+        that has been stored before is skipped.
         """
-        if not self._keys:
-            raise ValueError(f"merging into {self._path} needs the table's keys")
         if DELETED not in changes.columns:
             changes = changes.withColumn(DELETED, F.lit(False))
         if not self.exists():
-            self._write(changes.filter(~F.col(DELETED)).drop(DELETED), _SNAPSHOT, load)
-            return
-        self._write(changes.withMetadata(DELETED, {"keys": self._keys}), _CHANGES, load)
-        if len(self._since_snapshot()) > _MOST_CHANGE_FOLDERS:
-            self.replace(self.read())
-
-    def _write(self, rows: DataFrame, kind: str, load: str = "") -> None:
-        if load and self.has_load(load):
-            return
+            self.replace(changes.filter(~F.col(DELETED)).drop(DELETED), load)
+        elif not (load and self.has_load(load)):
+            layout = self._layout(self.latest())
+            stored = materialize(changes, parts=F.collect_set(F.expr(layout.part)))
+            touched = set(stored.figures["parts"])
+            others = self._read_parts(layout, touched).join(sized(stored), self._keys, "left_anti")
+            rows = others.unionByName(stored.frame.filter(~F.col(DELETED)).drop(DELETED))
+            kept = {part: home for part, home in layout.homes.items() if part not in touched}
+            self._write_parts(rows, _Layout(layout.schema, layout.part, kept), _CHANGES, load)
+
+    def _write_parts(self, rows: DataFrame, kept: _Layout, kind: str, load: str) -> None:
         with self._versions.add(kind, load) as path:
-            rows.write.parquet(path)
-        if kind != _CHANGES:
-            self._schema = rows.schema
-
-    def _since_snapshot(self) -> list[Version]:
-        versions = self._versions.finished()
-        start = max((i for i, v in enumerate(versions) if v.kind == _SNAPSHOT), default=0)
-        return versions[start:]
-
-    def _latest_changes(self, loads: Sequence[Version]) -> DataFrame:
-        schema = StructType([*self._schema, StructField(DELETED, BooleanType())])
-        reader = self._spark.read.schema(schema)
-        if len(loads) == 1:
-            return reader.parquet(loads[0].path)
-        numbered = (
-            reader.parquet(load.path).withColumn("_version", F.lit(load.number)) for load in loads
-        )
-        history = reduce(DataFrame.unionByName, numbered)
-        return newest_per_key(history, self._keys, ["_version"]).drop("_version")
+            placed = clustered_by(rows.withColumn(_PART, F.expr(kept.part)), _PART)
+            placed.write.partitionBy(_PART).parquet(path)
+            folder = Folder(self._spark, path)
+            written = (name.removeprefix(f"{_PART}=") for name in folder.names())
+            homes = kept.homes | dict.fromkeys(written, posixpath.basename(path))
+            folder.write_json(_LAYOUT_FILE, asdict(_Layout(kept.schema, kept.part, homes)))

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from moundline.sources.files import Folder
+from moundline.sources.files import Folder, last_number
 
 
 @dataclass(frozen=True)
@@ -24,29 +24,42 @@ class Versions:
     """Numbered folders under one root, written by one job at a time.
 
     Every write gets a new folder, which counts once its marker exists. A write that stops midway
-    is never seen, and earlier folders stay in place for whoever still reads them.
+    is never seen, and earlier folders stay in place for whoever still reads them. Markers are found
+    by number and by load, so a writer never lists the versions before its own.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._root = root
         self._markers = Folder(spark, f"{root}/_finished")
+        self._attempts = Folder(spark, f"{root}/_loads")
 
     def finished(self) -> list[Version]:
         """The finished writes, oldest first."""
-        versions = []
-        for name in self._markers.names():
-            number, kind, _, load = name.split("-", maxsplit=3)
-            versions.append(Version(int(number), kind, load, f"{self._root}/{name}"))
-        return versions
+        return [self._version(name) for name in self._markers.matching("*/[0-9]*")]
+
+    def numbered(self, number: int) -> Version | None:
+        """The finished write with this number, if there is one."""
+        return next(map(self._version, self._markers.child(str(number)).names()), None)
+
+    def latest(self) -> Version | None:
+        """The last finished write, if there is one."""
+        return self.numbered(last_number(self.numbered))
 
     def has_load(self, load: str) -> bool:
         """Whether a write for the load with this name has finished."""
-        return self._markers.holds(f"*-*-*-{load}")
+        attempts = map(self._version, self._attempts.child(load).names())
+        return any(attempt == self.numbered(attempt.number) for attempt in attempts)
 
     @contextmanager
     def add(self, kind: str, load: str = "") -> Iterator[str]:
         """Give the path to write to, and mark it as finished if the block ends without an error."""
-        number = max((version.number for version in self.finished()), default=0) + 1
+        number = last_number(self.numbered) + 1
         name = f"{number:09d}-{kind}-{uuid.uuid4().hex[:8]}-{load}"
         yield f"{self._root}/{name}"
-        self._markers.mark(name)
+        if load:
+            self._attempts.child(load).mark(name)
+        self._markers.child(str(number)).mark(name)
+
+    def _version(self, name: str) -> Version:
+        number, kind, _, load = name.split("-", maxsplit=3)
+        return Version(int(number), kind, load, f"{self._root}/{name}")

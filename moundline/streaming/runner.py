@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from moundline.sources.stored_table import StoredTable
+from moundline.sources.stored_table import KeyedTable
 
 # Unless the session says otherwise, state is kept on disk and only its changes are uploaded.
 _STATE_SETTINGS = {
@@ -61,7 +61,7 @@ class StreamJob:
         return self.result()
 
 
-def upserting(aggregate: DataFrame, table: StoredTable, output_path: str) -> StreamJob:
+def upserting(aggregate: DataFrame, table: KeyedTable, output_path: str) -> StreamJob:
     """A job that merges the changed groups of a streaming aggregate into a table."""
     return StreamJob(
         aggregate, lambda batch, _: table.merge(batch), table.read, output_path, "update"

@@ -23,7 +23,7 @@ def test_games_do_not_depend_on_how_messages_are_cut_into_loads(spark, skewed_di
 
 def test_pitches_do_not_depend_on_how_revisions_are_cut_into_loads(spark, skewed_dir, tmp_path):
     table = PitchTable(spark, str(tmp_path))
-    table.create(read_pitches(spark, skewed_dir))
+    table.add(read_pitches(spark, skewed_dir))
     for load in scattered_loads(read_table(spark, skewed_dir, "pitch_revisions"), "revision_id"):
         table.merge(load)
     assert_matches_sql(table.read(), "pitch_revisions_merge", skewed_dir)
@@ -31,7 +31,7 @@ def test_pitches_do_not_depend_on_how_revisions_are_cut_into_loads(spark, skewed
 
 def test_only_a_newer_revision_brings_a_withdrawn_pitch_back(spark, tmp_path):
     table, standing = PitchTable(spark, str(tmp_path)), []
-    table.create(pitches(spark, {}))
+    table.add(pitches(spark, {}))
     for number in (2, 1, 3):
         revision = {"pitch_id": 1, "revision_id": number, "withdrawn": number == 2}
         table.merge(revisions(spark, revision))
@@ -45,7 +45,7 @@ def test_a_moved_pitch_refreshes_just_its_two_pitchers_even_after_a_stop(
     speeds = [(None, 90.0), (None, 99.0), (7, 91.0), (8, 80.0)]
     delivered = pitches(spark, *({"pitcher_id": p, "start_speed": speed} for p, speed in speeds))
     moved = revisions(spark, {"revision_id": 1, "pitch_id": 2, "pitcher_id": 7})
-    fail_on_calls(monkeypatch, FeatureTable, "refresh", 1)
+    fail_on_calls(monkeypatch, FeatureTable, "refresh", 2)
     with pytest.raises(Fault):
         apply_revisions(delivered, moved, str(tmp_path))
 
@@ -54,3 +54,15 @@ def test_a_moved_pitch_refreshes_just_its_two_pitchers_even_after_a_stop(
     assert rows_of(baselines) == [(1, 90.0), (2, 93.0), (3, 93.0), (4, 80.0)]
     (written,) = tmp_path.glob("features/*-changes-*")
     assert rows_of(spark.read.parquet(str(written)).select("pitch_id")) == [(1,), (2,), (3,)]
+
+
+def test_a_later_run_takes_in_new_pitches_and_leaves_other_pitchers_files_alone(spark, tmp_path):
+    first = [{"pitcher_id": 7, "start_speed": 90.0}, {"pitcher_id": 8}]
+    struck_out = revisions(spark, {"revision_id": 1, "pitch_id": 4, "withdrawn": True})
+    before = apply_revisions(pitches(spark, *first), struck_out, str(tmp_path)).read()
+    later = pitches(spark, *first, {"pitcher_id": 7, "start_speed": 94.0}, {"pitcher_id": 7})
+    after = apply_revisions(later, revisions(spark), str(tmp_path)).read()
+    baselines = after.select("pitch_id", "avg_fastball_speed")
+    assert rows_of(baselines) == [(1, 92.0), (2, 95.0), (3, 92.0)]
+    untouched = set(before.inputFiles()) & set(after.inputFiles())
+    assert rows_of(spark.read.parquet(*untouched).select("pitcher_id")) == [(8,)]

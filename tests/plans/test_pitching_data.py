@@ -1,13 +1,20 @@
 import uuid
+from datetime import UTC, date, datetime
 
 import pytest
 from py4j.protocol import Py4JJavaError
 
 from moundline.plans import queries
-from moundline.plans.pitching_data import PitchingData, UpsertReport
+from moundline.plans.pitching_data import (
+    TABLE_MEASURES,
+    ExistingPitchingData,
+    PitchingData,
+    UpsertReport,
+)
 from moundline.sources.database import Database, DatabaseTable
 from tests.support.builders import pitches, run_values
 from tests.support.compare import assert_same_rows, rows_of, sql_result
+from tests.support.faults import Fault, fail_on_calls
 
 SLIDER = {"pitch_type": "SL"}
 
@@ -81,3 +88,45 @@ def test_a_load_that_the_database_refuses_leaves_the_table_as_it_was(spark, data
     with pytest.raises(Py4JJavaError):
         table.replace(spark.range(2).selectExpr("id", "double(NULL) AS speed"))
     assert rows_of(table.read()) == [(0, 95.0)]
+
+
+def create_serial_table(spark, database):
+    measures = ", ".join(f'"{name}" DOUBLE NOT NULL' for name in TABLE_MEASURES)
+    own_id = '"id" INTEGER GENERATED BY DEFAULT AS IDENTITY PRIMARY KEY'
+    connection = spark._jvm.java.sql.DriverManager.getConnection(database.url)
+    connection.createStatement().execute(f'CREATE TABLE "pitching_data" ({own_id}, {measures})')
+    connection.close()
+
+
+@pytest.mark.parametrize("in_database", [False, True])
+def test_appending_survives_stops_and_keeps_pitches_with_equal_measures(
+    spark, tmp_path, database, lookup, monkeypatch, in_database
+):
+    create_serial_table(spark, database)
+    target = ExistingPitchingData(spark, str(tmp_path), database if in_database else None)
+    old = {"loaded_at": datetime(2023, 12, 31, 23, 59, tzinfo=UTC)}
+    thrown = pitches(spark, {}, {"pitch_id": 1}, {"loaded_at": None}, old, {"z0": None})
+    for after_work in (False, True):
+        with monkeypatch.context() as patch, pytest.raises(Fault):
+            fail_on_calls(patch, type(target.table), "insert", 1, after_work=after_work)
+            target.append(thrown, lookup, date(2024, 1, 1))
+    assert target.append(thrown, lookup, date(2024, 1, 1)) == 0
+    earlier_ids = {row.id for row in target.table.read().collect()}
+    assert len(earlier_ids) == 2
+    assert target.append(thrown, lookup, date(2023, 1, 1)) == 1
+    (new_id,) = {row.id for row in target.table.read().collect()} - earlier_ids
+    assert new_id > max(earlier_ids)
+    assert target.table.read().columns == ["id", *TABLE_MEASURES]
+    assert rows_of(target.quarantine.read()) == [(5, ("z0",))]
+
+
+def test_a_table_of_the_wrong_kind_is_refused_by_name(spark, tmp_path, database, lookup):
+    create_serial_table(spark, database)
+    own_ids, thrown = PitchingData(spark, str(tmp_path), database), pitches(spark, {})
+    with pytest.raises(ValueError, match="assigns its own ids"):
+        own_ids.load(thrown, lookup)
+    with pytest.raises(ValueError, match="lacks the columns .'first_load', 'pitch_id'"):
+        own_ids.upsert(thrown, lookup, 1)
+    PitchingData(spark, str(tmp_path)).upsert(thrown, lookup, 1)
+    with pytest.raises(ValueError, match="unexpected ones .'first_load"):
+        ExistingPitchingData(spark, str(tmp_path)).append(thrown, lookup, date(2024, 1, 1))

@@ -1,16 +1,16 @@
 import pytest
 
 from moundline.operators.frames import literal_frame
-from moundline.sources import stored_table
-from moundline.sources.files import Folder
-from moundline.sources.stored_table import DELETED, StoredTable
+from moundline.sources.files import Folder, last_number
+from moundline.sources.stored_table import DELETED, KeyedTable, StoredTable
 from tests.support.compare import rows_of
 from tests.support.faults import Fault, fail_on_calls
+from tests.support.spark import physical_plan
 
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return StoredTable(spark, str(tmp_path), ["key"])
+    return KeyedTable(spark, str(tmp_path), ["key"], "ascii(key) % 2")
 
 
 def changes(spark, **values):
@@ -30,17 +30,35 @@ def test_only_a_writer_has_to_name_the_keys(spark, table, tmp_path):
     table.merge(changes(spark, a="1", b="1"))
     table.merge(changes(spark, a="2"))
     assert rows_of(StoredTable(spark, str(tmp_path)).read()) == [("a", "2"), ("b", "1")]
-    with pytest.raises(ValueError, match="keys"):
-        StoredTable(spark, str(tmp_path)).merge(changes(spark, a="3"))
 
 
-def test_a_reader_keeps_its_view_while_changes_are_folded(spark, table, tmp_path, monkeypatch):
-    monkeypatch.setattr(stored_table, "_MOST_CHANGE_FOLDERS", 2)
+def test_a_merge_leaves_other_parts_alone_and_reading_needs_no_join(spark, table):
+    table.merge(changes(spark, a="1", b="1", c="1"))
+    files_of_b = table.read_around(changes(spark, b=None)).inputFiles()
+    table.merge(changes(spark, a="2"))
+    assert table.read_around(changes(spark, b=None)).inputFiles() == files_of_b != []
+    assert rows_of(table.read_rewritten_since(1)) == [("a", "2"), ("c", "1")]
+    assert "Join" not in physical_plan(table.read())
+
+
+def test_a_table_keeps_the_rule_for_parts_that_it_was_made_with(spark, table, tmp_path):
+    table.merge(changes(spark, a="1", b="1"))
+    KeyedTable(spark, str(tmp_path), ["key"], "7").merge(changes(spark, a=DELETED, b="2"))
+    assert rows_of(table.read()) == [("b", "2")]
+
+
+@pytest.mark.parametrize("last", [0, 1, 2, 3, 8, 1000])
+def test_the_last_version_is_found_without_looking_at_all(last):
+    asked = []
+    assert last_number(lambda number: asked.append(number) or number <= last) == last
+    assert len(asked) <= 21
+
+
+def test_a_reader_keeps_its_view_while_parts_are_rewritten(spark, table):
     table.merge(changes(spark, a="0", b="0"))
     opened_early = table.read()
     for value in "123":
         table.merge(changes(spark, a=value))
-    assert len(list(tmp_path.glob("*-snapshot-*"))) == 2
     assert rows_of(opened_early) == [("a", "0"), ("b", "0")]
     assert rows_of(table.read()) == [("a", "3"), ("b", "0")]
 
