@@ -1,7 +1,7 @@
 """Catching up on missed weekly runs.
 
-Running week after week would read the log once per week. Instead many weeks are published in one
-write and ingested in one pass, with the same result for each of them.
+Running week after week would read the log once per week. Instead a quarter is published in one
+write and ingested in one pass, with the same result for each of its weeks.
 """
 
 import logging
@@ -24,7 +24,7 @@ from moundline.sources.stored_table import StoredTable
 
 logger = logging.getLogger(__name__)
 
-DEFAULT_WEEKS_PER_STEP = 156
+DEFAULT_WEEKS_PER_STEP = 13
 
 
 def catch_up(
@@ -68,14 +68,15 @@ def _run_weeks(
         .filter(is_ok() & run.isin([week.execution_date for week in weeks]) & sent_in_time)
         .select(*STORED_COLUMNS, run)
     )
-    game_folders(spark, output_path).replace_dates(games)
+    game_folders(spark, output_path).replace_dates(games, [week.execution_date for week in weeks])
 
     runs = literal_frame(
         spark,
         [(week.execution_date, week.start, week.end) for week in weeks],
         "execution_date date, window_start date, window_end date",
     )
-    sent_counts = sent.frame.groupBy(run).agg(F.sum(F.array_size("games")).alias("messages_sent"))
+    batches = literal_frame(spark, sent.batch_sizes.items(), "batch string, messages_sent bigint")
+    sent_counts = batches.select(sending_run().alias(EXECUTION_DATE), "messages_sent")
     kept_counts = games.groupBy(run).agg(
         F.count("*").alias("messages_kept"), F.count_distinct("game_pk").alias("game_count")
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from moundline.functions.weeks import Week, utc_day
 from moundline.games.messages import GAME_COLUMNS, MESSAGE_ORDER, POSITION, is_ok, parse_messages
 from moundline.operators.materialize import materialize
-from moundline.sources.dated_folders import DatedFolders
+from moundline.sources.dated_folders import DatedFolders, write_folders
 from moundline.sources.message_log import MessageLog
 
 logger = logging.getLogger(__name__)
@@ -40,7 +40,7 @@ def ingest_week(log: MessageLog, topic: str, execution_date: str, output_path: s
     """Replace the date's folder with the games played, in UTC, in the seven days before it.
 
     A game may be sent at any time before or after it is played, so the whole topic is read.
-    Unusable messages go to the same date under `quarantine`.
+    Its unusable messages replace the topic's folder under `quarantine`, so each is there once.
     """
     week = Week.before(execution_date)
     in_week = utc_day("game_time").between(week.start, week.end)
@@ -49,8 +49,8 @@ def ingest_week(log: MessageLog, topic: str, execution_date: str, output_path: s
     )
     spark, kept = wanted.frame.sparkSession, wanted.figures["kept"]
     games = wanted.frame.filter(is_ok()).select(*STORED_COLUMNS)
-    quarantine = DatedFolders(spark, f"{output_path}/quarantine")
-    quarantine.replace_date(week.execution_date, unusable_messages(wanted.frame))
+    set_aside = unusable_messages(wanted.frame).withColumn("topic", F.lit(topic))
+    write_folders(set_aside, f"{output_path}/quarantine", "topic")
     game_folders(spark, output_path).replace_date(week.execution_date, games)
 
     report = IngestReport(kept, games.select("game_pk").distinct().count(), wanted.row_count - kept)

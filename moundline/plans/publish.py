@@ -3,6 +3,7 @@
 import logging
 import uuid
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from moundline.functions.weeks import Week
 from moundline.games.schedule import game_texts, responses_of_weeks, with_document
 from moundline.operators.materialize import Materialized, materialize
-from moundline.sources.message_log import BATCH, MessageLog
+from moundline.sources.message_log import BATCH, ORIGIN, MessageLog
 
 logger = logging.getLogger(__name__)
 
@@ -34,24 +35,33 @@ def sending_run() -> Column:
     return F.regexp_extract(BATCH, r"\.run-([0-9-]{10})$", 1).try_cast("date")
 
 
-def publish(responses: DataFrame, log: MessageLog, topic: str, batch: Column) -> Materialized:
-    """Send every game object in `responses`, whole and stamped with the time of its fetch.
+class Published(NamedTuple):
+    """The responses without their bodies, each with its `problem` or `games`; and the batch sizes."""
 
-    Returns the responses without their bodies, each with its `problem` or its `games`.
-    """
-    outgoing = materialize(
-        with_document(responses).withColumn("games", game_texts()).drop("body", "document"),
-        games_sent=F.coalesce(F.sum(F.array_size("games")), F.lit(0)),
-        failed_responses=F.count_if(F.col("problem") == "failed"),
-        unreadable_responses=F.count_if(F.col("problem") == "unreadable"),
-    )
-    messages = outgoing.frame.withColumn("game", F.explode("games")).select(
+    responses: Materialized
+    batch_sizes: dict[str, int]
+
+
+def as_messages(games: DataFrame, batch: Column) -> DataFrame:
+    """Each `game` text as a message, stamped with the time at which its response was fetched."""
+    return games.select(
         F.col("game").cast("binary").alias("msg_value"),
         F.col("fetched_at").alias("msg_timestamp"),
         batch.alias(BATCH),
+        F.col("response_id").alias(ORIGIN),
+    )
+
+
+def publish(responses: DataFrame, log: MessageLog, topic: str, batch: Column) -> Published:
+    """Send every game object in `responses`, whole."""
+    described = [name for name in responses.columns if name != "body"]
+    outgoing = materialize(
+        with_document(responses).select(*described, "problem", game_texts().alias("games")),
+        failed_responses=F.count_if(F.col("problem") == "failed"),
+        unreadable_responses=F.count_if(F.col("problem") == "unreadable"),
     )
-    log.send(topic, messages)
-    return outgoing
+    messages = as_messages(outgoing.frame.withColumn("game", F.explode("games")), batch)
+    return Published(outgoing, log.send(topic, messages))
 
 
 def publish_week(
@@ -59,12 +69,13 @@ def publish_week(
 ) -> PublishReport:
     """Append the games of the week before `execution_date` to the log.
 
-    A folder log takes a date's messages once, however often this is retried. After the week has
-    been fetched anew, `resend` appends them again.
+    A folder log takes each response once for a date: a retry adds nothing, a rerun adds the games of
+    late responses, and the report counts all that the log holds for the date. `resend` appends all
+    the week's games again.
     """
     week = Week.before(execution_date)
     batch = F.lit(f"{topic}.resend-{uuid.uuid4().hex}") if resend else run_batch(topic)
     sent = publish(responses_of_weeks(responses, [week]), log, topic, batch)
-    report = PublishReport(**sent.figures)
+    report = PublishReport(sum(sent.batch_sizes.values()), **sent.responses.figures)
     logger.info("Published %s to %s: %s", week, topic, report)
     return report

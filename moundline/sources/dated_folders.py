@@ -1,5 +1,6 @@
 """Parquet output with one folder per weekly run, named `execution_date=<date>`."""
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,14 +41,18 @@ class DatedFolders:
         self._spark = spark
         self._root = root
 
-    def replace_dates(self, rows: DataFrame) -> None:
-        """Replace the folder of every `execution_date` that occurs in `rows`."""
+    def replace_dates(self, rows: DataFrame, days: Collection[date] = ()) -> None:
+        """Replace the folder of every `execution_date` in `rows`, and empty those of other `days`."""
         write_folders(clustered_by(rows, EXECUTION_DATE), self._root, EXECUTION_DATE)
+        if days:
+            (filled,) = rows.agg(F.collect_set(EXECUTION_DATE)).first()
+            for day in sorted(set(days) - set(filled)):
+                self._empty(day, rows.schema)
 
     def replace_date(self, day: date, rows: DataFrame) -> None:
         """Make `rows`, even if there are none, the content of one date."""
         if rows.isEmpty():
-            rows.drop(EXECUTION_DATE).write.mode("overwrite").parquet(self._folder(day))
+            self._empty(day, rows.schema)
         else:
             write_folders(rows.withColumn(EXECUTION_DATE, F.lit(day)), self._root, EXECUTION_DATE)
 
@@ -64,5 +69,9 @@ class DatedFolders:
         """One date's rows, with their `execution_date`; other dates are not even listed."""
         return self._spark.read.option("basePath", self._root).parquet(self._folder(day))
 
+    def _empty(self, day: date, schema: StructType) -> None:
+        nothing = empty_frame(self._spark, schema).drop(EXECUTION_DATE)
+        nothing.write.mode("overwrite").parquet(self._folder(day))
+
     def _folder(self, day: date) -> str:
         return f"{self._root}/{EXECUTION_DATE}={day}"

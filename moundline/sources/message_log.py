@@ -1,26 +1,28 @@
 """The message log: a Kafka cluster, or a Parquet folder that stands in for one.
 
-Messages are sent in named batches. The name travels with them, which tells a reader which run sent
-a message and lets the folder log take each batch only once.
+Messages are sent in named batches, and each has an `origin`: the id of the response that it comes
+from. The batch's name travels with them and tells a reader which run sent a message.
 """
 
+import uuid
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from moundline.operators.frames import number_rows
+from moundline.operators.frames import empty_frame, number_rows
 from moundline.schemas import MESSAGE
-from moundline.sources.dated_folders import clustered_by, read_folders, write_folders
-from moundline.sources.files import Folder
+from moundline.sources.files import Folder, last_number
 from moundline.sources.tables import stream_parquet
 
 BATCH = "batch"
+ORIGIN = "origin"
 
 _KAFKA_SCHEME = "kafka://"
-_BATCHED_MESSAGE = StructType([*MESSAGE, StructField(BATCH, StringType())])
+_STORED = StructType([*MESSAGE, StructField(BATCH, StringType()), StructField(ORIGIN, LongType())])
 _SENDERS_CLOCK = 0
+_ENDS_FILE = "_ends.json"
 
 
 class MessageLog(Protocol):
@@ -32,8 +34,11 @@ class MessageLog(Protocol):
     def read_stream(self, topic: str) -> DataFrame:
         """The messages of a topic as a stream, from the earliest."""
 
-    def send(self, topic: str, messages: DataFrame) -> None:
-        """Store rows of `msg_value`, `msg_timestamp` and `batch` as messages without a key."""
+    def send(self, topic: str, messages: DataFrame) -> dict[str, int]:
+        """Store rows of `msg_value`, `msg_timestamp`, `batch` and `origin` as keyless messages.
+
+        Returns, once they are stored, how many messages the log has taken for each of the batches.
+        """
 
 
 def open_log(spark: SparkSession, location: str) -> MessageLog:
@@ -44,48 +49,96 @@ def open_log(spark: SparkSession, location: str) -> MessageLog:
 
 
 class FolderLog:
-    """An append-only log with a subfolder per batch, for one sender at a time.
+    """An append-only log in a folder, for one sender at a time.
 
-    A batch is moved into place whole, and one that is there already is not sent again. A retried
-    sender therefore neither loses nor doubles messages.
+    The log is all Parquet files in and under the folder, including any that were there before the
+    first send. A send is written aside and moved into place whole, with the offsets at which the
+    next one goes on. A batch takes each origin once, so a retried sender neither loses nor doubles
+    messages, and a rerun adds exactly those of responses that came late.
     """
 
     def __init__(self, spark: SparkSession, path: str, partitions: int = 3) -> None:
         self._spark = spark
         self._path = path
+        self._folder = Folder(spark, path)
         self._partitions = partitions
 
+    def read_all(self) -> DataFrame:
+        """The messages of all topics."""
+        paths = [self._path] if self._folder.exists() else []
+        return self._read(*paths).drop(ORIGIN)
+
     def read(self, topic: str) -> DataFrame:
         """All messages of a topic, with their `batch` if they have one."""
-        messages = read_folders(self._spark, self._path, _BATCHED_MESSAGE)
-        return messages.filter(F.col("topic") == topic)
+        return self.read_all().filter(F.col("topic") == topic)
 
     def read_stream(self, topic: str) -> DataFrame:
         """The messages of a topic as a stream, from the earliest."""
         return stream_parquet(self._spark, self._path, MESSAGE).filter(F.col("topic") == topic)
 
-    def send(self, topic: str, messages: DataFrame) -> None:
-        """Deal the messages of new batches over the partitions, after the offsets used so far."""
-        numbered = number_rows(messages.filter(~F.col(BATCH).isin(self._batches())), "number")
+    def send(self, topic: str, messages: DataFrame) -> dict[str, int]:
+        """Deal new messages over the partitions; only earlier sends of their batches are read."""
+        offered, last = _batch_sizes(messages), last_number(lambda n: self._send(n).exists())
+        notes = [self._folder.child(f"_batches/{batch}") for batch in offered]
+        # A note is made before its send, so it may name one that failed and whose number was reused.
+        noted = {int(number) for note in notes for number in note.names()}
+        earlier = [f"{self._path}/{_send_name(number)}" for number in noted if number <= last]
+        held, fresh = {}, offered
+        if earlier:
+            ours = (F.col("topic") == topic) & F.col(BATCH).isin(*offered)
+            known = self._read(*earlier).filter(ours).select(BATCH, ORIGIN)
+            messages = messages.join(known.distinct(), [BATCH, ORIGIN], "left_anti")
+            held, fresh = _batch_sizes(known), _batch_sizes(messages)
+        if fresh:
+            for note in notes:
+                note.mark(str(last + 1))
+            self._append(topic, messages, sum(fresh.values()), last)
+        return {batch: held.get(batch, 0) + fresh.get(batch, 0) for batch in offered}
+
+    def _append(self, topic: str, messages: DataFrame, count: int, last: int) -> None:
+        ends = self._send(last).read_json(_ENDS_FILE) if last else self._scanned_ends()
+        starts = [ends.get(topic, {}).get(str(number), 0) for number in range(self._partitions)]
         partition = (F.col("number") % self._partitions).cast("int")
-        turn = F.expr(f"number div {self._partitions}")
-        envelopes = numbered.withColumns(
+        envelopes = number_rows(messages, "number").withColumns(
             {
-                "msg_offset": F.lit(self._next_offsets(topic))[partition] + turn,
+                "msg_offset": F.lit(starts)[partition] + F.expr(f"number div {self._partitions}"),
                 "msg_partition": partition,
                 "topic": F.lit(topic),
                 "msg_key": F.lit(None).cast("binary"),
                 "timestamp_type": F.lit(_SENDERS_CLOCK),
             }
-        ).select(*_BATCHED_MESSAGE.names)
-        write_folders(clustered_by(envelopes, BATCH), self._path, BATCH)
+        )
+        for number, start in enumerate(starts):
+            dealt = len(range(number, count, self._partitions))
+            ends.setdefault(topic, {})[str(number)] = start + dealt
+        aside = f"_unfinished/{uuid.uuid4().hex}"
+        envelopes.select(*_STORED.names).write.parquet(f"{self._path}/{aside}")
+        self._folder.child(aside).write_json(_ENDS_FILE, ends)
+        self._folder.move(aside, _send_name(last + 1))
+
+    def _scanned_ends(self) -> dict[str, dict[str, int]]:
+        """The next offset of each topic and partition, from the messages before the first send."""
+        ends = {}
+        lasts = self.read_all().groupBy("topic", "msg_partition").agg(F.max("msg_offset"))
+        for topic, partition, offset in lasts.collect():
+            ends.setdefault(topic, {})[str(partition)] = offset + 1
+        return ends
+
+    def _send(self, number: int) -> Folder:
+        return self._folder.child(_send_name(number))
+
+    def _read(self, *paths: str) -> DataFrame:
+        if not paths:
+            return empty_frame(self._spark, _STORED)
+        return self._spark.read.schema(_STORED).option("recursiveFileLookup", True).parquet(*paths)
+
+
+def _send_name(number: int) -> str:
+    return f"send-{number:09d}"
 
-    def _batches(self) -> list[str]:
-        return [name.removeprefix(f"{BATCH}=") for name in Folder(self._spark, self._path).names()]
 
-    def _next_offsets(self, topic: str) -> list[int]:
-        last = dict(self.read(topic).groupBy("msg_partition").agg(F.max("msg_offset")).collect())
-        return [last.get(partition, -1) + 1 for partition in range(self._partitions)]
+def _batch_sizes(messages: DataFrame) -> dict[str, int]:
+    return dict(messages.groupBy(BATCH).count().collect())
 
 
 class KafkaLog:
@@ -108,10 +161,11 @@ class KafkaLog:
         reader = self._spark.readStream.format("kafka").options(**self.reading_options(topic))
         return from_kafka(reader.load()).drop(BATCH)
 
-    def send(self, topic: str, messages: DataFrame) -> None:
+    def send(self, topic: str, messages: DataFrame) -> dict[str, int]:
         """Send the messages and return once all replicas have acknowledged them."""
         options = self._connection | {"topic": topic, "kafka.acks": "all"}
         to_kafka(messages).write.format("kafka").options(**options).save()
+        return _batch_sizes(messages)
 
     def reading_options(self, topic: str) -> dict[str, str]:
         """The connector's options for reading a whole topic."""

@@ -23,10 +23,11 @@ from moundline.plans.ingest import game_folders, unusable_messages
 from moundline.plans.publish import publish
 from moundline.sources.dated_folders import EXECUTION_DATE
 from moundline.sources.message_log import MessageLog
-from moundline.sources.stored_table import StoredTable
+from moundline.sources.stored_table import KeyedTable, StoredTable, id_run
 from moundline.streaming.runner import StreamJob, load_name, upserting
 
 _MICROS_PER_SECOND = 1_000_000
+_SECONDS_PER_PART = 90 * 24 * 3600
 
 
 def schedule_publisher(
@@ -40,7 +41,7 @@ def schedule_publisher(
         # A stream keeps its id through restarts, so a micro-batch that is replayed keeps its name.
         stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         sent = publish(batch, log, topic, F.lit(f"{topic}.stream-{stream_id}-{batch_id}"))
-        problems = sent.frame.filter(F.col("problem").isNotNull()).drop("games")
+        problems = sent.responses.frame.filter(F.col("problem").isNotNull()).drop("games")
         quarantine.append(problems, load_name(batch_id))
 
     def result() -> DataFrame:
@@ -90,7 +91,8 @@ def current_games(messages: DataFrame, topic: str, output_path: str) -> StreamJo
         )
         .select("game_pk", "newest.*", "first_seen", "message_count")
     )
-    table = StoredTable(messages.sparkSession, f"{output_path}/games", ["game_pk"])
+    spark = messages.sparkSession
+    table = KeyedTable(spark, f"{output_path}/games", ["game_pk"], id_run(spark, "game_pk"))
     return upserting(games, table, output_path)
 
 
@@ -102,7 +104,8 @@ def sending_bursts(messages: DataFrame, output_path: str, gap_seconds: int = 60)
     burst can end, and neighbouring slots are joined into bursts when the result is read.
     """
     partition = ["topic", "msg_partition"]
-    table = StoredTable(messages.sparkSession, f"{output_path}/slots", [*partition, "slot"])
+    part = f"slot * {gap_seconds} div {_SECONDS_PER_PART}"
+    table = KeyedTable(messages.sparkSession, f"{output_path}/slots", [*partition, "slot"], part)
     slot = F.floor(F.unix_seconds("msg_timestamp") / gap_seconds).alias("slot")
     slots = messages.groupBy(*partition, slot).agg(
         F.min("msg_timestamp").alias("first_sent"),

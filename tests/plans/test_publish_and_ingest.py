@@ -2,9 +2,11 @@
 
 import json
 from datetime import date
+from decimal import Decimal
 
 import pytest
 
+from moundline.functions.weeks import scheduled_weeks
 from moundline.games.messages import GAME_TOPIC, message_payloads
 from moundline.plans import queries
 from moundline.plans.backfill import catch_up
@@ -65,12 +67,31 @@ def test_a_retry_sends_nothing_twice_but_a_resend_does(spark, log):
     assert sizes == [1, 1, 2]
 
 
+def test_a_rerun_adds_just_the_games_of_a_late_response_and_reports_the_log(spark, log):
+    early, late, seen = listing(game(1)), listing(game(2), game(3)), []
+    for landed in ([early], [early, late], [early, late]):
+        report = publish_week(responses(spark, *landed), log, GAME_TOPIC, RUN)
+        seen.append((report.games_sent, log.read(GAME_TOPIC).count()))
+    assert seen == [(1, 1), (3, 3), (3, 3)]
+
+
+def test_numbers_of_any_length_and_oversized_values_are_sent_unchanged(spark, log):
+    values = ["0.12345678901234567890123", "1e400", "9" * 1200, '{"%s": 1}' % ("k" * 60_000), "0.1"]
+    games = ['{"gamePk": %d, "odd": %s}' % pair for pair in enumerate(values)]
+    bodies = ({"body": '{"dates": [7, {"games": [null, %s]}]}' % text} for text in games)
+    publish_week(responses(spark, *bodies), log, GAME_TOPIC, RUN)
+    sent = rows_of(message_payloads(log.read(GAME_TOPIC)).select("game_pk", "payload"))
+    exactly = json.JSONDecoder(parse_float=Decimal).decode
+    assert [exactly(text) for _, text in sent] == list(map(exactly, games))
+
+
 def test_ingest_keeps_the_utc_week_and_can_be_run_again(spark, log, tmp_path):
     inside = [game(1, "2024-07-01T00:00:00Z"), *[game(2, "2024-07-07T23:59:59Z")] * 2]
     outside = [game(3, "2024-06-30T23:59:59Z"), game(4, "2024-07-08T00:00:00Z")]
     messages(spark, *inside, *outside, "{", game(None)).write.parquet(str(tmp_path / "log"))
     for _ in range(2):
         assert ingest_week(log, GAME_TOPIC, RUN, str(tmp_path)) == IngestReport(3, 2, 2)
+    ingest_week(log, GAME_TOPIC, "2024-07-15", str(tmp_path))
     stored = game_folders(spark, str(tmp_path)).read_date(date.fromisoformat(RUN))
     assert rows_of(stored.select("game_pk")) == [(1,), (2,), (2,)]
     set_aside = spark.read.parquet(str(tmp_path / "quarantine"))
@@ -95,3 +116,18 @@ def test_a_stopped_backfill_resumes_and_sees_only_what_was_sent_in_time(
     assert set(counts()) == set(counts()) == expected | {(date(2024, 7, 22), 0, 0, 0)}
     assert len(writes) == 4
     assert log.read(GAME_TOPIC).count() == 4
+
+
+def test_by_default_a_stop_keeps_the_finished_quarter_and_every_run_has_a_folder(
+    spark, log, tmp_path, monkeypatch
+):
+    landed, span = responses(spark, listing(game())), (RUN, "2024-10-07")
+    folders = game_folders(spark, str(tmp_path))
+    folders.replace_date(date(2024, 7, 15), spark.range(3).toDF("game_pk"))
+    writes = fail_on_calls(monkeypatch, DatedFolders, "replace_dates", 2)
+    with pytest.raises(Fault):
+        catch_up(landed, log, GAME_TOPIC, *span, str(tmp_path))
+    assert catch_up(landed, log, GAME_TOPIC, *span, str(tmp_path)).count() == 14
+    assert [len(days) for _, _, days in writes] == [13, 1, 1]
+    sizes = [folders.read_date(week.execution_date).count() for week in scheduled_weeks(*span)]
+    assert sizes == [1] + [0] * 13

@@ -3,9 +3,11 @@ from pyspark.sql import functions as F
 
 from moundline.operators.frames import literal_frame
 from moundline.schemas import MESSAGE
-from moundline.sources.message_log import BATCH, from_kafka, open_log, to_kafka
-from tests.support.builders import SENT
+from moundline.sources.files import Folder
+from moundline.sources.message_log import BATCH, FolderLog, from_kafka, open_log, to_kafka
+from tests.support.builders import SENT, messages
 from tests.support.compare import rows_of
+from tests.support.faults import Fault, fail_on_calls
 
 
 @pytest.fixture
@@ -14,8 +16,9 @@ def log(spark, tmp_path):
 
 
 def batch(spark, name, size):
-    rows = ((f"{name}{number}".encode(), SENT, name) for number in range(size))
-    return literal_frame(spark, rows, "msg_value binary, msg_timestamp timestamp, batch string")
+    rows = ((f"{name}{number}".encode(), SENT, name, 1) for number in range(size))
+    columns = "msg_value binary, msg_timestamp timestamp, batch string, origin long"
+    return literal_frame(spark, rows, columns)
 
 
 def test_a_new_log_is_empty(log):
@@ -39,6 +42,32 @@ def test_a_batch_that_is_sent_again_changes_nothing(spark, log):
     assert rows_of(log.read("games")) == before
 
 
+def test_messages_that_were_there_before_stay_and_keep_their_offsets(spark, log, tmp_path):
+    messages(spark, *["old"] * 160).write.parquet(str(tmp_path / "log"))
+    assert log.send("weekly_game_data", batch(spark, "a", 1)) == {"a": 1}
+    offsets = log.read("weekly_game_data").select("msg_offset").collect()
+    assert sorted(offset for (offset,) in offsets) == list(range(161))
+
+
+def test_a_send_does_not_read_the_other_batches(spark, log, monkeypatch):
+    log.send("games", batch(spark, "a", 2))
+    with monkeypatch.context() as patch:
+        reads = fail_on_calls(patch, FolderLog, "_read")
+        log.send("games", batch(spark, "b", 2))
+    assert not reads
+    assert log.read("games").select("msg_partition", "msg_offset").distinct().count() == 4
+
+
+def test_a_send_that_stops_is_not_seen_and_can_be_made_again(spark, log, monkeypatch):
+    fail_on_calls(monkeypatch, Folder, "move", 1)
+    with pytest.raises(Fault):
+        log.send("games", batch(spark, "a", 2))
+    assert log.read("games").isEmpty()
+    log.send("games", batch(spark, "b", 1))
+    assert log.send("games", batch(spark, "a", 2)) == {"a": 2}
+    assert rows_of(log.read("games").select("msg_value")) == [(b"a0",), (b"a1",), (b"b0",)]
+
+
 def test_a_kafka_address_reads_the_whole_topic(spark):
     options = open_log(spark, "kafka://one:9092,two:9092").reading_options("games")
     assert options["kafka.bootstrap.servers"] == "one:9092,two:9092"
