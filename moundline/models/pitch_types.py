@@ -14,16 +14,14 @@ from pyspark.sql import functions as F
 
 from moundline.operators.materialize import materialize
 from moundline.operators.moments import Moments, class_moments
-from moundline.operators.scaling import Scale, clipped, scale_figures, scales_from
+from moundline.operators.scaling import Scale, scale_figures, scales_from
 from moundline.operators.skew import attach
 from moundline.pitching.pitches import KNOWN_TYPES, all_present, counted_once, season
+from moundline.schemas import MEASURES
 
 _REQUIRED = ("start_speed", "ax", "az")
-_MEASURES = (*_REQUIRED, "spin_rate", "vy0")
-_INPUTS = ("speed_spread", *(f"{view}_{name}" for name in _MEASURES for view in ("own", "usual")))
-
-# Measures end this many standard deviations out, so that faulty readings cannot blur the types.
-_REACH = 3.0
+_SIDEWAYS = ("ax", "x0", "vx0")
+_INPUTS = ("speed_spread", *(f"{view}_{name}" for name in MEASURES for view in ("own", "usual")))
 
 # Added to each input's variance, which keeps constant and redundant inputs harmless.
 _SHRINKAGE = 0.01
@@ -34,16 +32,16 @@ def predicted_types(pitches: DataFrame) -> DataFrame:
     is_labelled = F.col("pitch_type").isin(*KNOWN_TYPES)
     measured = pitches.filter(all_present(*_REQUIRED))
     used = materialize(
-        counted_once(measured, "pitcher_id", "pitcher_hand", "pitch_type", season(), *_MEASURES),
+        counted_once(measured, "pitcher_id", "pitcher_hand", "pitch_type", season(), *MEASURES),
         latest=F.max(F.when(is_labelled, F.col("year"))),
-        **scale_figures(_MEASURES),
+        **scale_figures(MEASURES),
     )
     side = (
         F.when(is_labelled & (F.col("year") == F.lit(used.figures["latest"])), "test")
         .when(is_labelled, "train")
         .otherwise("unlabelled")
     )
-    described = _with_inputs(used.frame, scales_from(used.figures, _MEASURES))
+    described = _with_inputs(used.frame, scales_from(used.figures, MEASURES))
     classes = class_moments(described.filter(side == "train"), "pitch_type", _INPUTS)
     predicted_type = _likeliest(classes).alias("predicted_type")
     return described.select("pitch_id", "pitch_type", side.alias("side"), predicted_type)
@@ -52,23 +50,23 @@ def predicted_types(pitches: DataFrame) -> DataFrame:
 def _with_inputs(pitches: DataFrame, scales: dict[str, Scale]) -> DataFrame:
     """Add the pitch's own measures and its pitcher's usual ones, all on one scale.
 
-    Sideways movement is mirrored by the hand that the pitcher is mostly recorded with. A missing
+    Sideways measures are mirrored by the hand that the pitcher is mostly recorded with. A missing
     measure takes the pitcher's mean, and all pitches without a pitcher count as one pitcher's.
     """
-    scales = scales | {"ax": replace(scales["ax"], mean=0.0)}
+    scales = scales | {name: replace(scales[name], mean=0.0) for name in _SIDEWAYS}
     scaled = pitches.withColumns(
-        {name: clipped(scale.standardize(F.col(name)), _REACH) for name, scale in scales.items()}
+        {name: scale.standardize(F.col(name)) for name, scale in scales.items()}
     )
     is_left = (F.upper(F.trim("pitcher_hand")) == "L").cast("double")
     pitchers = scaled.groupBy("pitcher_id").agg(
         F.avg(is_left).alias("left_share"),
         F.stddev_pop("start_speed").alias("speed_spread"),
-        *(F.coalesce(F.avg(name), F.lit(0.0)).alias(f"mean_{name}") for name in _MEASURES),
+        *(F.coalesce(F.avg(name), F.lit(0.0)).alias(f"mean_{name}") for name in MEASURES),
     )
     left_share = F.when(all_present("pitcher_id"), F.col("left_share")).otherwise(is_left)
     inputs = {}
-    for name in _MEASURES:
-        sign = F.when(left_share > 0.5, -1).otherwise(1) if name == "ax" else F.lit(1)
+    for name in MEASURES:
+        sign = F.when(left_share > 0.5, -1).otherwise(1) if name in _SIDEWAYS else F.lit(1)
         inputs[f"own_{name}"] = sign * F.coalesce(name, f"mean_{name}")
         inputs[f"usual_{name}"] = sign * F.col(f"mean_{name}")
     return attach(scaled, materialize(pitchers), ["pitcher_id"]).withColumns(inputs)

@@ -18,7 +18,7 @@ GROUP_ROWS = "_group_rows"
 _WAYS = "_ways"
 _SALT = "_salt"
 
-_FEW_ROWS_PER_TASK = 20_000
+_ROWS_FOR_ONE_TASK = 15_000
 _MOST_ROWS_PER_TASK = 2_000_000
 
 # Up to a million input partitions, no task merges more than a thousand sketches per key.
@@ -83,16 +83,15 @@ def split_heavy(
     return ordinary.repartition(*keys).distinct(), None if heavy is None else heavy.distinct()
 
 
-def evenly_spread(rows: DataFrame, key: str, row_count: int, jobs_at_once: int = 1) -> DataFrame:
+def evenly_spread(rows: DataFrame, key: str, row_count: int) -> DataFrame:
     """Deal rows into equal partitions for work that passes over them many times.
 
-    Each pass waits for its slowest task and pays for starting every one. So there is a task per
-    core, fewer if they would be tiny, and more only if they would be too large to cache. Rows that
-    share a `key` must be copies; the deal then does not depend on how the rows were laid out.
+    Each pass waits for its slowest task and pays for starting every one. So tasks grow in number as
+    in size, until they would be too large to cache. Rows that share a `key` must be copies; the
+    deal then depends on the rows alone, not on their layout or on the machines.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    worth_starting = min(cores, math.ceil(row_count / _FEW_ROWS_PER_TASK / jobs_at_once))
-    tasks = max(1, worth_starting, math.ceil(row_count / _MOST_ROWS_PER_TASK))
+    balanced = math.sqrt(row_count / _ROWS_FOR_ONE_TASK)
+    tasks = math.ceil(max(1, balanced, row_count / _MOST_ROWS_PER_TASK))
     ordinary, heavy = split_heavy(rows, [key])
     dealt = ordinary.repartition(tasks, key).sortWithinPartitions(key)
     return dealt if heavy is None else dealt.unionByName(heavy.repartition(tasks))

@@ -1,6 +1,9 @@
 """The models of whiffs, pitch types and pitch shapes."""
 
+from datetime import date
+
 import numpy as np
+import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
@@ -43,6 +46,14 @@ def test_held_out_types_are_predicted_without_seeing_them(spark, small_dir):
     assert_same_rows(again.select(*columns), predicted.select(*columns))
 
 
+@pytest.mark.parametrize("measure", ["z0", "extension", "vx0"])
+def test_types_that_differ_in_one_measure_only_are_told_apart(spark, measure):
+    kinds = [{"pitch_type": "FF", measure: 6.0}, {"pitch_type": "SI", measure: 5.0}]
+    earlier = [kind | {"game_date": date(2023, 7, 3)} for kind in kinds * 5]
+    held_out = predicted_types(builders.pitches(spark, *kinds, *earlier)).filter("side = 'test'")
+    assert rows_of(held_out.select("pitch_type", "predicted_type")) == [("FF", "FF"), ("SI", "SI")]
+
+
 def test_only_types_seen_in_training_are_predicted(spark):
     held_out = [{}, {"pitch_type": "ff", "spin_rate": None, "pitcher_id": None}, {"az": None}]
     untrained = predicted_types(builders.pitches(spark, *held_out))

@@ -79,3 +79,8 @@ def test_spreading_does_not_depend_on_the_layout(spark):
         for laid_out in (rows, rows.repartition(3))
     )
     assert_same_rows(first, second)
+
+
+@pytest.mark.parametrize(("row_count", "tasks"), [(0, 1), (200_000, 4), (6_000_000, 20)])
+def test_the_number_of_tasks_follows_from_the_rows_alone(spark, row_count, tasks):
+    assert evenly_spread(spark.range(500), "id", row_count).rdd.getNumPartitions() == tasks
