@@ -2,7 +2,7 @@ WITH entries AS (SELECT * FROM {{run_value_csv_ingest}} WHERE status = 'ok'),
 revalued AS (
     SELECT edition.file_name, p.target,
            coalesce(by_event.delta_run_exp, by_outcome.delta_run_exp) AS new_target
-    FROM (SELECT DISTINCT file_name FROM entries) AS edition
+    FROM (SELECT DISTINCT file_name FROM run_value_lines) AS edition
     LEFT JOIN {{pitches_with_target}} AS p ON true
     LEFT JOIN entries AS by_event
         ON by_event.file_name = edition.file_name AND by_event.event = p.event_type

@@ -1,4 +1,4 @@
-"""Reading CSV files, either as typed rows or as numbered lines for validation."""
+"""Writing CSV files, and reading them either as typed rows or as numbered lines for validation."""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -8,16 +8,27 @@ from moundline.operators.materialize import checkpointed, materialize
 from moundline.operators.skew import attach
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType, multi_line: bool = False
+) -> DataFrame:
     """CSV files with a header; columns are found by name and typed as `schema` declares.
 
     Only the header is read ahead, not the data. Columns that `schema` lacks stay text, and a value
-    that is unfit or not finite is null. A file whose header differs from the rest fails the read.
+    that is unfit or not finite is null. A file whose header differs from the rest fails the read,
+    and so does a record with another number of fields. That is what a line break inside quotes
+    looks like unless `multi_line` is set, with which no file can be divided among tasks.
     """
-    texts = spark.read.csv(path, header=True, escape='"', enforceSchema=False)
+    strict = {"mode": "FAILFAST", "enforceSchema": False, "columnPruning": False}
+    texts = spark.read.options(**strict).csv(path, header=True, escape='"', multiLine=multi_line)
     return texts.withColumns({f.name: _typed(f) for f in schema if f.name in texts.columns})
 
 
+def write_csv(rows: DataFrame, path: str) -> None:
+    """Write a new folder of CSV files with a header, whose text `read_csv` gets back unchanged."""
+    untrimmed = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    rows.write.csv(path, header=True, escape='"', **untrimmed)
+
+
 def _typed(field: StructField) -> Column:
     value = F.col(field.name).try_cast(field.dataType)
     return F.when(F.abs(value) < float("inf"), value) if field.dataType == DoubleType() else value

@@ -29,9 +29,12 @@ _OPTIONAL_PITCH_COLUMNS = frozenset(
 )
 
 
-def pitches_at(spark: SparkSession, location: str) -> DataFrame:
-    """The pitches that stand at a location. Without `pitch_id`, a row's content is its id."""
-    rows = _rows_at(spark, location, schemas.PITCH)
+def pitches_at(spark: SparkSession, location: str, multi_line: bool = False) -> DataFrame:
+    """The pitches that stand at a location. Without `pitch_id`, a row's content is its id.
+
+    `multi_line` allows line breaks inside the quoted fields of CSV files.
+    """
+    rows = _rows_at(spark, location, schemas.PITCH, multi_line)
     if "pitch_id" not in rows.columns:
         rows = rows.withColumn("pitch_id", F.xxhash64(F.to_json(F.struct("*"))))
     if "withdrawn" in rows.columns:
@@ -39,9 +42,9 @@ def pitches_at(spark: SparkSession, location: str) -> DataFrame:
     return _conform(rows, schemas.PITCH, _OPTIONAL_PITCH_COLUMNS)
 
 
-def run_values_at(spark: SparkSession, location: str) -> DataFrame:
+def run_values_at(spark: SparkSession, location: str, multi_line: bool = False) -> DataFrame:
     """The run-value lookup at a location."""
-    return _conform(_rows_at(spark, location, schemas.RUN_VALUE), schemas.RUN_VALUE)
+    return _conform(_rows_at(spark, location, schemas.RUN_VALUE, multi_line), schemas.RUN_VALUE)
 
 
 def responses_at(spark: SparkSession, location: str) -> DataFrame:
@@ -54,9 +57,9 @@ def revisions_at(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.schema(schemas.PITCH_REVISION).parquet(location)
 
 
-def _rows_at(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
+def _rows_at(spark: SparkSession, location: str, schema: StructType, multi_line: bool) -> DataFrame:
     if _CSV_NAME.search(location) or Folder(spark, location).holds("*.csv*"):
-        return read_csv(spark, location, schema)
+        return read_csv(spark, location, schema, multi_line)
     table = StoredTable(spark, location)
     return table.read() if table.exists() else spark.read.schema(schema).parquet(location)
 

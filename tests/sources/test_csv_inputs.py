@@ -1,6 +1,6 @@
 import pytest
 
-from moundline.sources.csv_files import read_lines
+from moundline.sources.csv_files import read_lines, write_csv
 from moundline.sources.inputs import pitches_at, run_values_at
 from moundline.sources.tables import read_table
 from tests.support.builders import pitches
@@ -9,8 +9,7 @@ from tests.support.spark import settings
 
 
 def export(rows, path):
-    untrimmed = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-    rows.write.csv(str(path), header=True, escape='"', **untrimmed)
+    write_csv(rows, str(path))
     return str(path)
 
 
@@ -23,6 +22,14 @@ def test_an_export_reads_back_as_its_table_in_any_column_order(
     assert_same_rows(read(spark, location), table)
 
 
+def test_a_quoted_line_break_is_kept_on_request_and_otherwise_fails_the_read(spark, tmp_path):
+    rows = pitches(spark, {"pitch_type": "SL\n"}, {})
+    location = export(rows, tmp_path / "export")
+    assert_same_rows(pitches_at(spark, location, multi_line=True), rows)
+    with pytest.raises(Exception, match="MALFORMED"):
+        pitches_at(spark, location).select("pitch_id").collect()
+
+
 def test_unfit_and_endless_numbers_become_null(spark, tmp_path):
     file = tmp_path / "lookup.csv"
     file.write_text("event,balls,strikes,delta_run_exp\nball,two,0,NaN\n")
