@@ -50,8 +50,9 @@ def sides(pitches: DataFrame, run_values: DataFrame, seed: int = SEED) -> DataFr
 def feature_vectors(pitches: DataFrame, run_values: DataFrame) -> DataFrame:
     """Each usable pitch's features as one array, with its target; logs how many are rejected."""
     valued = with_target(pitches, run_values)
-    _log_rejected(*valued.agg(F.count_if(~is_usable()), F.count("*")).first())
-    return with_features(valued.filter(is_usable()), baselines_of(pitches)).select(
+    baselines = baselines_of(valued, rejected=~is_usable())
+    _log_rejected(baselines.figures["rejected"], baselines.figures["pitch_count"])
+    return with_features(valued.filter(is_usable()), baselines).select(
         *IDENTITY, F.array(*FEATURES).alias("features"), "target"
     )
 
@@ -83,12 +84,14 @@ class ModelRows:
 
 def model_rows(pitches: DataFrame, run_values: DataFrame) -> ModelRows:
     """Derive and checkpoint the model's rows, since training and scoring read them many times."""
+    baselines = baselines_of(pitches)
+    usable = usable_pitches(pitches, run_values, baselines)
     stored = materialize(
-        usable_pitches(pitches, run_values).select(*IDENTITY, *FEATURES, "target", side()),
+        usable.select(*IDENTITY, *FEATURES, "target", side()),
         train_rows=F.count_if(F.col("side") == "train"),
         test_rows=F.count_if(F.col("side") == "test"),
     )
-    rows = ModelRows(stored.frame, pitches.count(), **stored.figures)
+    rows = ModelRows(stored.frame, baselines.figures["pitch_count"], **stored.figures)
     _log_rejected(rows.rejected, rows.pitches_read)
     return rows
 

@@ -90,26 +90,49 @@ def main_fastballs(pitches: DataFrame) -> DataFrame:
     return _fastball_seasons(pitches).select(*PITCHER_SEASON, "main.*")
 
 
-def season_baselines(pitches: DataFrame) -> DataFrame:
-    """The three baselines for every pitcher and season that occurs, null being a value of both.
-
-    Only a known pitcher in a known season has a main fastball. Where that gives no mean, the
-    measure's maximum over all the pitcher's pitches stands in, and `uses_fallback` says so.
-    """
+def _seasons(pitches: DataFrame, **counted: Column) -> DataFrame:
+    """Every pitcher and season, null being a value of both, with its maxima and `main` fastball."""
     maxima = (F.max(measure).alias(measure) for measure in BASELINE_MEASURES.values())
+    counts = (F.count_if(condition).alias(name) for name, condition in counted.items())
     seasons = (
         mirrored(pitches)
         .groupBy(*PITCHER_SEASON)
-        .agg(F.count("*").alias("pitch_count"), *_fastball_totals().values(), *maxima)
+        .agg(F.count("*").alias("pitch_count"), *counts, *_fastball_totals().values(), *maxima)
+    )
+    attributed = F.when(all_present(*PITCHER_SEASON), F.col("main"))
+    return _with_fastballs(seasons).withColumn("main", attributed)
+
+
+def career_baselines(pitches: DataFrame) -> DataFrame:
+    """All that later pitches are measured against, in one row per pitcher, the null one included.
+
+    `seasons` holds the main fastball by year, and `maxima` the highest value of each measure.
+    """
+    season = F.when(F.col("main").isNotNull(), F.struct("year", "main"))
+    return (
+        _seasons(pitches)
+        .groupBy("pitcher_id")
+        .agg(
+            F.map_from_entries(F.collect_list(season)).alias("seasons"),
+            F.struct(*(F.max(m).alias(m) for m in BASELINE_MEASURES.values())).alias("maxima"),
+        )
     )
+
+
+def season_baselines(pitches: DataFrame, **counted: Column) -> DataFrame:
+    """The three baselines for every pitcher and season that occurs, null being a value of both.
+
+    Only a known pitcher in a known season has a main fastball. Where that gives no mean, the
+    measure's maximum over all the pitcher's pitches stands in, and `uses_fallback` says so. The
+    pitches that meet each condition in `counted` are counted in the same pass.
+    """
     # This window sees one row per season, however many pitches the pitcher has.
     career = Window.partitionBy("pitcher_id")
     means = {baseline: f"main.{baseline}" for baseline in BASELINE_MEASURES}
-    attributed = F.when(all_present(*PITCHER_SEASON), F.col("main"))
-    chosen = _with_fastballs(seasons).withColumn("main", attributed)
-    return chosen.select(
+    return _seasons(pitches, **counted).select(
         *PITCHER_SEASON,
         "pitch_count",
+        *counted,
         F.col("main.pitch_type").alias("baseline_type"),
         *(
             F.coalesce(means[baseline], F.max(measure).over(career)).alias(baseline)

@@ -50,10 +50,17 @@ def _differences() -> dict[str, Column]:
     }
 
 
-def baselines_of(pitches: DataFrame) -> Materialized:
-    """The `season_baselines` of these pitches, computed once and measured for joining."""
-    counted = season_baselines(pitches).withColumnRenamed("pitch_count", GROUP_ROWS)
-    return materialize(counted.select(*PITCHER_SEASON, *BASELINE_MEASURES, GROUP_ROWS))
+def baselines_of(pitches: DataFrame, **counted: Column) -> Materialized:
+    """The `season_baselines` of these pitches, computed once and measured for joining.
+
+    Its figures are the `pitch_count`, and the number of pitches that meet each `counted` condition.
+    """
+    seasons = season_baselines(pitches, **counted).withColumnRenamed("pitch_count", GROUP_ROWS)
+    totals = {"pitch_count": GROUP_ROWS} | {name: name for name in counted}
+    return materialize(
+        seasons.select(*PITCHER_SEASON, *BASELINE_MEASURES, *totals.values()),
+        **{name: F.coalesce(F.sum(column), F.lit(0)) for name, column in totals.items()},
+    )
 
 
 def with_features(pitches: DataFrame, baselines: Materialized | None = None) -> DataFrame:
@@ -66,6 +73,26 @@ def with_features(pitches: DataFrame, baselines: Materialized | None = None) ->
     return attach(mirrored(pitches), baselines, PITCHER_SEASON).withColumns(_differences())
 
 
+def with_stored_features(pitches: DataFrame, careers: Materialized) -> DataFrame:
+    """Like `with_features`, but against the `career_baselines` of other pitches.
+
+    `baseline_source` is `season` where the pitcher's year has a main fastball, `maxima` where only
+    the pitcher is known, and `none`, with null differences, for a stranger.
+    """
+    main = F.try_element_at("seasons", F.col("year"))
+    baselines = {
+        baseline: F.coalesce(main[baseline], F.col("maxima")[measure])
+        for baseline, measure in BASELINE_MEASURES.items()
+    }
+    source = F.when(main.isNotNull(), "season").when(all_present("maxima"), "maxima")
+    return (
+        attach(mirrored(pitches), careers, ["pitcher_id"])
+        .withColumns(baselines | {"baseline_source": source.otherwise("none")})
+        .withColumns(_differences())
+        .drop("seasons", "maxima")
+    )
+
+
 def with_point_in_time_features(pitches: DataFrame) -> DataFrame:
     """Like `with_features`, but against the main fastball as known before the day of the game.
 
@@ -91,7 +118,9 @@ def is_usable() -> Column:
     return all_present(*(name for name in FEATURES if name not in DIFFERENCES), "target")
 
 
-def usable_pitches(pitches: DataFrame, run_values: DataFrame) -> DataFrame:
+def usable_pitches(
+    pitches: DataFrame, run_values: DataFrame, baselines: Materialized | None = None
+) -> DataFrame:
     """The pitches with all features and a target. Baselines still come from all pitches."""
     usable = with_target(pitches, run_values).filter(is_usable())
-    return with_features(usable, baselines_of(pitches))
+    return with_features(usable, baselines or baselines_of(pitches))

@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame
 
+from moundline.models.registry import model_at
 from moundline.models.run_value import score
-from moundline.models.store import ModelStore
-from moundline.pitching.baselines import season_baselines
-from moundline.pitching.features import with_features_and_target
+from moundline.operators.materialize import materialize
+from moundline.pitching.baselines import career_baselines
+from moundline.pitching.features import DIFFERENCES, with_features_and_target, with_stored_features
+from moundline.pitching.pitches import counted_once
 from moundline.sources.stored_table import StoredTable
 
 
@@ -14,7 +16,7 @@ def score_pitches(
 ) -> StoredTable:
     """Store every pitch's prediction beside its run value, which need not be known."""
     spark = pitches.sparkSession
-    model = ModelStore(spark, model_path).load()
+    model = model_at(spark, model_path).load()
     scored = score(model, with_features_and_target(pitches, run_values))
     table = StoredTable(spark, output_path)
     table.replace(scored.select("pitch_id", "target", "scored", "prediction"))
@@ -22,5 +24,17 @@ def score_pitches(
 
 
 def store_baselines(pitches: DataFrame, output_path: str) -> None:
-    """Store the baselines of these pitches, against which later ones are measured and scored."""
-    StoredTable(pitches.sparkSession, output_path).replace(season_baselines(pitches))
+    """Store the season baselines and the maxima against which later pitches are measured."""
+    StoredTable(pitches.sparkSession, output_path).replace(career_baselines(pitches))
+
+
+def score_new_pitches(
+    pitches: DataFrame, model_path: str, baselines_path: str, output_path: str
+) -> StoredTable:
+    """Store each pitch's prediction from a saved model and stored baselines, and nothing else."""
+    spark = pitches.sparkSession
+    careers = materialize(StoredTable(spark, baselines_path).read())
+    scored = score(model_at(spark, model_path).load(), with_stored_features(pitches, careers))
+    table = StoredTable(spark, output_path)
+    table.replace(counted_once(scored, "baseline_source", *DIFFERENCES, "scored", "prediction"))
+    return table

@@ -4,7 +4,8 @@ Without a watermark, Spark's stream-to-stream join would hold both streams in st
 would pair every pitch with every resend of its game. Here time is cut into periods twice as long
 as the reach of a message, so each message covers the end of one period and the start of the next.
 All resends of a listing then shrink to two instants per period. Both sides are kept in a folder
-per period, and a micro-batch reads only the periods that it touches.
+per period, and a micro-batch reads only its own games in the periods that it touches. Its new
+pitches meet all covers of their games, and older pitches meet only the covers that it has widened.
 """
 
 from datetime import timedelta
@@ -13,15 +14,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moundline.games.messages import LISTING, usable_messages
-from moundline.operators.materialize import materialize
+from moundline.operators.frames import empty_frame
+from moundline.operators.materialize import Materialized, checkpointed, materialize
 from moundline.operators.skew import attach
 from moundline.pitching.pitches import all_present
-from moundline.sources.dated_folders import clustered_by, read_folders, write_folders
+from moundline.sources.dated_folders import clustered_by, write_folders
+from moundline.sources.files import Folder
 from moundline.sources.stored_table import StoredTable
 from moundline.streaming.runner import StreamJob, load_name
 
 _PITCH = ("pitch_id", "game_pk", "pitcher_id", "loaded", "period")
 _COVER = (*LISTING, "period")
+_PLACE = ["game_pk", "period"]
 
 
 def pitch_game_matches(
@@ -33,15 +37,24 @@ def pitch_game_matches(
 ) -> StreamJob:
     """Append each pitch once per listing of its game sent within `reach` of the pitch's arrival."""
     matches = StoredTable(pitches.sparkSession, f"{output_path}/matches")
+    seen_path = f"{output_path}/seen"
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        arrived = materialize(batch, periods=F.collect_set("period"))
         is_pitch = all_present("pitch_id")
-        covers = arrived.frame.filter(~is_pitch).groupBy(*_COVER).agg(_widest().alias("cover"))
-        new_rows = arrived.frame.filter(is_pitch).unionByName(covers, allowMissingColumns=True)
-        seen = _remember(new_rows, f"{output_path}/seen", arrived.figures["periods"], batch_id)
-        placed = seen.filter(is_pitch).select(*_PITCH, "is_new")
-        matches.append(_new_matches(placed, seen.filter(~is_pitch)), load_name(batch_id))
+        combined = batch.groupBy(*dict.fromkeys(_PITCH + _COVER)).agg(_widest().alias("cover"))
+        arrived = _with_extent(combined.withColumn("batch_id", F.lit(batch_id)))
+        earlier = checkpointed(_seen_before(arrived, seen_path, batch_id))
+        old_pitches = earlier.filter(is_pitch).select(*_PITCH)
+        new_pitches = arrived.frame.filter(is_pitch).join(old_pitches, "pitch_id", "left_anti")
+        new_covers = arrived.frame.filter(~is_pitch)
+
+        covers = new_covers.unionByName(earlier.filter(~is_pitch)).groupBy(*_COVER)
+        before = _widest(F.col("batch_id") < batch_id).alias("before")
+        listings = materialize(covers.agg(_widest().alias("now"), before))
+        news = clustered_by(new_covers.unionByName(new_pitches), "period")
+        in_order = news.sortWithinPartitions("period", "batch_id", "game_pk")
+        write_folders(in_order, seen_path, "period", "batch_id")
+        matches.append(_new_matches(new_pitches, old_pitches, listings), load_name(batch_id))
 
     micros = reach // timedelta(microseconds=1)
     both = _placed_pitches(pitches, micros).unionByName(
@@ -50,14 +63,21 @@ def pitch_game_matches(
     return StreamJob(both, store, matches.read, output_path)
 
 
-def _remember(rows: DataFrame, path: str, periods: list[int], batch_id: int) -> DataFrame:
-    """Store a micro-batch's rows; return them and their periods' older ones, with `is_new`."""
-    stamped = rows.withColumn("batch_id", F.lit(batch_id))
-    earlier = read_folders(rows.sparkSession, path, stamped.schema).filter(
-        F.col("period").isin(periods) & (F.col("batch_id") < batch_id)
-    )
-    write_folders(clustered_by(stamped, "period"), path, "period", "batch_id")
-    return stamped.unionByName(earlier).withColumn("is_new", F.col("batch_id") == batch_id)
+def _with_extent(rows: DataFrame) -> Materialized:
+    games = F.array(F.min("game_pk"), F.max("game_pk"))
+    return materialize(rows, periods=F.collect_set("period"), games=games)
+
+
+def _seen_before(arrived: Materialized, path: str, batch_id: int) -> DataFrame:
+    """What earlier micro-batches stored for the same games; other periods are not even listed."""
+    spark, schema = arrived.frame.sparkSession, arrived.frame.schema
+    root, names = Folder(spark, path), (f"period={each}" for each in arrived.figures["periods"])
+    folders = [f"{path}/{name}" for name in names if root.child(name).exists()]
+    if not folders:
+        return empty_frame(spark, schema)
+    wanted = F.col("game_pk").between(*arrived.figures["games"]) & (F.col("batch_id") < batch_id)
+    stored = spark.read.schema(schema).option("basePath", path).parquet(*folders).filter(wanted)
+    return attach(stored, materialize(arrived.frame.select(*_PLACE).distinct()), _PLACE, "left_semi")
 
 
 def _period(instant: Column, reach: int) -> Column:
@@ -94,20 +114,16 @@ def _widest(counts: Column | None = None) -> Column:
     return F.struct(F.min(cover["since"]).alias("since"), F.max(cover["until"]).alias("until"))
 
 
-def _new_matches(pitches: DataFrame, covers: DataFrame) -> DataFrame:
-    """The pairs that match now and did not before this micro-batch."""
-    loaded, is_new = F.col("loaded"), F.col("is_new")
-    listings = covers.groupBy(*_COVER).agg(_widest().alias("now"), _widest(~is_new).alias("before"))
+def _new_matches(new: DataFrame, old: DataFrame, listings: Materialized) -> DataFrame:
+    """The pairs of pitch and listing that match `now` and did not `before` this micro-batch."""
+    loaded = F.col("loaded")
 
     def within(cover: str) -> Column:
         inside = (loaded >= F.col(f"{cover}.since")) | (loaded <= F.col(f"{cover}.until"))
         return F.coalesce(inside, F.lit(False))
 
-    return (
-        attach(pitches, materialize(listings), ["game_pk", "period"], "inner")
-        .filter(within("now"))
-        .groupBy("pitch_id", "game_pk", "pitcher_id", *LISTING[1:])
-        .agg(F.bool_or(~is_new & within("before")).alias("matched_before"))
-        .filter(~F.col("matched_before"))
-        .drop("matched_before")
-    )
+    pairs = attach(new.select(*_PITCH), listings, _PLACE, "inner")
+    widened = materialize(listings.frame.filter(F.col("now") != F.col("before")))
+    if widened.row_count:
+        pairs = pairs.unionByName(attach(old, widened, _PLACE, "inner").filter(~within("before")))
+    return pairs.filter(within("now")).select("pitch_id", "game_pk", "pitcher_id", *LISTING[1:])

@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moundline.functions.weeks import execution_date_of
+from moundline.models.registry import model_at
 from moundline.models.run_value import score
-from moundline.models.store import ModelStore
 from moundline.operators.materialize import materialize
 from moundline.operators.skew import sized
 from moundline.pitching.baselines import main_fastballs
-from moundline.pitching.features import DIFFERENCES, with_features
+from moundline.pitching.features import DIFFERENCES, with_stored_features
 from moundline.pitching.pitches import PITCHER_SEASON, all_present
 from moundline.pitching.targets import with_target
-from moundline.sources.stored_table import StoredTable
+from moundline.sources.stored_table import KeyedTable, StoredTable
 from moundline.streaming.runner import StreamJob, first_arrivals, load_name, upserting
 
 
@@ -20,7 +20,8 @@ def weekly_run_values(pitches: DataFrame, run_values: DataFrame, output_path: st
     """Keep each pitcher's run value per week; a pitch counts once, however often it comes."""
     keys = ["pitcher_id", "execution_date"]
     totals = ("pitch_count", "valued_count", "run_value")
-    table = StoredTable(pitches.sparkSession, f"{output_path}/totals", keys)
+    by_week = "unix_date(execution_date)"
+    table = KeyedTable(pitches.sparkSession, f"{output_path}/totals", keys, by_week)
     valued = with_target(pitches.filter(all_present("pitcher_id", "game_date")), run_values).select(
         "pitch_id", "pitcher_id", execution_date_of("game_date").alias("execution_date"), "target"
     )
@@ -33,7 +34,7 @@ def weekly_run_values(pitches: DataFrame, run_values: DataFrame, output_path: st
         )
         weeks = gains.frame
         if table.exists():
-            both = table.read().join(sized(gains), keys, "left_semi").unionByName(weeks)
+            both = table.read_around(weeks).join(sized(gains), keys, "left_semi").unionByName(weeks)
             weeks = both.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in totals))
         table.merge(weeks, load_name(batch_id))
 
@@ -42,21 +43,21 @@ def weekly_run_values(pitches: DataFrame, run_values: DataFrame, output_path: st
 
 def running_baselines(pitches: DataFrame, output_path: str) -> StreamJob:
     """Keep each pitcher's main fastball per season; the state is a few sums for each of them."""
-    table = StoredTable(pitches.sparkSession, f"{output_path}/baselines", PITCHER_SEASON)
+    table = KeyedTable(pitches.sparkSession, f"{output_path}/baselines", PITCHER_SEASON, "year")
     return upserting(main_fastballs(pitches), table, output_path)
 
 
 def pitch_scoring(
     pitches: DataFrame, model_path: str, baselines_path: str, output_path: str
 ) -> StreamJob:
-    """Score every arriving pitch with the model and `season_baselines` stored at the start."""
+    """Score every arriving pitch with the model and `career_baselines` stored at the start."""
     spark = pitches.sparkSession
-    model = ModelStore(spark, model_path).load()
+    model = model_at(spark, model_path).load()
     baselines = materialize(StoredTable(spark, baselines_path).read())
     table = StoredTable(spark, f"{output_path}/scored")
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        scored = score(model, with_features(batch, baselines))
+        scored = score(model, with_stored_features(batch, baselines))
         table.append(
             scored.select("pitch_id", *DIFFERENCES, "scored", "prediction"), load_name(batch_id)
         )

@@ -2,7 +2,7 @@
 
 import random
 from dataclasses import replace
-from datetime import timedelta
+from datetime import date, timedelta
 from functools import partial
 from pathlib import Path
 
@@ -11,13 +11,18 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from moundline.games.messages import GAME_TOPIC
+from moundline.models.dataset import model_rows
+from moundline.models.run_value import Boosting, fit, score
+from moundline.models.store import ModelStore
+from moundline.pitching.features import with_features
+from moundline.plans.scoring import store_baselines
 from moundline.sources.message_log import open_log
 from moundline.sources.tables import read_table, stream_table, table_path
-from moundline.streaming import games, pitches, queries
+from moundline.streaming import games, pitch_game_join, pitches, queries
 from moundline.streaming.pitch_game_join import pitch_game_matches
 from tests.support import builders
 from tests.support.compare import assert_matches_sql, assert_same_rows, column_of, rows_of
-from tests.support.faults import Fault
+from tests.support.faults import Fault, fail_on_calls
 
 DELIVERIES = 3
 STREAMED_TABLES = ("pitches", "game_messages", "schedule_responses")
@@ -117,3 +122,70 @@ def test_a_message_reaches_exactly_eight_days_each_way(spark, landing):
     builders.messages(spark, builders.game()).write.parquet(table_path(landing, "game_messages"))
     matches = queries.stream_pitch_game_join(spark, landing)
     assert rows_of(matches.select("pitch_id")) == [(2,), (3,)]
+
+
+def land(rows, landing, name="pitches"):
+    rows.write.mode("append").parquet(table_path(landing, name))
+
+
+@pytest.fixture(scope="module")
+def model_path(spark, tiny_dir, tmp_path_factory):
+    tables = (read_table(spark, tiny_dir, name) for name in ("pitches", "run_values"))
+    path = str(tmp_path_factory.mktemp("model"))
+    ModelStore(spark, path).save(fit(model_rows(*tables).train, Boosting(trees=2)))
+    return path
+
+
+def test_a_crashed_scorer_gives_each_pitch_its_batch_prediction(
+    spark, skewed_dir, landing, tmp_path, model_path
+):
+    history, baselines = read_table(spark, skewed_dir, "pitches"), str(tmp_path / "baselines")
+    store_baselines(history, baselines)
+
+    def new_job():
+        stream = stream_table(spark, landing, "pitches")
+        return pitches.pitch_scoring(stream, model_path, baselines, str(tmp_path))
+
+    scored = through_restarts(new_job, skewed_dir, landing)
+    in_batch = score(ModelStore(spark, model_path).load(), with_features(history))
+    assert_same_rows(scored, in_batch.select(*scored.columns))
+
+
+def test_the_first_pitch_of_a_season_is_scored_against_the_pitchers_maxima(
+    spark, landing, tmp_path, model_path
+):
+    history = builders.pitches(spark, {"start_speed": 97.0}, {}, {"pitcher_id": None})
+    store_baselines(history, baselines := str(tmp_path / "baselines"))
+    openers = ({"game_date": date(2025, 4, 1), "pitcher_id": who} for who in (1, None, 99))
+    land(builders.pitches(spark, *openers), landing)
+    stream = stream_table(spark, landing, "pitches")
+    scored = pitches.pitch_scoring(stream, model_path, baselines, str(tmp_path)).catch_up()
+    expected = [(1, -2.0, True), (2, 0.0, True), (3, None, False)]
+    assert rows_of(scored.select("pitch_id", "speed_diff", "scored")) == expected
+
+
+def test_a_pitch_rewrites_only_the_totals_of_its_own_week(spark, landing, tmp_path):
+    def files_after(*rows):
+        land(builders.pitches(spark, *rows), landing)
+        stream, lookup = stream_table(spark, landing, "pitches"), builders.run_values(spark, ball=1.0)
+        return set(pitches.weekly_run_values(stream, lookup, str(tmp_path)).catch_up().inputFiles())
+
+    before = files_after({}, {"game_date": date(2024, 8, 1)}, {"game_date": date(2024, 9, 1)})
+    after = files_after({"pitch_id": 9})
+    assert (len(before & after), len(after - before)) == (2, 1)
+
+
+def test_a_batch_of_one_pitch_meets_only_its_own_game(spark, landing, tmp_path, monkeypatch):
+    def catch_up():
+        streams = (stream_table(spark, landing, name) for name in ("pitches", "game_messages"))
+        return pitch_game_matches(*streams, GAME_TOPIC, str(tmp_path)).catch_up()
+
+    land(builders.messages(spark, *map(builders.game, range(5))), landing, "game_messages")
+    land(builders.pitches(spark, *({"game_pk": game} for game in range(5))), landing)
+    catch_up()
+    land(builders.pitches(spark, {"pitch_id": 9, "game_pk": 2}), landing)
+    joins = fail_on_calls(monkeypatch, pitch_game_join, "attach")
+    assert catch_up().count() == 6
+    ((joined, covers, _, _),) = (call for call in joins if call[3] == "inner")
+    assert rows_of(joined.select("pitch_id")) == [(9,)]
+    assert rows_of(covers.frame.select("game_pk")) == [(2,)]
