@@ -42,22 +42,28 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "execution_date": {"type": _day, "help": "date of the run, yyyy-MM-dd"},
     "files": {"help": "CSV file, or folder of them"},
     "first_date": {"type": _day, "help": "first day on which a run may be due, yyyy-MM-dd"},
+    "first_until": {"type": _day, "help": "an empty registry starts with a model up to this day"},
     "jdbc_url": {"help": "database to write to; else the table is stored under the output folder"},
     "last_date": {"type": _day, "help": "last day on which a run may be due, yyyy-MM-dd"},
     "load_no": {"type": int, "help": "upsert by pitch as this load; else replace all rows"},
     "log": {"help": "message log: kafka://host:port, or a folder"},
     "max_depth": {"type": int, "help": "depth of each tree"},
-    "model": {"help": "folder of a saved model: <output>/models/execution_date=<date>"},
+    "model": {"help": "a registry, or a saved model: <output>/models/execution_date=<date>"},
+    "multi_line": {"action": "store_true", "help": "allow line breaks in quoted CSV fields"},
     "name": {"choices": sorted(QUERIES), "metavar": "NAME", "help": "one of: %(choices)s"},
     "output": {"help": "folder to write under"},
     "pitches": {"help": "pitches as Parquet or, for batch jobs, as CSV or a stored table"},
+    "registry": {"help": "folder with the models and the record of which is in force"},
     "resend": {"action": "store_true", "help": "send a week again that was sent before"},
     "responses": {"help": "landed schedule responses, as Parquet"},
     "retry_delay": {"type": float, "help": "seconds to wait before a failed task's second try"},
     "revisions": {"help": "the provider's revisions of pitches, as Parquet"},
     "run_values": {"help": "run-value lookup, as Parquet, as CSV or as a stored table"},
+    "since": {"type": _day, "help": "pitches loaded before this day are in the table already"},
+    "test_from": {"type": _day, "help": "first day of the pitches that models are judged on"},
     "topic": {"help": "topic of the game messages"},
     "trees": {"type": int, "help": "number of trees"},
+    "weeks_per_step": {"type": int, "help": "runs that are done and recorded together"},
 }
 
 

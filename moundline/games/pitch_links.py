@@ -4,12 +4,14 @@ Pitches are summed per game before they meet the games, and each game is reduced
 message first, so neither a much-resent game nor a very long one inflates the join.
 """
 
-from pyspark.sql import DataFrame
+from datetime import date, timedelta
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moundline.functions.weeks import execution_date_of, utc_day
+from moundline.functions.weeks import DAYS_PER_WEEK, execution_date_of, utc_day
 from moundline.games.history import current_games
-from moundline.operators.materialize import checkpointed, materialize
+from moundline.operators.materialize import Materialized, checkpointed, materialize
 from moundline.operators.ordered import number_runs
 from moundline.operators.skew import attach
 from moundline.pitching.pitches import (
@@ -28,9 +30,12 @@ def _in_a_half(pitches: DataFrame) -> DataFrame:
     return pitches.filter(all_present("game_pk") & F.col("inning_half").isin("top", "bottom"))
 
 
-def _with_pitching_team(outings: DataFrame, games: DataFrame) -> DataFrame:
+def _fixtures(games: DataFrame) -> Materialized:
+    return materialize(current_games(games, "game_time", "away_team_id", "home_team_id"))
+
+
+def _with_pitching_team(outings: DataFrame, fixtures: Materialized) -> DataFrame:
     """The outings whose team is known, with `team_id` and `game_time`; home pitches the top."""
-    fixtures = materialize(current_games(games, "game_time", "away_team_id", "home_team_id"))
     at_home = F.col("inning_half") == "top"
     team_id = F.when(at_home, F.col("home_team_id")).otherwise(F.col("away_team_id"))
     joined = attach(checkpointed(outings), fixtures, ["game_pk"], "inner")
@@ -52,7 +57,7 @@ def weekly_team_pitching(games: DataFrame, pitches: DataFrame, run_values: DataF
         )
     )
     return (
-        _with_pitching_team(outings, games)
+        _with_pitching_team(outings, _fixtures(games))
         .groupBy(execution_date_of(utc_day("game_time")).alias("execution_date"), "team_id")
         .agg(
             F.count_distinct("game_pk").alias("game_count"),
@@ -70,7 +75,7 @@ def team_stints(games: DataFrame, pitches: DataFrame) -> DataFrame:
     outings = attributed.groupBy(*_OUTING).agg(F.count_distinct("pitch_id").alias("pitches"))
     order = ["game_time", "game_pk", "team_id"]
     appearances = (
-        _with_pitching_team(outings, games)
+        _with_pitching_team(outings, _fixtures(games))
         .groupBy("pitcher_id", *order)
         .agg(F.sum("pitches").alias("pitches"))
     )
@@ -86,6 +91,53 @@ def team_stints(games: DataFrame, pitches: DataFrame) -> DataFrame:
     )
 
 
+def scouting_report(
+    games: DataFrame, pitches: DataFrame, run_values: DataFrame, day: date, recent_days: int = 28
+) -> DataFrame:
+    """For both sides of each game in the week from `day`: their pitchers' form and record.
+
+    A pitcher who threw in the `recent_days` before belongs to the team of their latest outing. Their
+    record counts all earlier pitches against the coming opponent, for whichever team.
+    """
+    fixtures, played = _fixtures(games), utc_day("game_time")
+    valued = with_target(_in_a_half(pitches).filter(all_present("pitcher_id")), run_values)
+    outings = (
+        counted_once(valued, *_OUTING, "target")
+        .groupBy(*_OUTING)
+        .agg(F.count("*"), F.count("target"), F.sum("target"))
+        .toDF(*_OUTING, "pitches", "valued", "runs")
+    )
+    home, away = F.col("home_team_id"), F.col("away_team_id")
+    opponent = F.when(F.col("inning_half") == "top", away).otherwise(home)
+    history = _with_pitching_team(outings, fixtures).filter(played < day)
+
+    def form(name: str) -> tuple[Column, Column]:
+        mean = F.try_divide(F.sum("runs"), F.sum("valued"))
+        return F.sum("pitches").alias(f"{name}_pitches"), mean.alias(f"{name}_run_value")
+
+    latest = F.max(F.struct("game_time", "game_pk", "team_id"))
+    active = (
+        history.filter(played >= day - timedelta(days=recent_days))
+        .groupBy("pitcher_id")
+        .agg(
+            latest["team_id"].alias("team_id"),
+            latest["game_time"].alias("last_game_time"),
+            *form("recent"),
+        )
+    )
+    versus = history.groupBy("pitcher_id", opponent.alias("opponent_id")).agg(*form("versus"))
+    sides = (
+        F.struct(F.lit(side).alias("side"), team.alias("team_id"), other.alias("opponent_id"))
+        for side, team, other in (("home", home, away), ("away", away, home))
+    )
+    coming = fixtures.frame.filter(played.between(day, day + timedelta(days=DAYS_PER_WEEK - 1)))
+    coming = coming.select("game_pk", F.inline(F.array(*sides)))
+    staffed = attach(coming, materialize(active), ["team_id"], "inner")
+    records = materialize(versus.filter(all_present("opponent_id")))
+    report = attach(staffed, records, ["pitcher_id", "opponent_id"]).fillna({"versus_pitches": 0})
+    return report.select(*dict.fromkeys(["game_pk", "side", "pitcher_id", *report.columns]))
+
+
 def pitch_coverage(games: DataFrame, pitches: DataFrame) -> DataFrame:
     """For each game in either source, whether the other has it too and agrees on the day.
 

@@ -4,6 +4,7 @@ from pyspark.sql import SparkSession
 
 from moundline.models import explanations, selection
 from moundline.models.dataset import model_rows
+from moundline.models.registry import model_at
 from moundline.models.run_value import DEFAULT_BOOSTING, Boosting
 from moundline.models.shapes import shape_clusters
 from moundline.models.store import ModelStore
@@ -34,7 +35,7 @@ def tune(spark: SparkSession, pitches: str, run_values: str, output: str) -> Non
 def explain(spark: SparkSession, pitches: str, model: str, output: str) -> None:
     """Store what each feature contributes to a saved model's prediction for every pitch."""
     measured = with_features(pitches_at(spark, pitches))
-    StoredTable(spark, output).replace(explanations.explain(ModelStore(spark, model), measured))
+    StoredTable(spark, output).replace(explanations.explain(model_at(spark, model), measured))
 
 
 def shapes(spark: SparkSession, pitches: str, output: str) -> None:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from moundline.models import evaluation, feature_stats, selection
+from moundline.models import evaluation, feature_stats, scenarios, selection
 from moundline.models.dataset import feature_vectors, model_rows, sides
 from moundline.models.explanations import explain
 from moundline.models.pitch_types import predicted_types
@@ -63,6 +63,16 @@ def pitch_quality_grades(
     return evaluation.grades(fit(rows.train, boosting), rows.frame)
 
 
+def fastball_gain_scenario(
+    spark: SparkSession, data_dir: str, boosting: Boosting = DEFAULT_BOOSTING
+) -> DataFrame:
+    """What one more mph of fastball would be worth to each pitcher, on each of their pitch types."""
+    pitches, run_values = read_pitches_and_run_values(spark, data_dir)
+    rows = model_rows(pitches, run_values)
+    faster = usable_pitches(scenarios.with_faster_fastballs(pitches), run_values)
+    return scenarios.runs_saved(fit(rows.train, boosting), rows.frame, faster)
+
+
 def model_feature_importance(
     spark: SparkSession, data_dir: str, boosting: Boosting = DEFAULT_BOOSTING
 ) -> DataFrame:

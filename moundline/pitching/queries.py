@@ -15,6 +15,7 @@ from moundline.pitching import (
     scouting,
     sequences,
     similarity,
+    strike_zone,
     trends,
 )
 from moundline.pitching.features import (
@@ -25,7 +26,7 @@ from moundline.pitching.features import (
 )
 from moundline.pitching.targets import with_target
 from moundline.session import new_workspace
-from moundline.sources.stored_table import StoredTable
+from moundline.sources.stored_table import KeyedTable
 from moundline.sources.tables import read_pitches, read_pitches_and_run_values, read_table
 
 
@@ -225,6 +226,12 @@ def run_value_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_matchups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct pitchers, batters and matchups per week and season, from stored weekly sketches."""
-    sketches = StoredTable(spark, new_workspace(spark, "matchup-sketches"), ["execution_date"])
+    output = new_workspace(spark, "matchup-sketches")
+    sketches = KeyedTable(spark, output, ["execution_date"], "year(execution_date)")
     sketches.merge(matchups.weekly_sketches(read_pitches(spark, data_dir)))
     return matchups.week_and_season_estimates(sketches.read())
+
+
+def strike_zone_judgments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each pitch crosses the plate, and whether the swing or the call suited the zone."""
+    return strike_zone.judged_pitches(read_pitches(spark, data_dir))

@@ -33,6 +33,11 @@ def _in_order(
     return OrderedGroups.mostly_small(placed, keys, order, distinct=True)
 
 
+def by_appearance(pitches: DataFrame, *columns: Column | str) -> OrderedGroups:
+    """The pitches of each plate appearance in the order thrown, counted once, with `columns`."""
+    return _in_order(pitches, _APPEARANCE, _PITCH_ORDER, *columns)
+
+
 def _follows_directly() -> Column:
     number_before = F.coalesce(F.col("before.pitch_number").cast("long"), F.lit(0))
     return F.col("pitch_number") == number_before + 1

@@ -4,18 +4,24 @@ import os
 
 from pyspark.sql import SparkSession
 
-from moundline.functions.weeks import FIRST_SCHEDULED_DAY
-from moundline.games.messages import GAME_TOPIC
+from moundline.functions.weeks import FIRST_SCHEDULED_DAY, parse_date
+from moundline.games.messages import GAME_TOPIC, usable_messages
+from moundline.games.pitch_links import scouting_report
 from moundline.models.dataset import model_rows
+from moundline.models.registry import ModelRegistry
 from moundline.models.run_value import DEFAULT_BOOSTING, Boosting
 from moundline.plans import csv_ingest, pitch_archive
-from moundline.plans.backfill import catch_up
+from moundline.plans.backfill import DEFAULT_WEEKS_PER_STEP, catch_up
+from moundline.plans.cleanup import clean_pitches
 from moundline.plans.ingest import ingest_week
+from moundline.plans.lookup_edition import write_recalibrated
 from moundline.plans.merges import GamesTable, apply_revisions
 from moundline.plans.model_job import train_and_store
-from moundline.plans.pitching_data import PitchingData
+from moundline.plans.pitching_data import ExistingPitchingData, PitchingData
+from moundline.plans.promotion import challenge
 from moundline.plans.publish import publish_week
-from moundline.plans.scoring import score_pitches, store_baselines
+from moundline.plans.replay import replay_lost_games
+from moundline.plans.scoring import score_new_pitches, score_pitches, store_baselines
 from moundline.plans.weekly_run import RETRY_DELAY_SECONDS, WeeklyRun, run_week
 from moundline.sources.csv_files import read_lines
 from moundline.sources.database import Database
@@ -83,9 +89,11 @@ def train(
     output: str,
     trees: int = DEFAULT_BOOSTING.trees,
     max_depth: int = DEFAULT_BOOSTING.max_depth,
+    multi_line: bool = False,
 ) -> None:
     """Train and evaluate the run-value model, and store it and its predictions by date."""
-    rows = model_rows(pitches_at(spark, pitches), run_values_at(spark, run_values))
+    lookup = run_values_at(spark, run_values, multi_line)
+    rows = model_rows(pitches_at(spark, pitches, multi_line), lookup)
     train_and_store(rows, execution_date, output, Boosting(trees, max_depth))
 
 
@@ -97,10 +105,11 @@ def backfill(
     output: str,
     first_date: str = FIRST_SCHEDULED_DAY,
     topic: str = GAME_TOPIC,
+    weeks_per_step: int = DEFAULT_WEEKS_PER_STEP,
 ) -> None:
     """Publish and ingest for every Monday between two dates whose run has not finished yet."""
     landed = responses_at(spark, responses)
-    catch_up(landed, open_log(spark, log), topic, first_date, last_date, output)
+    catch_up(landed, open_log(spark, log), topic, first_date, last_date, output, weeks_per_step)
 
 
 def score(spark: SparkSession, pitches: str, run_values: str, model: str, output: str) -> None:
@@ -135,8 +144,7 @@ def pitching_data(
 
     A database login is read from MOUNDLINE_DB_USER and MOUNDLINE_DB_PASSWORD.
     """
-    login = {key: os.environ[name] for key, name in _LOGIN_VARIABLES.items() if name in os.environ}
-    table = PitchingData(spark, output, Database(jdbc_url, login) if jdbc_url else None)
+    table = PitchingData(spark, output, _database(jdbc_url))
     inputs = (pitches_at(spark, pitches), run_values_at(spark, run_values))
     if load_no is None:
         table.load(*inputs)
@@ -150,7 +158,7 @@ def merge_games(spark: SparkSession, log: str, output: str, topic: str = GAME_TO
 
 
 def revise(spark: SparkSession, pitches: str, revisions: str, output: str) -> None:
-    """Merge revisions into the stored pitches, and refresh the features that they touch."""
+    """Merge new pitches and revisions into the stored ones, and refresh the features that they touch."""
     apply_revisions(pitches_at(spark, pitches), revisions_at(spark, revisions), output)
 
 
@@ -163,3 +171,81 @@ def archive(
         pitch_archive.archive_on_time(delivered, folders)
     else:
         pitch_archive.rerun_week(delivered, folders, execution_date)
+
+
+def append_pitching_data(
+    spark: SparkSession,
+    pitches: str,
+    run_values: str,
+    since: str,
+    output: str,
+    jdbc_url: str | None = None,
+) -> None:
+    """Append new pitches to an existing pitching_data that assigns its own ids.
+
+    A database login is read from MOUNDLINE_DB_USER and MOUNDLINE_DB_PASSWORD.
+    """
+    table = ExistingPitchingData(spark, output, _database(jdbc_url))
+    table.append(pitches_at(spark, pitches), run_values_at(spark, run_values), parse_date(since))
+
+
+def replay(spark: SparkSession, responses: str, log: str, topic: str = GAME_TOPIC) -> None:
+    """Resend the games whose newest listing never reached the log in usable form."""
+    replay_lost_games(responses_at(spark, responses), open_log(spark, log), topic)
+
+
+def clean(spark: SparkSession, pitches: str, revisions: str, files: str, output: str) -> None:
+    """Build one repaired pitch table from the feed, its revisions and CSV deliveries."""
+    feed = pitches_at(spark, pitches), revisions_at(spark, revisions)
+    clean_pitches(*feed, read_lines(spark, files), output)
+
+
+def recalibrate(spark: SparkSession, pitches: str, run_values: str, output: str) -> None:
+    """Estimate the run-value lookup anew, and write it as CSV into a new folder."""
+    write_recalibrated(pitches_at(spark, pitches), run_values_at(spark, run_values), output)
+
+
+def scout(
+    spark: SparkSession,
+    log: str,
+    pitches: str,
+    run_values: str,
+    execution_date: str,
+    output: str,
+    topic: str = GAME_TOPIC,
+) -> None:
+    """Store both teams' active pitchers for each game of the coming week."""
+    day, games = parse_date(execution_date), usable_messages(open_log(spark, log).read(topic), topic)
+    inputs = pitches_at(spark, pitches), run_values_at(spark, run_values)
+    DatedFolders(spark, output).replace_date(day, scouting_report(games, *inputs, day))
+
+
+def score_new(spark: SparkSession, pitches: str, model: str, baselines: str, output: str) -> None:
+    """Score new pitches from a saved model and stored baselines, without the older pitches."""
+    score_new_pitches(pitches_at(spark, pitches), model, baselines, output)
+
+
+def promote(
+    spark: SparkSession,
+    pitches: str,
+    run_values: str,
+    first_until: str,
+    test_from: str,
+    registry: str,
+    trees: int = DEFAULT_BOOSTING.trees,
+    max_depth: int = DEFAULT_BOOSTING.max_depth,
+) -> None:
+    """Retrain the model, and put it in force if it beats the current one on later pitches."""
+    inputs = pitches_at(spark, pitches), run_values_at(spark, run_values)
+    days = parse_date(first_until), parse_date(test_from)
+    challenge(*inputs, registry, *days, Boosting(trees, max_depth)).show()
+
+
+def roll_back(spark: SparkSession, registry: str) -> None:
+    """Put the previous model back in force."""
+    ModelRegistry(spark, registry).roll_back()
+
+
+def _database(jdbc_url: str | None) -> Database | None:
+    login = {key: os.environ[name] for key, name in _LOGIN_VARIABLES.items() if name in os.environ}
+    return Database(jdbc_url, login) if jdbc_url else None

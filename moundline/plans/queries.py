@@ -14,22 +14,27 @@ from moundline.functions.weeks import (
     FIRST_SCHEDULED_DAY,
     LAST_SCHEDULED_DAY,
     parse_date,
-    utc_day,
 )
-from moundline.games.messages import GAME_TOPIC, message_payloads
+from moundline.games.messages import GAME_TOPIC, message_payloads, usable_messages
+from moundline.games.pitch_links import scouting_report
 from moundline.models.dataset import model_rows
 from moundline.models.evaluation import calibration
 from moundline.models.run_value import DEFAULT_BOOSTING, Boosting, fit
 from moundline.models.store import ModelStore
 from moundline.pitching.features import DIFFERENCES
+from moundline.pitching.pitches import arrived_before
+from moundline.pitching.repairs import REPAIRED
 from moundline.plans import csv_ingest, pitch_archive
 from moundline.plans.backfill import catch_up
+from moundline.plans.cleanup import clean_pitches
 from moundline.plans.ingest import STORED_COLUMNS, game_folders, ingest_week
+from moundline.plans.lookup_edition import write_recalibrated
 from moundline.plans.merges import GamesTable, PitchTable, apply_revisions
 from moundline.plans.model_job import prediction_folders, train_and_store
 from moundline.plans.pitching_data import PitchingData
+from moundline.plans.promotion import challenge
 from moundline.plans.publish import publish_week
-from moundline.plans.scoring import score_pitches
+from moundline.plans.scoring import score_new_pitches, score_pitches, store_baselines
 from moundline.plans.weekly_run import WeeklyRun, run_week
 from moundline.schemas import DELIVERED_PITCH, RUN_VALUE
 from moundline.session import new_workspace
@@ -180,7 +185,7 @@ def pitching_data_upsert(
 ) -> DataFrame:
     """Load `pitching_data` as of one date, upsert all pitches into it, and return the table."""
     pitches, run_values = read_pitches_and_run_values(spark, data_dir)
-    known_at_first = pitches.filter(utc_day("loaded_at") < parse_date(first_load_date))
+    known_at_first = pitches.filter(arrived_before(parse_date(first_load_date)))
     pitching_data = PitchingData(spark, new_workspace(spark, "pitching-data"))
     pitching_data.upsert(known_at_first, run_values, load_no=1)
     pitching_data.upsert(pitches, run_values, load_no=2)
@@ -203,7 +208,7 @@ def games_upsert(
 def pitch_revisions_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the pitches, merge the provider's revisions into them, and return those that stand."""
     pitches = PitchTable(spark, new_workspace(spark, "pitches"))
-    pitches.create(read_pitches(spark, data_dir))
+    pitches.add(read_pitches(spark, data_dir))
     pitches.merge(read_table(spark, data_dir, "pitch_revisions"))
     return pitches.read()
 
@@ -218,3 +223,56 @@ def pitch_features_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.read().select(
         "pitch_id", "pitcher_id", "year", "avg_fastball_speed", *DIFFERENCES
     )
+
+
+def pitch_table_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build one repaired table from all sources of pitches, and return what repairs concern."""
+    sources = (read_table(spark, data_dir, t) for t in ("pitches", "pitch_revisions", "pitch_lines"))
+    clean = clean_pitches(*sources, new_workspace(spark, "clean-pitches"))
+    return clean.read().select("pitch_id", "source", "pitcher_id", *REPAIRED, "repair_count")
+
+
+def run_value_recalibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a new edition of the lookup from how appearances end, and return it beside the old."""
+    output = new_workspace(spark, "lookup-edition")
+    return write_recalibrated(*read_pitches_and_run_values(spark, data_dir), output)
+
+
+def weekly_scouting_report(
+    spark: SparkSession, data_dir: str, execution_date: str = DEFAULT_EXECUTION_DATE
+) -> DataFrame:
+    """Store both teams' active pitchers for each game of the coming week, and return the folder."""
+    day, folders = parse_date(execution_date), DatedFolders(spark, new_workspace(spark, "scouting"))
+    games = usable_messages(read_table(spark, data_dir, "game_messages"))
+    report = scouting_report(games, *read_pitches_and_run_values(spark, data_dir), day)
+    folders.replace_date(day, report)
+    return folders.read_date(day).drop(EXECUTION_DATE)
+
+
+def new_season_scoring(
+    spark: SparkSession,
+    data_dir: str,
+    stored_on: str = "2024-04-15",
+    boosting: Boosting = DEFAULT_BOOSTING,
+) -> DataFrame:
+    """Store a model and baselines early in a season, and score all later pitches from those."""
+    output, is_known = new_workspace(spark, "new-season"), arrived_before(parse_date(stored_on))
+    model_path, baselines_path = f"{output}/model", f"{output}/baselines"
+    pitches, run_values = read_pitches_and_run_values(spark, data_dir)
+    known, new = pitches.filter(is_known), pitches.filter(~is_known)
+    ModelStore(spark, model_path).save(fit(model_rows(known, run_values).train, boosting))
+    store_baselines(known, baselines_path)
+    return score_new_pitches(new, model_path, baselines_path, f"{output}/scored").read()
+
+
+def model_promotion(
+    spark: SparkSession,
+    data_dir: str,
+    first_until: str = "2024-01-01",
+    test_from: str = "2024-07-01",
+    boosting: Boosting = DEFAULT_BOOSTING,
+) -> DataFrame:
+    """Let a retrained model challenge the one in force, and return the recorded decision."""
+    inputs, output = read_pitches_and_run_values(spark, data_dir), new_workspace(spark, "registry")
+    record = challenge(*inputs, output, parse_date(first_until), parse_date(test_from), boosting)
+    return record.select("model_role", "train_rows", "test_rows", "baseline_rmse", "rmse", "in_force")

@@ -16,6 +16,11 @@ def statement_names() -> set[str]:
 
 
 def statement(name: str) -> str:
-    """The statement in `<name>.sql`, with each `{{other}}` replaced by that one as a subquery."""
+    """The statement in `<name>.sql`, `completed`."""
     (path,) = _PACKAGE.glob(f"*/{name}.sql")
-    return _INCLUDE.sub(lambda found: f"(\n{statement(found[1])})", path.read_text("utf-8"))
+    return completed(path.read_text("utf-8"))
+
+
+def completed(text: str) -> str:
+    """SQL with each `{{name}}` replaced by the statement of that name as a subquery."""
+    return _INCLUDE.sub(lambda found: f"(\n{statement(found[1])})", text)

@@ -13,11 +13,16 @@ TOLERANCE = 1e-9
 
 def sql_result(name, data_dir, around="{}"):
     """What the named statement, or a query `around` it, gives on a data folder, as Arrow."""
+    return run_sql(around.format(f"({statement(name)})"), data_dir)
+
+
+def run_sql(text, data_dir):
+    """What a statement gives on the tables of a data folder, as Arrow."""
     with duckdb.connect() as database:
         for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
             database.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
-        return database.sql(around.format(f"({statement(name)})")).to_arrow_table()
+        return database.sql(text).to_arrow_table()
 
 
 def rows_of(result):
