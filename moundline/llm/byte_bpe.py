@@ -62,23 +62,31 @@ def encode(
     vocabulary: Vocabulary,
     text_col: str = "text",
     packed: bool = False,
+    verify: bool = False,
     cache_entries: int = 1_000_000,
 ) -> DataFrame:
     """Add `token_ids` and `n_tokens` to every row, replacing columns of those names.
 
     The ids are an array or, if `packed`, one binary value of `PACKED_ID`s. A null or empty text has
     none. Texts of any length are encoded whole, and strings that look like special tokens are
-    ordinary text. Repeated rows stay repeated.
+    ordinary text. Repeated rows stay repeated. With `verify`, the same pass decodes the ids again,
+    and `round_trip` says whether that gave the text back.
     """
     encoder = share(docs.sparkSession, _Encoder(vocabulary, cache_entries))
+    tokens = share(docs.sparkSession, _tokens_by_id(vocabulary)) if verify else None
 
-    def kernel(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    def kernel(texts: pa.Array) -> list[pa.Array | np.ndarray]:
         encoded = encoder.value.encode(texts)
         ids, offsets = _unpacked(encoded)
-        return encoded if packed else pa.ListArray.from_arrays(offsets, ids), np.diff(offsets)
+        columns = [encoded if packed else pa.ListArray.from_arrays(offsets, ids), np.diff(offsets)]
+        if verify:
+            decoded = _decoded(tokens.value, ids, offsets)
+            columns.append(pc.equal(decoded, texts.cast(decoded.type)))
+        return columns
 
-    id_type = "binary" if packed else "array<int>"
-    return with_computed(docs, text_of(text_col), kernel, f"token_ids {id_type}, n_tokens long")
+    fields = ["token_ids binary" if packed else "token_ids array<int>", "n_tokens long"]
+    fields += ["round_trip boolean"] if verify else []
+    return with_computed(docs, text_of(text_col), kernel, ", ".join(fields))
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary, ids_col: str = "token_ids") -> DataFrame:
@@ -87,9 +95,7 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, ids_col: str = "token_ids")
     The ids may be arrays or packed. Null or no ids give no bytes. An id that the vocabulary lacks
     means that it is the wrong one, and fails the job.
     """
-    by_id = {rank: token for token, rank in vocabulary.ranks.items()}
-    table = pa.array(map(by_id.get, range(max(by_id) + 1)), pa.large_binary())
-    tokens = share(rows.sparkSession, table)
+    tokens = share(rows.sparkSession, _tokens_by_id(vocabulary))
     packed = isinstance(rows.schema[ids_col].dataType, BinaryType)
 
     def kernel(sequences: pa.Array) -> tuple[pa.Array]:
@@ -97,10 +103,7 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, ids_col: str = "token_ids")
             ids, offsets = _unpacked(sequences)
         else:
             ids, offsets = sequences.flatten(), offsets_of(pc.list_value_length(sequences))
-        pieces = tokens.value.take(ids)
-        if pieces.null_count:
-            raise ValueError("a token id is null or not in the vocabulary")
-        return (joined_runs(pieces, offsets),)
+        return (_decoded(tokens.value, ids, offsets),)
 
     nothing = F.lit(b"") if packed else F.array()
     return with_computed(rows, F.coalesce(F.col(ids_col), nothing), kernel, "decoded binary")
@@ -179,6 +182,18 @@ class _CharacterClasses:
         return next(matching, pre_tokens.OTHER)
 
 
+def _tokens_by_id(vocabulary: Vocabulary) -> pa.Array:
+    by_id = {rank: token for token, rank in vocabulary.ranks.items()}
+    return pa.array(map(by_id.get, range(max(by_id) + 1)), pa.large_binary())
+
+
+def _decoded(tokens: pa.Array, ids: pa.Array | np.ndarray, offsets: np.ndarray) -> pa.Array:
+    pieces = tokens.take(ids)
+    if pieces.null_count:
+        raise ValueError("a token id is null or not in the vocabulary")
+    return joined_runs(pieces, offsets)
+
+
 def _unpacked(sequences: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     data, offsets = bytes_of(sequences)
     if (offsets % PACKED_ID.itemsize).any():
