@@ -5,17 +5,19 @@ the last return the columns that they were given. `run` stores every stage's res
 the shared folder, so that a lost executor never costs more than part of one stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moundline.llm import byte_bpe
 from moundline.llm.decontamination import drop_contaminated
 from moundline.llm.inputs import BYTE_BPE_RANKS, on_all_cores, open_table, tokenizer_file
-from moundline.llm.kernels import text_of, use_small_batches
+from moundline.llm.kernels import use_small_batches
 from moundline.llm.language import keep_identified, train_language_model
 from moundline.llm.line_templates import drop_template_lines
 from moundline.llm.near_duplicates import drop_near_duplicates
-from moundline.session import new_workspace
+from moundline.session import build_session, new_workspace
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,11 +47,8 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ids, and whether decoding them gives its text back; null is empty."""
     use_small_batches(spark)
     vocabulary = byte_bpe.read_vocabulary(tokenizer_file(BYTE_BPE_RANKS))
-    encoded = byte_bpe.encode(on_all_cores(docs), vocabulary)
-    intact = F.col("decoded") == text_of("text").cast("binary")
-    return byte_bpe.decode(encoded, vocabulary).select(
-        "doc_id", "lang", "source", "n_tokens", "token_ids", intact.alias("round_trip")
-    )
+    encoded = byte_bpe.encode(on_all_cores(docs), vocabulary, verify=True)
+    return encoded.select("doc_id", "lang", "source", "n_tokens", "token_ids", "round_trip")
 
 
 STAGES = [
@@ -69,3 +68,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         stage(spark, docs, sf_dir).write.parquet(f"{workspace}/{name}")
         docs = spark.read.parquet(f"{workspace}/{name}")
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the token ids, as Parquet")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.data).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
