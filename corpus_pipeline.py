@@ -27,7 +27,7 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out lines whose template recurs, drop what this empties, and bring `n_chars` up to date."""
+    """Cut out lines whose template recurs, drop what this empties, and update `n_chars`."""
     cleaned = drop_template_lines(on_all_cores(docs))
     return cleaned.withColumn("n_chars", F.length("text").cast("long"))
 
