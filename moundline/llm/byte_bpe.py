@@ -167,7 +167,7 @@ class _Encoder:
 class _CharacterClasses:
     """Tells letters, numbers and spaces by the Unicode version of the rank files' own library.
 
-    That library skips what its pattern does not match, so one with a class as its pattern is a test.
+    That library skips what its pattern does not match, so a class as the pattern is a test.
     """
 
     def __init__(self) -> None:

@@ -5,9 +5,9 @@ choice depends on the window alone, so a shared window always yields a shared fi
 fingerprints are joined, and each hit is extended over the actual words on either side of it. No
 window is missed, and no hash collision can pass for one.
 
-Documents are never shuffled. A Bloom filter of the items' fingerprints, whose size is bounded, stops
-nearly all of the documents' fingerprints where they are computed; the others take their few words
-of context to the join.
+Documents are never shuffled. A Bloom filter of the items' fingerprints, whose size is bounded,
+stops nearly all of the documents' fingerprints where they are computed; the others take their few
+words of context to the join.
 """
 
 from collections.abc import Callable, Sequence
@@ -112,7 +112,7 @@ def find_overlaps(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """For every row its id, `n_words`, and what it shares with the benchmark's `item_id` and `text`.
+    """For every row its id, `n_words`, and what it shares with a benchmark's `item_id` and `text`.
 
     `n_hit` counts the words inside any occurrence of a window, `spans` lists their runs as word
     numbers from `start` up to `end`, and `item_ids` holds the items found, once each and sorted.

@@ -30,7 +30,8 @@ FEATURES = (
 _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 # Elements that hold or arrange running text, and further ones that start a new block.
 _PROSE = _HEADINGS | set(
-    "p pre blockquote ul ol li dl dt dd table caption thead tbody tfoot tr figure figcaption".split()
+    "p pre blockquote ul ol li dl dt dd table caption thead tbody tfoot tr "
+    "figure figcaption".split()
 )
 _BLOCK = _PROSE | set(
     "html body main article section div header footer nav aside menu form fieldset legend address "
@@ -137,7 +138,7 @@ def _plain_words(run: _Run) -> float:
 
 
 def _spread_furniture(elements: list[_Element], runs: list[_Run]) -> None:
-    """Hand the mark down to descendants, except from a wrapper of the title and most of the text."""
+    """Hand the mark on to children, except from a wrapper of the title and most of the text."""
     words = [0, *accumulate(map(_plain_words, runs))]
     titles = [0, *accumulate(run.holder.tag == "h1" for run in runs)]
     for element in elements[1:]:

@@ -33,8 +33,8 @@ class TemplateTree:
     - `min_documents`: a template recurs if so many different texts have it. Copies of a text count
       once, so that a much-copied document is not taken for boilerplate.
     - `leading_tokens`: the tree's levels below the token count.
-    - `min_leaf_share`: a constant stands in `min_documents` texts and this share of its leaf's lines.
-      The share keeps the common words of prose from becoming constants in a large corpus.
+    - `min_leaf_share`: a constant stands in `min_documents` texts and this share of its leaf's
+      lines. The share keeps the common words of prose from becoming constants in a large corpus.
     - `similarity`: the share of a line's fields that must be constants or numbers.
     - `max_fields`: a field is one token, or in a longer line one of so many equal runs of tokens.
     """

@@ -5,7 +5,6 @@ Each page is parsed, judged and put together within one task, so nothing is shuf
 
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

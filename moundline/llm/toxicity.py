@@ -130,7 +130,8 @@ def _telling_features(examples: DataFrame, count: int) -> tuple[np.ndarray, np.n
 
     def divergence(threshold: int) -> Column:
         own = F.count_if(F.col("grade") > threshold) / F.count("*")
-        overall = sum(size for grade, size in sizes.items() if grade > threshold) / sum(sizes.values())
+        above = sum(size for grade, size in sizes.items() if grade > threshold)
+        overall = above / sum(sizes.values())
         return sum(
             F.coalesce(seen * F.log(seen / expected), F.lit(0.0))
             for seen, expected in ((own, overall), (1 - own, 1 - overall))

@@ -84,7 +84,7 @@ def normalise(spark: SparkSession, source: str, target: str) -> DataFrame:
 
     Returns a row per archive: `source`, `archive` (its new name) and `n_records`. A task streams
     one archive and holds one record. Its output depends on the source alone and appears by a
-    rename, the index last, so a lost or repeated task does no harm. A damaged archive fails the job.
+    rename, the index last, so a lost or repeated task does no harm. Damage fails the job.
     """
 
     def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
