@@ -74,8 +74,8 @@ def parse_object(text: str) -> Value | None:
 def within_limits(text: str, text_keys: Collection[str]) -> str | None:
     """A well-formed object rewritten so that Spark reads it right; None for any other text.
 
-    A number, list or object under one of `text_keys` becomes a string of its exact JSON text. Values
-    too large for Spark become small ones of their kind that fit no id.
+    A number, list or object under one of `text_keys` becomes a string of its exact JSON text.
+    Values too large for Spark become small ones of their kind that fit no id.
     """
 
     def rewritten(key: str | int, value: Value, level: int) -> str:

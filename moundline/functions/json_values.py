@@ -65,7 +65,8 @@ def for_rare_texts(function: Callable[[str], Any], text: Column, result: DataTyp
     def applied(texts: pa.Array) -> pa.Array:
         if texts.null_count == len(texts):
             return pa.nulls(len(texts), arrow_type)
-        return pa.array([function(each) if each else None for each in texts.to_pylist()], arrow_type)
+        results = [function(each) if each else None for each in texts.to_pylist()]
+        return pa.array(results, arrow_type)
 
     return applied(text)
 

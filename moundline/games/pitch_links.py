@@ -96,8 +96,8 @@ def scouting_report(
 ) -> DataFrame:
     """For both sides of each game in the week from `day`: their pitchers' form and record.
 
-    A pitcher who threw in the `recent_days` before belongs to the team of their latest outing. Their
-    record counts all earlier pitches against the coming opponent, for whichever team.
+    A pitcher who threw in the `recent_days` before belongs to the team of their latest outing.
+    Their record counts all earlier pitches against the coming opponent, for whichever team.
     """
     fixtures, played = _fixtures(games), utc_day("game_time")
     valued = with_target(_in_a_half(pitches).filter(all_present("pitcher_id")), run_values)

@@ -66,7 +66,7 @@ def pitch_quality_grades(
 def fastball_gain_scenario(
     spark: SparkSession, data_dir: str, boosting: Boosting = DEFAULT_BOOSTING
 ) -> DataFrame:
-    """What one more mph of fastball would be worth to each pitcher, on each of their pitch types."""
+    """What one more mph of fastball would be worth to each pitcher, pitch type by pitch type."""
     pitches, run_values = read_pitches_and_run_values(spark, data_dir)
     rows = model_rows(pitches, run_values)
     faster = usable_pitches(scenarios.with_faster_fastballs(pitches), run_values)

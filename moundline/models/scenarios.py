@@ -18,7 +18,7 @@ def with_faster_fastballs(pitches: DataFrame, mph: float = 1.0) -> DataFrame:
 
 
 def runs_saved(model: PipelineModel, actual: DataFrame, scenario: DataFrame) -> DataFrame:
-    """Per pitcher, season and type: the model's view of the same pitches under two sets of features.
+    """Per pitcher, season and type: the model's view of the pitches as they are and might be.
 
     The scenario's features must be derived afresh, because a faster fastball also moves the
     baseline of its pitcher's other types. The two sets are only summed, never joined.

@@ -28,7 +28,8 @@ def recalibrated_lookup(pitches: DataFrame, run_values: DataFrame) -> DataFrame:
     worth = steps.groupBy("count").agg((F.sum("runs") / F.sum("pitches")).alias("count_value"))
     valued = attach(steps, materialize(worth), ["count"])
     valued = attach(valued, materialize(worth.toDF("next_count", "next_value")), ["next_count"])
-    afterwards = F.sum(F.coalesce(F.col("pitches") * F.col("next_value"), "runs")) / F.sum("pitches")
+    reached = F.coalesce(F.col("pitches") * F.col("next_value"), "runs")
+    afterwards = F.sum(reached) / F.sum("pitches")
     edition = (
         valued.filter(all_present("event"))
         .groupBy("event", "count.balls", "count.strikes")

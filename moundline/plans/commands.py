@@ -158,7 +158,7 @@ def merge_games(spark: SparkSession, log: str, output: str, topic: str = GAME_TO
 
 
 def revise(spark: SparkSession, pitches: str, revisions: str, output: str) -> None:
-    """Merge new pitches and revisions into the stored ones, and refresh the features that they touch."""
+    """Merge new pitches and revisions into the stored ones, and refresh their features."""
     apply_revisions(pitches_at(spark, pitches), revisions_at(spark, revisions), output)
 
 
@@ -215,7 +215,8 @@ def scout(
     topic: str = GAME_TOPIC,
 ) -> None:
     """Store both teams' active pitchers for each game of the coming week."""
-    day, games = parse_date(execution_date), usable_messages(open_log(spark, log).read(topic), topic)
+    day = parse_date(execution_date)
+    games = usable_messages(open_log(spark, log).read(topic), topic)
     inputs = pitches_at(spark, pitches), run_values_at(spark, run_values)
     DatedFolders(spark, output).replace_date(day, scouting_report(games, *inputs, day))
 

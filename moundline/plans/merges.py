@@ -130,9 +130,10 @@ class FeatureTable:
         standing = theirs.join(sized(changed), "pitch_id", "left_anti").unionByName(
             changed.frame.filter(~F.col("withdrawn")).select(*FEATURE_SOURCES)
         )
-        recomputed = _features_with_sources(checkpointed(standing)).withColumn(DELETED, F.lit(False))
+        recomputed = _features_with_sources(checkpointed(standing))
+        kept = recomputed.withColumn(DELETED, F.lit(False))
         vacated = places.withColumn(DELETED, F.lit(True))
-        self._table.merge(recomputed.unionByName(vacated, allowMissingColumns=True), load)
+        self._table.merge(kept.unionByName(vacated, allowMissingColumns=True), load)
 
     def read(self) -> DataFrame:
         """The stored features."""
@@ -145,7 +146,7 @@ def _features_with_sources(pitches: DataFrame) -> DataFrame:
 
 
 def apply_revisions(delivered: DataFrame, revisions: DataFrame, output_path: str) -> FeatureTable:
-    """Take newly `delivered` pitches and then `revisions` into the tables `pitches` and `features`."""
+    """Take new pitches and then `revisions` into the tables `pitches` and `features`."""
     spark = revisions.sparkSession
     pitches = PitchTable(spark, f"{output_path}/pitches")
     features = FeatureTable(spark, f"{output_path}/features")

@@ -62,7 +62,8 @@ def challenge(
     tested = _tested(entrants, registry, rows.frame.filter(day >= test_from), predictions)
     old, new = tested["incumbent"], tested["challenger"]
     promoted = new.rmse < min(old.rmse, new.baseline_rmse)
-    registry.decide(decision, [old._replace(in_force=not promoted), new._replace(in_force=promoted)])
+    outcome = [old._replace(in_force=not promoted), new._replace(in_force=promoted)]
+    registry.decide(decision, outcome)
     logger.info("RMSE %g against %g in force; promoted: %s", new.rmse, old.rmse, promoted)
     return registry.record_of(decision)
 

@@ -36,7 +36,7 @@ def sending_run() -> Column:
 
 
 class Published(NamedTuple):
-    """The responses without their bodies, each with its `problem` or `games`; and the batch sizes."""
+    """The responses without bodies, each with its `problem` or `games`; and the batch sizes."""
 
     responses: Materialized
     batch_sizes: dict[str, int]
@@ -69,9 +69,9 @@ def publish_week(
 ) -> PublishReport:
     """Append the games of the week before `execution_date` to the log.
 
-    A folder log takes each response once for a date: a retry adds nothing, a rerun adds the games of
-    late responses, and the report counts all that the log holds for the date. `resend` appends all
-    the week's games again.
+    A folder log takes each response once for a date: a retry adds nothing, a rerun adds the games
+    of late responses, and the report counts all that the log holds for the date. `resend` appends
+    all the week's games again.
     """
     week = Week.before(execution_date)
     batch = F.lit(f"{topic}.resend-{uuid.uuid4().hex}") if resend else run_batch(topic)

@@ -227,7 +227,8 @@ def pitch_features_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pitch_table_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build one repaired table from all sources of pitches, and return what repairs concern."""
-    sources = (read_table(spark, data_dir, t) for t in ("pitches", "pitch_revisions", "pitch_lines"))
+    names = ("pitches", "pitch_revisions", "pitch_lines")
+    sources = (read_table(spark, data_dir, name) for name in names)
     clean = clean_pitches(*sources, new_workspace(spark, "clean-pitches"))
     return clean.read().select("pitch_id", "source", "pitcher_id", *REPAIRED, "repair_count")
 
@@ -275,4 +276,5 @@ def model_promotion(
     """Let a retrained model challenge the one in force, and return the recorded decision."""
     inputs, output = read_pitches_and_run_values(spark, data_dir), new_workspace(spark, "registry")
     record = challenge(*inputs, output, parse_date(first_until), parse_date(test_from), boosting)
-    return record.select("model_role", "train_rows", "test_rows", "baseline_rmse", "rmse", "in_force")
+    figures = ("train_rows", "test_rows", "baseline_rmse", "rmse")
+    return record.select("model_role", *figures, "in_force")

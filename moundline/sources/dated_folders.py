@@ -42,7 +42,7 @@ class DatedFolders:
         self._root = root
 
     def replace_dates(self, rows: DataFrame, days: Collection[date] = ()) -> None:
-        """Replace the folder of every `execution_date` in `rows`, and empty those of other `days`."""
+        """Replace the folder of every date in `rows`, and empty those of other `days`."""
         write_folders(clustered_by(rows, EXECUTION_DATE), self._root, EXECUTION_DATE)
         if days:
             (filled,) = rows.agg(F.collect_set(EXECUTION_DATE)).first()

@@ -80,7 +80,7 @@ class FolderLog:
         """Deal new messages over the partitions; only earlier sends of their batches are read."""
         offered, last = _batch_sizes(messages), last_number(lambda n: self._send(n).exists())
         notes = [self._folder.child(f"_batches/{batch}") for batch in offered]
-        # A note is made before its send, so it may name one that failed and whose number was reused.
+        # A note is made before its send, so it may name a failed one whose number was reused.
         noted = {int(number) for note in notes for number in note.names()}
         earlier = [f"{self._path}/{_send_name(number)}" for number in noted if number <= last]
         held, fresh = {}, offered

@@ -30,7 +30,7 @@ def hash_bucket(spark: SparkSession, column: str) -> str:
 
 
 def id_run(spark: SparkSession, column: str) -> str:
-    """A rule for parts that keeps neighbouring ids together, so that recent rows share few parts."""
+    """A rule for parts that keeps neighbouring ids together, so recent rows share few parts."""
     return f"pmod({column} div {_IDS_PER_RUN}, {table_parts(spark)})"
 
 
@@ -134,7 +134,8 @@ class SerialTable(StoredTable):
         """Add rows, without the `row_key` that tells them apart, as a load that is stored once."""
         last_id = self.read().agg(F.max("id")).first()[0] if self.exists() else None
         values = rows.drop(row_key)
-        self.append(stamp_rows(values, "id", (last_id or 0) + 1).select("id", *values.columns), load)
+        numbered = stamp_rows(values, "id", (last_id or 0) + 1)
+        self.append(numbered.select("id", *values.columns), load)
 
 
 class KeyedTable(StoredTable):

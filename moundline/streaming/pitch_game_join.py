@@ -77,7 +77,8 @@ def _seen_before(arrived: Materialized, path: str, batch_id: int) -> DataFrame:
         return empty_frame(spark, schema)
     wanted = F.col("game_pk").between(*arrived.figures["games"]) & (F.col("batch_id") < batch_id)
     stored = spark.read.schema(schema).option("basePath", path).parquet(*folders).filter(wanted)
-    return attach(stored, materialize(arrived.frame.select(*_PLACE).distinct()), _PLACE, "left_semi")
+    places = materialize(arrived.frame.select(*_PLACE).distinct())
+    return attach(stored, places, _PLACE, "left_semi")
 
 
 def _period(instant: Column, reach: int) -> Column:

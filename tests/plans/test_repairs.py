@@ -47,7 +47,7 @@ def test_every_repair_is_logged_and_the_clean_table_serves_as_input(spark, tmp_p
 
 
 def test_a_new_edition_serves_as_a_lookup_and_overwrites_nothing(spark, tmp_path):
-    endings = [{"at_bat": 1, "event_type": "single"}, {"at_bat": 2, "event_type": 'out, "at first" '}]
+    endings = [{"event_type": "single"}, {"at_bat": 2, "event_type": 'out, "at first" '}]
     lookup = builders.run_values(spark, single=0.5, ball=-0.25)
     inputs, path = (builders.pitches(spark, *endings), lookup), str(tmp_path / "edition")
     write_recalibrated(*inputs, path)

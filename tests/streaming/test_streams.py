@@ -167,7 +167,8 @@ def test_the_first_pitch_of_a_season_is_scored_against_the_pitchers_maxima(
 def test_a_pitch_rewrites_only_the_totals_of_its_own_week(spark, landing, tmp_path):
     def files_after(*rows):
         land(builders.pitches(spark, *rows), landing)
-        stream, lookup = stream_table(spark, landing, "pitches"), builders.run_values(spark, ball=1.0)
+        stream = stream_table(spark, landing, "pitches")
+        lookup = builders.run_values(spark, ball=1.0)
         return set(pitches.weekly_run_values(stream, lookup, str(tmp_path)).catch_up().inputFiles())
 
     before = files_after({}, {"game_date": date(2024, 8, 1)}, {"game_date": date(2024, 9, 1)})
