@@ -61,7 +61,10 @@ class Banding:
         return (1 - agree) ** count + count * agree * (1 - agree) ** (count - 1)
 
     def sketch(self, texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
-        """The size of each text's set, and its half keys, of which an empty set has none."""
+        """The size of each text's set, and its half keys, of which an empty set has none.
+
+        A half key starts with its place in the collection, so the keys of a text ascend.
+        """
         sets = list(self._hashed_sets(texts))
         sizes = np.array([len(each) for each in sets])
         members, starts = np.concatenate(sets).astype(np.uint32), offsets_of(sizes)[:-1][sizes > 0]
@@ -70,10 +73,12 @@ class Banding:
         keys = salts(self.half_keys)[:, None]
         for part in np.split(minhashes, self.hashes_per_half):
             keys = mix(keys ^ part)
+        places = np.arange(self.half_keys, dtype=np.uint64)[:, None]
+        keys = places * self._stride + keys % self._stride
         offsets = offsets_of(sizes > 0) * self.half_keys
         return sizes, pa.ListArray.from_arrays(offsets, keys.T.ravel().view(np.int64))
 
-    def parities(self, texts: pa.Array) -> list[list[bytes]]:
+    def parities(self, texts: pa.Array) -> list[bytes]:
         """For each text a bitmap, a power of two long, in which every shingle flips one bit.
 
         Two bitmaps differ in no more bits than their sets differ in shingles, also when folded to
@@ -85,7 +90,7 @@ class Banding:
             bits = 1 << (wanted - 1).bit_length()
             flips = np.bincount(members.view(np.int64) & (bits - 1), minlength=bits)
             bitmaps.append(np.packbits(flips.astype(np.uint8) & 1).tobytes())
-        return [bitmaps]
+        return bitmaps
 
     def candidates(self, first_half: int, left: Sketches, right: Sketches) -> np.ndarray:
         """The pairs [left row, right row] worth verifying, of texts that all have `first_half`.
@@ -93,12 +98,10 @@ class Banding:
         They are in different groups, share the key of a table that starts with this half, and are
         not ruled out by their parities. A pair with an earlier half in common is left to that one.
         """
-        place = int(np.argmax(left.half_keys[0] == first_half))
+        place = first_half // self._stride
         left_keys, right_keys = (table_keys(side.half_keys, place) for side in (left, right))
-        rows = np.flatnonzero(np.isin(left_keys, right_keys).any(axis=1))
         found = [np.empty((2, 0), np.int64)]
-        for ours, theirs in self._close_parities(left.take(rows), right):
-            ours = rows[ours]
+        for ours, theirs in self._close_parities(left, right):
             meet = (left_keys[ours] == right_keys[theirs]).any(axis=1)
             met = (left.half_keys[ours, :place] == right.half_keys[theirs, :place]).any(axis=1)
             found.append(np.stack([ours, theirs])[:, meet & ~met])
@@ -111,6 +114,10 @@ class Banding:
         union = len(ours) + len(theirs) - shared
         return shared > 0 and 100 * shared >= self.threshold_percent * union
 
+    @property
+    def _stride(self) -> int:
+        return 2**63 // self.half_keys
+
     def _shingles(self, text: bytes) -> set[tuple[bytes, ...]]:
         words = text.lower().split()
         length = min(self.shingle_words, len(words))
@@ -133,8 +140,8 @@ class Banding:
         lengths = np.array([len(bitmap) for bitmap in left.parities])
         for length in set(lengths):
             rows = np.flatnonzero(lengths == length)
-            fewest, most = left.sizes[rows].min(), left.sizes[rows].max()
-            fitting = (100 * right.sizes >= percent * fewest) & (percent * right.sizes <= 100 * most)
+            fitting = 100 * right.sizes >= percent * left.sizes[rows].min()
+            fitting &= percent * right.sizes <= 100 * left.sizes[rows].max()
             if not fitting.any():
                 continue
             columns = np.flatnonzero(fitting)

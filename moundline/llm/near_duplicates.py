@@ -2,7 +2,7 @@
 
 1. Equal texts become one node.
 2. All tables that start with the same half key lie in one bucket, so a node is shuffled once per
-   half key and not once per table. Nodes that share fewer than two halves meet nobody, and drop out.
+   half key and not once per table. Nodes that share fewer than two halves meet nobody.
 3. Each node is verified against the most central nodes that it meets. This joins a family of near
    copies, however large, with a number of comparisons linear in its size.
 4. Buckets that still hold several groups are searched completely, in tiles of bounded size, so that
@@ -24,10 +24,11 @@ from moundline.llm.kernels import text_of, with_computed
 from moundline.llm.keys import TEXT_KEY, keyed_rows, text_key
 from moundline.llm.minhash import Banding, Sketches
 from moundline.operators.materialize import Materialized, checkpointed, materialize
-from moundline.operators.skew import GROUP_ROWS, KeyedFacts, attach, sized
+from moundline.operators.skew import GROUP_ROWS, KeyedFacts, attach, join_on, sized
 
 DEFAULT_BANDING = Banding()
 
+_SKETCH = "n_shingles long, half_keys array<long>"
 _HUBS_TRIED = 3
 _TILE_BYTES = 4 << 20
 
@@ -68,13 +69,14 @@ def drop_near_duplicates(
     A tie between texts is settled by their keys, and of repeated rows one stays. Rows without words
     are in no group, and all stay.
     """
-    texts = _group(docs, banding, id_col, text_col, _TILE_BYTES).texts
-    verdicts = texts.select(
+    rows, texts = _group(docs, banding, id_col, text_col, _TILE_BYTES)
+    twins = rows.groupBy(TEXT_KEY, F.col("id").alias("first_id")).count().filter("count > 1")
+    verdicts = join_on(texts, sized(materialize(twins)), [TEXT_KEY, "first_id"], "left").select(
         TEXT_KEY,
         (F.col("n_shingles") == 0).alias("wordless"),
         (F.col(f"leader.{TEXT_KEY}") == F.col(TEXT_KEY)).alias("leads"),
         "first_id",
-        "tied",
+        F.col("count").isNotNull().alias("tied"),
         GROUP_ROWS,
     )
     ambiguous = F.col("tied") & F.col("leads") & ~F.col("wordless")
@@ -101,28 +103,24 @@ def _group(
     source = docs.select(
         F.col(id_col).alias("id"), text_key(F.col(text_col)), text_of(text_col).alias("text")
     )
-    fields = "n_shingles long, half_keys array<long>"
-    rows = checkpointed(with_computed(source, F.col("text"), banding.sketch, fields).drop("text"))
+    rows = checkpointed(with_computed(source, F.col("text"), banding.sketch, _SKETCH).drop("text"))
     texts = checkpointed(_distinct_texts(rows))
     suspects = _with_texts(_suspects(texts), KeyedFacts(source, [TEXT_KEY], texts))
 
     groups = connected_components(_verified(_hub_pairs(suspects.frame), suspects, banding))
-    remaining = _remaining_pairs(_with_components(suspects.frame, groups), banding, tile_bytes)
-    groups = connected_components(groups.union(_verified(remaining, suspects, banding)))
+    unsettled = _unsettled(suspects.frame, groups, banding, tile_bytes)
+    remaining = _verified(_remaining_pairs(unsettled.frame, banding), unsettled, banding)
+    groups = connected_components(groups.union(remaining))
     return _Grouped(rows.drop("half_keys"), _with_leaders(texts.drop("half_keys"), groups))
 
 
 def _distinct_texts(rows: DataFrame) -> DataFrame:
-    """A node per text, with its smallest id and whether several rows are `tied` for that."""
-    copies = F.count("*").alias("copies")
-    sketch = [F.first(name).alias(name) for name in ("n_shingles", "half_keys")]
-    texts = rows.groupBy(TEXT_KEY, "id").agg(copies, *sketch).groupBy(TEXT_KEY)
-    return texts.agg(
-        F.min("id").alias("first_id"),
-        (F.min_by("copies", F.struct(F.isnull("id"), "id")) > 1).alias("tied"),
-        F.sum("copies").alias(GROUP_ROWS),
-        *sketch,
-    ).select(F.monotonically_increasing_id().alias("node"), "*")
+    """A node per text, with its smallest id."""
+    sketch = (F.first(name).alias(name) for name in ("n_shingles", "half_keys"))
+    texts = rows.groupBy(TEXT_KEY).agg(
+        F.min("id").alias("first_id"), F.count("*").alias(GROUP_ROWS), *sketch
+    )
+    return texts.select(F.monotonically_increasing_id().alias("node"), "*")
 
 
 def _suspects(texts: DataFrame) -> DataFrame:
@@ -136,8 +134,7 @@ def _suspects(texts: DataFrame) -> DataFrame:
         .agg(F.collect_list("half").alias("shared"), F.sum("size").alias("central"))
         .filter(F.size("shared") > 1)
     )
-    sketches = texts.select("node", TEXT_KEY, "n_shingles", "half_keys")
-    return sketches.join(sharing.hint("shuffle_hash"), "node")
+    return texts.select("node", TEXT_KEY, "n_shingles").join(sharing.hint("shuffle_hash"), "node")
 
 
 def _with_texts(suspects: DataFrame, source: KeyedFacts) -> Materialized:
@@ -158,31 +155,49 @@ def _hub_pairs(suspects: DataFrame) -> DataFrame:
     return closest.select("node", "other")
 
 
-def _remaining_pairs(suspects: DataFrame, banding: Banding, tile_bytes: int) -> DataFrame:
-    """All pairs from different components that meet in a table and that no sketch refutes.
+def _unsettled(
+    suspects: DataFrame, groups: DataFrame, banding: Banding, tile_bytes: int
+) -> Materialized:
+    """The nodes in buckets of several components, with their texts and the `tiles` they go to.
 
     A bucket's nodes outside its largest component are the rows of a grid of tiles, and all its
-    nodes are the columns. A bucket that is one component, or small, needs no tile or just one.
+    nodes are the columns. Of buckets with the same nodes, only the first can find anything.
     """
-    sketched = with_computed(suspects, F.col("text"), banding.parities, "parity binary")
-    members = checkpointed(sketched.drop("text", "central"))
-    members = members.withColumn("half", F.explode("shared")).drop("shared")
-    size = F.sum(F.length("parity") + 8 * banding.half_keys).alias("bytes")
-    parts = members.groupBy("half", "component").agg(size, F.count("*").alias("nodes"))
+    nodes = _with_components(suspects.select("node", "n_shingles", "shared"), groups)
+    members = nodes.withColumn("half", F.explode("shared")).drop("shared")
+    parts = members.groupBy("half", "component").agg(
+        F.sum(F.col("n_shingles") + 8 * banding.half_keys).alias("bytes"),
+        F.count("*").alias("nodes"),
+        F.bit_xor(F.xxhash64("node")).alias("roster"),
+    )
     grids = parts.groupBy("half").agg(
-        F.max(F.struct("bytes", "component"))["component"].alias("largest"),
+        F.max_by("component", "bytes").alias("largest"),
         F.ceil((F.sum("bytes") - F.max("bytes")) / tile_bytes).alias("rows"),
         F.ceil(F.sum("bytes") / tile_bytes).alias("columns"),
         F.sum("nodes").alias(GROUP_ROWS),
+        F.bit_xor("roster").alias("roster"),
+    )
+    alike = grids.filter("rows > 0").groupBy(grids.drop("half").columns)
+    searched = materialize(alike.agg(F.min("half").alias("half")).drop("roster"))
+    placed = KeyedFacts(members, ["half"]).attach(searched, "inner")
+    tiled = placed.groupBy("node", "component").agg(
+        F.flatten(F.collect_list(_tiles_of_node())).alias("tiles")
     )
-    placed = attach(members, materialize(grids.filter("rows > 0")), ["half"], "inner")
-    placed = placed.withColumn("outside", F.col("component") != F.col("largest"))
-    tiles = placed.select("*", F.inline(_tiles_of_node())).groupBy("half", "row", "column")
+    return materialize(suspects.select("node", "text").join(tiled.hint("shuffle_hash"), "node"))
+
+
+def _remaining_pairs(unsettled: DataFrame, banding: Banding) -> DataFrame:
+    """All pairs from different components that meet in a table and that no sketch refutes."""
+
+    def sketch(texts: pa.Array) -> tuple:
+        return *banding.sketch(texts), banding.parities(texts)
 
     def search(tile: pa.Table) -> pa.Table:
         return _search_tile(banding, tile)
 
-    return tiles.applyInArrow(search, "node long, other long")
+    sketched = with_computed(unsettled, F.col("text"), sketch, f"{_SKETCH}, parity binary")
+    placed = sketched.select("*", F.inline("tiles")).drop("text", "tiles")
+    return placed.groupBy("half", "row", "column").applyInArrow(search, "node long, other long")
 
 
 def _tiles_of_node() -> Column:
@@ -193,11 +208,13 @@ def _tiles_of_node() -> Column:
         return F.sequence(F.lit(0), F.col(count) - 1)
 
     def tile(row: Column, column: Column, left: bool) -> Column:
-        return F.struct(row.alias("row"), column.alias("column"), F.lit(left).alias("left"))
+        place = "half", row.alias("row"), column.alias("column")
+        return F.struct(*place, F.lit(left).alias("left"), outside.alias("outside"))
 
+    outside = F.col("component") != F.col("largest")
     down = F.transform(every("rows"), lambda row: tile(row, own("columns"), False))
     across = F.transform(every("columns"), lambda column: tile(own("rows"), column, True))
-    return F.when(F.col("outside"), F.concat(down, across)).otherwise(down)
+    return F.when(outside, F.concat(down, across)).otherwise(down)
 
 
 def _search_tile(banding: Banding, tile: pa.Table) -> pa.Table:
