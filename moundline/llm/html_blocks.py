@@ -5,13 +5,12 @@ The core features are the word count and link density of a block and of its two
 a few more say what the markup around the block calls itself, and where the bulk of the text lies.
 """
 
-import re
 from collections import Counter
-from dataclasses import dataclass
-from html.parser import HTMLParser
 from itertools import accumulate
 from typing import NamedTuple
 
+from moundline.llm.html_runs import PROSE_TAGS, Element, Run, parse_runs
+
 FEATURES = (
     "words",
     "link_density",
@@ -22,53 +21,14 @@ FEATURES = (
     "is_title",
     "is_prose",
     "in_furniture",
+    "in_thread",
     "in_article",
-    "near_title",
+    "in_story",
+    "past_densest",
     "container_words",
 )
 
-_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
-# Elements that hold or arrange running text, and further ones that start a new block.
-_PROSE = _HEADINGS | set(
-    "p pre blockquote ul ol li dl dt dd table caption thead tbody tfoot tr "
-    "figure figcaption".split()
-)
-_BLOCK = _PROSE | set(
-    "html body main article section div header footer nav aside menu form fieldset legend address "
-    "center details summary dialog hgroup hr td th".split()
-)
-# Elements without an end tag, and those whose content is not shown as text of the page.
-_VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_UNSEEN = set(
-    "title script style template noscript noframes iframe object svg canvas audio video "
-    "select textarea button".split()
-)
-# The open elements that a start tag ends by implication.
-_ENDS = {
-    "li": {"li"},
-    "dt": {"dt", "dd"},
-    "dd": {"dt", "dd"},
-    "td": {"td", "th"},
-    "th": {"td", "th"},
-    "tr": {"td", "th", "tr"},
-}
-
-# The tags, and the words in classes, ids and roles, by which pages mark what surrounds an article.
-_FURNITURE_TAGS = {"header", "footer", "nav", "aside", "menu", "form", "dialog"}
-_FURNITURE_WORDS = re.compile(
-    r"ads?|advert\w*|sponsor\w*|promo\w*|banner|\w*nav(bar|igation)?|\w*menu(bar)?|\w*crumbs?"
-    r"|pagination|pager|header|masthead|topbar|toolbar|footer|foot|contentinfo|copyright|legal"
-    r"|sidebar|side|aside|complementary|widgets?|related|recommend\w*|popular|trending|teasers?"
-    r"|notices?|cookies?\w*|consent|gdpr|alert\w*|popup|modal|overlay|dialog|paywall|disclaimer"
-    r"|newsletter|subscri\w*|signup|login|search|cta|shar(e|ing)|social|tags|byline|meta"
-    r"|comments?|commentlist|repl(y|ies)|respon(d|ses?)|discussion|disqus|feedback"
-)
-_NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-# Classes that tell a state or a topic, such as `has-sidebar` or `tag-social`, not what a part is.
-_INCIDENTAL_CLASS = re.compile(r"\b(has|with|no|tag|category)[-_]\S+")
-_HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-# Thai, Japanese and Chinese put no spaces between words, which have about two characters.
-_UNSPACED_WORD = re.compile(r"[\u0e00-\u0e7f\u3040-\u30ff\u3400-\u9fff]{2}")
+_BYLINE_WORDS = 8
 
 
 class Block(NamedTuple):
@@ -78,95 +38,107 @@ class Block(NamedTuple):
     features: tuple[float, ...]
 
 
-@dataclass(eq=False)
-class _Element:
-    tag: str
-    parent: "_Element | None"
-    first_run: int
-    end_run: int = 0
-    furniture: bool = False
-    article: bool = False
-    unseen: bool = False
-
-
-class _Run(NamedTuple):
-    text: str
-    words: int
-    link_density: float
-    holder: _Element
-    innermost: _Element
-
-
 def page_blocks(html: str) -> list[Block]:
-    """The non-empty blocks of any string, in page order.
-
-    Character references are decoded, and white space inside a block becomes one space. A single
-    `<br>` is white space, and two in a row end the block.
-    """
-    parser = _Parser()
-    parser.feed(html.removeprefix("\N{BYTE ORDER MARK}"))
-    parser.close()
-    runs = parser.runs
-    _spread_furniture(parser.elements, runs)
-    weights = [0 if run.innermost.furniture else _plain_words(run) for run in runs]
-    marked = any(run.holder.article and weight for run, weight in zip(runs, weights, strict=True))
-    containers, totals = _containers(runs), Counter()
+    """The non-empty blocks of any string, in page order."""
+    runs, elements = parse_runs(html)
+    _spread_furniture(elements, runs)
+    threads = _in_threads(elements, runs)
+    weights = [0 if r.innermost.furniture or r.holder in threads else _plain_words(r) for r in runs]
+    containers, words = _containers(runs, elements), Counter()
     for container, weight in zip(containers, weights, strict=True):
-        totals[container] += weight
-    densest = max(totals, key=totals.get) if any(weights) else _Element("", None, 0)
-    titled = _inside(_whole_article(_around_title(runs, weights, marked, densest)))
+        words[container] += weight
+    most_words, last_dense, marked, story = 1, 0, False, range(0)
+    if any(weights):
+        ((densest, most_words),) = words.most_common(1)
+        last_dense = max(number for number in densest.runs if containers[number] is densest)
+        marked = densest.article or any(r.holder.article and r.holder.tag == "h1" for r in runs)
+        story = _story(runs, elements, weights, marked, densest)
     shallow = [(0, 0.0), *((run.words, run.link_density) for run in runs), (0, 0.0)]
 
-    def features(number: int, run: _Run) -> tuple[float, ...]:
+    def features(number: int, run: Run) -> tuple[float, ...]:
         return (
             *shallow[number + 1],
             *shallow[number],
             *shallow[number + 2],
             run.holder.tag == "h1",
-            run.holder.tag in _PROSE or run.holder.tag in ("td", "th"),
+            _is_prose(run),
             run.innermost.furniture,
+            run.holder in threads,
             (1 if run.holder.article else -1) if marked else 0,
-            number in titled,
-            totals[containers[number]] / (totals[densest] or 1),
+            number in story,
+            number > last_dense,
+            words[containers[number]] / most_words,
         )
 
     return [Block(run.text, tuple(map(float, features(at, run)))) for at, run in enumerate(runs)]
 
 
-def _plain_words(run: _Run) -> float:
+def _plain_words(run: Run) -> float:
     return run.words * (1 - run.link_density)
 
 
-def _spread_furniture(elements: list[_Element], runs: list[_Run]) -> None:
-    """Hand the mark on to children, except from a wrapper of the title and most of the text."""
+def _is_prose(run: Run) -> bool:
+    return run.holder.tag in PROSE_TAGS or run.holder.tag in ("td", "th")
+
+
+def _spread_furniture(elements: list[Element], runs: list[Run]) -> None:
+    """Hand the mark on to children, except from what wraps most of the text.
+
+    That is an element with the title in it, or a form around the whole page.
+    """
     words = [0, *accumulate(map(_plain_words, runs))]
     titles = [0, *accumulate(run.holder.tag == "h1" for run in runs)]
     for element in elements[1:]:
         first, end = element.first_run, element.end_run
-        wrapper = titles[end] > titles[first] and 2 * (words[end] - words[first]) > words[-1]
+        whole_form = element.tag == "form" and len(element.runs) == len(runs)
+        holds_most = 2 * (words[end] - words[first]) > words[-1]
+        wrapper = holds_most and (whole_form or titles[end] > titles[first])
         element.furniture = element.parent.furniture or (element.furniture and not wrapper)
 
 
-def _containers(runs: list[_Run]) -> list[_Element]:
-    """For each block, the element among whose own paragraphs, lists and tables it stands."""
-    found, known = [], {}
-    for run in runs:
-        passed, element = [], run.holder
-        while element.parent and (element.tag in _PROSE or len(_inside(element)) == 1):
-            passed.append(element)
-            element = known.get(element, element.parent)
-        known.update(dict.fromkeys(passed, element))
-        found.append(element)
+def _in_threads(elements: list[Element], runs: list[Run]) -> set[Element]:
+    """The elements in a series of posts: like-made siblings that each open with a short byline."""
+
+    def is_post(element: Element) -> bool:
+        if len(element.runs) < 2 or element.tag in PROSE_TAGS or element.tag == "td":
+            return False
+        first, second = runs[element.first_run], runs[element.first_run + 1]
+        short = first.words <= _BYLINE_WORDS and not _is_prose(first)
+        return short and first.holder.family != second.holder.family and second.holder.tag != "h1"
+
+    filled = [element for element in elements[1:] if element.runs]
+    sizes = Counter(element.family for element in filled)
+    posts = Counter(element.family for element in filled if is_post(element))
+    found = set()
+    for element in filled:
+        if element.parent in found or 1 < posts[element.family] == sizes[element.family]:
+            found.add(element)
     return found
 
 
-def _around_title(
-    runs: list[_Run], weights: list[float], marked: bool, densest: _Element
-) -> _Element:
-    """The smallest element that has the title and a quarter of the other text, else the densest.
+def _containers(runs: list[Run], elements: list[Element]) -> list[Element]:
+    """For each block, the element among whose own paragraphs, lists and tables it stands.
 
-    The title is the `<h1>` closest to the densest text. Where no article is marked, one that only
-    the whole page has in common with that text is the name of the site.
+    An element with a single block serves as a paragraph if it has a sibling that is made like it.
+    """
+    singles = Counter(element.family for element in elements if len(element.runs) == 1)
+    passes_on = {}
+    for element in elements[1:]:
+        single, parent = len(element.runs) == 1, element.parent
+        as_paragraph = single and (len(parent.runs) == 1 or singles[element.family] > 1)
+        if as_paragraph or element.tag in PROSE_TAGS:
+            passes_on[element] = passes_on.get(parent, parent)
+    return [passes_on.get(run.holder, run.holder) for run in runs]
+
+
+def _story(
+    runs: list[Run], elements: list[Element], weights: list[float], marked: bool, densest: Element
+) -> range:
+    """The blocks from the title to the end of the element that has it and a quarter of the text.
+
+    The title is the `<h1>` closest to the densest text, which stands in if there is none. Where no
+    article is marked, one that only the whole page has in common with that text is the name of the
+    site, unless the text follows it directly.
     """
     titles = [
         number
@@ -174,143 +146,27 @@ def _around_title(
         if run.holder.tag == "h1" and (run.holder.article if marked else weights[number])
     ]
     if not titles:
-        return densest
+        return _with_its_parts(densest, elements)
     title = min(titles, key=lambda number: abs(number - densest.first_run))
     others = [0, *accumulate(weight * (at != title) for at, weight in enumerate(weights))]
     element = runs[title].holder
     while 4 * (held := others[element.end_run] - others[element.first_run]) < others[-1]:
-        if held and element.tag == "article":
+        if held and (element.tag == "article" or densest.first_run in element.runs):
             break
         element = element.parent
-    apart = densest.first_run - title > 1 and len(_inside(element)) == len(runs)
-    return densest if apart and not marked else element
+    if marked or len(element.runs) < len(runs):
+        around = _with_its_parts(element, elements)
+        return around if marked else range(title, around.stop)
+    text = _with_its_parts(densest, elements)
+    return range(title, text.stop) if text.start - 1 <= title < text.stop else text
 
 
-def _whole_article(part: _Element) -> _Element:
-    """The `<article>` that an element lies in, or else the element itself."""
+def _with_its_parts(part: Element, elements: list[Element]) -> range:
+    """The blocks of the `<article>` around an element, or of it and its like-named siblings."""
     around = part
     while around and around.tag != "article":
         around = around.parent
-    return around or part
-
-
-def _inside(element: _Element) -> range:
-    return range(element.first_run, element.end_run)
-
-
-class _Parser(HTMLParser):
-    """Collects runs of text and the elements around them, in time linear in the page."""
-
-    def __init__(self) -> None:
-        super().__init__()
-        root = _Element("", None, 0)
-        self.runs: list[_Run] = []
-        self.elements = [root]
-        self._open, self._open_blocks, self._open_tags = [root], [root], Counter()
-        self._parts: list[str] = []
-        self._holders: set[_Element] = set()
-        self._link_characters = 0
-        self._after_break = False
-
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in _BLOCK:
-            self._end_run()
-            while (last := self._open_blocks[-1].tag) == "p" or last in _ENDS.get(tag, ()):
-                if self._open[-1].unseen and not self._open_blocks[-1].unseen:
-                    break
-                self._close(last)
-        elif tag == "br" and not self._open[-1].unseen:
-            if self._after_break:
-                self._end_run()
-            self._parts.append(" ")
-            self._after_break = True
-        elif tag == "a" and self._open[-1].tag == "a":
-            self._close("a")
-        if tag not in _VOID:
-            self._push(tag, {name: value or "" for name, value in attrs})
-
-    def handle_endtag(self, tag: str) -> None:
-        if tag in _HEADINGS and self._open_blocks[-1].tag in _HEADINGS:
-            tag = self._open_blocks[-1].tag
-        if tag in _BLOCK:
-            self._end_run()
-        if self._open_tags[tag]:
-            self._close(tag)
-
-    def handle_data(self, data: str) -> None:
-        if self._open[-1].unseen:
-            return
-        self._parts.append(data)
-        if data.strip():
-            self._holders.add(self._open[-1])
-            self._after_break = False
-            if self._open_tags["a"]:
-                self._link_characters += sum(map(len, data.split()))
-
-    def parse_marked_section(self, start: int, report: int = 1) -> int:
-        """Read `<![...>` as a comment, as browsers do; older Pythons raise on unknown kinds."""
-        return self.parse_bogus_comment(start, report)
-
-    def close(self) -> None:
-        super().close()
-        while len(self._open) > 1:
-            self._close(self._open[-1].tag)
-        self._end_run()
-        self._open[0].end_run = len(self.runs)
-
-    def _push(self, tag: str, attributes: dict[str, str]) -> None:
-        parent = self._open[-1]
-        element = _Element(tag, parent, len(self.runs))
-        element.furniture = _is_furniture(tag, attributes)
-        element.article = parent.article or _is_article(tag, attributes)
-        element.unseen = parent.unseen or tag in _UNSEEN or _is_hidden(tag, attributes)
-        self.elements.append(element)
-        self._open.append(element)
-        self._open_tags[tag] += 1
-        if tag in _BLOCK:
-            self._open_blocks.append(element)
-
-    def _close(self, tag: str) -> None:
-        """End the innermost open element with this tag, and all that were left open inside it."""
-        while True:
-            element = self._open[-1]
-            if element.tag in _BLOCK:
-                self._end_run()
-                self._open_blocks.pop()
-            self._open.pop()
-            self._open_tags[element.tag] -= 1
-            element.end_run = len(self.runs)
-            if element.tag == tag:
-                return
-
-    def _end_run(self) -> None:
-        if self._open[-1].unseen:
-            return
-        if words := "".join(self._parts).split():
-            text, holder = " ".join(words), self._open_blocks[-1]
-            density = self._link_characters / (len(text) - len(words) + 1)
-            count = len(words) + (0 if text.isascii() else len(_UNSPACED_WORD.findall(text)))
-            innermost = self._holders.pop() if len(self._holders) == 1 else holder
-            self.runs.append(_Run(text, count, density, holder, innermost))
-        self._parts, self._holders, self._link_characters = [], set(), 0
-
-
-def _is_furniture(tag: str, attributes: dict[str, str]) -> bool:
-    if tag in _FURNITURE_TAGS:
-        return True
-    if not attributes or tag in ("html", "body", "main"):
-        return False
-    # The id of a heading is made from its words, and says nothing about its part in the page.
-    kinds = ("class", "role") if tag in _HEADINGS else ("class", "role", "id")
-    names = _INCIDENTAL_CLASS.sub("", " ".join(attributes.get(kind, "") for kind in kinds))
-    return any(_FURNITURE_WORDS.fullmatch(word.lower()) for word in _NAME_WORDS.findall(names))
-
-
-def _is_article(tag: str, attributes: dict[str, str]) -> bool:
-    labels = {tag, attributes.get("role"), attributes.get("itemprop")}
-    return not labels.isdisjoint(("article", "main", "articleBody"))
-
-
-def _is_hidden(tag: str, attributes: dict[str, str]) -> bool:
-    hidden = "hidden" in attributes or _HIDDEN_STYLE.search(attributes.get("style", ""))
-    return bool(hidden) and tag not in ("html", "body")
+    if around or not (part.classes or part.tag == "section"):
+        return (around or part).runs
+    family = [element for element in elements if element.family == part.family]
+    return range(family[0].first_run, family[-1].end_run)

@@ -53,7 +53,8 @@ class _Page:
         after = self._unnamed("sidebar", "notice")
         after += self._parts(fullness, "sidebar", "menu", "advert", "notice", "footer")
         tag = "main" if self._style == "tags" and self._chance(0.5) else "div"
-        return f"<html><body>{before}<{tag}>{column}</{tag}>{after}</body></html>"
+        column = f"<{tag}>{column}</{tag}>" if self._chance(0.7) else column
+        return f"<html><body>{before}{column}{after}</body></html>"
 
     def _article(self) -> str:
         marked, pieces = self._style != "bare", []
@@ -72,6 +73,13 @@ class _Page:
             body[1:] = [f"<div>{''.join(run)}</div>" for run in batched(body[1:], step)]
         pieces.append(f"<div>{''.join(body)}</div>" if self._chance(0.3) else "".join(body))
         pieces.append(self._parts(0.25, "share", *(("comments", "footer") if marked else ())))
+        if self._chance(0.2):
+            # Without a box of its own, only its neighbours give the heading of these links away.
+            pieces.append(f"<h3>{self._other(1, 3)}</h3>{self._links(3, 12)}")
+        if not marked:
+            pieces.append(self._parts(0.2, "comments"))
+            if self._chance(0.15):
+                return "".join(pieces)
         tag = "article" if self._style == "tags" else "div"
         return f"<{tag}>{''.join(pieces)}</{tag}>"
 
@@ -109,13 +117,17 @@ class _Page:
         inner = self._content(kind)
         unnamed = kind in ("menu", "share", "related") and self._chance(0.3)
         if self._style == "bare" or unnamed:
-            return f"<div>{inner}</div>"
+            return self._box(inner)
         tag = _PART_TAGS[kind] if self._style == "tags" else "div"
         return f"<{tag} class='{kind}'>{inner}</{tag}>"
 
     def _unnamed(self, *kinds: str) -> str:
         """Even well-marked pages have parts whose names mean nothing to a stranger."""
-        return "".join(f"<div>{self._content(kind)}</div>" for kind in kinds if self._chance(0.15))
+        return "".join(self._box(self._content(kind)) for kind in kinds if self._chance(0.15))
+
+    def _box(self, inner: str) -> str:
+        name = f" class='c{self._random.randrange(999)}'" if self._chance(0.8) else ""
+        return f"<div{name}>{inner}</div>"
 
     def _content(self, kind: str) -> str:
         heading = f"<h3>{self._other(1, 3)}</h3>" if self._chance(0.5) else ""
@@ -134,7 +146,7 @@ class _Page:
                 return f"{heading}<p>{self._other(8, 100)}</p>{self._links(1, 8)}"
             case "comments":
                 posts = (
-                    f"<div><div>{self._other(1, 5)}</div><p>{self._other(3, 200)}</p></div>"
+                    f"<div class='p'><div>{self._other(1, 5)}</div><p>{self._other(3, 200)}</div>"
                     for _ in self._times(1, 5)
                 )
                 return heading + "".join(posts)

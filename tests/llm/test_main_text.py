@@ -17,6 +17,7 @@ STORY = (
     f"<h1>Fish &amp; chips</h1><p>{ONE}</p><h2>Why?</h2><p>Be<b>cause</b>\n it&#39;s<br>good."
     f"<ul><li>salt<li>malt <a href=/v>vinegar</a> too</ul><p>{TWO}</p>"
 )
+ADVERT = f"</div><div class=sponsored>{OTHER}</div><div class=part>"
 EXPECTED = "\n\n".join(
     ["Fish & chips", ONE, "Why?", "Because it's good.", "salt", "malt vinegar too", TWO]
 )
@@ -33,6 +34,9 @@ PAGES = {
     "bare": f"""<div><p>{OTHER} <a href=/p>Read more</a></div><div>{LINKS}</div><div><div>{STORY}
         </div><div><h3>Replies</h3><div><b>Kim</b><p>{OTHER}</div><div><b>Lee</b><p>{OTHER}</div>
         </div></div><div>All rights reserved. <a href=/i>Imprint</a></div>""",
+    "thread": f"""<div>{LINKS}</div><div>{STORY}<h3>Read on</h3>{LINKS}<div class=c><b>Kim</b>
+        <p>{OTHER * 9}</div><div class=c><b>Lee</b><p>{OTHER}</div></div>""",
+    "parts": f"""<div>{LINKS}</div><div class=part>{STORY.replace("<h2>", ADVERT + "<h2>")}</div>""",
     "table": f"<table><tr><td>{LINKS}<td>{STORY}<td>{LINKS}<tr><td>Made with care</table>",
 }
 
