@@ -20,6 +20,8 @@ from moundline.llm.sampling import balanced_sample
 UNDETERMINED = "und"
 
 _LETTER = r"\p{L}"
+_FEWEST_STEPS = 200
+_STEPS_PER_LANGUAGE = 50
 _SEGMENT_BYTES = 64
 # So many segments' states stay within the processor's cache.
 _SEGMENTS_AT_ONCE = 512
@@ -51,13 +53,14 @@ def train_language_model(
     max_documents: int = 4_000,
     segments_per_document: int = 16,
     units: int = 16,
-    steps: int = 200,
+    steps: int | None = None,
 ) -> LanguageModel:
     """Learn the languages of the rows that have one and whose text has a letter.
 
     The network is fitted on at most `max_documents` of them, equally many per language, each giving
     `segments_per_document` segments spread from its start to its end. Repeated rows count once.
-    The same rows always give the same model; no rows give a model without languages.
+    The same rows always give the same model; no rows give a model without languages. Unless `steps`
+    is given, training takes longer the more languages there are.
     """
     examples = docs.select(F.col(lang_col).alias("label"), text_of(text_col).alias("text"))
     usable = examples.filter(F.col("label").isNotNull() & F.col("text").rlike(_LETTER))
@@ -73,6 +76,7 @@ def train_language_model(
         return LanguageModel((), None)
     languages, labels = np.unique(table["label"].to_numpy(), return_inverse=True)
     symbols, _ = _segments(*bytes_of(table["segment"].combine_chunks()))
+    steps = steps or max(_FEWEST_STEPS, _STEPS_PER_LANGUAGE * len(languages))
     return LanguageModel(tuple(languages), gru.train(symbols, labels, units, steps))
 
 

@@ -1,20 +1,22 @@
 """The operators on whole tables, one by one and as a pipeline."""
 
-import hashlib
+import os
 from random import Random
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from moundline.llm import byte_bpe, queries
-from moundline.llm.inputs import BYTE_BPE_RANKS, open_table, tokenizer_file
+from moundline.llm.inputs import BYTE_BPE_RANKS, WORD_BPE_TOKENIZER, open_table, tokenizer_file
+from moundline.llm.line_templates import DEFAULT_TREE
 from moundline.operators.frames import literal_frame
 from moundline.sources.tables import table_path
-from tests.llm import test_decontamination, test_near_duplicates
+from tests.llm import test_decontamination, test_line_templates
 from tests.llm.corpus import by_id, prose, sentence, with_clashes
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_matches_sql, assert_same_rows
 
 
 @pytest.fixture(scope="module")
@@ -22,23 +24,35 @@ def docs(spark, tiny_dir):
     return open_table(spark, tiny_dir, "documents")
 
 
-@pytest.fixture(scope="module")
-def texts(docs):
-    return [text for (text,) in by_id(docs, "text")]
+@pytest.mark.parametrize("query", [queries.near_duplicates, queries.benchmark_overlaps])
+def test_query_equals_its_statement(spark, tiny_dir, query):
+    assert_matches_sql(query(spark, tiny_dir), query.__name__, tiny_dir)
+
+
+def test_cleaned_texts_equal_brute_force(spark, tiny_dir, docs):
+    texts = [text for (text,) in by_id(docs, "text")]
+    cleaned = [text for (text,) in by_id(queries.template_lines(spark, tiny_dir), "text")]
+    assert cleaned == test_line_templates.by_brute_force(texts, DEFAULT_TREE) != texts
 
 
-def test_near_duplicates_equal_brute_force(spark, tiny_dir, texts):
-    expected = test_near_duplicates.by_brute_force(texts, 2)
-    assert_same_rows(queries.near_duplicates(spark, tiny_dir), expected)
+def test_token_counts_equal_the_librarys(spark, tiny_dir, docs):
+    library, expected = Tokenizer.from_file(tokenizer_file(WORD_BPE_TOKENIZER)), []
+    for doc_id, text in docs.select("doc_id", "text").collect():
+        count = len(library.encode(text, add_special_tokens=False))
+        expected.append((doc_id, len(text.encode()), count, count > 2048))
+    assert_same_rows(queries.token_counts(spark, tiny_dir), expected)
 
 
-def test_overlaps_equal_brute_force(spark, tiny_dir, texts):
-    items = open_table(spark, tiny_dir, "benchmark").collect()
-    expected = []
-    for at, (words, hit, ids) in enumerate(test_decontamination.by_brute_force(texts, items)):
-        digest = hashlib.sha256(",".join(sorted(map(str, ids))).encode()).hexdigest()
-        expected.append((at, words, len(hit), len(ids), digest, bool(hit)))
-    assert_same_rows(queries.benchmark_overlaps(spark, tiny_dir), expected)
+def test_toxic_documents_whose_labels_are_withheld_are_caught(spark, tmp_path):
+    large_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    labels, withheld = open_table(spark, large_dir, "labels"), F.col("doc_id") % 4 == 0
+    (tmp_path / "documents.parquet").symlink_to(table_path(large_dir, "documents"))
+    labels.filter(~withheld).write.parquet(table_path(str(tmp_path), "labels"))
+    verdicts = queries.toxicity_severity(spark, str(tmp_path)).withColumnRenamed("toxic", "flagged")
+    judged = verdicts.join(labels.filter(withheld), "doc_id").groupBy("toxic")
+    flagged = dict(judged.agg(F.avg(F.col("flagged").cast("int"))).collect())
+    assert flagged[1] > 0.85
+    assert flagged[0] < 0.01
 
 
 def test_decoding_gives_every_text_back(spark, tiny_dir, docs):
