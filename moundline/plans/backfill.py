@@ -1,7 +1,8 @@
 """Catching up on missed weekly runs.
 
-Running week after week would read the log once per week. Instead a quarter is published in one
-write and ingested in one pass, with the same result for each of its weeks.
+Running week after week would parse the log once per week. Instead a quarter is published in one
+write and ingested in one pass, with the same result for each of its weeks. Games of later weeks are
+handed on from step to step, so every message is parsed only once.
 """
 
 import logging
@@ -17,15 +18,20 @@ from moundline.games.schedule import responses_of_weeks
 from moundline.operators.frames import literal_frame
 from moundline.operators.materialize import checkpointed
 from moundline.plans.ingest import STORED_COLUMNS, game_folders
-from moundline.plans.publish import publish, run_batch, sending_run
-from moundline.sources.dated_folders import EXECUTION_DATE
-from moundline.sources.message_log import MessageLog
+from moundline.plans.publish import publish, run_batch, run_batch_name, sending_run
+from moundline.sources.dated_folders import EXECUTION_DATE, clustered_by
+from moundline.sources.message_log import BATCH, MessageLog
 from moundline.sources.stored_table import StoredTable
 
 logger = logging.getLogger(__name__)
 
 DEFAULT_WEEKS_PER_STEP = 13
 
+_RUN = (
+    "execution_date date, window_start date, window_end date, "
+    "messages_sent bigint, messages_kept bigint, game_count bigint"
+)
+
 
 def catch_up(
     responses: DataFrame,
@@ -40,48 +46,47 @@ def catch_up(
 
     Runs are recorded under `backfill` after each step, and a restart does only those that are not.
     """
+    spark, run = responses.sparkSession, F.col(EXECUTION_DATE)
     weeks = scheduled_weeks(first_date, last_date)
     if not weeks:
         raise ValueError(f"no run is due from {first_date} through {last_date}")
-    finished = StoredTable(responses.sparkSession, f"{output_path}/backfill")
+    finished = StoredTable(spark, f"{output_path}/backfill")
     done = set()
     if finished.exists():
-        done = {Week(day) for (day,) in finished.read().select(EXECUTION_DATE).collect()}
-    for step in batched((week for week in weeks if week not in done), weeks_per_step):
-        finished.append(_run_weeks(responses, log, topic, step, output_path))
-        logger.info("Caught up on %d runs, through %s", len(step), step[-1].execution_date)
-    span = (weeks[0].execution_date, weeks[-1].execution_date)
-    return finished.read().filter(F.col(EXECUTION_DATE).between(*span))
+        done = {Week(day) for (day,) in finished.read().select(run).collect()}
+    batches = {week: run_batch_name(topic, week) for week in weeks if week not in done}
 
+    from_others = ~F.coalesce(F.col(BATCH).isin(*batches.values()), F.lit(False))
+    waiting = _games_by_run(log.read(topic).filter(from_others), topic)
+    for step in batched(batches, weeks_per_step):
+        days = [week.execution_date for week in step]
+        sent = publish(responses_of_weeks(responses, step), log, topic, run_batch(topic))
+        arrived = log.read(topic).filter(F.col(BATCH).isin([batches[week] for week in step]))
+        waiting = waiting.union(_games_by_run(arrived, topic)).filter(run >= days[0])
+        waiting = checkpointed(clustered_by(waiting, EXECUTION_DATE))
+        games = waiting.filter(run.isin(days))
+        game_folders(spark, output_path).replace_dates(games, days)
+        finished.append(_counts(step, [sent.batch_sizes.get(batches[w], 0) for w in step], games))
+        logger.info("Caught up on %d runs, through %s", len(step), days[-1])
+    return finished.read().filter(run.between(weeks[0].execution_date, weeks[-1].execution_date))
 
-def _run_weeks(
-    responses: DataFrame, log: MessageLog, topic: str, weeks: Sequence[Week], output_path: str
-) -> DataFrame:
-    spark, run = responses.sparkSession, F.col(EXECUTION_DATE)
-    sent = publish(responses_of_weeks(responses, weeks), log, topic, run_batch(topic))
 
-    # A run that took place on time would not have seen what later runs sent.
-    sent_in_time = F.coalesce(sending_run() <= run, F.lit(True))
-    games = checkpointed(
-        parse_messages(log.read(topic), topic)
+def _games_by_run(messages: DataFrame, topic: str) -> DataFrame:
+    """The usable games with the run that keeps them, which cannot see what later runs sent."""
+    sent_in_time = F.coalesce(sending_run() <= F.col(EXECUTION_DATE), F.lit(True))
+    return (
+        parse_messages(messages, topic)
         .withColumn(EXECUTION_DATE, execution_date_of(utc_day("game_time")))
-        .filter(is_ok() & run.isin([week.execution_date for week in weeks]) & sent_in_time)
-        .select(*STORED_COLUMNS, run)
+        .filter(is_ok() & sent_in_time)
+        .select(*STORED_COLUMNS, EXECUTION_DATE)
     )
-    game_folders(spark, output_path).replace_dates(games, [week.execution_date for week in weeks])
 
-    runs = literal_frame(
-        spark,
-        [(week.execution_date, week.start, week.end) for week in weeks],
-        "execution_date date, window_start date, window_end date",
-    )
-    batches = literal_frame(spark, sent.batch_sizes.items(), "batch string, messages_sent bigint")
-    sent_counts = batches.select(sending_run().alias(EXECUTION_DATE), "messages_sent")
-    kept_counts = games.groupBy(run).agg(
-        F.count("*").alias("messages_kept"), F.count_distinct("game_pk").alias("game_count")
-    )
-    return (
-        runs.join(sent_counts, EXECUTION_DATE, "left")
-        .join(kept_counts, EXECUTION_DATE, "left")
-        .fillna(0)
+
+def _counts(weeks: Sequence[Week], sent: Sequence[int], games: DataFrame) -> DataFrame:
+    per_run = games.groupBy(EXECUTION_DATE).agg(F.count("*"), F.count_distinct("game_pk"))
+    kept = {Week(day): counts for day, *counts in per_run.collect()}
+    runs = (
+        (week.execution_date, week.start, week.end, messages, *kept.get(week, (0, 0)))
+        for week, messages in zip(weeks, sent, strict=True)
     )
+    return literal_frame(games.sparkSession, runs, _RUN).coalesce(1)

@@ -30,6 +30,11 @@ def run_batch(topic: str) -> Column:
     return F.concat(F.lit(f"{topic}.run-"), F.col("execution_date").cast("string"))
 
 
+def run_batch_name(topic: str, week: Week) -> str:
+    """The `run_batch` of one week."""
+    return f"{topic}.run-{week.execution_date}"
+
+
 def sending_run() -> Column:
     """The execution date of the run that sent a message; null if no run did."""
     return F.regexp_extract(BATCH, r"\.run-([0-9-]{10})$", 1).try_cast("date")
