@@ -134,7 +134,8 @@ class FolderLog:
 
 
 def _send_name(number: int) -> str:
-    return f"send-{number:09d}"
+    """Named like a partition, so that a plain Parquet reader of the log finds the folder too."""
+    return f"send={number:09d}"
 
 
 def _batch_sizes(messages: DataFrame) -> dict[str, int]:

@@ -107,3 +107,29 @@ def test_the_status_tells_whether_training_failed(inputs, tmp_path):
 def test_a_misspelled_date_is_refused_before_anything_runs(tmp_path):
     with pytest.raises(SystemExit, match="2"):
         status_of("ingest", log=tmp_path, execution_date="2024-7-8", output=tmp_path)
+
+
+def test_cleaned_pitches_and_a_new_lookup_feed_a_promoted_model(spark, tiny_dir, inputs, tmp_path):
+    (tmp_path / "delivery.csv").write_text("pitch_id,game_pk\n")
+    sources = {"revisions": table_path(tiny_dir, "pitch_revisions"), "pitches": inputs["pitches"]}
+    call("clean", **sources, files=tmp_path / "delivery.csv", output=tmp_path)
+    call("recalibrate", **inputs, output=tmp_path / "edition")
+    renewed = {"pitches": tmp_path / "pitches", "run_values": tmp_path / "edition"}
+    days = {"first_until": "2024-01-01", "test_from": "2024-07-01"}
+    call("promote", **renewed, **days, registry=tmp_path / "registry", trees=1, max_depth=2)
+    saved = {"model": tmp_path / "registry", "baselines": tmp_path / "means"}
+    call("baselines", pitches=renewed["pitches"], output=saved["baselines"])
+    call("score-new", pitches=inputs["pitches"], **saved, output=tmp_path / "scored")
+    assert not StoredTable(spark, str(tmp_path / "scored")).read().filter("scored").isEmpty()
+    assert status_of("roll-back", registry=tmp_path / "no-registry") == 1
+
+
+def test_a_replayed_log_feeds_the_scouting_report(spark, tiny_dir, inputs, tmp_path):
+    call("replay", responses=table_path(tiny_dir, "schedule_responses"), log=tmp_path / "log")
+    call("scout", **inputs, log=tmp_path / "log", execution_date=RUN, output=tmp_path / "reports")
+    assert "versus_pitches" in spark.read.parquet(str(tmp_path / "reports")).columns
+
+
+def test_appending_starts_a_table_that_is_not_there_yet(spark, inputs, tmp_path):
+    call("append-pitching-data", **inputs, since="2024-01-01", output=tmp_path)
+    assert not StoredTable(spark, str(tmp_path / "pitching_data")).read().isEmpty()
