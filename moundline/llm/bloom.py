@@ -33,7 +33,7 @@ class BloomFilter:
 
 
 def bloom_filter(members: Materialized, hash_col: str) -> BloomFilter:
-    """The filter of a column of well-mixed 64-bit hashes. Only its words reach the driver."""
+    """The filter of a column of well-mixed 64-bit hashes. Only its own words are collected."""
     index_bits = min(max(members.row_count.bit_length(), 10), _MOST_INDEX_BITS)
     bits = (f"shiftleft(1L, int(shiftright({hash_col}, {choice}) & 63))" for choice in _BIT_CHOICES)
     filled = (

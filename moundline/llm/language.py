@@ -70,8 +70,9 @@ def train_language_model(
         F.substring(data, (room * part).cast("int") + 1, _SEGMENT_BYTES)
         for part in np.linspace(0, 1, segments_per_document).tolist()
     )
-    sample = balanced_sample(usable, "text", max_documents)
-    table = sample.select("label", F.explode(F.array(*segments)).alias("segment")).toArrow()
+    cut = usable.select("label", F.xxhash64("text").alias("draw"), F.array(*segments).alias("cuts"))
+    sample = balanced_sample(cut, F.col("draw"), max_documents)
+    table = sample.select("label", F.explode("cuts").alias("segment")).toArrow()
     if not len(table):
         return LanguageModel((), None)
     languages, labels = np.unique(table["label"].to_numpy(), return_inverse=True)

@@ -1,14 +1,14 @@
 """The bounded samples of labelled rows that classifiers are fitted on."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moundline.operators.materialize import materialize
 from moundline.operators.skew import GROUP_ROWS, attach
 
 
-def balanced_sample(examples: DataFrame, key: str, max_rows: int) -> DataFrame:
-    """At most `max_rows` distinct rows, an equal share for each `label`, chosen by their `key`.
+def balanced_sample(examples: DataFrame, draw: Column, max_rows: int) -> DataFrame:
+    """At most `max_rows` distinct rows, an equal share for each `label`, by the 64-bit hash `draw`.
 
     A label with fewer rows than its share keeps them all. `weight` is the number of rows that each
     chosen one stands for. The choice depends on the rows alone, not on their order or partitions,
@@ -17,7 +17,7 @@ def balanced_sample(examples: DataFrame, key: str, max_rows: int) -> DataFrame:
     sizes = examples.groupBy("label").agg(F.count("*").alias(GROUP_ROWS))
     labels = materialize(sizes.withColumn("size", F.col(GROUP_ROWS)))
     surplus = F.col("size") * labels.row_count / max_rows
-    turn = (F.xxhash64(key) / 2.0**64 + 0.5) * surplus
+    turn = (draw / 2.0**64 + 0.5) * surplus
     chosen = attach(examples, labels, ["label"]).filter(turn <= 1).distinct()
     chosen = chosen.orderBy(turn, "label").limit(max_rows)
     return chosen.select(*examples.columns, F.greatest(surplus, F.lit(1.0)).alias("weight"))

@@ -58,7 +58,7 @@ def train_severity_model(
     """
     graded = grades.select(F.col(id_col).alias("id"), F.col("grade").cast("int")).dropna()
     labels = graded.groupBy("id").agg(F.max("grade").alias("label"))
-    sample = F.broadcast(balanced_sample(labels, "id", max_documents))
+    sample = F.broadcast(balanced_sample(labels, F.xxhash64("id"), max_documents))
     texts = docs.select(F.col(id_col).alias("id"), text_of(text_col).alias("text"))
     rated = texts.join(sample, "id").groupBy("text")
     rated = rated.agg(F.max("label").alias("grade"), F.max_by("weight", "label").alias("weight"))

@@ -92,10 +92,10 @@ def test_a_bloom_filter_knows_all_members_and_few_strangers(spark):
 
 def test_a_sample_is_bounded_keeps_rare_labels_and_ignores_the_layout(spark):
     rows = spark.range(5000).withColumn("label", (F.col("id") < 10).cast("int"))
-    sample = rows_of(balanced_sample(rows, "id", 100))
+    sample = rows_of(balanced_sample(rows, F.xxhash64("id"), 100))
     assert 40 < len(sample) <= 100
     assert [weight for _, label, weight in sample if label] == [1.0] * 10
-    assert sample == rows_of(balanced_sample(rows.repartition(3), "id", 100))
+    assert sample == rows_of(balanced_sample(rows.repartition(3), F.xxhash64("id"), 100))
 
 
 def test_components_join_long_chains_across_tasks(spark):
