@@ -13,7 +13,9 @@ The tree is never held anywhere: a leaf is a grouping key. Lines travel as a few
 are shuffled once, to meet the numbers of their dropped lines.
 """
 
+import operator
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -80,9 +82,9 @@ def drop_template_lines(
 def _cleaned(docs: DataFrame, tree: TemplateTree, text_col: str) -> DataFrame:
     dropped = _recurring_lines(docs, tree, text_col).groupBy(TEXT_KEY)
     dropped = dropped.agg(F.sort_array(F.collect_list(F.struct("line_no", "varies"))).alias("cuts"))
-    rows = attach(keyed_rows(docs, text_col), _growing(dropped), [TEXT_KEY]).withColumns(
-        {"lines": F.split(F.col("row")[text_col], "\n"), "cuts": F.coalesce("cuts", F.array())}
-    )
+    rows = attach(keyed_rows(docs, text_col), _growing(dropped), [TEXT_KEY])
+    rows = rows.withColumn("cuts", F.coalesce("cuts", F.array()))
+    rows = rows.withColumn("lines", _once(F.split(F.col("row")[text_col], "\n")))
     lines = F.col("lines")
     kept = F.array_except(F.sequence(F.lit(0), F.array_size(lines) - 1), F.col("cuts.line_no"))
     text = F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
@@ -125,14 +127,16 @@ def _parsed_lines(docs: DataFrame, tree: TemplateTree, text_col: str) -> DataFra
 
     A field's hash includes its place, and is null if the field is just a number.
     """
-    text, tokens = F.col(text_col), F.col("tokens")
+    text, masked, tokens = F.col(text_col), F.col("masked"), F.col("tokens")
     lines = (
         docs.select(text_key(text), text.alias("text"))
         .select(TEXT_KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
         .filter(F.col("line").rlike(r"\S"))
         .withColumn("line", _single_spaced(F.col("line")))
-        .select("*", F.explode(F.array(_tokens(F.col("line")))).alias("tokens"))
+        .withColumn("masked", _once(_masked(F.col("line"))))
+        .withColumn("tokens", F.split(masked, " "))
     )
+    spaces = F.octet_length(masked) - F.octet_length(F.replace(masked, F.lit(" ")))
     width = _field_width(tokens, tree)
 
     def field(start: Column) -> Column:
@@ -142,7 +146,7 @@ def _parsed_lines(docs: DataFrame, tree: TemplateTree, text_col: str) -> DataFra
     return lines.select(
         TEXT_KEY,
         "line_no",
-        F.xxhash64(F.size(tokens), F.slice(tokens, 1, tree.leading_tokens)).alias("leaf"),
+        F.xxhash64(spaces, F.substring_index(masked, " ", tree.leading_tokens)).alias("leaf"),
         F.xxhash64("line").alias("literal"),
         F.transform(F.sequence(F.lit(1), F.size(tokens), width), field).alias("fields"),
     )
@@ -166,13 +170,20 @@ def _leaf_constants(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     )
 
 
+def _once(value: Column) -> Column:
+    """A column that Spark computes once per row, and does not copy into loops that use it."""
+    return F.explode(F.array(value))
+
+
 def _single_spaced(line: Column) -> Column:
-    return F.trim(F.regexp_replace(line, r"\s{2,}|[\s&&[^ ]]", " "))
+    """One space between tokens. Plain searches spare most lines the far slower pattern."""
+    irregular = reduce(operator.or_, map(line.contains, ("  ", "\t", "\r", "\v", "\f")))
+    return F.trim(F.when(irregular, F.regexp_replace(line, r"\s+", " ")).otherwise(line))
 
 
-def _tokens(line: Column) -> Column:
+def _masked(line: Column) -> Column:
     masked = F.regexp_replace(line, r"(?<![^ ])[^ \d]*+\d[^ ]*+", WILDCARD)
-    return F.split(F.when(line.rlike(r"\d"), masked).otherwise(line), " ")
+    return F.when(line.rlike(r"\d"), masked).otherwise(line)
 
 
 def _field_width(tokens: Column, tree: TemplateTree) -> Column:
@@ -190,7 +201,7 @@ def _spelled(line: Column, varies: Column, tree: TemplateTree) -> Column:
         return F.array_join(F.transform(tokens, shown), " ")
 
     line = _single_spaced(line)
-    general = F.transform(F.array(_tokens(line)), with_wildcards)[0]
+    general = F.transform(F.array(F.split(_masked(line), " ")), with_wildcards)[0]
     return F.when(varies.isNull(), line).otherwise(general)
 
 

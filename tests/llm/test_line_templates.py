@@ -82,5 +82,11 @@ def test_copies_are_no_boilerplate_and_only_emptied_documents_go(spark):
     assert_same_rows(kept.select("doc_id", "text"), expected)
 
 
+def test_a_text_of_very_many_lines_is_split_once_and_not_once_per_line(spark):
+    long = "\n".join(["a line that only this text has"] * 60_000)
+    docs = documents(spark, [f"Share this\n{text}" for text in (long, "a", "b", "c", "d")])
+    assert by_id(drop_template_lines(docs), "text") == [(long,), ("a",), ("b",), ("c",), ("d",)]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert report_template_lines(documents(spark, [])).collect() == []
