@@ -63,7 +63,7 @@ def encode(
     text_col: str = "text",
     packed: bool = False,
     verify: bool = False,
-    cache_entries: int = 1_000_000,
+    cache_entries: int = 300_000,
 ) -> DataFrame:
     """Add `token_ids` and `n_tokens` to every row, replacing columns of those names.
 

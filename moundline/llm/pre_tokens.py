@@ -101,7 +101,10 @@ class _Characters:
 
 
 class WorkerCache(dict):
-    """The results of `compute` for short keys; it starts afresh when it holds `capacity`."""
+    """The results of `compute` for at most `capacity` short keys.
+
+    When it is full, the newer half goes: frequent keys are nearly always among the first seen.
+    """
 
     def __init__(self, compute: Callable[[str], Any], capacity: int) -> None:
         super().__init__()
@@ -112,7 +115,8 @@ class WorkerCache(dict):
         value = self._compute(key)
         if len(key) <= _LONGEST_CACHED:
             if len(self) >= self._capacity:
-                self.clear()
+                while len(self) > self._capacity // 2:
+                    self.popitem()
             self[key] = value
         return value
 
