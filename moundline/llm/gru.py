@@ -2,6 +2,9 @@
 
 Many segments of equal length run side by side, as an array of symbols indexed by [position,
 segment]. Both directions take each step together, one reading the segments backwards.
+
+The gates are hard sigmoids and the candidate state is a softsign, x / (1 + |x|). Both are plain
+arithmetic, whereas numpy's tanh takes nearly half of a step's time on some processors.
 """
 
 from collections.abc import Iterator
@@ -16,7 +19,9 @@ PADDING = 256
 
 _SYMBOLS = 257
 _UPDATE, _RESET, _CANDIDATE = range(3)
-_SHUT = -30.0
+_SHUT = -1000.0
+# A gate opens evenly as its input goes from 0 to this, the slope of a sigmoid at its middle.
+_OPEN = 4.0
 
 
 class Network(NamedTuple):
@@ -37,7 +42,8 @@ class _Step(NamedTuple):
 def new_network(classes: int, units: int, random: np.random.Generator) -> Network:
     """A network with small random weights, whose states change slowly at first."""
     inputs = random.normal(0, 0.1, (3, 2 * _SYMBOLS, units))
-    inputs[_UPDATE] -= np.linspace(0, 1.5, units)
+    inputs[_UPDATE] += np.linspace(0.5, 0.1, units) * _OPEN
+    inputs[_RESET] += _OPEN / 2
     inputs[_UPDATE, PADDING::_SYMBOLS] = _SHUT
     recurrent = random.normal(0, 0.5 / units**0.5, (3, 2, units, units))
     outputs = random.normal(0, 1 / units**0.5, (2, classes, units))
@@ -83,9 +89,9 @@ def gradients(network: Network, symbols: np.ndarray, labels: np.ndarray) -> Netw
 
     # These start as the slopes of each new state, and become gradients as the loop reaches them.
     by_gates = np.empty_like(gates)
-    by_gates[:, _UPDATE] = (candidate - previous) * 2 * update * (1 - update)
-    by_gates[:, _CANDIDATE] = update * (1 - candidate**2)
-    by_gates[:, _RESET] = by_gates[:, _CANDIDATE] * recalled * 2 * reset * (1 - reset)
+    by_gates[:, _UPDATE] = (candidate - previous) * _gate_slope(update)
+    by_gates[:, _CANDIDATE] = update * (1 - np.abs(candidate)) ** 2
+    by_gates[:, _RESET] = by_gates[:, _CANDIDATE] * recalled * _gate_slope(reset)
     by_recalled = by_gates.copy()
     by_recalled[:, _CANDIDATE] *= reset
     backwards, carried = np.ascontiguousarray(network.recurrent.swapaxes(2, 3)), 0
@@ -109,20 +115,27 @@ def _both_ways(symbols: np.ndarray) -> np.ndarray:
     return np.stack([symbols, symbols[::-1] + _SYMBOLS], axis=1).astype(np.intp)
 
 
+def _gate_slope(gate: np.ndarray) -> np.ndarray:
+    return ((gate > 0) & (gate < 1)).astype(gate.dtype) / _OPEN
+
+
 def _run(network: Network, read: np.ndarray) -> Iterator[_Step]:
-    """Step through the positions. The gates use (1 + tanh x) / 2, numpy's fastest sigmoid."""
-    state = np.zeros((*read.shape[1:], network.inputs.shape[2]), network.inputs.dtype)
+    """Step through the positions. With its slope moved into the weights, a gate is one clip."""
+    slopes = np.array([1 / _OPEN, 1 / _OPEN, 1], network.inputs.dtype)[:, None, None]
+    inputs, recurrent = network.inputs * slopes, network.recurrent * slopes[:, None]
+    state = np.zeros((*read.shape[1:], inputs.shape[2]), inputs.dtype)
     for symbols in read:
-        gates = network.inputs.take(symbols, axis=1)
-        recalled = state @ network.recurrent
+        gates = inputs.take(symbols, axis=1)
+        recalled = state @ recurrent
         switches, candidate = gates[:_CANDIDATE], gates[_CANDIDATE]
         switches += recalled[:_CANDIDATE]
-        np.tanh(switches, out=switches)
-        switches += 1
-        switches *= 0.5
-        candidate += gates[_RESET] * recalled[_CANDIDATE]
-        np.tanh(candidate, out=candidate)
-        change = candidate - state
+        switches.clip(0, 1, out=switches)
+        change = gates[_RESET] * recalled[_CANDIDATE]
+        candidate += change
+        np.abs(candidate, out=change)
+        change += 1
+        candidate /= change
+        np.subtract(candidate, state, out=change)
         change *= gates[_UPDATE]
         state = np.add(state, change, out=change)
         yield _Step(gates, recalled[_CANDIDATE], state)
