@@ -4,22 +4,23 @@ Lines are parsed like log messages, by a tree of fixed depth (He et al., 2017):
 
 1. A token with a digit is a variable from the start.
 2. The tree routes a line by its token count and then by its leading tokens to a leaf.
-3. Within a leaf, a field is constant if its value is common at that place, and variable otherwise.
-   Counting, unlike merging lines one by one, gives the same templates in any order.
-4. A line that is mostly constant has its constants as its template. Any other stands for itself.
-5. Lines whose template recurs in enough documents are dropped from all of them.
+3. Two lines of a leaf are alike if most of their fields are equal, place by place.
+4. A line is dropped if it and the lines like it stand in enough documents. Unlike merging lines one
+   by one, that depends neither on their order nor on what else the leaf holds.
+5. Its template has wildcards for its numbers, and where lines like it were found to differ.
 
-The tree is never held anywhere: a leaf is a grouping key. Lines travel as a few hashes, and texts
-are shuffled once, to meet the numbers of their dropped lines.
+The tree is never held anywhere: a leaf is a grouping key, and only the lines of crowded leaves are
+split into tokens.
 """
 
 import operator
 from dataclasses import dataclass, replace
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from moundline.llm.alike_lines import recurring_forms
 from moundline.llm.keys import TEXT_KEY, keyed_rows, text_key
 from moundline.operators.materialize import Materialized, checkpointed, materialize
 from moundline.operators.skew import GROUP_ROWS, attach
@@ -35,21 +36,19 @@ class TemplateTree:
     - `min_documents`: a template recurs if so many different texts have it. Copies of a text count
       once, so that a much-copied document is not taken for boilerplate.
     - `leading_tokens`: the tree's levels below the token count.
-    - `min_leaf_share`: a constant stands in `min_documents` texts and this share of its leaf's
-      lines. The share keeps the common words of prose from becoming constants in a large corpus.
-    - `similarity`: the share of a line's fields that must be constants or numbers.
+    - `similarity`: the share of a line's fields that must be numbers or stand in a line like it.
+      Half must be shared words, so a line that is mostly numbers recurs only verbatim.
     - `max_fields`: a field is one token, or in a longer line one of so many equal runs of tokens.
     """
 
     min_documents: int = 5
     leading_tokens: int = 2
-    min_leaf_share: float = 0.1
     similarity: float = 0.7
     max_fields: int = 16
 
     def __post_init__(self) -> None:
-        if min(self.min_documents, self.max_fields) < 1 or self.min_leaf_share <= 0:
-            raise ValueError("min_documents, max_fields and min_leaf_share must be positive")
+        if min(self.min_documents, self.max_fields) < 1:
+            raise ValueError("min_documents and max_fields must be positive")
 
 
 DEFAULT_TREE = TemplateTree()
@@ -98,76 +97,72 @@ def _cleaned(docs: DataFrame, tree: TemplateTree, text_col: str) -> DataFrame:
 
 
 def _recurring_lines(docs: DataFrame, tree: TemplateTree, text_col: str) -> DataFrame:
-    """The text key and number of each line to drop, and which of its fields vary."""
-    lines = _parsed_lines(docs, tree, text_col)
-    rows, texts = F.count("*").alias(GROUP_ROWS), F.count_distinct(TEXT_KEY).alias("texts")
-    crowded = lines.groupBy("leaf").agg(rows).filter(F.col(GROUP_ROWS) >= tree.min_documents)
-    lines = checkpointed(attach(lines, _growing(crowded), ["leaf"], "left_semi").distinct())
-
-    lines = attach(lines, materialize(_leaf_constants(lines, tree)), ["leaf"])
-    constant = F.transform("fields", lambda field: F.when(F.array_contains("common", field), field))
-    lines = lines.withColumn("constant", constant)
-    fields, constants = F.size("fields"), F.size(F.array_compact("constant"))
-    numbers = fields - F.size(F.array_compact("fields"))
-    general = (constants + numbers >= tree.similarity * fields) & (2 * constants >= fields)
-    places = F.transform("constant", F.isnull)
-    template = F.when(general, F.xxhash64("leaf", "constant")).otherwise(F.col("literal"))
-    lines = checkpointed(
-        lines.select(
-            TEXT_KEY, "line_no", template.alias("template"), F.when(general, places).alias("varies")
-        )
-    )
-    recurring = lines.groupBy("template").agg(rows, texts)
-    recurring = recurring.filter(F.col("texts") >= tree.min_documents)
-    return attach(lines, materialize(recurring), ["template"], "left_semi")
-
-
-def _parsed_lines(docs: DataFrame, tree: TemplateTree, text_col: str) -> DataFrame:
-    """Each line with tokens as hashes: of its `leaf`, its `literal` text and its `fields`.
-
-    A field's hash includes its place, and is null if the field is just a number.
-    """
-    text, masked, tokens = F.col(text_col), F.col("masked"), F.col("tokens")
-    lines = (
+    """The text key and number of each line to drop, and which of its words vary."""
+    lines = _lines(docs, text_col).withColumn("leaf", _leaf(F.col("line"), tree))
+    crowded = lines.groupBy("leaf").agg(F.count("*").alias(GROUP_ROWS))
+    crowded = crowded.filter(F.col(GROUP_ROWS) >= tree.min_documents)
+    lines = attach(lines, _growing(crowded), ["leaf"], "left_semi")
+    lines = lines.withColumn("line", _general(F.col("line"))).withColumn("form", F.xxhash64("line"))
+    lines = checkpointed(lines)
+    recurring = materialize(recurring_forms(_forms(lines, tree), tree.min_documents))
+    return attach(lines.select(TEXT_KEY, "line_no", "form"), recurring, ["form"], "inner")
+
+
+def _lines(docs: DataFrame, text_col: str) -> DataFrame:
+    """The text key, number and single-spaced text of each line that has tokens."""
+    text = F.col(text_col)
+    return (
         docs.select(text_key(text), text.alias("text"))
         .select(TEXT_KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
         .filter(F.col("line").rlike(r"\S"))
         .withColumn("line", _single_spaced(F.col("line")))
-        .withColumn("masked", _once(_masked(F.col("line"))))
-        .withColumn("tokens", F.split(masked, " "))
     )
-    spaces = F.octet_length(masked) - F.octet_length(F.replace(masked, F.lit(" ")))
+
+
+def _forms(lines: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Each form once, with its `words`, how many are `needed`, and up to `min_documents` texts."""
+    held = lines.select("form", "leaf", "line", F.xxhash64(TEXT_KEY).alias("text")).distinct()
+    rank = F.row_number().over(Window.partitionBy("form").orderBy("text"))
+    held = held.withColumn("rank", rank).filter(F.col("rank") <= tree.min_documents)
+    forms = held.groupBy("form", "leaf", "line").agg(F.collect_list("text").alias("texts"))
+    fields = _fields(F.col("tokens"), F.col("leaf"), tree)
+    forms = (
+        checkpointed(forms)
+        .withColumn("tokens", _once(F.split(_masked(F.col("line")), " ")))
+        .withColumn("fields", fields)
+        .withColumn("words", F.array_compact("fields"))
+    )
+    count = F.size("fields")
+    numbers = count - F.size("words")
+    needed = F.greatest(F.ceil(tree.similarity * count) - numbers, F.ceil(count / 2))
+    return forms.select("form", "leaf", "words", needed.cast("int").alias("needed"), "texts")
+
+
+def _token_count(line: Column) -> Column:
+    return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "))) + 1
+
+
+def _leaf(line: Column, tree: TemplateTree) -> Column:
+    leading = F.substring_index(line, " ", tree.leading_tokens)
+    return F.xxhash64(_token_count(line), _masked(leading))
+
+
+def _general(line: Column) -> Column:
+    """The line with wildcards for its numbers, unless they are most of it."""
+    words = F.size(F.array_remove(F.split(_masked(line), " "), WILDCARD))
+    has_few_numbers = line.rlike(r"\d") & (2 * words >= _token_count(line))
+    return F.when(has_few_numbers, _masked(line)).otherwise(line)
+
+
+def _fields(tokens: Column, leaf: Column, tree: TemplateTree) -> Column:
+    """Each field's hash, which includes its leaf and place, or null if it is just a number."""
     width = _field_width(tokens, tree)
 
     def field(start: Column) -> Column:
         number = (width == 1) & (F.element_at(tokens, start) == WILDCARD)
-        return F.when(~number, F.hash(start, F.slice(tokens, start, width)))
-
-    return lines.select(
-        TEXT_KEY,
-        "line_no",
-        F.xxhash64(spaces, F.substring_index(masked, " ", tree.leading_tokens)).alias("leaf"),
-        F.xxhash64("line").alias("literal"),
-        F.transform(F.sequence(F.lit(1), F.size(tokens), width), field).alias("fields"),
-    )
+        return F.when(~number, F.xxhash64(leaf, start, F.slice(tokens, start, width)))
 
-
-def _leaf_constants(lines: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Each leaf's `common` field values: at most `max_fields / min_leaf_share` of them."""
-    sizes = lines.groupBy("leaf").agg(F.count("*").alias(GROUP_ROWS))
-    sizes = materialize(sizes.withColumn("lines", F.col(GROUP_ROWS)))
-    values = (
-        lines.select(F.explode(F.array_compact("fields")).alias("value"), "leaf", TEXT_KEY)
-        .groupBy("value", "leaf")
-        .agg(F.count("*").alias("uses"), F.count_distinct(TEXT_KEY).alias("texts"))
-        .filter(F.col("texts") >= tree.min_documents)
-    )
-    common = F.when(F.col("uses") >= tree.min_leaf_share * F.col("lines"), F.col("value"))
-    listed = attach(values, sizes, ["leaf"], "inner").select("leaf", "lines", common.alias("value"))
-    every_leaf = listed.unionByName(sizes.frame.drop(GROUP_ROWS), allowMissingColumns=True)
-    return every_leaf.groupBy("leaf").agg(
-        F.collect_list("value").alias("common"), F.max("lines").alias(GROUP_ROWS)
-    )
+    return F.transform(F.sequence(F.lit(1), F.size(tokens), width), field)
 
 
 def _once(value: Column) -> Column:
@@ -193,16 +188,20 @@ def _field_width(tokens: Column, tree: TemplateTree) -> Column:
 def _spelled(line: Column, varies: Column, tree: TemplateTree) -> Column:
     """A line's template as text. The one-element array makes Spark split the line only once."""
 
-    def with_wildcards(tokens: Column) -> Column:
+    def with_wildcards(parsed: Column) -> Column:
+        tokens = parsed.tokens
+
         def shown(token: Column, place: Column) -> Column:
-            variable = varies[(place / _field_width(tokens, tree)).cast("int")]
-            return F.when(variable, WILDCARD).otherwise(token)
+            width = _field_width(tokens, tree)
+            start = place - place % width + 1
+            field = F.xxhash64(parsed.leaf, start, F.slice(tokens, start, width))
+            return F.when(F.array_contains(varies, field), WILDCARD).otherwise(token)
 
         return F.array_join(F.transform(tokens, shown), " ")
 
     line = _single_spaced(line)
-    general = F.transform(F.array(F.split(_masked(line), " ")), with_wildcards)[0]
-    return F.when(varies.isNull(), line).otherwise(general)
+    parsed = F.struct(F.split(_general(line), " ").alias("tokens"), _leaf(line, tree).alias("leaf"))
+    return F.transform(F.array(parsed), with_wildcards)[0]
 
 
 def _growing(side: DataFrame) -> Materialized:

@@ -1,8 +1,11 @@
 import math
 import re
-from collections import Counter, defaultdict
+from collections import defaultdict
 from random import Random
 
+import pytest
+
+from moundline.llm import alike_lines
 from moundline.llm.line_templates import TemplateTree, drop_template_lines, report_template_lines
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, sentence, with_clashes
 from tests.support.compare import assert_same_rows
@@ -11,31 +14,24 @@ from tests.support.spark import physical_plan
 
 def by_brute_force(texts, tree):
     """The cleaned texts, by building the whole tree in memory."""
-    leaves, templates, having = defaultdict(list), {}, defaultdict(set)
+    leaves, having = defaultdict(lambda: defaultdict(set)), defaultdict(set)
     for text in set(texts) - {None}:
         for line in text.split("\n"):
             if raw := re.findall(r"\S+", line, re.ASCII):
                 tokens = tuple("<*>" if re.search("[0-9]", token) else token for token in raw)
                 width = math.ceil(len(tokens) / tree.max_fields)
                 fields = [(at, tokens[at : at + width]) for at in range(0, len(tokens), width)]
-                words = [field for field in fields if width > 1 or field[1] != ("<*>",)]
-                parsed = text, line, tuple(raw), words, len(fields)
-                leaves[len(tokens), tokens[: tree.leading_tokens]].append(parsed)
-    for leaf, lines in leaves.items():
-        seen = [(field, text) for text, _, _, words, _ in lines for field in words]
-        uses, spread = Counter(field for field, _ in seen), Counter(field for field, _ in set(seen))
-        for text, line, raw, words, count in lines:
-            constants = tuple(
-                field
-                for field in words
-                if spread[field] >= tree.min_documents
-                and uses[field] >= tree.min_leaf_share * len(lines)
-            )
-            fixed = count - len(words) + len(constants)
-            general = fixed >= tree.similarity * count and 2 * len(constants) >= count
-            templates[line] = (leaf, constants) if general else raw
-            having[templates[line]].add(text)
-    dropped = {line for line, key in templates.items() if len(having[key]) >= tree.min_documents}
+                words = frozenset(field for field in fields if width > 1 or field[1] != ("<*>",))
+                parsed = line, tuple(raw), words, len(fields)
+                leaves[len(tokens), tokens[: tree.leading_tokens]][parsed].add(text)
+    for lines in leaves.values():
+        for line, raw, words, count in lines:
+            for (_, other_raw, other_words, _), holders in lines.items():
+                shared = len(words & other_words)
+                fixed = count - max(len(words), len(other_words)) + shared
+                if raw == other_raw or (fixed >= tree.similarity * count and 2 * shared >= count):
+                    having[line] |= holders
+    dropped = {line for line, holders in having.items() if len(holders) >= tree.min_documents}
     return [t and "\n".join(line for line in t.split("\n") if line not in dropped) for t in texts]
 
 
@@ -55,7 +51,10 @@ def test_variable_fields_are_generalised_and_prose_is_left_alone(spark):
     assert not re.search("Python|Arrow|Pandas", physical_plan(found))
 
 
-def test_cleaned_texts_equal_those_of_a_tree_built_in_memory(spark, at_scale):
+@pytest.mark.parametrize("search", [{}, {"_SMALL_LEAF_FORMS": 0, "_HUBS": 1}])
+def test_cleaned_texts_equal_those_of_a_tree_built_in_memory(spark, at_scale, monkeypatch, search):
+    for setting, value in search.items():
+        monkeypatch.setattr(alike_lines, setting, value)
     random = Random(11)
     patterns = [prose(random, random.choice([1, 3, 8, 16, 17, 50])) for _ in range(25)]
 
@@ -90,3 +89,36 @@ def test_a_text_of_very_many_lines_is_split_once_and_not_once_per_line(spark):
 
 def test_an_empty_table_stays_empty(spark):
     assert report_template_lines(documents(spark, [])).collect() == []
+
+
+def name(number):
+    """A word without digits that no other number has."""
+    return "".join(chr(ord("a") + int(digit)) for digit in str(number)).title()
+
+
+def dropped_counts(spark, lines):
+    """How many lines go from each of these, if each stands in a text of its own."""
+    texts = [f"{line}\n{name(at)}" for at, line in enumerate(lines)]
+    return [n for (n,) in by_id(report_template_lines(documents(spark, texts)), "n_dropped")]
+
+
+def test_a_rare_template_is_found_in_a_leaf_that_another_fills(spark):
+    # The bylines are made up.
+    timed = [f"Posted by admin at {at}:00 under Sports" for at in range(500)]
+    named = [f"Posted by {name(at)} from our Paris desk" for at in range(5)]
+    common = [f"Posted by {name(at % 200)} in the main forum" for at in range(5000)]
+    too_few = [f"Posted by {name(at)} as a guest writer" for at in range(4)]
+    counts = dropped_counts(spark, [*timed, *named, *common, *too_few])
+    assert (sum(counts[:505]), sum(counts[505:-4]), sum(counts[-4:])) == (505, 5000, 0)
+
+
+def test_any_number_of_templates_can_share_a_leaf_and_their_variable_words(spark, at_scale):
+    lines = [
+        f"Sent by {name(at % 7)} {name(at % 11)} {sentence(at // 5, 6)}" for at in range(60 * 5)
+    ]
+    assert sum(dropped_counts(spark, lines)) == 300
+
+
+def test_rows_of_numbers_go_only_if_the_numbers_recur(spark):
+    lines = [f"{at} {at + 1} {at + 2} kg" for at in range(6)] + ["9 9 9 kg"] * 5
+    assert dropped_counts(spark, lines) == [0] * 6 + [1] * 5
