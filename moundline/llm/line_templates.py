@@ -4,7 +4,7 @@ Lines are parsed like log messages, by a tree of fixed depth (He et al., 2017):
 
 1. A token with a digit is a variable from the start.
 2. The tree routes a line by its token count and then by its leading tokens to a leaf.
-3. Two lines of a leaf are alike if most of their fields are equal, place by place.
+3. Two lines of a leaf are alike if most of their tokens are equal, place by place.
 4. A line is dropped if it and the lines like it stand in enough documents. Unlike merging lines one
    by one, that depends neither on their order nor on what else the leaf holds.
 5. Its template has wildcards for its numbers, and where lines like it were found to differ.
@@ -36,19 +36,17 @@ class TemplateTree:
     - `min_documents`: a template recurs if so many different texts have it. Copies of a text count
       once, so that a much-copied document is not taken for boilerplate.
     - `leading_tokens`: the tree's levels below the token count.
-    - `similarity`: the share of a line's fields that must be numbers or stand in a line like it.
+    - `similarity`: the share of a line's tokens that must be numbers or stand in a line like it.
       Half must be shared words, so a line that is mostly numbers recurs only verbatim.
-    - `max_fields`: a field is one token, or in a longer line one of so many equal runs of tokens.
     """
 
     min_documents: int = 5
     leading_tokens: int = 2
     similarity: float = 0.7
-    max_fields: int = 16
 
     def __post_init__(self) -> None:
-        if min(self.min_documents, self.max_fields) < 1:
-            raise ValueError("min_documents and max_fields must be positive")
+        if self.min_documents < 1:
+            raise ValueError("min_documents must be positive")
 
 
 DEFAULT_TREE = TemplateTree()
@@ -125,14 +123,12 @@ def _forms(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("form").orderBy("text"))
     held = held.withColumn("rank", rank).filter(F.col("rank") <= tree.min_documents)
     forms = held.groupBy("form", "leaf", "line").agg(F.collect_list("text").alias("texts"))
-    fields = _fields(F.col("tokens"), F.col("leaf"), tree)
     forms = (
         checkpointed(forms)
         .withColumn("tokens", _once(F.split(_masked(F.col("line")), " ")))
-        .withColumn("fields", fields)
-        .withColumn("words", F.array_compact("fields"))
+        .withColumn("words", _once(_words(F.col("tokens"), F.col("leaf"))))
     )
-    count = F.size("fields")
+    count = F.size("tokens")
     numbers = count - F.size("words")
     needed = F.greatest(F.ceil(tree.similarity * count) - numbers, F.ceil(count / 2))
     return forms.select("form", "leaf", "words", needed.cast("int").alias("needed"), "texts")
@@ -154,15 +150,17 @@ def _general(line: Column) -> Column:
     return F.when(has_few_numbers, _masked(line)).otherwise(line)
 
 
-def _fields(tokens: Column, leaf: Column, tree: TemplateTree) -> Column:
-    """Each field's hash, which includes its leaf and place, or null if it is just a number."""
-    width = _field_width(tokens, tree)
+def _words(tokens: Column, leaf: Column) -> Column:
+    """A hash of each token that is no number, with its leaf and place."""
 
-    def field(start: Column) -> Column:
-        number = (width == 1) & (F.element_at(tokens, start) == WILDCARD)
-        return F.when(~number, F.xxhash64(leaf, start, F.slice(tokens, start, width)))
+    def word(token: Column, place: Column) -> Column:
+        return F.when(token != WILDCARD, _word(token, place, leaf))
 
-    return F.transform(F.sequence(F.lit(1), F.size(tokens), width), field)
+    return F.array_compact(F.transform(tokens, word))
+
+
+def _word(token: Column, place: Column, leaf: Column) -> Column:
+    return F.xxhash64(leaf, place, token)
 
 
 def _once(value: Column) -> Column:
@@ -181,23 +179,15 @@ def _masked(line: Column) -> Column:
     return F.when(line.rlike(r"\d"), masked).otherwise(line)
 
 
-def _field_width(tokens: Column, tree: TemplateTree) -> Column:
-    return F.ceil(F.size(tokens) / tree.max_fields).cast("int")
-
-
 def _spelled(line: Column, varies: Column, tree: TemplateTree) -> Column:
     """A line's template as text. The one-element array makes Spark split the line only once."""
 
     def with_wildcards(parsed: Column) -> Column:
-        tokens = parsed.tokens
-
         def shown(token: Column, place: Column) -> Column:
-            width = _field_width(tokens, tree)
-            start = place - place % width + 1
-            field = F.xxhash64(parsed.leaf, start, F.slice(tokens, start, width))
-            return F.when(F.array_contains(varies, field), WILDCARD).otherwise(token)
+            variable = F.array_contains(varies, _word(token, place, parsed.leaf))
+            return F.when(variable, WILDCARD).otherwise(token)
 
-        return F.array_join(F.transform(tokens, shown), " ")
+        return F.array_join(F.transform(parsed.tokens, shown), " ")
 
     line = _single_spaced(line)
     parsed = F.struct(F.split(_general(line), " ").alias("tokens"), _leaf(line, tree).alias("leaf"))

@@ -1,4 +1,3 @@
-import math
 import re
 from collections import defaultdict
 from random import Random
@@ -19,10 +18,8 @@ def by_brute_force(texts, tree):
         for line in text.split("\n"):
             if raw := re.findall(r"\S+", line, re.ASCII):
                 tokens = tuple("<*>" if re.search("[0-9]", token) else token for token in raw)
-                width = math.ceil(len(tokens) / tree.max_fields)
-                fields = [(at, tokens[at : at + width]) for at in range(0, len(tokens), width)]
-                words = frozenset(field for field in fields if width > 1 or field[1] != ("<*>",))
-                parsed = line, tuple(raw), words, len(fields)
+                words = frozenset(word for word in enumerate(tokens) if word[1] != "<*>")
+                parsed = line, tuple(raw), words, len(tokens)
                 leaves[len(tokens), tokens[: tree.leading_tokens]][parsed].add(text)
     for lines in leaves.values():
         for line, raw, words, count in lines:
@@ -122,3 +119,23 @@ def test_any_number_of_templates_can_share_a_leaf_and_their_variable_words(spark
 def test_rows_of_numbers_go_only_if_the_numbers_recur(spark):
     lines = [f"{at} {at + 1} {at + 2} kg" for at in range(6)] + ["9 9 9 kg"] * 5
     assert dropped_counts(spark, lines) == [0] * 6 + [1] * 5
+
+
+@pytest.mark.parametrize(
+    ("length", "varying", "expected"),
+    [
+        (17, [3, 8, 13], 1000),
+        (60, [5, 17, 29, 41, 53], 1000),
+        (60, range(6, 60, 3), 1000),
+        (60, range(41, 60), 0),
+    ],
+)
+def test_long_lines_are_compared_token_by_token(spark, length, varying, expected):
+    def filled(word):
+        tokens = enumerate(sentence(1, length).split())
+        return " ".join(word if place in varying else token for place, token in tokens)
+
+    docs = documents(spark, [filled(name(at)) for at in range(1000)])
+    found = [each for (cut,) in by_id(report_template_lines(docs), "templates") for each in cut]
+    assert len(found) == expected
+    assert set(found) <= {filled("<*>")}
