@@ -8,6 +8,7 @@ Lines are parsed like log messages, by a tree of fixed depth (He et al., 2017):
 4. A line is dropped if it and the lines like it stand in enough documents. Unlike merging lines one
    by one, that depends neither on their order nor on what else the leaf holds.
 5. Its template has wildcards for its numbers, and where lines like it were found to differ.
+6. A long line that fewer documents share verbatim stays in one of them, or in near copies.
 
 The tree is never held anywhere: a leaf is a grouping key, and only the lines of crowded leaves are
 split into tokens.
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 
 from moundline.llm.alike_lines import recurring_forms
 from moundline.llm.keys import TEXT_KEY, keyed_rows, text_key
+from moundline.llm.shared_passages import surplus_passages
 from moundline.operators.materialize import Materialized, checkpointed, materialize
 from moundline.operators.skew import GROUP_ROWS, attach
 from moundline.session import broadcast_limit
@@ -38,11 +40,13 @@ class TemplateTree:
     - `leading_tokens`: the tree's levels below the token count.
     - `similarity`: the share of a line's tokens that must be numbers or stand in a line like it.
       Half must be shared words, so a line that is mostly numbers recurs only verbatim.
+    - `passage_tokens`: a line of more tokens is repeated as soon as two texts have it verbatim.
     """
 
     min_documents: int = 5
     leading_tokens: int = 2
     similarity: float = 0.7
+    passage_tokens: int = 50
 
     def __post_init__(self) -> None:
         if self.min_documents < 1:
@@ -77,7 +81,10 @@ def drop_template_lines(
 
 
 def _cleaned(docs: DataFrame, tree: TemplateTree, text_col: str) -> DataFrame:
-    dropped = _recurring_lines(docs, tree, text_col).groupBy(TEXT_KEY)
+    recurring = _recurring_lines(docs, tree, text_col).drop("form")
+    dropped = recurring.unionByName(_repeated_passages(docs, tree, text_col)).repartition(TEXT_KEY)
+    dropped = dropped.groupBy(TEXT_KEY, "line_no").agg(F.max("varies").alias("varies"))
+    dropped = dropped.groupBy(TEXT_KEY)
     dropped = dropped.agg(F.sort_array(F.collect_list(F.struct("line_no", "varies"))).alias("cuts"))
     rows = attach(keyed_rows(docs, text_col), _growing(dropped), [TEXT_KEY])
     rows = rows.withColumn("cuts", F.coalesce("cuts", F.array()))
@@ -106,6 +113,15 @@ def _recurring_lines(docs: DataFrame, tree: TemplateTree, text_col: str) -> Data
     return attach(lines.select(TEXT_KEY, "line_no", "form"), recurring, ["form"], "inner")
 
 
+def _repeated_passages(docs: DataFrame, tree: TemplateTree, text_col: str) -> DataFrame:
+    """Likewise for the needless copies of long lines that too few texts have to be boilerplate."""
+    text, line = F.col(text_col), F.col("line")
+    passages = _lines(docs, text_col).filter(_token_count(line) > tree.passage_tokens)
+    passages = passages.select(TEXT_KEY, "line_no", F.xxhash64(line).alias("passage"))
+    texts = docs.select(text_key(text), text.alias("text"))
+    return surplus_passages(passages, texts, tree.min_documents - 1).withColumn("varies", F.array())
+
+
 def _lines(docs: DataFrame, text_col: str) -> DataFrame:
     """The text key, number and single-spaced text of each line that has tokens."""
     text = F.col(text_col)

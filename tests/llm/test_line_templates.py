@@ -1,5 +1,7 @@
 import re
 from collections import defaultdict
+from hashlib import sha256
+from itertools import permutations
 from random import Random
 
 import pytest
@@ -29,7 +31,36 @@ def by_brute_force(texts, tree):
                 if raw == other_raw or (fixed >= tree.similarity * count and 2 * shared >= count):
                     having[line] |= holders
     dropped = {line for line, holders in having.items() if len(holders) >= tree.min_documents}
-    return [t and "\n".join(line for line in t.split("\n") if line not in dropped) for t in texts]
+    surplus = surplus_by_brute_force(texts, tree)
+
+    def stays(line, text):
+        return line not in dropped and (text, tokens_of(line)) not in surplus
+
+    return [t and "\n".join(line for line in t.split("\n") if stays(line, t)) for t in texts]
+
+
+def tokens_of(text):
+    return tuple(text.encode().split())
+
+
+def are_near_copies(*texts):
+    words = ([token.lower() for token in tokens_of(text)] for text in texts)
+    one, other = ({tuple(w[at : at + 5]) for at in range(max(len(w) - 4, 1))} for w in words)
+    return 100 * len(one & other) >= 80 * len(one | other)
+
+
+def surplus_by_brute_force(texts, tree):
+    """The pairs of a text and a long line that it loses to another text."""
+    having, surplus = defaultdict(set), set()
+    for text in set(texts) - {None}:
+        for tokens in map(tokens_of, text.split("\n")):
+            having[tokens].add(text)
+    for tokens, holders in having.items():
+        if len(tokens) > tree.passage_tokens and len(holders) < tree.min_documents:
+            spared = {one for one, other in permutations(holders, 2) if are_near_copies(one, other)}
+            keepers = spared or {min(holders, key=lambda text: sha256(text.encode()).digest())}
+            surplus |= {(text, tokens) for text in holders - keepers}
+    return surplus
 
 
 def test_variable_fields_are_generalised_and_prose_is_left_alone(spark):
@@ -139,3 +170,20 @@ def test_long_lines_are_compared_token_by_token(spark, length, varying, expected
     found = [each for (cut,) in by_id(report_template_lines(docs), "templates") for each in cut]
     assert len(found) == expected
     assert set(found) <= {filled("<*>")}
+
+
+def test_a_long_line_of_a_few_texts_stays_in_one_or_in_near_copies(spark):
+    def sharing(seed, length, holders):
+        return [f"{sentence(seed + at, 40)}\n{sentence(seed + 9, length)}" for at in range(holders)]
+
+    def with_near_copy(texts):
+        return [*texts, f"Updated {texts[0]}"]
+
+    groups = [sharing(0, 51, 2), sharing(10, 51, 4), sharing(20, 51, 5), sharing(30, 50, 4)]
+    groups += [sharing(40, 51, 1) * 3, with_near_copy(sharing(50, 51, 2))]
+    texts = [text for group in groups for text in group]
+    found = by_id(report_template_lines(documents(spark, texts)), "text", "templates")
+    cuts = iter(templates for _, templates in found)
+    assert [sum(len(next(cuts)) for _ in group) for group in groups] == [1, 3, 5, 0, 0, 1]
+    assert [templates for _, templates in found[-3:]] == [[], [sentence(59, 51)], []]
+    assert [text for text, _ in found] == by_brute_force(texts, TemplateTree())
