@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from moundline.games.messages import MESSAGE_ORDER, usable_messages
 from moundline.operators.frames import newest_per_key
 from moundline.operators.materialize import checkpointed, materialize
+from moundline.operators.sifting import sift, without_copies
 from moundline.operators.skew import attach, sized
 from moundline.pitching.corrections import REVISION_ORDER
 from moundline.pitching.features import FEATURE_SOURCES, FEATURE_TABLE_COLUMNS, with_features
 from moundline.schemas import DELIVERED_PITCH, PITCH_REVISION
-from moundline.sources.stored_table import DELETED, KeyedTable, hash_bucket, id_run
+from moundline.sources.stored_table import KeyedTable, hash_bucket, id_run
 
 
 def _newer_than_stored(
@@ -69,7 +70,7 @@ class PitchTable:
 
     def add(self, pitches: DataFrame) -> None:
         """Take in the delivered pitches that the table does not know yet, with copies collapsed."""
-        unknown = pitches.select(*DELIVERED_PITCH.names).distinct()
+        unknown = without_copies(pitches.select(*DELIVERED_PITCH.names), "pitch_id")
         if self._table.exists():
             unknown = unknown.join(self._table.read_around(pitches), "pitch_id", "left_anti")
         unrevised = {
@@ -123,17 +124,16 @@ class FeatureTable:
             return
         changes = pitches.changed_since(int(self._table.latest().load))
         changed = materialize(changes.select(*FEATURE_SOURCES, "withdrawn", "pitchers"))
-        places = changed.frame.select("pitch_id", F.explode("pitchers").alias("pitcher_id"))
-        touched = materialize(places.select("pitcher_id").distinct())
+        pitchers = changed.frame.select(F.explode("pitchers").alias("pitcher_id"))
+        touched = materialize(pitchers.distinct())
         nearby = self._table.read_around(touched.frame).select("sources.*")
         theirs = attach(nearby, touched, ["pitcher_id"], "left_semi")
-        standing = theirs.join(sized(changed), "pitch_id", "left_anti").unionByName(
+        unchanged, doubtful = sift(theirs, changed, ["pitch_id"])
+        unchanged = unchanged.unionByName(doubtful.join(sized(changed), "pitch_id", "left_anti"))
+        standing = unchanged.unionByName(
             changed.frame.filter(~F.col("withdrawn")).select(*FEATURE_SOURCES)
         )
-        recomputed = _features_with_sources(checkpointed(standing))
-        kept = recomputed.withColumn(DELETED, F.lit(False))
-        vacated = places.withColumn(DELETED, F.lit(True))
-        self._table.merge(kept.unionByName(vacated, allowMissingColumns=True), load)
+        self._table.replace_groups(touched, _features_with_sources(checkpointed(standing)), load)
 
     def read(self) -> DataFrame:
         """The stored features."""

@@ -19,6 +19,7 @@ TABLE_PARTS = "spark.moundline.tableParts"
 
 _DEFAULT_HEAVY_GROUP_ROWS = 50_000
 _DEFAULT_PACKED_FIT_ROWS = 1_000_000
+_OPEN_WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
 _BYTE_UNITS = ("", "k", "m", "g", "t", "p")
 
 _SESSION_SETTINGS = {
@@ -68,6 +69,12 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(number) * 1024 ** _BYTE_UNITS.index(unit)
 
 
+def write_folders_unsorted(spark: SparkSession) -> None:
+    """Let a task fill several folders at once instead of sorting its rows, unless set otherwise."""
+    if spark.conf.get(_OPEN_WRITERS, None) is None:
+        spark.conf.set(_OPEN_WRITERS, "32")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, made ready for `DataFrame.checkpoint`.
 

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from moundline.operators.frames import empty_frame, stamp_rows
-from moundline.operators.materialize import materialize
-from moundline.operators.skew import sized
-from moundline.session import table_parts
+from moundline.operators.materialize import Materialized, materialize
+from moundline.operators.sifting import sift
+from moundline.operators.skew import attach, sized
+from moundline.session import table_parts, write_folders_unsorted
 from moundline.sources.dated_folders import clustered_by
 from moundline.sources.files import Folder
 from moundline.sources.versions import Version, Versions
@@ -49,6 +50,11 @@ class _Layout:
     part: str
     homes: dict[str, str] = field(default_factory=dict)
 
+    def without(self, parts: Collection[str]) -> "_Layout":
+        """The layout of all other parts."""
+        homes = {part: self.homes[part] for part in sorted(self.homes.keys() - parts)}
+        return _Layout(self.schema, self.part, homes)
+
 
 class StoredTable:
     """A snapshot followed by the loads since, each in a folder that appears whole or not at all.
@@ -184,14 +190,32 @@ class KeyedTable(StoredTable):
             layout = self._layout(self.latest())
             stored = materialize(changes, parts=F.collect_set(F.expr(layout.part)))
             touched = set(stored.figures["parts"])
-            others = self._read_parts(layout, touched).join(sized(stored), self._keys, "left_anti")
+            staying, doubtful = sift(self._read_parts(layout, touched), stored, self._keys)
+            others = doubtful.join(sized(stored), self._keys, "left_anti")
             rows = others.unionByName(stored.frame.filter(~F.col(DELETED)).drop(DELETED))
-            kept = {part: home for part, home in layout.homes.items() if part not in touched}
-            self._write_parts(rows, _Layout(layout.schema, layout.part, kept), _CHANGES, load)
+            self._write_parts(rows, layout.without(touched), _CHANGES, load, staying)
+
+    def replace_groups(self, groups: Materialized, rows: DataFrame, load: str = "") -> None:
+        """Put `rows`, which belong to `groups`, in place of all stored rows of those groups.
 
-    def _write_parts(self, rows: DataFrame, kept: _Layout, kind: str, load: str) -> None:
+        The columns of `groups` must decide the part. A named load is stored only once.
+        """
+        if not (load and self.has_load(load)):
+            layout, columns = self._layout(self.latest()), groups.frame.columns
+            (touched,) = groups.frame.agg(F.collect_set(F.expr(layout.part))).first()
+            staying, doubtful = sift(self._read_parts(layout, touched), groups, columns)
+            rows = attach(doubtful, groups, columns, "left_anti").unionByName(rows)
+            self._write_parts(rows, layout.without(touched), _CHANGES, load, staying)
+
+    def _write_parts(
+        self, rows: DataFrame, kept: _Layout, kind: str, load: str, staying: DataFrame | None = None
+    ) -> None:
+        """`staying` rows come straight from their parts' files, and so need no shuffle."""
         with self._versions.add(kind, load) as path:
             placed = clustered_by(rows.withColumn(_PART, F.expr(kept.part)), _PART)
+            if staying is not None:
+                write_folders_unsorted(self._spark)
+                placed = placed.unionByName(staying.withColumn(_PART, F.expr(kept.part)))
             placed.write.partitionBy(_PART).parquet(path)
             folder = Folder(self._spark, path)
             written = (name.removeprefix(f"{_PART}=") for name in folder.names())

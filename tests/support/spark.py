@@ -47,3 +47,12 @@ def largest_task_share(frame):
     """The share of a frame's rows that its fullest partition holds."""
     sizes = [size for _, size in frame.groupBy(F.spark_partition_id()).count().collect()]
     return max(sizes) / sum(sizes)
+
+
+def shuffled_bytes(spark, job):
+    """The bytes that the session's shuffles write while `job` runs."""
+    executor = spark.sparkContext._jsc.sc().env().metricsSystem().getSourcesByName("executor")
+    written = executor.head().metricRegistry().counter("shuffleBytesWritten")
+    before = written.getCount()
+    job()
+    return written.getCount() - before
