@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from moundline.plans.cleanup import clean_pitches
 from moundline.plans.merges import FeatureTable, PitchTable
 from moundline.schemas import MEASURES
 from tests.support import builders
@@ -36,3 +37,8 @@ def test_a_refresh_shuffles_the_features_once(spark, pitches, revision, times_sh
     table.merge(revision)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
         assert times_shuffled(lambda: features.refresh(table)) < 1.3 * building
+
+
+def test_cleaning_shuffles_only_rival_rows(spark, pitches, revision, times_shuffled, tmp_path):
+    lines = builders.lines(spark)
+    assert times_shuffled(lambda: clean_pitches(pitches, revision, lines, str(tmp_path))) < 0.5
