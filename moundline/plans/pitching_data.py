@@ -16,6 +16,7 @@ from moundline.operators.materialize import (
     checkpointed,
     materialize,
 )
+from moundline.operators.sifting import without_copies
 from moundline.pitching.features import DIFFERENCES, FEATURE_SOURCES, baselines_of, with_features
 from moundline.pitching.pitches import all_present, arrived_before
 from moundline.pitching.targets import with_target
@@ -82,7 +83,7 @@ class PitchingData:
 
     def upsert(self, pitches: DataFrame, run_values: DataFrame, load_no: int) -> UpsertReport:
         """Bring the table in line with all pitches known by now, writing only what differs."""
-        once = checkpointed(_inputs(pitches, run_values).distinct())
+        once = checkpointed(without_copies(_inputs(pitches, run_values), "pitch_id"))
         accepted = _accepted(once, baselines_of(once), self.quarantine)
         if self.table.exists():
             report = self._merge(accepted, load_no)

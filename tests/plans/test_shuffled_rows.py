@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from moundline.plans.cleanup import clean_pitches
 from moundline.plans.merges import FeatureTable, PitchTable
+from moundline.plans.pitching_data import PitchingData
 from moundline.schemas import MEASURES
 from tests.support import builders
 from tests.support.spark import settings, shuffled_bytes
@@ -42,3 +43,8 @@ def test_a_refresh_shuffles_the_features_once(spark, pitches, revision, times_sh
 def test_cleaning_shuffles_only_rival_rows(spark, pitches, revision, times_shuffled, tmp_path):
     lines = builders.lines(spark)
     assert times_shuffled(lambda: clean_pitches(pitches, revision, lines, str(tmp_path))) < 0.5
+
+
+def test_a_first_upsert_shuffles_the_measures_once(spark, pitches, times_shuffled, tmp_path):
+    data, lookup = PitchingData(spark, str(tmp_path)), builders.run_values(spark, ball=0.1)
+    assert times_shuffled(lambda: data.upsert(pitches, lookup, load_no=1)) < 1.4
