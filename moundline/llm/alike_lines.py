@@ -27,15 +27,14 @@ def recurring_forms(forms: DataFrame, min_texts: int) -> DataFrame:
     that one of the look-alikes met on the way lacks.
     """
     sizes = forms.groupBy("leaf").agg(F.count("*").alias(GROUP_ROWS))
-    sizes = sizes.withColumn("large", F.col(GROUP_ROWS) > _SMALL_LEAF_FORMS)
-    sizes = materialize(sizes, any_large=F.bool_or("large"))
-    placed = attach(forms, sizes, ["leaf"], "inner")
-    small = placed.filter(~F.col("large"))
+    large = materialize(sizes.filter(F.col(GROUP_ROWS) > _SMALL_LEAF_FORMS))
+    small = attach(forms, large, ["leaf"], "left_anti")
     pairs = small.join(_as_others(small, "leaf").hint("merge"), "leaf")
     alone = forms.filter(F.size("texts") >= min_texts).select("form", F.array().alias("varies"))
     found = [alone, _recurring(pairs, min_texts)]
-    if sizes.figures["any_large"]:
-        found += _search_large_leaves(checkpointed(placed.filter("large")), min_texts)
+    if large.row_count:
+        crowding = checkpointed(attach(forms, large, ["leaf"], "left_semi"))
+        found += _search_large_leaves(crowding, min_texts)
     varies = F.array_distinct(F.flatten(F.collect_list("varies")))
     return reduce(DataFrame.unionByName, found).groupBy("form").agg(varies.alias("varies"))
 

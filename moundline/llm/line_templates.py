@@ -135,10 +135,13 @@ def _lines(docs: DataFrame, text_col: str) -> DataFrame:
 
 def _forms(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     """Each form once, with its `words`, how many are `needed`, and up to `min_documents` texts."""
-    held = lines.select("form", "leaf", "line", F.xxhash64(TEXT_KEY).alias("text")).distinct()
+    held = lines.select("form", F.xxhash64(TEXT_KEY).alias("text")).distinct()
     rank = F.row_number().over(Window.partitionBy("form").orderBy("text"))
     held = held.withColumn("rank", rank).filter(F.col("rank") <= tree.min_documents)
-    forms = held.groupBy("form", "leaf", "line").agg(F.collect_list("text").alias("texts"))
+    # The lines themselves join in only now, so that they are shuffled once.
+    held = held.unionByName(lines.select("form", "leaf", "line"), allowMissingColumns=True)
+    shown = (F.max(name).alias(name) for name in ("leaf", "line"))
+    forms = held.groupBy("form").agg(*shown, F.collect_list("text").alias("texts"))
     forms = (
         checkpointed(forms)
         .withColumn("tokens", _once(F.split(_masked(F.col("line")), " ")))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from moundline.llm.keys import TEXT_KEY
 from moundline.llm.near_duplicates import DEFAULT_BANDING
 from moundline.operators.materialize import checkpointed, materialize
+from moundline.operators.sifting import sift
 from moundline.operators.skew import GROUP_ROWS, attach
 
 
@@ -26,6 +27,7 @@ def surplus_passages(passages: DataFrame, texts: DataFrame, max_texts: int) -> D
     held = attach(passages, shared, ["passage"], "left_semi")
     held = checkpointed(held.groupBy("passage", TEXT_KEY, "line_no").agg(rows))
     involved = materialize(held.select(TEXT_KEY, GROUP_ROWS).distinct())
+    _, texts = sift(texts, involved, [TEXT_KEY])
     texts = attach(texts, involved, [TEXT_KEY], "left_semi").distinct()
 
     pairs = held.groupBy("passage").agg(F.collect_set(TEXT_KEY).alias("keys"))

@@ -8,9 +8,10 @@ import pytest
 
 from moundline.llm import alike_lines
 from moundline.llm.line_templates import TemplateTree, drop_template_lines, report_template_lines
+from moundline.llm.shared_passages import surplus_passages
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, sentence, with_clashes
 from tests.support.compare import assert_same_rows
-from tests.support.spark import physical_plan
+from tests.support.spark import physical_plan, settings, shuffled_bytes
 
 
 def by_brute_force(texts, tree):
@@ -187,3 +188,14 @@ def test_a_long_line_of_a_few_texts_stays_in_one_or_in_near_copies(spark):
     assert [sum(len(next(cuts)) for _ in group) for group in groups] == [1, 3, 5, 0, 0, 1]
     assert [templates for _, templates in found[-3:]] == [[], [sentence(59, 51)], []]
     assert [text for text, _ in found] == by_brute_force(texts, TemplateTree())
+
+
+def test_texts_without_a_shared_passage_are_not_shuffled_to_find_near_copies(spark):
+    # The texts are made up of digests, which do not compress.
+    text = "array_join(transform(sequence(1, 60), n -> md5(concat(id, ' ', n))), ' ') AS text"
+    texts = spark.range(4000).selectExpr("id AS text_key", text)
+    passages = spark.range(200).selectExpr("id AS text_key", "0 AS line_no", "id div 2 AS passage")
+    whole = shuffled_bytes(spark, texts.repartition("text_key").checkpoint)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "2k"}):
+        moved = shuffled_bytes(spark, lambda: surplus_passages(passages, texts, 4).count())
+    assert moved < whole / 2
