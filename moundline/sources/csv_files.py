@@ -7,6 +7,8 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 from moundline.operators.materialize import checkpointed, materialize
 from moundline.operators.skew import attach
 
+_ROWS_PER_FILE = 200_000
+
 
 def read_csv(
     spark: SparkSession, path: str, schema: StructType, multi_line: bool = False
@@ -24,9 +26,13 @@ def read_csv(
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Write a new folder of CSV files with a header, whose text `read_csv` gets back unchanged."""
+    """Write a new folder of CSV files with a header, whose text `read_csv` gets back unchanged.
+
+    Files are kept small, because one that is read with `multi_line` goes to a single task.
+    """
     untrimmed = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-    rows.write.csv(path, header=True, escape='"', **untrimmed)
+    writer = rows.write.option("maxRecordsPerFile", _ROWS_PER_FILE)
+    writer.csv(path, header=True, escape='"', **untrimmed)
 
 
 def _typed(field: StructField) -> Column:

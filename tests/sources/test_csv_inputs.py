@@ -54,3 +54,9 @@ def test_lines_are_numbered_across_the_splits_of_each_file(spark, tmp_path):
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "200"}):
         numbered = read_lines(spark, str(tmp_path))
     assert numbered.filter("line_no = int(line_text)").select("line_id").distinct().count() == 503
+
+
+def test_a_large_partition_is_written_as_files_that_tasks_can_share(spark, tmp_path):
+    path = export(spark.range(450_000, numPartitions=1), tmp_path / "numbers")
+    files = spark.read.csv(path, header=True).groupBy("_metadata.file_name").count()
+    assert sorted(size for _, size in files.collect()) == [50_000, 200_000, 200_000]
