@@ -9,7 +9,7 @@ from functools import cached_property, reduce
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from moundline.operators.materialize import Materialized, materialize
+from moundline.operators.materialize import Materialized, checkpoint_where
 from moundline.session import broadcast_limit, heavy_group_rows, shuffle_partitions
 
 # The column in which a frame with a row per key can say how many rows each key has.
@@ -20,6 +20,7 @@ _SALT = "_salt"
 
 _ROWS_FOR_ONE_TASK = 15_000
 _MOST_ROWS_PER_TASK = 2_000_000
+_SORTED_ROWS_PER_TASK = 250_000
 
 # Up to a million input partitions, no task merges more than a thousand sketches per key.
 _LANES = 1000
@@ -51,19 +52,22 @@ def heavy_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     A group is heavy if it is large and holds at least one task's share of the rows in large groups.
     So there are at most as many as shuffle partitions, which makes them safe to broadcast.
     """
+    return _heavy_keys_and_row_count(rows, keys)[0]
+
+
+def _heavy_keys_and_row_count(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame | None, int]:
     spark, size = rows.sparkSession, F.col(GROUP_ROWS)
     if GROUP_ROWS not in rows.columns:
         rows = rows.groupBy(*keys).agg(F.count("*").alias(GROUP_ROWS))
-    large = materialize(
-        rows.filter(size > heavy_group_rows(spark)), total=F.sum(size), largest=F.max(size)
+    is_large = size > heavy_group_rows(spark)
+    large, figures = checkpoint_where(
+        rows, is_large, rows=F.sum(size), total=F.sum(F.when(is_large, size)), largest=F.max(size)
     )
-    if not large.row_count:
-        return None
-    share = large.figures["total"] / shuffle_partitions(spark)
-    if large.figures["largest"] < share:
-        return None
-    heavy = large.frame.filter(size >= share).select(*keys, F.ceil(size / share).alias(_WAYS))
-    return F.broadcast(heavy)
+    row_count, share = figures["rows"] or 0, (figures["total"] or 0) / shuffle_partitions(spark)
+    if not share or figures["largest"] < share:
+        return None, row_count
+    heavy = large.filter(size >= share).select(*keys, F.ceil(size / share).alias(_WAYS))
+    return F.broadcast(heavy), row_count
 
 
 def split_heavy(
@@ -73,14 +77,21 @@ def split_heavy(
 
     With `distinct`, equal rows count once. In ordinary groups they are dropped within the shuffle
     by `keys`, which a following window reuses; in heavy ones they are combined before any shuffle.
+    That shuffle's tasks grow in number with the rows, so that each holds and sorts a bounded share.
     """
     ordinary, heavy = rows, None
-    if (listed := heavy_keys(rows, keys)) is not None:
+    listed, row_count = _heavy_keys_and_row_count(rows, keys)
+    if listed is not None:
         ordinary = join_on(rows, listed, keys, "left_anti")
         heavy = join_on(rows, listed, keys, "left_semi")
     if not distinct:
         return ordinary, heavy
-    return ordinary.repartition(*keys).distinct(), None if heavy is None else heavy.distinct()
+    tasks = math.ceil(row_count / _SORTED_ROWS_PER_TASK)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    dealt = ordinary.repartition(*keys)
+    if tasks > 1:
+        dealt = ordinary.repartition(max(tasks, cores), *keys)
+    return dealt.distinct(), None if heavy is None else heavy.distinct()
 
 
 def evenly_spread(rows: DataFrame, key: str, row_count: int) -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 from moundline.catalog import QUERIES
 from moundline.functions.weeks import Week
 from moundline.games.schedule import responses_of_weeks
+from moundline.operators import skew
 from moundline.pitching.features import with_features
 from moundline.sources.tables import read_table
 from tests.support.builders import pitches
@@ -65,3 +66,15 @@ def test_filtering_on_parsed_fields_does_not_parse_again(plan_of):
 
 def test_leaders_are_cut_down_before_they_meet_in_one_task(plan_of):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of("run_value_leaders"))
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "pitch_sequence_values",
+    ],
+)
+def test_pitches_are_put_in_order_by_more_tasks_the_more_they_are(plan_of, monkeypatch, name):
+    monkeypatch.setattr(skew, "_SORTED_ROWS_PER_TASK", 10)
+    (tasks,) = re.findall(r"(\d+)\), REPARTITION_BY", plan_of(name))
+    assert 250 < int(tasks) < 300
