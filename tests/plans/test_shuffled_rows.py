@@ -48,3 +48,9 @@ def test_cleaning_shuffles_only_rival_rows(spark, pitches, revision, times_shuff
 def test_a_first_upsert_shuffles_the_measures_once(spark, pitches, times_shuffled, tmp_path):
     data, lookup = PitchingData(spark, str(tmp_path)), builders.run_values(spark, ball=0.1)
     assert times_shuffled(lambda: data.upsert(pitches, lookup, load_no=1)) < 1.4
+
+
+def test_a_merge_shuffles_no_unrevised_pitch(spark, pitches, revision, times_shuffled, tmp_path):
+    table = PitchTable(spark, str(tmp_path))
+    assert times_shuffled(lambda: table.add(pitches)) < 1.5
+    assert times_shuffled(lambda: table.merge(revision)) < 0.5
