@@ -74,6 +74,7 @@ def test_leaders_are_cut_down_before_they_meet_in_one_task(plan_of):
         "pitch_sequence_values",
         "count_sequence_audit",
         "plate_appearances",
+        "outing_fatigue",
     ],
 )
 def test_pitches_are_put_in_order_by_more_tasks_the_more_they_are(plan_of, monkeypatch, name):
