@@ -103,11 +103,21 @@ def evenly_spread(rows: DataFrame, key: str, row_count: int) -> DataFrame:
     """
     balanced = math.sqrt(row_count / _ROWS_FOR_ONE_TASK)
     tasks = math.ceil(max(1, balanced, row_count / _MOST_ROWS_PER_TASK))
-    ordinary, heavy = split_heavy(rows, [key])
+    ordinary, heavy = rows, None
+    if _may_be_heavy(rows, key, row_count):
+        ordinary, heavy = split_heavy(rows, [key])
     dealt = ordinary.repartition(tasks, key).sortWithinPartitions(key)
     return dealt if heavy is None else dealt.unionByName(heavy.repartition(tasks))
 
 
+def _may_be_heavy(rows: DataFrame, key: str, row_count: int) -> bool:
+    """Whether any bucket of keys is as large as a heavy key; buckets are far cheaper to count."""
+    limit = heavy_group_rows(rows.sparkSession)
+    bucket = F.pmod(F.xxhash64(key), F.lit(2 * row_count // max(limit, 1) + 1))
+    (largest,) = rows.groupBy(bucket).count().agg(F.max("count")).first()
+    return (largest or 0) > limit
+
+
 def sized(side: Materialized) -> DataFrame:
     """The side's frame, marked for the cheapest join that its measured size allows.
 

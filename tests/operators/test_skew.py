@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from moundline.operators.materialize import materialize
 from moundline.operators.skew import KeyedFacts, attach, evenly_spread, heavy_keys, split_heavy
+from moundline.session import HEAVY_GROUP_ROWS
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.spark import largest_task_share, physical_plan, settings
+from tests.support.spark import largest_task_share, physical_plan, settings, shuffled_bytes
 
 pytestmark = pytest.mark.usefixtures("at_scale")
 
@@ -84,3 +85,9 @@ def test_spreading_does_not_depend_on_the_layout(spark):
 @pytest.mark.parametrize(("row_count", "tasks"), [(0, 1), (200_000, 4), (6_000_000, 20)])
 def test_the_number_of_tasks_follows_from_the_rows_alone(spark, row_count, tasks):
     assert evenly_spread(spark.range(500), "id", row_count).rdd.getNumPartitions() == tasks
+
+
+def test_keys_that_are_all_light_are_not_counted_one_by_one(spark):
+    rows = spark.range(200_000).select(F.xxhash64("id").alias("key"))
+    with settings(spark, {HEAVY_GROUP_ROWS: "50000"}):
+        assert shuffled_bytes(spark, lambda: evenly_spread(rows, "key", 200_000)) < 200_000
