@@ -11,7 +11,7 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -23,7 +23,7 @@ from moundline.session import ship_with_tasks
 Split = tuple[int, float]
 
 # Leaves share a table while their paths have no more splits than this between them.
-_SPLITS_PER_TABLE = 6
+_SPLITS_PER_TABLE = 8
 
 
 @dataclass(frozen=True)
@@ -76,31 +76,34 @@ class Leaf:
 
 @dataclass(frozen=True)
 class CreditTable:
-    """What some leaves credit to each feature, with a row per bit pattern of exceeded splits."""
+    """What some leaves credit to the features on their paths, by bit pattern of exceeded splits."""
 
     splits: list[Split]
-    credits: np.ndarray
+    credits: dict[int, np.ndarray]
 
     @classmethod
-    def of(cls, leaves: Sequence[Leaf], feature_count: int) -> "CreditTable":
+    def of(cls, leaves: Sequence[Leaf]) -> "CreditTable":
         """The table of these leaves together."""
         splits = sorted(set().union(*(leaf.splits() for leaf in leaves)))
         patterns = np.arange(2 ** len(splits))
         exceeds = {split: (patterns >> bit) & 1 for bit, split in enumerate(reversed(splits))}
-        credits = np.zeros((len(patterns), feature_count))
+        credits = {}
         for leaf in leaves:
-            credits[:, list(leaf.conditions)] += leaf.credits(exceeds).T
+            for feature, values in zip(leaf.conditions, leaf.credits(exceeds), strict=True):
+                credits[feature] = credits.get(feature, 0.0) + values
         return cls(splits, credits)
 
-    def look_up(self, columns: np.ndarray) -> np.ndarray:
-        """A row of credits per pitch, given a row of values per feature."""
-        pattern = np.zeros(columns.shape[1], dtype=np.min_scalar_type(len(self.credits)))
-        for feature, threshold in self.splits:
-            pattern += pattern + (columns[feature] > threshold)
-        return self.credits.take(pattern, axis=0)
+    def add_to(self, totals: np.ndarray, exceeds: dict[Split, np.ndarray]) -> None:
+        """Add the credits to a row per feature, for pitches given by the splits they exceed."""
+        pattern = np.zeros(totals.shape[1], dtype=np.min_scalar_type(2 ** len(self.splits) - 1))
+        for split in self.splits:
+            pattern += pattern + exceeds[split]
+        places = pattern.astype(np.intp)
+        for feature, values in self.credits.items():
+            totals[feature] += values.take(places)
 
 
-def credit_tables(leaves: Sequence[Leaf], feature_count: int) -> list[CreditTable]:
+def credit_tables(leaves: Sequence[Leaf]) -> list[CreditTable]:
     """Tables that between them hold every leaf which has a condition."""
     groups, splits = [], set()
     for leaf in (leaf for leaf in leaves if leaf.conditions):
@@ -109,7 +112,7 @@ def credit_tables(leaves: Sequence[Leaf], feature_count: int) -> list[CreditTabl
             groups.append([])
             splits = leaf.splits()
         groups[-1].append(leaf)
-    return [CreditTable.of(group, feature_count) for group in groups]
+    return [CreditTable.of(group) for group in groups]
 
 
 def _leaves(
@@ -148,22 +151,25 @@ def explain(store: ModelStore, pitches: DataFrame) -> DataFrame:
     model = store.load()
     features = feature_order(model)
     leaves = saved_leaves(store, ensemble(model).treeWeights)
-    tables = credit_tables(leaves, len(features))
+    tables = credit_tables(leaves)
+    splits = {split for table in tables for split in table.splits}
     ship_with_tasks(__name__)
 
-    @F.pandas_udf("array<double>")
-    def contributions(batch: pd.DataFrame) -> pd.Series:
-        columns, totals = np.ascontiguousarray(batch.to_numpy().T), np.zeros(batch.shape)
+    @F.arrow_udf(", ".join(f"{name} double" for name in features))
+    def contributions(*batch: pa.Array) -> pa.Array:
+        columns = np.array([values.to_numpy(zero_copy_only=False) for values in batch], float)
+        exceeds = {split: (columns[split[0]] > split[1]).view(np.uint8) for split in splits}
+        totals = np.zeros(columns.shape)
         for table in tables:
-            totals += table.look_up(columns)
-        return pd.Series(list(totals))
+            table.add_to(totals, exceeds)
+        return pa.StructArray.from_arrays(list(totals), features)
 
-    parts = {name: F.col("parts")[position] for position, name in enumerate(features)}
+    parts = {name: F.col("parts")[name] for name in features}
     sizes = (F.struct(F.abs(part), F.lit(name).alias("name")) for name, part in parts.items())
     return (
         score(model, pitches)
         .filter("scored")
-        .withColumn("parts", contributions(F.struct(*features)))
+        .withColumn("parts", contributions(*features))
         .select(
             "pitch_id",
             "prediction",

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from moundline.models.explanations import explain
+from moundline.models.explanations import Condition, Leaf, credit_tables, explain
 from moundline.models.run_value import ensemble
 from moundline.models.store import ModelStore
 from moundline.pitching.features import FEATURES
@@ -65,3 +65,10 @@ def test_the_parts_are_the_shapley_values_over_all_subsets(store, rows, model):
         found = explanations[pitch_id]
         assert [found[part] for part in PARTS] == pytest.approx(expected, abs=1e-12)
         assert found.top_feature == FEATURES[np.abs(expected).argmax()]
+
+
+def test_a_table_holds_only_the_features_on_its_paths():
+    low, high = Condition(up_to=1.0, share=0.75), Condition(above=1.0, share=0.25)
+    (table,) = credit_tables([Leaf(0.0, {4: low}), Leaf(8.0, {4: high})])
+    assert list(table.credits) == [4]
+    assert table.credits[4] == pytest.approx([-2.0, 6.0])
