@@ -1,7 +1,9 @@
 """How good the run-value model is, where it is good, and what it says about pitchers."""
 
+import math
+
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moundline.models.dataset import SEED, seeded_hash
@@ -15,6 +17,8 @@ from moundline.pitching.features import FEATURES
 from moundline.pitching.pitches import PITCHER_SEASON, all_present, season
 from moundline.pitching.targets import with_target
 
+_BANDS = 4096
+
 
 def naive_forecast_errors(pitches: DataFrame, run_values: DataFrame) -> DataFrame:
     """The error of forecasting run value by the pitch type's mean of the season before.
@@ -46,9 +50,22 @@ def naive_forecast_errors(pitches: DataFrame, run_values: DataFrame) -> DataFram
 
 
 def calibration(predictions: DataFrame, parts: int = 10) -> DataFrame:
-    """Predictions against targets in exactly equal parts, from the lowest predictions up."""
-    order = ["prediction", "pitch_id"]
-    copies = predictions.groupBy(*order, "target").agg(F.count("*").alias("copies"))
+    """Predictions against targets in exactly equal parts, from the lowest predictions up.
+
+    Only pitches near the border of two parts are ranked. Elsewhere a whole band of predictions
+    falls into one part, so its sums take its place in the order.
+    """
+    prediction, target, order = F.col("prediction"), F.col("target"), ["lowest", "pitch_id"]
+    band, is_ranked = _bands(predictions, parts)
+    apart = (F.when(is_ranked, F.col(c)).alias(c) for c in ("prediction", "pitch_id", "target"))
+    copies = predictions.groupBy(band.alias("band"), *apart).agg(
+        F.count("*").alias("copies"),
+        F.min(prediction).alias("lowest"),
+        F.max(prediction).alias("highest"),
+        F.sum(prediction).alias("predicted"),
+        F.sum(target).alias("actual"),
+        F.sum((prediction - target) ** 2).alias("squares"),
+    )
     ranked = in_global_order(
         copies, order, below=sum_before(F.col("copies")), total=group_sum(F.col("copies"))
     )
@@ -58,24 +75,43 @@ def calibration(predictions: DataFrame, parts: int = 10) -> DataFrame:
         f"least(below + copies, ((part + 1) * total + {parts - 1}) div {parts})"
         f" - greatest(below, (part * total + {parts - 1}) div {parts})"
     )
-    prediction, target, weight = F.col("prediction"), F.col("target"), F.col("weight")
-    row_count = F.sum(weight)
+    weight = F.col("weight")
+
+    def mean(total: str) -> Column:
+        return F.sum(weight / F.col("copies") * F.col(total)) / F.sum(weight)
+
     return (
         ranked.withColumn("part", F.explode(F.expr(touched)))
         .withColumn("weight", F.expr(overlap))
         .filter(weight > 0)
         .groupBy((F.col("part") + 1).cast("int").alias("decile"))
         .agg(
-            row_count.alias("row_count"),
-            F.min(prediction).alias("min_prediction"),
-            F.max(prediction).alias("max_prediction"),
-            (F.sum(weight * prediction) / row_count).alias("mean_prediction"),
-            (F.sum(weight * target) / row_count).alias("mean_target"),
-            F.sqrt(F.sum(weight * (prediction - target) ** 2) / row_count).alias("rmse"),
+            F.sum(weight).alias("row_count"),
+            F.min("lowest").alias("min_prediction"),
+            F.max("highest").alias("max_prediction"),
+            mean("predicted").alias("mean_prediction"),
+            mean("actual").alias("mean_target"),
+            F.sqrt(mean("squares")).alias("rmse"),
         )
     )
 
 
+def _bands(predictions: DataFrame, parts: int) -> tuple[Column, Column]:
+    """A prediction's narrow band of values, and whether that band reaches into several parts."""
+    lowest, highest = predictions.agg(F.min("prediction"), F.max("prediction")).first()
+    if lowest is None or not 0 < highest - lowest < math.inf:
+        return F.lit(False), F.lit(True)
+    share = (F.col("prediction") - lowest) / (highest - lowest)
+    band = F.coalesce(F.floor(share * _BANDS), F.lit(-1))
+    sizes = sorted(predictions.groupBy(band).count().collect())
+    total, below, divided = sum(size for _, size in sizes), 0, []
+    for number, size in sizes:
+        if below * parts // total < (below + size - 1) * parts // total:
+            divided.append(number)
+        below += size
+    return band, band.isin(divided)
+
+
 def with_random_donor(rows: DataFrame, seed: int = SEED) -> DataFrame:
     """Add `donor`, the features of a random row, such that every row is donor exactly once.
 
