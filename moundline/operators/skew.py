@@ -17,10 +17,12 @@ GROUP_ROWS = "_group_rows"
 
 _WAYS = "_ways"
 _SALT = "_salt"
+_BUCKET = "_bucket"
 
 _ROWS_FOR_ONE_TASK = 15_000
 _MOST_ROWS_PER_TASK = 2_000_000
 _SORTED_ROWS_PER_TASK = 250_000
+_KEY_BUCKETS = 1 << 15
 
 # Up to a million input partitions, no task merges more than a thousand sketches per key.
 _LANES = 1000
@@ -70,6 +72,24 @@ def _heavy_keys_and_row_count(rows: DataFrame, keys: Sequence[str]) -> tuple[Dat
     return F.broadcast(heavy), row_count
 
 
+def _heavy_among_many_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame | None, int]:
+    """The `heavy_keys` and the number of rows, for groups that are nearly as many as the rows.
+
+    A count of each key would fill the tasks' memory. So a fixed number of buckets is counted, and
+    then only the keys of those that are large enough to hold a heavy one.
+    """
+    bucket, size = F.pmod(F.xxhash64(*keys), F.lit(_KEY_BUCKETS)), F.col("count")
+    is_crowded = size > heavy_group_rows(rows.sparkSession)
+    sizes = rows.groupBy(bucket.alias(_BUCKET)).count()
+    crowded, figures = checkpoint_where(
+        sizes, is_crowded, rows=F.sum(size), crowded=F.count_if(is_crowded)
+    )
+    if not figures["crowded"]:
+        return None, figures["rows"] or 0
+    suspects = rows.join(F.broadcast(crowded), bucket == F.col(_BUCKET), "left_semi")
+    return heavy_keys(suspects, keys), figures["rows"]
+
+
 def split_heavy(
     rows: DataFrame, keys: Sequence[str], distinct: bool = False
 ) -> tuple[DataFrame, DataFrame | None]:
@@ -80,7 +100,8 @@ def split_heavy(
     That shuffle's tasks grow in number with the rows, so that each holds and sorts a bounded share.
     """
     ordinary, heavy = rows, None
-    listed, row_count = _heavy_keys_and_row_count(rows, keys)
+    count = _heavy_among_many_keys if distinct else _heavy_keys_and_row_count
+    listed, row_count = count(rows, keys)
     if listed is not None:
         ordinary = join_on(rows, listed, keys, "left_anti")
         heavy = join_on(rows, listed, keys, "left_semi")

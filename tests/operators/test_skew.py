@@ -91,3 +91,13 @@ def test_keys_that_are_all_light_are_not_counted_one_by_one(spark):
     rows = spark.range(200_000).select(F.xxhash64("id").alias("key"))
     with settings(spark, {HEAVY_GROUP_ROWS: "50000"}):
         assert shuffled_bytes(spark, lambda: evenly_spread(rows, "key", 200_000)) < 200_000
+
+
+@pytest.mark.parametrize("heavy_rows", [0, 60_000])
+def test_small_groups_are_not_counted_one_by_one_before_ordering(spark, heavy_rows):
+    key = F.when(F.col("id") >= heavy_rows, F.xxhash64("id"))
+    rows = spark.range(500_000, numPartitions=2).withColumn("key", key)
+    with settings(spark, {HEAVY_GROUP_ROWS: "50000"}):
+        assert shuffled_bytes(spark, lambda: split_heavy(rows, ["key"], True)) < 1_000_000
+        _, heavy = split_heavy(rows, ["key"], distinct=True)
+    assert (0 if heavy is None else heavy.count()) == heavy_rows
