@@ -20,6 +20,7 @@ from moundline.pitching.targets import with_target
 _APPEARANCE = ("game_pk", "at_bat")
 _PITCH_ORDER = ("pitch_number", "pitch_id")
 _PAIRING = ("pitcher_id", "previous_type", "next_type")
+_COUNT_BASE = 10
 
 # Feet flown, from where tracking starts 50 feet out, until the batter decides and until the plate.
 _FLIGHT_FEET = {"release": 0.0, "decision": 26.2, "plate": 48.6}
@@ -44,7 +45,8 @@ def _follows_directly() -> Column:
 
 
 def _count(balls: Column, strikes: Column) -> Column:
-    return F.struct(balls.alias("balls"), strikes.alias("strikes"))
+    """A count as the digits of one number, which takes a quarter of a struct's room in a sort."""
+    return balls.cast("long") * _COUNT_BASE + strikes
 
 
 def _count_after_pitch() -> Column:
@@ -60,7 +62,8 @@ def _count_after_pitch() -> Column:
 
 def count_problems(pitches: DataFrame) -> DataFrame:
     """The pitches whose number or count does not follow from the pitch before."""
-    columns = ["balls", "strikes", _count_after_pitch().alias("count_after")]
+    legal_count = F.when(is_legal_count(), _count(F.col("balls"), F.col("strikes")))
+    columns = [legal_count.alias("legal_count"), _count_after_pitch().alias("count_after")]
     in_order = _in_order(pitches, _APPEARANCE, _PITCH_ORDER, *columns).with_columns(
         before=previous("pitch_number", "count_after")
     )
@@ -69,8 +72,8 @@ def count_problems(pitches: DataFrame) -> DataFrame:
     )
     problem = (
         F.when(~_follows_directly(), "sequence_break")
-        .when(~is_legal_count(), "bad_count")
-        .when(expected != F.struct("balls", "strikes"), "wrong_count")
+        .when(F.isnull("legal_count"), "bad_count")
+        .when(expected != F.col("legal_count"), "wrong_count")
     )
     shown = F.when(F.col("problem") == "wrong_count", expected)
     return (
@@ -82,8 +85,8 @@ def count_problems(pitches: DataFrame) -> DataFrame:
             *_APPEARANCE,
             "pitch_number",
             "problem",
-            shown["balls"].alias("expected_balls"),
-            shown["strikes"].alias("expected_strikes"),
+            F.floor(shown / _COUNT_BASE).cast("int").alias("expected_balls"),
+            (shown % _COUNT_BASE).cast("int").alias("expected_strikes"),
         )
     )
 

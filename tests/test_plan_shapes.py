@@ -7,10 +7,11 @@ import pytest
 from moundline.catalog import QUERIES
 from moundline.functions.weeks import Week
 from moundline.games.schedule import responses_of_weeks
-from moundline.operators import skew
+from moundline.operators import ordered, skew
 from moundline.pitching.features import with_features
 from moundline.sources.tables import read_table
 from tests.support.builders import pitches
+from tests.support.faults import fail_on_calls
 from tests.support.spark import largest_task_share, physical_plan, settings
 
 
@@ -81,3 +82,12 @@ def test_pitches_are_put_in_order_by_more_tasks_the_more_they_are(plan_of, monke
     monkeypatch.setattr(skew, "_SORTED_ROWS_PER_TASK", 10)
     (tasks,) = re.findall(r"(\d+)\), REPARTITION_BY", plan_of(name))
     assert 250 < int(tasks) < 300
+
+
+@pytest.mark.parametrize(("name", "width"), [("count_sequence_audit", 6)])
+def test_pitches_are_sorted_as_a_few_plain_numbers(plan_of, monkeypatch, name, width):
+    splits = fail_on_calls(monkeypatch, ordered, "split_heavy")
+    plan_of(name)
+    kinds = [kind for _, kind in splits[0][0].dtypes]
+    assert len(kinds) == width
+    assert set(kinds) <= {"int", "bigint", "double"}
