@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moundline.operators.materialize import materialize
+from moundline.operators.materialize import Materialized, materialize
 from moundline.pitching.features import (
     FEATURES,
     baselines_of,
@@ -82,9 +82,11 @@ class ModelRows:
         return self.frame.filter(F.col("side") == "test")
 
 
-def model_rows(pitches: DataFrame, run_values: DataFrame) -> ModelRows:
+def model_rows(
+    pitches: DataFrame, run_values: DataFrame, baselines: Materialized | None = None
+) -> ModelRows:
     """Derive and checkpoint the model's rows, since training and scoring read them many times."""
-    baselines = baselines_of(pitches)
+    baselines = baselines or baselines_of(pitches)
     usable = usable_pitches(pitches, run_values, baselines)
     stored = materialize(
         usable.select(*IDENTITY, *FEATURES, "target", side()),

@@ -108,9 +108,11 @@ def with_point_in_time_features(pitches: DataFrame) -> DataFrame:
     return measured.fillna({"baseline_count": 0})
 
 
-def with_features_and_target(pitches: DataFrame, run_values: DataFrame) -> DataFrame:
+def with_features_and_target(
+    pitches: DataFrame, run_values: DataFrame, baselines: Materialized | None = None
+) -> DataFrame:
     """Every pitch with its features and its run value, whether or not they are complete."""
-    return with_features(with_target(pitches, run_values), baselines_of(pitches))
+    return with_features(with_target(pitches, run_values), baselines or baselines_of(pitches))
 
 
 def is_usable() -> Column:

@@ -21,7 +21,7 @@ from moundline.models.dataset import model_rows
 from moundline.models.evaluation import calibration
 from moundline.models.run_value import DEFAULT_BOOSTING, Boosting, fit
 from moundline.models.store import ModelStore
-from moundline.pitching.features import DIFFERENCES
+from moundline.pitching.features import DIFFERENCES, baselines_of
 from moundline.pitching.pitches import arrived_before
 from moundline.pitching.repairs import REPAIRED
 from moundline.plans import csv_ingest, pitch_archive
@@ -107,9 +107,11 @@ def model_reload_scoring(
 ) -> DataFrame:
     """Train and save a model, then score every pitch with the copy loaded from storage."""
     output = new_workspace(spark, "scoring")
-    inputs = read_pitches_and_run_values(spark, data_dir)
-    ModelStore(spark, f"{output}/model").save(fit(model_rows(*inputs).train, boosting))
-    return score_pitches(*inputs, f"{output}/model", f"{output}/scored").read()
+    pitches, run_values = read_pitches_and_run_values(spark, data_dir)
+    baselines, model_path = baselines_of(pitches), f"{output}/model"
+    model = fit(model_rows(pitches, run_values, baselines).train, boosting)
+    ModelStore(spark, model_path).save(model)
+    return score_pitches(pitches, run_values, model_path, f"{output}/scored", baselines).read()
 
 
 def weekly_run(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from moundline.models.registry import model_at
 from moundline.models.run_value import score
-from moundline.operators.materialize import materialize
+from moundline.operators.materialize import Materialized, materialize
 from moundline.pitching.baselines import career_baselines
 from moundline.pitching.features import DIFFERENCES, with_features_and_target, with_stored_features
 from moundline.pitching.pitches import counted_once
@@ -12,12 +12,19 @@ from moundline.sources.stored_table import StoredTable
 
 
 def score_pitches(
-    pitches: DataFrame, run_values: DataFrame, model_path: str, output_path: str
+    pitches: DataFrame,
+    run_values: DataFrame,
+    model_path: str,
+    output_path: str,
+    baselines: Materialized | None = None,
 ) -> StoredTable:
-    """Store every pitch's prediction beside its run value, which need not be known."""
+    """Store every pitch's prediction beside its run value, which need not be known.
+
+    A caller that already has the `baselines_of` these pitches saves a pass by giving them.
+    """
     spark = pitches.sparkSession
     model = model_at(spark, model_path).load()
-    scored = score(model, with_features_and_target(pitches, run_values))
+    scored = score(model, with_features_and_target(pitches, run_values, baselines))
     table = StoredTable(spark, output_path)
     table.replace(scored.select("pitch_id", "target", "scored", "prediction"))
     return table
