@@ -20,6 +20,7 @@ from moundline.pitching.targets import with_target
 _APPEARANCE = ("game_pk", "at_bat")
 _PITCH_ORDER = ("pitch_number", "pitch_id")
 _PAIRING = ("pitcher_id", "previous_type", "next_type")
+_ENDING = ("pitcher_id", "batter_id", "event_type")
 _COUNT_BASE = 10
 
 # Feet flown, from where tracking starts 50 feet out, until the batter decides and until the plate.
@@ -92,41 +93,56 @@ def count_problems(pitches: DataFrame) -> DataFrame:
 
 
 def appearances(pitches: DataFrame, run_values: DataFrame) -> DataFrame:
-    """One row per plate appearance: who ended it and how, its pitch sequence and run value."""
-    ending = ("pitcher_id", "batter_id", "event_type")
-    label = F.coalesce("pitch_type", F.lit("?")).alias("label")
-    in_order = _in_order(
-        with_target(pitches, run_values), _APPEARANCE, _PITCH_ORDER, *ending, label, "target"
-    ).with_columns(position=rows_before())
+    """One row per plate appearance: who ended it and how, its pitch sequence and run value.
 
-    def summary(last: Column, count: Column, text: str, value: str, whole: Column) -> list[Column]:
-        texts = F.sort_array(F.collect_list(F.struct("position", text)))[text]
-        return [
-            F.min("position").alias("position"),
-            F.max_by(last, "position").alias("last"),
-            F.sum(count).alias("pitch_count"),
-            F.concat_ws("-", texts).alias("pitch_sequence"),
-            F.sum(value).alias("run_value"),
-            F.bool_and(whole).alias("unbroken"),
-        ]
-
-    in_place = F.col("pitch_number") == F.col("position") + 1
-    rolled_up = in_order.aggregate(
-        partial=summary(F.struct(*ending), F.lit(1), "label", "target", in_place),
-        merge=summary(
-            F.col("last"), F.col("pitch_count"), "pitch_sequence", "run_value", F.col("unbroken")
-        ),
+    Each appearance orders its own few pitches, so no window has to sort a task's rows first.
+    """
+    label = F.coalesce("pitch_type", F.lit("?")).alias("label")
+    thrown = by_appearance(with_target(pitches, run_values), *_ENDING, label, "target")
+    number = F.col("pitch_number").cast("long")
+    one_pitch = F.struct(
+        number.alias("number"),
+        "pitch_id",
+        (number + 1).alias("next_number"),
+        F.lit(1).cast("long").alias("pitch_count"),
+        F.col("label").alias("pitch_sequence"),
+        F.col("target").alias("run_value"),
+        F.lit(True).alias("unbroken"),
+        *_ENDING,
     )
+    rolled_up = thrown.aggregate(partial=[_joined(one_pitch)], merge=[_joined(F.col("run"))])
+    is_whole = (F.col("run.number") == 1) & F.col("run.unbroken")
     return rolled_up.select(
         *_APPEARANCE,
-        "last.*",
-        "pitch_count",
-        "pitch_sequence",
-        "run_value",
-        (F.col("unbroken") & all_present("last.event_type")).alias("is_complete"),
+        *(f"run.{name}" for name in (*_ENDING, "pitch_count", "pitch_sequence", "run_value")),
+        (is_whole & all_present("run.event_type")).alias("is_complete"),
     )
 
 
+def _joined(run: Column) -> Column:
+    """An aggregate: runs of pitches, which sort by their first pitch, joined into one `run`."""
+    runs = F.sort_array(F.collect_list(run))
+    seams = F.size(runs) - 1
+    adjacent = F.slice(runs["number"], 2, seams) == F.slice(runs["next_number"], 1, seams)
+
+    def last(name: str) -> Column:
+        return F.element_at(runs, -1)[name].alias(name)
+
+    def plus(total: Column, value: Column) -> Column:
+        return F.coalesce(F.coalesce(total, F.lit(0.0)) + value, total)
+
+    return F.struct(
+        F.min(run["number"]).alias("number"),
+        runs[0]["pitch_id"].alias("pitch_id"),
+        last("next_number"),
+        F.sum(run["pitch_count"]).alias("pitch_count"),
+        F.concat_ws("-", runs["pitch_sequence"]).alias("pitch_sequence"),
+        F.aggregate(runs["run_value"], F.lit(None).cast("double"), plus).alias("run_value"),
+        (F.bool_and(run["unbroken"]) & adjacent).alias("unbroken"),
+        *map(last, _ENDING),
+    ).alias("run")
+
+
 def _pairs(pitches: DataFrame, compared: Sequence[str], *columns: str) -> DataFrame:
     """Each typed pitch that directly follows one of its pitcher, with that one as `before`."""
     both = ("pitcher_id", "pitch_type", *compared)

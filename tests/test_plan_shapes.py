@@ -91,3 +91,7 @@ def test_pitches_are_sorted_as_a_few_plain_numbers(plan_of, monkeypatch, name, w
     kinds = [kind for _, kind in splits[0][0].dtypes]
     assert len(kinds) == width
     assert set(kinds) <= {"int", "bigint", "double"}
+
+
+def test_appearances_are_rolled_up_without_a_sorted_window(plan_of):
+    assert not re.search(r"\b(Window|Sort) ", plan_of("plate_appearances"))
