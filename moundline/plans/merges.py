@@ -79,13 +79,17 @@ class PitchTable:
             "withdrawn": F.lit(False),
             "pitchers": F.array("pitcher_id"),
         }
-        self._store(unknown.withColumns(unrevised))
+        rows = self._stamped(unknown.withColumns(unrevised))
+        if self._table.exists():
+            self._table.merge(rows)
+        else:
+            self._table.fill(rows)
 
     def merge(self, revisions: DataFrame) -> None:
         """Apply corrections, additions and withdrawals; any revision beats the delivered row."""
         newer = _newer_than_stored(revisions, self._table, "pitch_id", REVISION_ORDER, "pitchers")
         ever = F.array_union(F.coalesce("pitchers", F.array()), F.array("pitcher_id"))
-        self._store(newer.withColumn("pitchers", ever))
+        self._table.merge(self._stamped(newer.withColumn("pitchers", ever)))
 
     def read(self) -> DataFrame:
         """The pitches that stand, each with the `revision_id` in force, if any."""
@@ -96,9 +100,9 @@ class PitchTable:
         """The pitches added, revised or `withdrawn` after a version, with all their `pitchers`."""
         return self._table.read_rewritten_since(version).filter(F.col("changed_in") > version)
 
-    def _store(self, rows: DataFrame) -> None:
+    def _stamped(self, rows: DataFrame) -> DataFrame:
         changed_in = F.lit(self.version() + 1).alias("changed_in")
-        self._table.merge(rows.select(*PITCH_REVISION.names, "pitchers", changed_in))
+        return rows.select(*PITCH_REVISION.names, "pitchers", changed_in)
 
 
 class FeatureTable:

@@ -23,6 +23,7 @@ _SNAPSHOT, _APPENDED, _PARTS, _CHANGES = "snapshot", "appended", "parts", "chang
 _PART = "table_part"
 _LAYOUT_FILE = "_layout.json"
 _IDS_PER_RUN = 1 << 20
+_MOST_PARTS_PER_TASK = 32
 
 
 def hash_bucket(spark: SparkSession, column: str) -> str:
@@ -172,6 +173,19 @@ class KeyedTable(StoredTable):
         if not (load and self.has_load(load)):
             self._write_parts(rows, _Layout(rows.schema.jsonValue(), self._part), _PARTS, load)
 
+    def fill(self, rows: DataFrame) -> None:
+        """Like `replace`, but reads the rows once more to see whether they need a shuffle.
+
+        They need none if no task meets more parts than it can write at once.
+        """
+        layout = _Layout(rows.schema.jsonValue(), self._part)
+        met = rows.select(F.spark_partition_id().alias("task"), F.expr(self._part)).distinct()
+        (most,) = met.groupBy("task").count().agg(F.max("count")).first()
+        if (most or 0) > _MOST_PARTS_PER_TASK:
+            self._write_parts(rows, layout, _PARTS, "")
+        else:
+            self._write_parts(rows.limit(0), layout, _PARTS, "", staying=rows)
+
     def append(self, rows: DataFrame, load: str = "") -> None:
         """Add rows, each in place of any that has its key."""
         self.merge(rows, load)
@@ -210,7 +224,7 @@ class KeyedTable(StoredTable):
     def _write_parts(
         self, rows: DataFrame, kept: _Layout, kind: str, load: str, staying: DataFrame | None = None
     ) -> None:
-        """`staying` rows come straight from their parts' files, and so need no shuffle."""
+        """`staying` rows already lie in few parts per task, and so need no shuffle."""
         with self._versions.add(kind, load) as path:
             placed = clustered_by(rows.withColumn(_PART, F.expr(kept.part)), _PART)
             if staying is not None:

@@ -7,6 +7,7 @@ from moundline.plans.cleanup import clean_pitches
 from moundline.plans.merges import FeatureTable, PitchTable
 from moundline.plans.pitching_data import PitchingData
 from moundline.schemas import MEASURES
+from moundline.session import TABLE_PARTS
 from tests.support import builders
 from tests.support.spark import settings, shuffled_bytes
 
@@ -54,3 +55,17 @@ def test_a_merge_shuffles_no_unrevised_pitch(spark, pitches, revision, times_shu
     table = PitchTable(spark, str(tmp_path))
     assert times_shuffled(lambda: table.add(pitches)) < 1.5
     assert times_shuffled(lambda: table.merge(revision)) < 0.5
+
+
+def test_a_first_load_that_lies_in_few_parts_stays_put(spark, pitches, times_shuffled, tmp_path):
+    table = PitchTable(spark, str(tmp_path))
+    assert times_shuffled(lambda: table.add(pitches)) < 0.5
+    assert table.read().count() == pitches.count()
+
+
+def test_a_scattered_first_load_is_gathered_into_few_files(spark, pitches, tmp_path):
+    with settings(spark, {TABLE_PARTS: "40"}):
+        table = PitchTable(spark, str(tmp_path))
+        table.add(pitches.withColumn("pitch_id", F.xxhash64("pitch_id")))
+    assert len(table.read().inputFiles()) == 40
+    assert table.read().count() == pitches.count()
