@@ -14,7 +14,7 @@ from moundline.functions.outcomes import (
 )
 from moundline.operators.materialize import checkpointed
 from moundline.operators.ordered import OrderedGroups, group_sum, previous, rows_before
-from moundline.pitching.pitches import FASTBALL_TYPES, all_present, counted_once
+from moundline.pitching.pitches import FASTBALL_TYPES, all_present, counted_once, is_fastball
 from moundline.pitching.targets import with_target
 
 _APPEARANCE = ("game_pk", "at_bat")
@@ -237,15 +237,15 @@ def fatigue(pitches: DataFrame, run_values: DataFrame, stage_length: int = 15) -
         with_target(pitches, run_values),
         ["pitcher_id", "game_pk"],
         ["at_bat", *_PITCH_ORDER],
-        "pitch_type",
-        "start_speed",
+        F.array_position(F.lit(list(FASTBALL_TYPES)), F.col("pitch_type")).alias("fastball"),
+        F.when(is_fastball(), F.col("start_speed")).alias("start_speed"),
         "target",
     ).with_columns(position=rows_before())
 
     position, speed = F.col("position"), F.col("start_speed")
     opening_totals, opening_speeds = {}, []
-    for kind in FASTBALL_TYPES:
-        is_kind = F.col("pitch_type") == kind
+    for number, kind in enumerate(FASTBALL_TYPES, start=1):
+        is_kind = F.col("fastball") == number
         opens = is_kind & (position < stage_length) & speed.isNotNull()
         opening_totals[f"{kind}_speed"] = group_sum(F.when(opens, speed))
         opening_totals[f"{kind}_pitches"] = group_sum(F.when(opens, 1))

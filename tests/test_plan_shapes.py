@@ -84,7 +84,7 @@ def test_pitches_are_put_in_order_by_more_tasks_the_more_they_are(plan_of, monke
     assert 250 < int(tasks) < 300
 
 
-@pytest.mark.parametrize(("name", "width"), [("count_sequence_audit", 6)])
+@pytest.mark.parametrize(("name", "width"), [("count_sequence_audit", 6), ("outing_fatigue", 8)])
 def test_pitches_are_sorted_as_a_few_plain_numbers(plan_of, monkeypatch, name, width):
     splits = fail_on_calls(monkeypatch, ordered, "split_heavy")
     plan_of(name)
